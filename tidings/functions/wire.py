@@ -40,12 +40,12 @@ def payload_map(value: Column) -> Column:
     duplicate keys and JSON values other than an object all give null.
     """
     text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     # The parser stops after the first value; an object must also end the text.
     ends_object = F.rtrim(text).endswith("}")
-    valid = F.is_valid_utf8(text) & is_object & ends_object
-    return F.when(valid, F.try_variant_get(parsed, "$", "map<string,variant>"))
+    # Only an object converts to a map, so the conversion also rejects
+    # arrays, strings, numbers and the JSON null.
+    as_map = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    return F.when(F.is_valid_utf8(text) & ends_object, as_map)
 
 
 def _kind(field: Column) -> Column:

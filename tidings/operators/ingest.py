@@ -8,7 +8,7 @@ gets exactly one outcome: accepted, or the first rejection reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.time import utc_day
@@ -21,24 +21,27 @@ QUARANTINE_COLUMNS = [*RECORD_META, "value", "reason"]
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Records with their decoded fields and ``reason`` (null when accepted)."""
+    """Records with their decoded fields and ``reason`` (null when accepted).
+
+    All checks are plain expressions in one projection, so whole-stage code
+    generation evaluates the payload parse and each field's type once per
+    record. The result passes through a one-row ``inline``: filters on
+    ``reason`` then stay above it instead of being pushed down and inlined,
+    which would evaluate the whole classification a second time.
+    """
     parsed = records.select(*RECORD_META, "value", payload_map(F.col("value")).alias("_fields"))
     fields = F.col("_fields")
-    typed = parsed.select(
-        *RECORD_META, "value", "_fields",
-        text_field(fields.getItem("text")).alias("_text"),
-        flag_field(fields.getItem("is_hebrew")).alias("_flag"),
-        *[number_field(fields.getItem(name)).alias(f"_{name}") for name in NUMERIC_FIELDS],
-    )
-    reason = reject_reason(fields, F.col("_text"), F.col("_flag"),
-                           [F.col(f"_{name}") for name in NUMERIC_FIELDS])
-    return typed.select(
-        *RECORD_META, "value",
-        reason.alias("reason"),
-        F.col("_text.value").alias("text"),
-        *[F.col(f"_{name}.value").alias(name) for name in NUMERIC_FIELDS],
-        F.col("_flag.value").alias("is_hebrew"),
+    text = text_field(fields.getItem("text"))
+    flag = flag_field(fields.getItem("is_hebrew"))
+    numbers = {name: number_field(fields.getItem(name)) for name in NUMERIC_FIELDS}
+    decoded = F.struct(
+        reject_reason(fields, text, flag, list(numbers.values())).alias("reason"),
+        text["value"].alias("text"),
+        *[numbers[name]["value"].alias(name) for name in NUMERIC_FIELDS],
+        flag["value"].alias("is_hebrew"),
     )
+    typed = parsed.select(*RECORD_META, "value", decoded.alias("_d"))
+    return typed.select(*RECORD_META, "value", F.inline(F.array("_d")))
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
