@@ -4,7 +4,7 @@ import tempfile
 import duckdb
 import pytest
 
-from tidings.session import build_session
+from tidings.session import build_session, use_checkpoint_root_if_unset
 
 PROJECT_TABLES = ["chat_messages", "wire_records", "digests", "model_replies", "transactions"]
 
@@ -21,8 +21,7 @@ def folder(name: str) -> str:
 def spark():
     session = build_session("local[4]", app_name="tidings-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidings-tests-"))
+    use_checkpoint_root_if_unset(session, tempfile.mkdtemp(prefix="tidings-tests-"))
     yield session
     session.stop()
 

@@ -8,6 +8,7 @@ invents a machine-local location.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -50,14 +51,54 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """A digest of this package's source: it changes whenever the code does."""
+    root = os.path.dirname(os.path.abspath(tidings.__file__))
+    sha = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    sha.update(name.encode("utf-8"))
+                    sha.update(handle.read())
+    return sha.hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the checkpoint root.
 
     The same job over the same inputs maps to the same folder, so a rerun or a
     restarted driver resumes from its checkpoint instead of starting over.
-    The package version is part of the key, so state written by an older
-    release is never resumed by a newer one.
+    The package version and a fingerprint of its code are part of the key,
+    so state written by another build is never resumed.
     """
-    key = "|".join([tidings.__version__, *inputs])
+    key = "|".join([tidings.__version__, code_fingerprint(), *inputs])
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "tidings", job, digest)
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def use_checkpoint_root_if_unset(spark: SparkSession, folder: str) -> str:
+    """Point job state at ``folder`` only when the session names no checkpoint root.
+
+    For tests and single-machine runs; on a cluster the configured shared
+    folder always wins.
+    """
+    if not has_checkpoint_root(spark):
+        spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_root(spark)
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s code to Python workers inside each task, by value.
+
+    Functions that run on executors (``mapInPandas``, grouped state) then
+    work even where the package is not installed on the workers.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
