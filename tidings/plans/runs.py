@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.plans import jobs
 from tidings.session import job_folder
 from tidings.sources.tables import read_table
+from tidings.streaming import alert_streams, digest_streams, queue_streams
 
 
 def digest_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +45,29 @@ def digest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch job over queue records with the local extractive model."""
     out = job_folder(spark, "digest_job", folder)
     return jobs.digest_job(spark, read_table(spark, folder, "wire_records"), out)
+
+
+def read_wire_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the queue records of ``folder`` as a checkpointed stream; return them read back."""
+    return queue_streams.read_wire_stream(spark, folder, job_folder(spark, "read_wire_stream", folder))
+
+
+def sink_digest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the digest log into encoded JSON records; return the records written."""
+    return queue_streams.sink_digest_stream(spark, folder, job_folder(spark, "sink_digest_stream", folder))
+
+
+def digest_stream_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message log into window digests, flushing at the end of input."""
+    out = job_folder(spark, "digest_stream_from_messages", folder)
+    return digest_streams.digest_stream_from_messages(spark, folder, out)
+
+
+def chat_count_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message log through the per-chat counter; return the alerts."""
+    return alert_streams.chat_count_alert_job(spark, folder, job_folder(spark, "chat_count_alert_job", folder))
+
+
+def fraud_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream transactions through the card-testing tracker; return the standing alerts."""
+    return alert_streams.fraud_alert_job(spark, folder, job_folder(spark, "fraud_alert_job", folder))

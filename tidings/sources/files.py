@@ -32,3 +32,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
