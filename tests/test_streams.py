@@ -81,3 +81,32 @@ def test_fraud_alert_stream_handles_late_rows(spark, parts):
     split_table(folder("sf0.01"), "transactions", src, parts, ["seq"])
     alerts = alert_streams.fraud_alert_job(spark, src, out, max_files_per_trigger=1)
     assert_same_rows(spark_rows(alerts), spark_rows(batch.small_then_large_alerts(spark, folder("sf0.01"))))
+
+
+def test_wire_stream_job_equals_batch_job_and_restart_calls_nothing_again(spark):
+    from pyspark.sql import functions as F
+
+    from tidings.plans import jobs
+    from tidings.streaming import wire_job
+
+    src, out = _fresh(), _fresh()
+    # Replays make some records appear twice, possibly in different files.
+    split_table(folder("odd"), "wire_records", src, 6, ["timestamp", "partition", "offset"], stop=3)
+    wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1, end_of_input=False)
+    split_table(folder("odd"), "wire_records", src, 6, ["timestamp", "partition", "offset"], start=3)
+    streamed = wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1)
+    batch_out = jobs.digest_job(spark, read_table(spark, folder("odd"), "wire_records"), _fresh())
+    cols = ["window_start_ms", "is_hebrew", "digest", "date", "chat_id", "message_count"]
+    assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))
+
+    class Refuse:
+        def complete(self, request):
+            raise AssertionError("a published digest was sent again")
+
+    again = wire_job.digest_stream_job(spark, src, out, model_factory=Refuse)
+    assert again.count() == streamed.count()
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    distinct = read_table(spark, folder("odd"), "wire_records").dropDuplicates(["topic", "partition", "offset"])
+    rejected = batch.ingest.quarantine_messages(distinct)
+    assert quarantine.count() == rejected.count()
+    assert streamed.filter(F.col("status") != "ok").count() == 0

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.plans import jobs
 from tidings.session import job_folder
 from tidings.sources.tables import read_table
-from tidings.streaming import alert_streams, digest_streams, queue_streams
+from tidings.sources.queue import subscribe_files
+from tidings.streaming import alert_streams, digest_streams, queue_streams, wire_job
 
 
 def digest_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +72,14 @@ def chat_count_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream transactions through the card-testing tracker; return the standing alerts."""
     return alert_streams.fraud_alert_job(spark, folder, job_folder(spark, "fraud_alert_job", folder))
+
+
+def digest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job as checkpointed streams over the record files, with the local model."""
+    return wire_job.digest_stream_job(spark, folder, job_folder(spark, "digest_stream_job", folder))
+
+
+def live_processing_time_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests per wall-clock window of processing, over everything available now."""
+    out = job_folder(spark, "live_processing_time_digest", folder)
+    return wire_job.live_processing_time_digest(spark, subscribe_files(spark, folder), out)

@@ -27,11 +27,18 @@ WINDOW = "120 seconds"
 ARRIVAL_DELAY = "2 minutes"
 
 
-def streaming_digests(messages: DataFrame, window: str = WINDOW, delay: str = ARRIVAL_DELAY,
+def streaming_digests(messages: DataFrame, window: str = WINDOW, delay: str | None = ARRIVAL_DELAY,
                       time_col: str = "arrival_ts", order: tuple[str, ...] = ("arrival_ts", "seq")) -> DataFrame:
-    """Digests of a message stream per arrival window and route, final once the window closes."""
+    """Digests of a message stream per arrival window and route, final once the window closes.
+
+    ``delay`` sets the watermark on ``time_col``; pass None when the stream
+    already carries one.
+    """
     kept = in_word_band(word_count(F.col("text")))
-    rows = (valid_messages(messages).withWatermark(time_col, delay)
+    valid = valid_messages(messages)
+    if delay is not None:
+        valid = valid.withWatermark(time_col, delay)
+    rows = (valid
             .select(F.window(time_col, window).alias("_w"), "is_hebrew",
                     F.struct(*order).alias("_order"),
                     F.when(kept, F.col("text")).alias("_kept"),
