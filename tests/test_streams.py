@@ -110,3 +110,23 @@ def test_wire_stream_job_equals_batch_job_and_restart_calls_nothing_again(spark)
     rejected = batch.ingest.quarantine_messages(distinct)
     assert quarantine.count() == rejected.count()
     assert streamed.filter(F.col("status") != "ok").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_event_time_stream_equals_batch_and_reference_sql(spark, tables):
+    from tests.compare import duck_rows
+    from tests.conftest import duck
+    from tidings.operators import watermark
+    from tidings.plans import expected_sql
+    from tidings.streaming import event_time
+
+    src, out = _fresh(), _fresh()
+    split_table(folder(tables), "chat_messages", src, 5, ["arrival_ts", "seq"])
+    streamed = spark_rows(event_time.event_time_digest_job(spark, src, out, max_files_per_trigger=1))
+    expected = duck_rows(duck(folder(tables)), expected_sql.EVENT_TIME_DIGEST_SQL)
+    assert_same_rows(streamed, expected)
+    batch_form = spark_rows(watermark.event_time_digest(read_table(spark, folder(tables), "chat_messages")))
+    assert_same_rows(batch_form, expected)
+    late = event_time.late_messages(spark, out).count()
+    marked = watermark.window_late_data(read_table(spark, folder(tables), "chat_messages"))
+    assert late == marked.filter("dropped").count()

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.time import WINDOW_MS, window_start
+from tidings.functions.time import WINDOW_MS, event_time, window_start
+from tidings.operators.digest import window_digests
 from tidings.operators.ordered import BLOCK_US, prior_max
 from tidings.operators.routing import valid_messages
 
@@ -21,17 +22,24 @@ WATERMARK_DELAY_MS = 50_000
 ALLOWED_LATENESS_MS = 2_000
 
 
-def with_watermark(messages: DataFrame, delay_ms: int, block_us: int = BLOCK_US) -> DataFrame:
-    """Valid messages with ``watermark_ms``: max date of all earlier arrivals minus ``delay_ms``."""
-    rows = valid_messages(messages).select("seq", "arrival_ts", "date")
-    marked = prior_max(rows, "date", "arrival_ts", "seq", "_prior", block_us)
-    return marked.withColumn("watermark_ms", F.col("_prior") - F.lit(delay_ms)).drop("_prior")
+def with_watermark(messages: DataFrame, delay_ms: int, block_us: int = BLOCK_US,
+                   carried_max: int | None = None) -> DataFrame:
+    """Valid messages with ``watermark_ms``: max date of all earlier arrivals minus ``delay_ms``.
+
+    ``carried_max`` is the largest date of messages that arrived before this
+    input, as a stream carries it from one micro-batch to the next.
+    """
+    marked = prior_max(valid_messages(messages), "date", "arrival_ts", "seq", "_prior", block_us)
+    prior = F.col("_prior")
+    if carried_max is not None:
+        prior = F.greatest(prior, F.lit(carried_max).cast("long"))
+    return marked.withColumn("watermark_ms", prior - F.lit(delay_ms)).drop("_prior")
 
 
 def stream_watermark(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                      block_us: int = BLOCK_US) -> DataFrame:
     """Per message: the watermark it meets and whether its date lies behind it."""
-    marked = with_watermark(messages, delay_ms, block_us)
+    marked = with_watermark(messages.select("seq", "arrival_ts", "date", "text", "is_hebrew"), delay_ms, block_us)
     late = F.coalesce(F.col("date") < F.col("watermark_ms"), F.lit(False))
     return marked.select("seq", "watermark_ms", late.alias("late"))
 
@@ -44,7 +52,34 @@ def window_late_data(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
     A message is dropped when its window's end is at or before the watermark
     of delay plus allowed lateness.
     """
-    marked = with_watermark(messages, delay_ms + lateness_ms, block_us)
+    marked = with_watermark(messages.select("seq", "arrival_ts", "date", "text", "is_hebrew"),
+                            delay_ms + lateness_ms, block_us)
     start = window_start(F.col("date"), window_ms)
     dropped = F.coalesce(start + window_ms <= F.col("watermark_ms"), F.lit(False))
     return marked.select("seq", start.alias("window_start_ms"), "watermark_ms", dropped.alias("dropped"))
+
+
+def mark_late(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+              window_ms: int = WINDOW_MS, block_us: int = BLOCK_US, carried_max: int | None = None) -> DataFrame:
+    """Valid messages with their event window and ``dropped``, as an event-time window decides."""
+    marked = with_watermark(messages, delay_ms + lateness_ms, block_us, carried_max)
+    start = window_start(F.col("date"), window_ms)
+    dropped = F.coalesce(start + window_ms <= F.col("watermark_ms"), F.lit(False))
+    return marked.withColumn("window_start_ms", start).withColumn("dropped", dropped)
+
+
+def event_time_digests(accepted: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Digests per event-time window and route of the messages a window accepted.
+
+    Text joins the accepted texts of useful length in arrival order; date and
+    chat are the first accepted arrival's; the count is of accepted messages.
+    """
+    stamped = accepted.withColumn("_event_ts", event_time(F.col("date")))
+    return window_digests(stamped, time_col="_event_ts", window_ms=window_ms)
+
+
+def event_time_digest(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
+                      lateness_ms: int = ALLOWED_LATENESS_MS, block_us: int = BLOCK_US) -> DataFrame:
+    """Batch form of the event-time digest job: late messages left out, every window emitted."""
+    marked = mark_late(messages, delay_ms, lateness_ms, block_us=block_us)
+    return event_time_digests(marked.filter(~F.col("dropped")))

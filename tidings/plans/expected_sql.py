@@ -392,3 +392,18 @@ SELECT DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER) AS
        count(*) AS alerts, count(DISTINCT account_id) AS accounts
 FROM ({SMALL_THEN_LARGE_ALERTS_SQL}) GROUP BY 1
 """
+
+EVENT_TIME_DIGEST_SQL = f"""
+WITH m AS (
+  SELECT *, {_WORDS} AS words, date - ((date % 120000) + 120000) % 120000 AS window_start_ms,
+         max(date) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 52000 AS wm
+  FROM chat_messages WHERE text IS NOT NULL AND is_hebrew IS NOT NULL
+), accepted AS (SELECT * FROM m WHERE NOT coalesce(window_start_ms + 120000 <= wm, false))
+SELECT window_start_ms, is_hebrew,
+       coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text,
+       first(date ORDER BY arrival_ts, seq) AS date, first(chat_id ORDER BY arrival_ts, seq) AS chat_id,
+       count(*) AS message_count
+FROM accepted GROUP BY window_start_ms, is_hebrew
+"""
+
+DIGEST_UPSERT_SQL = "WITH " + _LATEST_DIGESTS + "SELECT * FROM latest"

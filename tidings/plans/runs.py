@@ -14,7 +14,7 @@ from tidings.plans import jobs
 from tidings.session import job_folder
 from tidings.sources.tables import read_table
 from tidings.sources.queue import subscribe_files
-from tidings.streaming import alert_streams, digest_streams, queue_streams, wire_job
+from tidings.streaming import alert_streams, digest_streams, event_time, queue_streams, wire_job
 
 
 def digest_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,8 @@ def live_processing_time_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Digests per wall-clock window of processing, over everything available now."""
     out = job_folder(spark, "live_processing_time_digest", folder)
     return wire_job.live_processing_time_digest(spark, subscribe_files(spark, folder), out)
+
+
+def event_time_digest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time digests as a stream with a late-message side output; all windows at the end."""
+    return event_time.event_time_digest_job(spark, folder, job_folder(spark, "event_time_digest_job", folder))
