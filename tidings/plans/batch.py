@@ -13,7 +13,7 @@ from tidings.functions.text import build_prompt, join_choices, tail_half, word_c
 from tidings.functions.text import in_word_band
 from tidings.functions.time import event_time
 from tidings.functions.wire import encode_record
-from tidings.operators import alerts, dedup, digest, ingest, reports, routing, summarize, watermark
+from tidings.operators import alerts, dedup, digest, flag_model, ingest, reports, routing, summarize, watermark
 from tidings.sources.tables import read_table
 
 
@@ -287,3 +287,8 @@ def small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily card-testing alerts and accounts."""
     return alerts.alerts_daily(alerts.small_then_large_alerts(_transactions(spark, folder)))
+
+
+def infer_missing_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """A route flag predicted from text for every message with text."""
+    return flag_model.infer_missing_flag(_messages(spark, folder))
