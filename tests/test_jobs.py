@@ -102,3 +102,15 @@ def test_digest_job_summarises_every_window_once(spark, scratch):
     got = out.select("window_start_ms", "is_hebrew", F.col("digest").alias("text"), "date", "chat_id", "message_count")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert out.filter(F.col("status") == "failed").filter(F.col("text") != F.col("digest")).count() == 0
+
+
+def test_resume_offsets_are_stored_with_kafka_starting_offsets(spark, scratch):
+    import json as _json
+
+    where = folder("odd")
+    stored = jobs.store_resume_offsets(spark, read_table(spark, where, "wire_records"), scratch)
+    assert_same_rows(spark_rows(stored), duck_rows(duck(where), sql.RESUME_OFFSETS_SQL))
+    starting = spark.read.json(os.path.join(scratch, "starting_offsets")).collect()
+    by_topic = {r.topic: _json.loads(r.starting_offsets)[r.topic] for r in starting}
+    for row in stored.collect():
+        assert by_topic[row.topic][str(row.partition)] == row.next_offset

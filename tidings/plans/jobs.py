@@ -183,3 +183,21 @@ def digest_job(spark: SparkSession, records: DataFrame, out: str,
                  "message_count", "status", record.alias("value"))
      .write.mode("append").parquet(table))
     return spark.read.parquet(table).select(*DIGEST_JOB_COLUMNS)
+
+
+# --- queue offsets ----------------------------------------------------------------------
+
+def store_resume_offsets(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
+    """Write, per topic and partition, the offset a restarted reader resumes from.
+
+    Two outputs: the offsets table, and per topic the ``startingOffsets``
+    JSON a Kafka reader takes. Both are replaced on every run.
+    """
+    from tidings.operators.reports import resume_offsets, starting_offsets_json
+
+    offsets = resume_offsets(records)
+    path = os.path.join(out, "offsets")
+    offsets.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    starting_offsets_json(stored).write.mode("overwrite").json(os.path.join(out, "starting_offsets"))
+    return stored

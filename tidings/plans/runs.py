@@ -88,3 +88,9 @@ def live_processing_time_digest(spark: SparkSession, folder: str) -> DataFrame:
 def event_time_digest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time digests as a stream with a late-message side output; all windows at the end."""
     return event_time.event_time_digest_job(spark, folder, job_folder(spark, "event_time_digest_job", folder))
+
+
+def resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store where a restarted reader resumes, per queue partition; return the stored offsets."""
+    out = job_folder(spark, "resume_offsets", folder)
+    return jobs.store_resume_offsets(spark, read_table(spark, folder, "wire_records"), out)
