@@ -1,6 +1,6 @@
 """Learning the route flag from message text, to route messages that arrive without one.
 
-Features are script statistics computed by built-in regular expressions on
+Features are script statistics computed by built-in string expressions on
 executors: how many letters of the text are Hebrew, Arabic or Latin, as
 counts and shares. A logistic regression from Spark ML is fitted on the
 labelled rows (distributed training over the whole training set) and then
@@ -15,10 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode blocks that tell the routes apart, as Java regular expressions.
-HEBREW_LETTERS = r"\p{InHebrew}"
-ARABIC_LETTERS = r"\p{InArabic}"
-LATIN_LETTERS = r"[A-Za-z]"
+# Letters that tell the routes apart, by Unicode block: Hebrew U+0590..U+05FF,
+# Arabic U+0600..U+06FF, and the Latin letters A-Z and a-z.
+HEBREW_LETTERS = "".join(chr(c) for c in range(0x0590, 0x0600))
+ARABIC_LETTERS = "".join(chr(c) for c in range(0x0600, 0x0700))
+LATIN_LETTERS = "".join(chr(c) for c in range(ord("A"), ord("Z") + 1)) + \
+    "".join(chr(c) for c in range(ord("a"), ord("z") + 1))
 # Rows whose seq is a multiple of this are held out of training, to measure accuracy.
 HOLDOUT_EVERY = 5
 
@@ -26,8 +28,9 @@ FEATURES = ["hebrew_share", "arabic_share", "latin_share", "log_hebrew", "log_ar
             "hebrew_first"]
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("double")
+def _count(text: Column, letters: str) -> Column:
+    """How many characters of ``text`` are among ``letters``: deleting them shortens it by that much."""
+    return F.coalesce(F.char_length(text) - F.char_length(F.translate(text, letters, "")), F.lit(0)).cast("double")
 
 
 def script_features(messages: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def script_features(messages: DataFrame) -> DataFrame:
     text = F.col("text")
     hebrew, arabic, latin = _count(text, HEBREW_LETTERS), _count(text, ARABIC_LETTERS), _count(text, LATIN_LETTERS)
     letters = hebrew + arabic + latin
-    first_hebrew = F.regexp_instr(text, F.lit(HEBREW_LETTERS))
-    first_arabic = F.regexp_instr(text, F.lit(ARABIC_LETTERS))
+    first_hebrew = F.regexp_instr(text, F.lit("[\\x{0590}-\\x{05FF}]"))
+    first_arabic = F.regexp_instr(text, F.lit("[\\x{0600}-\\x{06FF}]"))
     hebrew_first = (F.when((first_hebrew > 0) & ((first_arabic == 0) | (first_hebrew < first_arabic)), 1.0)
                     .when(first_arabic > 0, -1.0).otherwise(0.0))
     return messages.select(
@@ -61,7 +64,7 @@ def fit_flag_model(messages: DataFrame) -> PipelineModel:
              .select("text", F.col("is_hebrew").cast("double").alias("label")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(maxIter=25, regParam=0.0),
+        LogisticRegression(maxIter=10, regParam=0.0),
     ])
     return pipeline.fit(script_features(train))
 

@@ -18,7 +18,7 @@ import tidings
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidings",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE on, UTC clock, Arrow on, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -30,8 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "tidings",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
