@@ -25,7 +25,8 @@ from tidings.operators import digest, ingest, model_calls
 from tidings.schemas import DIGEST_ROWS, WIRE_RECORDS
 from tidings.sources.files import exists
 from tidings.sources.queue import subscribe_files
-from tidings.streaming.common import END_OF_INPUT, file_sink, mark_end_of_input, marker_stream, run_available
+from tidings.streaming.common import (END_OF_INPUT, file_sink, mark_end_of_input, marker_stream,
+                                      run_all_available, run_available)
 from tidings.streaming.digest_streams import WINDOW, streaming_digests
 
 # Disorder of record timestamps tolerated before a window closes; replays
@@ -44,14 +45,18 @@ def distinct_record_stream(records: DataFrame, delay: str = RECORD_DELAY) -> Dat
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
 
-def _stage_one(spark: SparkSession, records: DataFrame, out: str) -> None:
+def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bool = True) -> None:
+    """Run the quarantine and digest queries side by side until the input is consumed."""
     distinct = distinct_record_stream(records)
     classified = ingest.classify_records(distinct)
     rejected = classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
     accepted = classified.filter(F.col("reason").isNull()).select(*ingest.DECODED_COLUMNS)
     digests = streaming_digests(accepted, WINDOW, delay=None, time_col="timestamp", order=WIRE_ORDER)
-    run_available(file_sink(rejected, os.path.join(out, "quarantine"), os.path.join(out, "checkpoints", "quarantine")))
-    run_available(file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests")))
+    writers = [file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests"))]
+    if quarantine:
+        writers.append(file_sink(rejected, os.path.join(out, "quarantine"),
+                                 os.path.join(out, "checkpoints", "quarantine")))
+    run_all_available(writers)
 
 
 def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatModel],
@@ -87,7 +92,7 @@ def digest_stream_job(spark: SparkSession, folder: str, out: str,
     _stage_one(spark, records, out)
     if end_of_input:
         mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
-        _stage_one(spark, records, out)
+        _stage_one(spark, records, out, quarantine=False)
     digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
     run_available(digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight))
                   .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
