@@ -58,6 +58,9 @@ CASES = [
     ("keyed_alerts", batch.keyed_alerts, sql.KEYED_ALERTS_SQL, None),
     ("small_then_large_alerts", batch.small_then_large_alerts, sql.SMALL_THEN_LARGE_ALERTS_SQL, None),
     ("alerts_daily", batch.alerts_daily, sql.ALERTS_DAILY_SQL, None),
+    ("event_time_digest", batch.event_time_digest, sql.EVENT_TIME_DIGEST_SQL, None),
+    ("flag_script_mismatch_daily", batch.flag_script_mismatch_daily, sql.FLAG_SCRIPT_MISMATCH_DAILY_SQL, None),
+    ("busiest_senders_daily", batch.busiest_senders_daily, sql.BUSIEST_SENDERS_DAILY_SQL, None),
 ]
 
 

@@ -154,3 +154,36 @@ def starting_offsets_json(offsets: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), "next_offset")))
         .alias("_offsets"))
     return per_topic.select("topic", F.to_json(F.create_map("topic", "_offsets")).alias("starting_offsets"))
+
+
+def flag_script_mismatch_daily(messages: DataFrame) -> DataFrame:
+    """Per UTC day and flag: messages whose dominant script contradicts the flag.
+
+    The dominant script is the one with more letters, Hebrew or Arabic; texts
+    with neither, or with as many of each, count as undecided.
+    """
+    from tidings.operators.flag_model import ARABIC_LETTERS, HEBREW_LETTERS
+
+    text = F.col("text")
+    hebrew = F.char_length(text) - F.char_length(F.translate(text, HEBREW_LETTERS, ""))
+    arabic = F.char_length(text) - F.char_length(F.translate(text, ARABIC_LETTERS, ""))
+    rows = valid_messages(messages).select(utc_day(F.col("arrival_ts")).alias("day"), "is_hebrew",
+                                           hebrew.alias("_h"), arabic.alias("_a"))
+    contradicts = F.when(F.col("is_hebrew"), F.col("_a") > F.col("_h")).otherwise(F.col("_h") > F.col("_a"))
+    return (rows.groupBy("day", "is_hebrew")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(contradicts).alias("contradicting"),
+                 F.count_if(F.col("_h") == F.col("_a")).alias("undecided")))
+
+
+def busiest_senders_daily(messages: DataFrame, top: int = 3) -> DataFrame:
+    """Per UTC day and chat, the ``top`` senders by messages (ties to the smaller sender id).
+
+    Relay bots that dominate a group show up here. The ranking runs over
+    per-(day, chat, sender) counts.
+    """
+    counts = (messages.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "chat_id", "sender")
+              .agg(F.count(F.lit(1)).alias("messages")))
+    rank = F.row_number().over(Window.partitionBy("day", "chat_id").orderBy(F.desc("messages"), F.asc("sender")))
+    return (counts.withColumn("rank", rank).filter(F.col("rank") <= top)
+            .select("day", "chat_id", "rank", "sender", "messages"))

@@ -292,3 +292,18 @@ def alerts_daily(spark: SparkSession, folder: str) -> DataFrame:
 def infer_missing_flag(spark: SparkSession, folder: str) -> DataFrame:
     """A route flag predicted from text for every message with text."""
     return flag_model.infer_missing_flag(_messages(spark, folder))
+
+
+def event_time_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time digests in batch: late messages left out, every window emitted."""
+    return watermark.event_time_digest(_messages(spark, folder))
+
+
+def flag_script_mismatch_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count of messages whose script contradicts their route flag."""
+    return reports.flag_script_mismatch_daily(_messages(spark, folder))
+
+
+def busiest_senders_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest senders of each chat and day."""
+    return reports.busiest_senders_daily(_messages(spark, folder))

@@ -407,3 +407,21 @@ FROM accepted GROUP BY window_start_ms, is_hebrew
 """
 
 DIGEST_UPSERT_SQL = "WITH " + _LATEST_DIGESTS + "SELECT * FROM latest"
+
+FLAG_SCRIPT_MISMATCH_DAILY_SQL = f"""
+SELECT day, is_hebrew, count(*) AS messages,
+       count(*) FILTER (WHERE CASE WHEN is_hebrew THEN a > h ELSE h > a END) AS contradicting,
+       count(*) FILTER (WHERE h = a) AS undecided
+FROM (SELECT {_DAY} AS day, is_hebrew,
+             len(regexp_extract_all(text, '[\\x{{0590}}-\\x{{05FF}}]')) AS h,
+             len(regexp_extract_all(text, '[\\x{{0600}}-\\x{{06FF}}]')) AS a
+      FROM chat_messages WHERE text IS NOT NULL AND is_hebrew IS NOT NULL)
+GROUP BY day, is_hebrew
+"""
+
+BUSIEST_SENDERS_DAILY_SQL = f"""
+SELECT day, chat_id, rank, sender, messages FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, chat_id ORDER BY messages DESC, sender) AS INTEGER) AS rank
+  FROM (SELECT {_DAY} AS day, chat_id, sender, count(*) AS messages FROM chat_messages GROUP BY 1, 2, 3))
+WHERE rank <= 3
+"""
