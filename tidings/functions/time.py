@@ -51,4 +51,6 @@ def time_block(ts: Column, block_us: int) -> Column:
     Ordered analytics over a hot key work block by block, so that no single
     task ever holds all rows of one key.
     """
-    return F.floor(F.unix_micros(ts) / F.lit(block_us)).cast("long")
+    # Never null (a null time falls in block 0), so joins on the block infer
+    # no extra filters and every use of the same rows plans identically.
+    return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(block_us)).cast("long"), F.lit(0).cast("long"))

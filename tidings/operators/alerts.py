@@ -52,11 +52,12 @@ def small_then_large_alerts(transactions: DataFrame, small: float = SMALL_AMOUNT
     with_prev = previous_in_key(
         priced, "account_id", "ts", "seq",
         payload=F.struct("ts", "seq", "amount"),
-        candidates=F.col("amount") > large, block_us=block_us)
-    gap_us = F.unix_micros("ts") - F.unix_micros("prev.ts")
+        candidates=lambda row: row["amount"] > large, block_us=block_us)
+    gap_us = F.unix_micros("row.ts") - F.unix_micros("prev.ts")
     return (with_prev
             .filter((F.col("prev.amount") < small) & (gap_us < gap_seconds * 1_000_000))
-            .select("account_id", "seq", "ts", "amount", F.col("prev.seq").alias("small_seq")))
+            .select("account_id", F.col("row.seq").alias("seq"), F.col("row.ts").alias("ts"),
+                    F.col("row.amount").alias("amount"), F.col("prev.seq").alias("small_seq")))
 
 
 def alerts_daily(alerts: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ one task. These operators cut time into fixed blocks instead:
 
 The block table has one row per non-empty block, so its size is bounded by
 the time span over the block length, not by the data volume.
+
+The rows are shuffled once, by (key, block). The per-block aggregate and the
+in-block window both read that one exchange - the aggregate needs no second
+shuffle because its input is already partitioned by its grouping keys, and
+Spark reuses the identical exchange for both branches - so the table is
+scanned once.
 """
 
 from __future__ import annotations
@@ -26,6 +32,9 @@ from tidings.functions.time import time_block
 # One-second blocks: at the largest expected rates a block of one hot key
 # still fits comfortably in one task.
 BLOCK_US = 1_000_000
+# The stream-wide prefix has no key, so every row of a block shares one
+# window partition: use tenth-of-a-second blocks there.
+GLOBAL_BLOCK_US = 100_000
 # Blocks per super-block when a prefix runs over the whole stream (about 68 minutes).
 SUPER_BLOCK = 4096
 
@@ -45,27 +54,31 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def running_count(df: DataFrame, key: str, ts: str, tie: str, name: str,
                   block_us: int = BLOCK_US) -> DataFrame:
     """Add ``name``: rows of the same ``key`` up to and including this one in (ts, tie) order."""
-    rows = df.withColumn("_blk", time_block(F.col(ts), block_us))
-    per_block = rows.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    in_block = Window.partitionBy(key, "_blk").orderBy(ts, tie)
+    base = (df.withColumn("_blk", time_block(F.col(ts), block_us)).repartition(key, "_blk")
+            .withColumn("_rn", F.row_number().over(in_block)))
+    per_block = base.groupBy(key, "_blk").agg(F.max("_rn").alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(key, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    joined = _null_safe_join(rows, offsets, [key, "_blk"])
-    in_block = Window.partitionBy(key, "_blk").orderBy(ts, tie)
-    return (joined.withColumn(name, (F.col("_before") + F.row_number().over(in_block)).cast("long"))
-            .drop("_blk", "_before"))
+    joined = _null_safe_join(base, offsets, [key, "_blk"])
+    return (joined.withColumn(name, (F.col("_before") + F.col("_rn")).cast("long"))
+            .drop("_blk", "_before", "_rn"))
 
 
 def prior_max(df: DataFrame, value: str, ts: str, tie: str, name: str,
-              block_us: int = BLOCK_US, super_block: int = SUPER_BLOCK) -> DataFrame:
+              block_us: int = GLOBAL_BLOCK_US, super_block: int = SUPER_BLOCK) -> DataFrame:
     """Add ``name``: the largest ``value`` among all rows strictly earlier in (ts, tie) order.
 
     Null for the first row. The prefix runs at three levels - super-blocks,
     blocks within a super-block, rows within a block - so the only window
     without a partition key sees one row per super-block.
     """
-    rows = df.withColumn("_blk", time_block(F.col(ts), block_us))
-    blocks = (rows.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-              .withColumn("_sup", F.floor(F.col("_blk") / super_block)))
+    in_blk = Window.partitionBy("_blk").orderBy(ts, tie)
+    base = (df.withColumn("_blk", time_block(F.col(ts), block_us)).repartition("_blk")
+            .withColumn("_within", F.max(value).over(in_blk.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_upto", F.max(value).over(in_blk.rowsBetween(Window.unboundedPreceding, 0))))
+    blocks = (base.groupBy("_blk").agg(F.max("_upto").alias("_bmax"))
+              .withColumn("_sup", F.coalesce(F.floor(F.col("_blk") / super_block), F.lit(0).cast("long"))))
     supers = blocks.groupBy("_sup").agg(F.max("_bmax").alias("_smax"))
     before_sup = supers.select(
         "_sup", F.max("_smax").over(Window.orderBy("_sup").rowsBetween(Window.unboundedPreceding, -1))
@@ -74,30 +87,32 @@ def prior_max(df: DataFrame, value: str, ts: str, tie: str, name: str,
     before_blk = (blocks.withColumn("_bprev", F.max("_bmax").over(in_sup))
                   .join(before_sup, "_sup")
                   .select("_blk", F.greatest("_sprev", "_bprev").alias("_prev")))
-    in_blk = Window.partitionBy("_blk").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.join(before_blk, "_blk")
-            .withColumn(name, F.greatest(F.col("_prev"), F.max(value).over(in_blk)))
-            .drop("_blk", "_prev"))
+    return (base.join(before_blk, "_blk")
+            .withColumn(name, F.greatest(F.col("_prev"), F.col("_within")))
+            .drop("_blk", "_prev", "_within", "_upto"))
 
 
 def previous_in_key(df: DataFrame, key: str, ts: str, tie: str, payload: Column,
-                    candidates: Column | None = None, block_us: int = BLOCK_US,
-                    name: str = "prev") -> DataFrame:
-    """Add ``name``: ``payload`` of the directly preceding row of the same key in (ts, tie) order.
-
-    ``candidates`` optionally restricts which rows need their predecessor;
-    all rows still count as predecessors. The predecessor of a block's first
-    row is the last row of the key's nearest earlier non-empty block, found
-    through a lag over the per-block table.
+                    candidates=None, block_us: int = BLOCK_US) -> DataFrame:
+    """Rows as (key, ``row``, ``prev``): ``prev`` is the ``payload`` of the directly preceding
+    row of the same key in (ts, tie) order, ``row`` the row's own payload.
+
+    ``candidates``, a function of the payload column, optionally restricts
+    which rows need their predecessor; all rows still count as
+    predecessors. The predecessor of a block's first row is the last row of
+    the key's nearest earlier non-empty block, found through a lag over the
+    per-block table. Only the key, the order columns and the payload pass the
+    shuffle, so both uses of it read one exchange.
     """
-    rows = df.withColumn("_blk", time_block(F.col(ts), block_us)).withColumn("_pay", payload)
-    order = F.struct(F.col(ts), F.col(tie))
-    within = rows.withColumn("_prev", F.lag("_pay").over(Window.partitionBy(key, "_blk").orderBy(ts, tie)))
-    if candidates is not None:
-        within = within.filter(candidates)
-    last = rows.groupBy(key, "_blk").agg(F.max_by("_pay", order).alias("_last"))
+    in_block = Window.partitionBy(key, "_blk").orderBy(ts, tie)
+    base = (df.select(key, ts, tie, time_block(F.col(ts), block_us).alias("_blk"), payload.alias("_pay"))
+            .repartition(key, "_blk")
+            .withColumn("_prev", F.lag("_pay").over(in_block))
+            .withColumn("_last", F.last("_pay").over(
+                in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    last = base.groupBy(key, "_blk").agg(F.first("_last").alias("_last"))
     prev_block = last.select(key, "_blk", F.lag("_last").over(Window.partitionBy(key).orderBy("_blk"))
                              .alias("_prev_block"))
+    within = base if candidates is None else base.filter(candidates(F.col("_pay")))
     joined = _null_safe_join(within, prev_block, [key, "_blk"], "left")
-    return (joined.withColumn(name, F.coalesce("_prev", "_prev_block"))
-            .drop("_blk", "_pay", "_prev", "_prev_block"))
+    return joined.select(key, F.col("_pay").alias("row"), F.coalesce("_prev", "_prev_block").alias("prev"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.time import WINDOW_MS, event_time, window_start
 from tidings.operators.digest import window_digests
-from tidings.operators.ordered import BLOCK_US, prior_max
+from tidings.operators.ordered import GLOBAL_BLOCK_US as BLOCK_US, prior_max
 from tidings.operators.routing import valid_messages
 
 # Tolerated disorder of event times.
