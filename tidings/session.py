@@ -17,11 +17,19 @@ from pyspark.sql import SparkSession
 import tidings
 
 
-def build_session(master: str = "local[*]", app_name: str = "tidings",
+def build_session(master: str | None = "local[*]", app_name: str = "tidings",
                   shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC clock, Arrow on, no UI."""
+    """A session tuned for these jobs: AQE on, UTC clock, Arrow on, no UI.
+
+    ``master=None`` leaves the master to the submitting environment (a
+    cluster). On a cluster, raise ``shuffle_partitions`` with the data:
+    AQE coalesces small partitions, but cannot split too few large ones.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -29,6 +37,11 @@ def build_session(master: str = "local[*]", app_name: str = "tidings",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (windows, per-chat counts, account histories) lives
+        # in RocksDB off the JVM heap, checkpointed as changelogs.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
