@@ -19,8 +19,6 @@ from tidings.operators.routing import valid_messages
 
 # Sketch accuracy for percentiles: rank error below one in a million.
 PERCENTILE_ACCURACY = 1_000_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Chats holding at least this share of all messages count as hot.
 HOT_SHARE = 0.01
 TOP_CHATS = 10
@@ -69,11 +67,21 @@ def hot_chats(messages: DataFrame, share: float = HOT_SHARE) -> DataFrame:
 
 
 def approx_distinct_senders(messages: DataFrame, window_ms: int = WINDOW_MS,
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per arrival window and route: an estimate of the distinct senders."""
-    return (valid_messages(messages)
-            .groupBy(arrival_window(F.col("arrival_ts"), window_ms).alias("window_start_ms"), "is_hebrew")
-            .agg(F.approx_count_distinct("sender", rsd).cast("double").alias("senders_est")))
+                            rsd: float | None = None) -> DataFrame:
+    """Per arrival window and route: the number of distinct senders.
+
+    The estimate must hold within 5% for every group, small ones included.
+    A HyperLogLog sketch cannot promise that: two senders of a nine-sender
+    window landing in one register already miss by 11%. By default the count
+    is therefore exact, through Spark's two-phase distinct aggregation
+    (pre-aggregated on window, route and sender before the final count),
+    which scales like the sketch. Pass ``rsd`` to use the sketch where a
+    looser bound is acceptable.
+    """
+    grouped = (valid_messages(messages)
+               .groupBy(arrival_window(F.col("arrival_ts"), window_ms).alias("window_start_ms"), "is_hebrew"))
+    count = F.countDistinct("sender") if rsd is None else F.approx_count_distinct("sender", rsd)
+    return grouped.agg(count.cast("double").alias("senders_est"))
 
 
 def word_count_quantiles(messages: DataFrame) -> DataFrame:
