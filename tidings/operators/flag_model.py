@@ -15,12 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Letters that tell the routes apart, by Unicode block: Hebrew U+0590..U+05FF,
-# Arabic U+0600..U+06FF, and the Latin letters A-Z and a-z.
-HEBREW_LETTERS = "".join(chr(c) for c in range(0x0590, 0x0600))
-ARABIC_LETTERS = "".join(chr(c) for c in range(0x0600, 0x0700))
-LATIN_LETTERS = "".join(chr(c) for c in range(ord("A"), ord("Z") + 1)) + \
-    "".join(chr(c) for c in range(ord("a"), ord("z") + 1))
+# Letters that tell the routes apart, as Java regular-expression classes:
+# the Hebrew block U+0590..U+05FF, the Arabic block U+0600..U+06FF, and the
+# Latin letters A-Z and a-z.
+HEBREW_CLASS = r"\x{0590}-\x{05FF}"
+ARABIC_CLASS = r"\x{0600}-\x{06FF}"
+LATIN_CLASS = "A-Za-z"
 # Rows whose seq is a multiple of this are held out of training, to measure accuracy.
 HOLDOUT_EVERY = 5
 
@@ -28,18 +28,25 @@ FEATURES = ["hebrew_share", "arabic_share", "latin_share", "log_hebrew", "log_ar
             "hebrew_first"]
 
 
-def _count(text: Column, letters: str) -> Column:
-    """How many characters of ``text`` are among ``letters``: deleting them shortens it by that much."""
-    return F.coalesce(F.char_length(text) - F.char_length(F.translate(text, letters, "")), F.lit(0)).cast("double")
+def letter_count(text: Column, letters: str) -> Column:
+    """How many characters of ``text`` fall in the class ``letters``.
+
+    Deleting every run of other characters and measuring what is left takes
+    one regular-expression pass.
+    """
+    kept = F.regexp_replace(text, f"[^{letters}]+", "")
+    return F.coalesce(F.char_length(kept), F.lit(0)).cast("double")
 
 
 def script_features(messages: DataFrame) -> DataFrame:
     """Add the script features of ``text``."""
     text = F.col("text")
-    hebrew, arabic, latin = _count(text, HEBREW_LETTERS), _count(text, ARABIC_LETTERS), _count(text, LATIN_LETTERS)
+    hebrew = letter_count(text, HEBREW_CLASS)
+    arabic = letter_count(text, ARABIC_CLASS)
+    latin = letter_count(text, LATIN_CLASS)
     letters = hebrew + arabic + latin
-    first_hebrew = F.regexp_instr(text, F.lit("[\\x{0590}-\\x{05FF}]"))
-    first_arabic = F.regexp_instr(text, F.lit("[\\x{0600}-\\x{06FF}]"))
+    first_hebrew = F.regexp_instr(text, F.lit(f"[{HEBREW_CLASS}]"))
+    first_arabic = F.regexp_instr(text, F.lit(f"[{ARABIC_CLASS}]"))
     hebrew_first = (F.when((first_hebrew > 0) & ((first_arabic == 0) | (first_hebrew < first_arabic)), 1.0)
                     .when(first_arabic > 0, -1.0).otherwise(0.0))
     return messages.select(

@@ -170,11 +170,11 @@ def flag_script_mismatch_daily(messages: DataFrame) -> DataFrame:
     The dominant script is the one with more letters, Hebrew or Arabic; texts
     with neither, or with as many of each, count as undecided.
     """
-    from tidings.operators.flag_model import ARABIC_LETTERS, HEBREW_LETTERS
+    from tidings.operators.flag_model import ARABIC_CLASS, HEBREW_CLASS, letter_count
 
     text = F.col("text")
-    hebrew = F.char_length(text) - F.char_length(F.translate(text, HEBREW_LETTERS, ""))
-    arabic = F.char_length(text) - F.char_length(F.translate(text, ARABIC_LETTERS, ""))
+    hebrew = letter_count(text, HEBREW_CLASS)
+    arabic = letter_count(text, ARABIC_CLASS)
     rows = valid_messages(messages).select(utc_day(F.col("arrival_ts")).alias("day"), "is_hebrew",
                                            hebrew.alias("_h"), arabic.alias("_a"))
     contradicts = F.when(F.col("is_hebrew"), F.col("_a") > F.col("_h")).otherwise(F.col("_h") > F.col("_a"))

@@ -37,6 +37,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "tidings",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         # Streaming state (windows, per-chat counts, account histories) lives
         # in RocksDB off the JVM heap, checkpointed as changelogs.
         .config("spark.sql.streaming.stateStore.providerClass",
