@@ -9,6 +9,7 @@ from tests.conftest import duck, folder
 from tidings.operators import model_calls
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
+from tidings.schemas import QUARANTINE
 from tidings.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ def test_message_ingest_lands_every_distinct_record_once(spark, scratch):
     first_count = messages.count()
     again = jobs.message_ingest(spark, records, scratch)
     assert again.count() == first_count
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantine = spark.read.schema(QUARANTINE).parquet(os.path.join(scratch, "quarantine"))
     distinct = records.dropDuplicates(["topic", "partition", "offset"]).count()
     assert messages.count() + quarantine.count() == distinct
     keys = messages.select("topic", "partition", "offset").unionByName(

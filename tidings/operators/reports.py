@@ -17,8 +17,10 @@ from tidings.functions.time import WINDOW_MS, arrival_window, epoch_ms, utc_day,
 from tidings.operators.dedup import latest_digests
 from tidings.operators.routing import valid_messages
 
-# Sketch accuracy for percentiles: rank error below one in a million.
-PERCENTILE_ACCURACY = 1_000_000
+# Sketch accuracy for percentiles: rank error below one in 100,000, exact for
+# groups up to that many rows. Each map task's sketch is bounded by its own
+# rows, and a merged sketch stays within tens of megabytes per group.
+PERCENTILE_ACCURACY = 100_000
 # Chats holding at least this share of all messages count as hot.
 HOT_SHARE = 0.01
 TOP_CHATS = 10

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidings.functions.time import utc_day, utc_day_of_ms
 from tidings.functions.wire import NULL_FLAG, NULL_TEXT, encode_record
 from tidings.operators import dedup, digest, ingest, model_calls
+from tidings.schemas import DECODED, QUARANTINE
 from tidings.sources.files import child_dirs, exists
 
 DIGEST_ORDER_ON_WIRE = ("timestamp", "partition", "offset")
@@ -54,26 +55,53 @@ def digest_backfill(spark: SparkSession, messages: DataFrame, out: str) -> DataF
 
 # --- queue records to typed messages ----------------------------------------------------
 
+def _landed_keys(spark: SparkSession, path: str, schema, ranges: list) -> DataFrame | None:
+    """Keys already landed at ``path`` within the given per-partition offset ranges.
+
+    The tables are partitioned by topic and queue partition, so the filter
+    prunes whole folders, and offsets within a folder are pruned by Parquet
+    statistics: a rerun reads only the offsets it could collide with.
+    """
+    if not exists(spark, path) or not ranges:
+        return None
+    cond = None
+    for r in ranges:
+        term = ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                & F.col("offset").between(r.lo, r.hi))
+        cond = term if cond is None else cond | term
+    return spark.read.schema(schema).parquet(path).filter(cond).select(*RECORD_KEY)
+
+
+def _append_by_queue_partition(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("topic", "partition").parquet(path)
+
+
 def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Land each distinct record once: typed message, or quarantine with its reason.
 
     Records already landed in either table are skipped, so a rerun or a
     restart after a partial run adds nothing twice and loses nothing: a key
-    missing from both tables is simply processed again.
+    missing from both tables is simply processed again. Only landed keys in
+    the offset range of the input, per queue partition, are compared; the
+    ranges are one row per queue partition, so collecting them is bounded by
+    the queue's partition count.
     """
     messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
     fresh = dedup.distinct_records(records)
-    for existing in (messages_path, quarantine_path):
-        if exists(spark, existing):
-            fresh = fresh.join(spark.read.parquet(existing).select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    ranges = (fresh.groupBy("topic", "partition")
+              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    for existing, schema in ((messages_path, DECODED), (quarantine_path, QUARANTINE)):
+        landed = _landed_keys(spark, existing, schema, ranges)
+        if landed is not None:
+            fresh = fresh.join(landed, RECORD_KEY, "left_anti")
     classified = ingest.classify_records(fresh)
     # Accepted rows are written first; a crash before the quarantine write
     # leaves those keys in neither table, and the next run picks them up.
-    classified.filter(F.col("reason").isNull()).select(*ingest.DECODED_COLUMNS) \
-        .write.mode("append").parquet(messages_path)
-    classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS) \
-        .write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(messages_path).select(*ingest.DECODED_COLUMNS)
+    _append_by_queue_partition(classified.filter(F.col("reason").isNull()).select(*ingest.DECODED_COLUMNS),
+                               messages_path)
+    _append_by_queue_partition(classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS),
+                               quarantine_path)
+    return spark.read.schema(DECODED).parquet(messages_path).select(*ingest.DECODED_COLUMNS)
 
 
 # --- the digest log merged into a keyed table -------------------------------------------

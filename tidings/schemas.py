@@ -91,3 +91,13 @@ TABLES = {
     "model_replies": MODEL_REPLIES,
     "transactions": TRANSACTIONS,
 }
+
+# Queue records set aside by the decoder, with the reason.
+QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("reason", T.StringType()),
+])

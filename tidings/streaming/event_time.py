@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidings.operators.digest import DIGEST_COLUMNS
 from tidings.operators.routing import valid_messages
 from tidings.operators.watermark import ALLOWED_LATENESS_MS, WATERMARK_DELAY_MS, event_time_digests, mark_late
-from tidings.functions.time import WINDOW_MS
+from tidings.functions.time import WINDOW_MS, utc_day_of_ms
 from tidings.sources.files import exists
 from tidings.sources.tables import stream_table
 from tidings.streaming.common import run_available
@@ -63,8 +63,10 @@ def event_time_batches(out: str, delay_ms: int, lateness_ms: int, window_ms: int
         messages = valid_messages(batch).select(*MESSAGE_COLUMNS)
         marked = mark_late(messages, delay_ms, lateness_ms, window_ms, carried_max=carried)
         _write_batch(marked.filter(F.col("dropped")).select(*MESSAGE_COLUMNS, "watermark_ms"), late_path, batch_id)
-        _write_batch(marked.filter(~F.col("dropped")).select(*MESSAGE_COLUMNS, "window_start_ms"),
-                     accepted_path, batch_id)
+        accepted_rows = (marked.filter(~F.col("dropped")).select(*MESSAGE_COLUMNS, "window_start_ms")
+                         .withColumn("window_day", utc_day_of_ms(F.col("window_start_ms"))))
+        (accepted_rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_day", "batch_id").parquet(accepted_path))
         batch_max = messages.agg(F.max("date")).first()[0]
         new_max = max(v for v in (carried, batch_max) if v is not None) if (carried or batch_max) is not None else None
         _write_batch(spark.createDataFrame([(new_max,)], "max_date long"), progress_path, batch_id)
@@ -75,10 +77,11 @@ def event_time_batches(out: str, delay_ms: int, lateness_ms: int, window_ms: int
         high = new_max - tolerance
         accepted = spark.read.parquet(accepted_path).filter(F.col("batch_id") <= batch_id)
         end = F.col("window_start_ms") + window_ms
-        closing = accepted.filter(end <= high)
+        # Only the days of the windows closing now are listed and read.
+        closing = accepted.filter((end <= high) & (F.col("window_day") <= utc_day_of_ms(F.lit(high))))
         if low is not None:
-            closing = closing.filter(end > low)
-        _write_batch(event_time_digests(closing.drop("batch_id", "window_start_ms"), window_ms),
+            closing = closing.filter((end > low) & (F.col("window_day") >= utc_day_of_ms(F.lit(low - window_ms))))
+        _write_batch(event_time_digests(closing.drop("batch_id", "window_start_ms", "window_day"), window_ms),
                      digests_path, batch_id)
 
     return run
@@ -94,8 +97,10 @@ def flush_open_windows(spark: SparkSession, out: str, delay_ms: int, lateness_ms
     if final_max is None:
         return
     accepted = spark.read.parquet(os.path.join(out, "accepted"))
-    still_open = accepted.filter(F.col("window_start_ms") + window_ms > final_max - delay_ms - lateness_ms)
-    (event_time_digests(still_open.drop("batch_id", "window_start_ms"), window_ms)
+    low = final_max - delay_ms - lateness_ms
+    still_open = accepted.filter((F.col("window_start_ms") + window_ms > low)
+                                 & (F.col("window_day") >= utc_day_of_ms(F.lit(low - window_ms))))
+    (event_time_digests(still_open.drop("batch_id", "window_start_ms", "window_day"), window_ms)
      .write.mode("overwrite").parquet(os.path.join(out, "open_windows")))
 
 
