@@ -115,3 +115,15 @@ def test_resume_offsets_are_stored_with_kafka_starting_offsets(spark, scratch):
     by_topic = {r.topic: _json.loads(r.starting_offsets)[r.topic] for r in starting}
     for row in stored.collect():
         assert by_topic[row.topic][str(row.partition)] == row.next_offset
+
+
+def test_summary_job_drop_and_reset_options(spark, scratch):
+    import json as _json
+
+    where = folder("sf0.01")
+    digests, replies = read_table(spark, where, "digests"), read_table(spark, where, "model_replies")
+    results = jobs.summarize_digests_job(spark, digests, replies, scratch, on_error="drop", reset_count=True)
+    failed = results.filter(F.col("status") == "failed").count()
+    records = [_json.loads(r.value) for r in jobs.published_records(spark, scratch).collect()]
+    assert len(records) == results.count() - failed
+    assert all(r["message_count"] == 1 for r in records)

@@ -130,3 +130,10 @@ def test_event_time_stream_equals_batch_and_reference_sql(spark, tables):
     late = event_time.late_messages(spark, out).count()
     marked = watermark.window_late_data(read_table(spark, folder(tables), "chat_messages"))
     assert late == marked.filter("dropped").count()
+
+
+def test_chat_count_alert_stream_prints_and_writes(spark):
+    src, out = _fresh(), _fresh()
+    split_table(folder("odd"), "chat_messages", src, 3, ["arrival_ts", "seq"])
+    alerts = alert_streams.chat_count_alert_job(spark, src, out, max_files_per_trigger=1, console=True)
+    assert_same_rows(spark_rows(alerts), spark_rows(batch.chat_count_alert(spark, folder("odd"))))

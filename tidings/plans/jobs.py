@@ -149,7 +149,8 @@ SUMMARY_TABLE_COLUMNS = ["digest_id", "window_start_ms", "is_hebrew", "text", "d
 
 def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: DataFrame, out: str,
                           model_factory: Callable[[], model_calls.ChatModel] = model_calls.RecordedModel,
-                          max_in_flight: int = model_calls.MAX_IN_FLIGHT) -> DataFrame:
+                          max_in_flight: int = model_calls.MAX_IN_FLIGHT, on_error: str = "passthrough",
+                          reset_count: bool = False, skip_empty: bool = False) -> DataFrame:
     """Summarise the latest version of every digest not yet summarised, and publish it.
 
     The summary table is keyed by digest_id and holds the published JSON
@@ -158,15 +159,28 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     the model again for a finished digest. By default the recorded replies
     answer as the model; any :class:`~tidings.operators.model_calls.ChatModel`
     factory can take their place.
+
+    ``on_error="drop"`` publishes no record for a failed digest (its result
+    is still written, so it is not retried); the default publishes the
+    digest text unsummarised. ``reset_count=True`` publishes a successful
+    summary with a count of 1, as the original job did; by default the true
+    count is kept. ``skip_empty=True`` sends no request for an empty digest.
     """
+    if on_error not in ("passthrough", "drop"):
+        raise ValueError("on_error must be 'passthrough' or 'drop'")
     table = os.path.join(out, "summaries")
     todo = dedup.latest_digests(digests).join(model_calls.recorded_replies(replies), "digest_id", "left")
     if exists(spark, table):
         todo = todo.join(spark.read.parquet(table).select("digest_id"), "digest_id", "left_anti")
     done = model_calls.summarize_with_model(todo, model_factory, context_cols=("replies",),
-                                            max_in_flight=max_in_flight)
+                                            max_in_flight=max_in_flight, skip_empty=skip_empty)
     text = F.coalesce(F.col("summary"), F.col("text"))
-    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
+    succeeded = F.col("status").isin("ok", "truncated")
+    count = F.when(succeeded, F.lit(1).cast("long")).otherwise(F.col("message_count")) if reset_count \
+        else F.col("message_count")
+    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), count)
+    if on_error == "drop":
+        record = F.when(F.col("status") != "failed", record)
     (done.select("digest_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
                  "message_count", "status", "attempts", record.alias("value"))
      .write.mode("append").parquet(table))
@@ -175,7 +189,7 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
 
 def published_records(spark: SparkSession, out: str) -> DataFrame:
     """The JSON records a summary job published, as a ``value`` column."""
-    return spark.read.parquet(os.path.join(out, "summaries")).select("value")
+    return spark.read.parquet(os.path.join(out, "summaries")).filter(F.col("value").isNotNull()).select("value")
 
 
 DIGEST_JOB_COLUMNS = ["window_start_ms", "is_hebrew", "digest", "text", "date", "chat_id",

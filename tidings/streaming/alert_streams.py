@@ -48,11 +48,25 @@ def chat_count_alert_stream(messages: DataFrame) -> DataFrame:
 
 
 def chat_count_alert_job(spark: SparkSession, folder: str, out: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message log through the chat counter into an alert folder."""
+                         max_files_per_trigger: int | None = None, console: bool = False) -> DataFrame:
+    """Stream the message log through the chat counter into an alert folder.
+
+    With ``console`` the alerts are also printed as each micro-batch
+    completes, as an operator watching the job would see them.
+    """
     messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger)
+    alerts = chat_count_alert_stream(messages)
     sink_path, checkpoint = os.path.join(out, "alerts"), os.path.join(out, "checkpoint")
-    run_available(file_sink(chat_count_alert_stream(messages), sink_path, checkpoint))
+    if console:
+        def write_and_print(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink_path))
+            batch.show(truncate=False)
+            batch.unpersist()
+        run_available(alerts.writeStream.foreachBatch(write_and_print).option("checkpointLocation", checkpoint))
+        return spark.read.parquet(sink_path).select("chat_id", "seq", "chat_count")
+    run_available(file_sink(alerts, sink_path, checkpoint))
     return spark.read.parquet(sink_path)
 
 
