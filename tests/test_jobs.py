@@ -98,10 +98,8 @@ def test_digest_job_summarises_every_window_once(spark, scratch):
                           model_factory=model_calls.ExtractiveModel)
     keys = out.select("window_start_ms", "is_hebrew")
     assert keys.distinct().count() == out.count()
-    ingested = spark.read.parquet(os.path.join(scratch, "ingest", "messages"))
-    expected = jobs.wire_digests(ingested)
-    got = out.select("window_start_ms", "is_hebrew", F.col("digest").alias("text"), "date", "chat_id", "message_count")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    got = out.select("window_start_ms", "is_hebrew", "digest", "date", "chat_id", "message_count")
+    assert_same_rows(spark_rows(got), duck_rows(duck(where), sql.WIRE_DIGESTS_SQL))
     assert out.filter(F.col("status") == "failed").filter(F.col("text") != F.col("digest")).count() == 0
 
 
@@ -127,3 +125,18 @@ def test_summary_job_drop_and_reset_options(spark, scratch):
     records = [_json.loads(r.value) for r in jobs.published_records(spark, scratch).collect()]
     assert len(records) == results.count() - failed
     assert all(r["message_count"] == 1 for r in records)
+
+
+def test_live_processing_time_digest_keeps_every_accepted_message(spark, scratch):
+    from tidings.operators import ingest
+    from tidings.sources.queue import subscribe_files
+    from tidings.streaming import wire_job
+
+    where = folder("odd")
+    digests = wire_job.live_processing_time_digest(spark, subscribe_files(spark, where), scratch)
+    accepted = ingest.decode_messages(read_table(spark, where, "wire_records")
+                                      .dropDuplicates(["topic", "partition", "offset"]))
+    per_route = {r.is_hebrew: r["count"] for r in accepted.groupBy("is_hebrew").count().collect()}
+    counted = {r.is_hebrew: r.n for r in digests.groupBy("is_hebrew").agg(F.sum("message_count").alias("n")).collect()}
+    assert counted == per_route
+    assert digests.select("window_start_ms", "is_hebrew").distinct().count() == digests.count()

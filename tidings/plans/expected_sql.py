@@ -425,3 +425,22 @@ SELECT day, chat_id, rank, sender, messages FROM (
   FROM (SELECT {_DAY} AS day, chat_id, sender, count(*) AS messages FROM chat_messages GROUP BY 1, 2, 3))
 WHERE rank <= 3
 """
+
+# Digests of decoded queue messages, each record once, windows of the record
+# timestamp, record order (timestamp, partition, offset): the digest columns
+# of the whole job, whose summary text depends on the model.
+WIRE_DIGESTS_SQL = _CLASSIFIED_RECORDS.replace(
+    "FROM wire_records", 'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM wire_records)') + f"""
+, accepted AS (
+  SELECT *, (epoch_us(timestamp) // 1000) - (epoch_us(timestamp) // 1000) % 120000 AS window_start_ms,
+         {_WORDS.replace("text", "v_text")} AS words
+  FROM classified WHERE reason IS NULL
+)
+SELECT window_start_ms, v_flag AS is_hebrew,
+       coalesce(string_agg(v_text, {_SEP} ORDER BY timestamp, partition, "offset")
+                FILTER (WHERE words BETWEEN 5 AND 219), '') AS digest,
+       first(nums[1] ORDER BY timestamp, partition, "offset") AS date,
+       first(nums[2] ORDER BY timestamp, partition, "offset") AS chat_id,
+       count(*) AS message_count
+FROM accepted GROUP BY window_start_ms, v_flag
+"""
