@@ -68,7 +68,8 @@ def event_time_batches(out: str, delay_ms: int, lateness_ms: int, window_ms: int
         (accepted_rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("window_day", "batch_id").parquet(accepted_path))
         batch_max = messages.agg(F.max("date")).first()[0]
-        new_max = max(v for v in (carried, batch_max) if v is not None) if (carried or batch_max) is not None else None
+        known = [v for v in (carried, batch_max) if v is not None]
+        new_max = max(known) if known else None
         _write_batch(spark.createDataFrame([(new_max,)], "max_date long"), progress_path, batch_id)
         if new_max is None:
             return
