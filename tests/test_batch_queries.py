@@ -61,6 +61,8 @@ CASES = [
     ("event_time_digest", batch.event_time_digest, sql.EVENT_TIME_DIGEST_SQL, None),
     ("flag_script_mismatch_daily", batch.flag_script_mismatch_daily, sql.FLAG_SCRIPT_MISMATCH_DAILY_SQL, None),
     ("busiest_senders_daily", batch.busiest_senders_daily, sql.BUSIEST_SENDERS_DAILY_SQL, None),
+    ("summary_cost_daily", batch.summary_cost_daily, sql.SUMMARY_COST_DAILY_SQL, None),
+    ("digest_write_delay_daily", batch.digest_write_delay_daily, sql.DIGEST_WRITE_DELAY_DAILY_SQL, None),
 ]
 
 

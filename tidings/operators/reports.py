@@ -197,3 +197,32 @@ def busiest_senders_daily(messages: DataFrame, top: int = 3) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("day", "chat_id").orderBy(F.desc("messages"), F.asc("sender")))
     return (counts.withColumn("rank", rank).filter(F.col("rank") <= top)
             .select("day", "chat_id", "rank", "sender", "messages"))
+
+
+def summary_cost_daily(replies: DataFrame) -> DataFrame:
+    """Per UTC day of the call and outcome: calls, digests called, and time spent.
+
+    Exact repeats of a call row count once. Sizes the model budget and shows
+    how much of it goes to retries and refusals.
+    """
+    calls = replies.dropDuplicates(["digest_id", "prompt_kind", "attempt"])
+    return (calls.groupBy(utc_day(F.col("called_at")).alias("day"), "outcome")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.countDistinct("digest_id").alias("digests"),
+                 F.sum("latency_ms").cast("long").alias("latency_ms"),
+                 F.max("latency_ms").alias("max_latency_ms")))
+
+
+def digest_write_delay_daily(digests: DataFrame) -> DataFrame:
+    """Per UTC day of the window and route: how long after a window closed its digest was written.
+
+    Uses each digest's first version (smallest batch_id); the delay is
+    written_at minus the window end, in milliseconds.
+    """
+    first = F.min_by(F.struct("written_at", "window_start_ms", "is_hebrew"), "batch_id")
+    firsts = digests.groupBy("digest_id").agg(first.alias("_f")).select("_f.*")
+    delay = F.unix_millis(F.col("written_at")) - (F.col("window_start_ms") + WINDOW_MS)
+    return (firsts.groupBy(utc_day_of_ms(F.col("window_start_ms")).alias("day"), "is_hebrew")
+            .agg(F.count(F.lit(1)).alias("digests"),
+                 F.avg(delay).alias("avg_delay_ms"),
+                 F.max(delay).alias("max_delay_ms")))

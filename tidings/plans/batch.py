@@ -307,3 +307,13 @@ def flag_script_mismatch_daily(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_senders_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The three busiest senders of each chat and day."""
     return reports.busiest_senders_daily(_messages(spark, folder))
+
+
+def summary_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Model calls, digests and time spent per day and outcome."""
+    return reports.summary_cost_daily(_replies(spark, folder))
+
+
+def digest_write_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay between a window's end and its digest's first write, per day and route."""
+    return reports.digest_write_delay_daily(_digests(spark, folder))

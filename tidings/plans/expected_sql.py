@@ -444,3 +444,21 @@ SELECT window_start_ms, v_flag AS is_hebrew,
        count(*) AS message_count
 FROM accepted GROUP BY window_start_ms, v_flag
 """
+
+SUMMARY_COST_DAILY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(called_at) / 86400000000) AS INTEGER) AS day, outcome,
+       count(*) AS calls, count(DISTINCT digest_id) AS digests,
+       CAST(sum(latency_ms) AS BIGINT) AS latency_ms, max(latency_ms) AS max_latency_ms
+FROM (SELECT DISTINCT ON (digest_id, prompt_kind, attempt) * FROM model_replies)
+GROUP BY 1, 2
+"""
+
+DIGEST_WRITE_DELAY_DAILY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(window_start_ms / 86400000) AS INTEGER) AS day, is_hebrew,
+       count(*) AS digests, avg(delay) AS avg_delay_ms, max(delay) AS max_delay_ms
+FROM (SELECT window_start_ms, is_hebrew,
+             epoch_us(written_at) // 1000 - (window_start_ms + 120000) AS delay
+      FROM (SELECT *, row_number() OVER (PARTITION BY digest_id ORDER BY batch_id) AS rn FROM digests)
+      WHERE rn = 1)
+GROUP BY 1, 2
+"""
