@@ -103,8 +103,11 @@ def test_wire_stream_job_equals_batch_job_and_restart_calls_nothing_again(spark)
         def complete(self, request):
             raise AssertionError("a published digest was sent again")
 
-    again = wire_job.digest_stream_job(spark, src, out, model_factory=Refuse)
+    published = []
+    again = wire_job.digest_stream_job(spark, src, out, model_factory=Refuse,
+                                       publish=lambda records: published.append(records.count()))
     assert again.count() == streamed.count()
+    assert sum(published) == 0
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     distinct = read_table(spark, folder("odd"), "wire_records").dropDuplicates(["topic", "partition", "offset"])
     rejected = batch.ingest.quarantine_messages(distinct)
@@ -137,3 +140,14 @@ def test_chat_count_alert_stream_prints_and_writes(spark):
     split_table(folder("odd"), "chat_messages", src, 3, ["arrival_ts", "seq"])
     alerts = alert_streams.chat_count_alert_job(spark, src, out, max_files_per_trigger=1, console=True)
     assert_same_rows(spark_rows(alerts), spark_rows(batch.chat_count_alert(spark, folder("odd"))))
+
+
+def test_wire_stream_job_publishes_each_record_once(spark):
+    src, out = _fresh(), _fresh()
+    split_table(folder("sf0.01"), "wire_records", src, 3, ["timestamp", "partition", "offset"])
+    from tidings.streaming import wire_job
+
+    published = []
+    results = wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1,
+                                         publish=lambda records: published.extend(r.value for r in records.collect()))
+    assert len(published) == results.count()

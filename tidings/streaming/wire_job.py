@@ -59,9 +59,14 @@ def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bo
     run_all_available(writers)
 
 
-def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatModel],
-                      max_in_flight: int) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: summarise the digests of a batch not summarised yet."""
+def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatModel], max_in_flight: int,
+                      publish: Callable[[DataFrame], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: summarise the digests of a batch not summarised yet.
+
+    Results are written with the batch id. ``publish``, when given, receives
+    the ``value`` records this batch wrote, read back from the table, so
+    publishing never calls the model again.
+    """
     table = os.path.join(out, "summaries")
     keys = ["window_start_ms", "is_hebrew"]
 
@@ -75,26 +80,39 @@ def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatMode
         text = F.coalesce(F.col("summary"), F.col("digest"))
         record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
         (done.select("window_start_ms", "is_hebrew", "digest", text.alias("text"), "date", "chat_id",
-                     "message_count", "status", record.alias("value"))
+                     "message_count", "status", record.alias("value"), F.lit(batch_id).alias("batch_id"))
          .write.mode("append").parquet(table))
+        if publish is not None:
+            publish(spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select("value"))
 
     return run
 
 
-def digest_stream_job(spark: SparkSession, folder: str, out: str,
+def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
                       model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
                       max_in_flight: int = model_calls.MAX_IN_FLIGHT,
-                      max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Run both stages over the record files in ``folder``; return the published results."""
+                      max_files_per_trigger: int | None = None, end_of_input: bool = True,
+                      records: DataFrame | None = None,
+                      publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Run both stages and return the results written so far.
+
+    The records come from the files in ``folder``, or from ``records``, any
+    stream with the queue's columns (such as
+    :func:`tidings.sources.queue.subscribe` on a Kafka topic; pass
+    ``end_of_input=False`` for a source that never ends). ``publish`` sends
+    each batch's JSON records on, for instance with
+    :func:`tidings.sources.queue.publish_batch` to an output topic.
+    """
     markers = os.path.join(out, "end_of_input")
-    records = subscribe_files(spark, folder, max_files_per_trigger=max_files_per_trigger).unionByName(
-        marker_stream(spark, markers, WIRE_RECORDS))
-    _stage_one(spark, records, out)
+    source = records if records is not None else subscribe_files(
+        spark, folder, max_files_per_trigger=max_files_per_trigger)
+    source = source.unionByName(marker_stream(spark, markers, WIRE_RECORDS))
+    _stage_one(spark, source, out)
     if end_of_input:
         mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
-        _stage_one(spark, records, out, quarantine=False)
+        _stage_one(spark, source, out, quarantine=False)
     digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
-    run_available(digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight))
+    run_available(digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
                   .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
     table = os.path.join(out, "summaries")
     if not exists(spark, table):
