@@ -20,7 +20,7 @@ def test_digest_backfill_writes_digests_and_quarantine_and_rerun_is_stable(spark
     assert_same_rows(first, duck_rows(duck(where), sql.WINDOW_DIGEST_SQL))
     again = spark_rows(jobs.digest_backfill(spark, messages, scratch))
     assert_same_rows(again, first)
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantine = jobs.backfill_quarantine(spark, scratch)
     expected = messages.filter(F.col("text").isNull() | F.col("is_hebrew").isNull()).count()
     assert quarantine.count() == expected
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
@@ -109,7 +109,7 @@ def test_resume_offsets_are_stored_with_kafka_starting_offsets(spark, scratch):
     where = folder("odd")
     stored = jobs.store_resume_offsets(spark, read_table(spark, where, "wire_records"), scratch)
     assert_same_rows(spark_rows(stored), duck_rows(duck(where), sql.RESUME_OFFSETS_SQL))
-    starting = spark.read.json(os.path.join(scratch, "starting_offsets")).collect()
+    starting = spark.read.json(jobs.latest_snapshot(spark, os.path.join(scratch, "starting_offsets"))).collect()
     by_topic = {r.topic: _json.loads(r.starting_offsets)[r.topic] for r in starting}
     for row in stored.collect():
         assert by_topic[row.topic][str(row.partition)] == row.next_offset

@@ -19,18 +19,12 @@ from tidings.functions.time import utc_day, utc_day_of_ms
 from tidings.functions.wire import NULL_FLAG, NULL_TEXT, encode_record
 from tidings.operators import dedup, digest, ingest, model_calls
 from tidings.schemas import DECODED, QUARANTINE
-from tidings.sources.files import child_dirs, exists
+from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
 
 DIGEST_ORDER_ON_WIRE = ("timestamp", "partition", "offset")
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def _replace_days(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Write ``df`` partitioned by day, replacing only the days it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
-
-
 # --- digests from the message log -------------------------------------------------------
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -42,15 +36,24 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
 def digest_backfill(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
     """Write one digest per arrival window and route, and quarantine the non-messages.
 
-    Both tables are partitioned by UTC day and a rerun replaces exactly the
-    days it covers, so re-running over the same input leaves them unchanged.
+    Each run writes a new snapshot of both tables, partitioned by UTC day;
+    the table is its last committed snapshot. A rerun replaces the table
+    rather than adding to it, so re-running over the same input leaves it
+    unchanged, and a failed run leaves the previous snapshot in place.
     """
     digests = digest.window_digest(messages)
-    _replace_days(digests.withColumn("day", utc_day_of_ms(F.col("window_start_ms"))),
-                  os.path.join(out, "digests"))
-    _replace_days(quarantined_messages(messages).withColumn("day", utc_day(F.col("arrival_ts"))),
-                  os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "digests")).select(*digest.DIGEST_COLUMNS)
+    quarantine_path = next_snapshot(spark, os.path.join(out, "quarantine"))
+    (quarantined_messages(messages).withColumn("day", utc_day(F.col("arrival_ts")))
+     .write.mode("errorifexists").partitionBy("day").parquet(quarantine_path))
+    digests_path = next_snapshot(spark, os.path.join(out, "digests"))
+    (digests.withColumn("day", utc_day_of_ms(F.col("window_start_ms")))
+     .write.mode("errorifexists").partitionBy("day").parquet(digests_path))
+    return spark.read.parquet(digests_path).select(*digest.DIGEST_COLUMNS)
+
+
+def backfill_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table of the last committed backfill."""
+    return spark.read.parquet(latest_snapshot(spark, os.path.join(out, "quarantine")))
 
 
 # --- queue records to typed messages ----------------------------------------------------
@@ -106,14 +109,6 @@ def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFra
 
 # --- the digest log merged into a keyed table -------------------------------------------
 
-def _snapshots(spark: SparkSession, target: str) -> list[int]:
-    versions = []
-    for name in child_dirs(spark, target):
-        if name.startswith("v=") and exists(spark, os.path.join(target, name, "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def digest_upsert(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Merge digest versions into a table keyed by digest_id; the highest batch_id wins.
 
@@ -122,23 +117,17 @@ def digest_upsert(spark: SparkSession, updates: DataFrame, target: str) -> DataF
     failed merge leaves the last committed snapshot in place. Applying the
     same batches again produces an identical snapshot.
     """
-    versions = _snapshots(spark, target)
     merged = updates
-    if versions:
-        current = spark.read.parquet(os.path.join(target, f"v={versions[-1]}"))
-        merged = current.unionByName(updates)
-    nxt = (versions[-1] + 1) if versions else 0
-    path = os.path.join(target, f"v={nxt}")
-    dedup.latest_digests(merged).write.mode("overwrite").parquet(path)
+    if snapshots(spark, target):
+        merged = spark.read.parquet(latest_snapshot(spark, target)).unionByName(updates)
+    path = next_snapshot(spark, target)
+    dedup.latest_digests(merged).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def current_digests(spark: SparkSession, target: str) -> DataFrame:
     """The last committed snapshot of a merged digest table."""
-    versions = _snapshots(spark, target)
-    if not versions:
-        raise FileNotFoundError(f"no committed snapshot under {target}")
-    return spark.read.parquet(os.path.join(target, f"v={versions[-1]}"))
+    return spark.read.parquet(latest_snapshot(spark, target))
 
 
 # --- summaries --------------------------------------------------------------------------
@@ -233,13 +222,15 @@ def store_resume_offsets(spark: SparkSession, records: DataFrame, out: str) -> D
     """Write, per topic and partition, the offset a restarted reader resumes from.
 
     Two outputs: the offsets table, and per topic the ``startingOffsets``
-    JSON a Kafka reader takes. Both are replaced on every run.
+    JSON a Kafka reader takes. Each run writes new snapshots of both; the
+    last committed ones are current.
     """
     from tidings.operators.reports import resume_offsets, starting_offsets_json
 
     offsets = resume_offsets(records)
-    path = os.path.join(out, "offsets")
-    offsets.write.mode("overwrite").parquet(path)
+    path = next_snapshot(spark, os.path.join(out, "offsets"))
+    offsets.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
-    starting_offsets_json(stored).write.mode("overwrite").json(os.path.join(out, "starting_offsets"))
+    starting = next_snapshot(spark, os.path.join(out, "starting_offsets"))
+    starting_offsets_json(stored).write.mode("errorifexists").json(starting)
     return stored

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -38,3 +40,30 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) if it does not exist."""
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)
+
+
+def snapshots(spark: SparkSession, target: str, committed_only: bool = True) -> list[int]:
+    """Version numbers of the ``v=N`` snapshot folders under ``target``."""
+    versions = []
+    for name in child_dirs(spark, target):
+        if name.startswith("v=") and (not committed_only or exists(spark, os.path.join(target, name, "_SUCCESS"))):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def next_snapshot(spark: SparkSession, target: str) -> str:
+    """Folder of a new snapshot of ``target``, numbered above every existing one.
+
+    A snapshot left half written by a failed run is never overwritten, only
+    superseded; nothing a job wrote before is deleted.
+    """
+    every = snapshots(spark, target, committed_only=False)
+    return os.path.join(target, f"v={(every[-1] + 1) if every else 0}")
+
+
+def latest_snapshot(spark: SparkSession, target: str) -> str:
+    """Folder of the last committed snapshot of ``target``."""
+    versions = snapshots(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no committed snapshot under {target}")
+    return os.path.join(target, f"v={versions[-1]}")

@@ -20,7 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidings.session import ship_with_tasks
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import file_sink, run_available
+from tidings.streaming.common import (batch_committed, file_sink, mark_batch_committed, run_available,
+                                      write_batch_partition)
 
 CHAT_ALERT_EVERY = 5
 
@@ -59,9 +60,11 @@ def chat_count_alert_job(spark: SparkSession, folder: str, out: str,
     sink_path, checkpoint = os.path.join(out, "alerts"), os.path.join(out, "checkpoint")
     if console:
         def write_and_print(batch: DataFrame, batch_id: int) -> None:
+            if batch_committed(spark, out, batch_id):
+                return
             batch.persist()
-            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink_path))
+            write_batch_partition(batch, sink_path, batch_id)
+            mark_batch_committed(spark, out, batch_id)
             batch.show(truncate=False)
             batch.unpersist()
         run_available(alerts.writeStream.foreachBatch(write_and_print).option("checkpointLocation", checkpoint))

@@ -11,12 +11,13 @@ window, so the last windows are emitted once and the marker itself never is.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
-from tidings.sources.files import make_dirs
+from tidings.sources.files import exists, make_dirs, write_text
 
 # Arrival time of the end-of-input marker: far beyond any real data.
 END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
@@ -64,3 +65,25 @@ def mark_end_of_input(spark: SparkSession, folder: str, row: dict, schema: T.Str
     """
     marker = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
     marker.coalesce(1).write.mode("append").parquet(folder)
+
+
+def batch_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    """Whether every output of micro-batch ``batch_id`` was written and marked."""
+    return exists(spark, os.path.join(out, "commits", f"batch_id={batch_id}"))
+
+
+def mark_batch_committed(spark: SparkSession, out: str, batch_id: int) -> None:
+    write_text(spark, os.path.join(out, "commits", f"batch_id={batch_id}"), "")
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *more_partitions: str) -> None:
+    """Write a micro-batch's rows under ``batch_id=N`` of ``path``.
+
+    Called only for batches not yet marked committed: when a batch runs
+    again after a failure, this replaces what its own failed attempt left in
+    that partition and touches no other batch.
+    """
+    from pyspark.sql import functions as F
+
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*more_partitions, "batch_id").parquet(path))

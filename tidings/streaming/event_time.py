@@ -11,8 +11,9 @@ silently, so this job runs in ``foreachBatch``: inside a batch the
 watermark is the exact per-message prefix maximum (computed block-wise, see
 :mod:`tidings.operators.ordered`), seeded with the maximum carried from
 earlier batches. Every output of batch ``n`` is written under
-``batch_id=n`` with dynamic partition overwrite and reads only batches
-before ``n``, so a replayed batch rewrites the same rows.
+``batch_id=n`` and reads only batches before ``n``; a batch is marked
+committed once all its outputs are written, so a replayed batch is skipped,
+and a batch that failed part-way rewrites only its own partition.
 """
 
 from __future__ import annotations
@@ -26,16 +27,15 @@ from tidings.operators.digest import DIGEST_COLUMNS
 from tidings.operators.routing import valid_messages
 from tidings.operators.watermark import ALLOWED_LATENESS_MS, WATERMARK_DELAY_MS, event_time_digests, mark_late
 from tidings.functions.time import WINDOW_MS, utc_day_of_ms
-from tidings.sources.files import exists
+from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import run_available
+from tidings.streaming.common import batch_committed, mark_batch_committed, run_available, write_batch_partition
 
 MESSAGE_COLUMNS = ["seq", "arrival_ts", "text", "date", "chat_id", "sender", "is_hebrew"]
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    write_batch_partition(df, path, batch_id)
 
 
 def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -59,19 +59,21 @@ def event_time_batches(out: str, delay_ms: int, lateness_ms: int, window_ms: int
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_committed(spark, out, batch_id):
+            return
         carried = _carried_max(spark, out, batch_id)
         messages = valid_messages(batch).select(*MESSAGE_COLUMNS)
         marked = mark_late(messages, delay_ms, lateness_ms, window_ms, carried_max=carried)
         _write_batch(marked.filter(F.col("dropped")).select(*MESSAGE_COLUMNS, "watermark_ms"), late_path, batch_id)
         accepted_rows = (marked.filter(~F.col("dropped")).select(*MESSAGE_COLUMNS, "window_start_ms")
                          .withColumn("window_day", utc_day_of_ms(F.col("window_start_ms"))))
-        (accepted_rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("window_day", "batch_id").parquet(accepted_path))
+        write_batch_partition(accepted_rows, accepted_path, batch_id, "window_day")
         batch_max = messages.agg(F.max("date")).first()[0]
         known = [v for v in (carried, batch_max) if v is not None]
         new_max = max(known) if known else None
-        _write_batch(spark.createDataFrame([(new_max,)], "max_date long"), progress_path, batch_id)
         if new_max is None:
+            _write_batch(spark.createDataFrame([(new_max,)], "max_date long"), progress_path, batch_id)
+            mark_batch_committed(spark, out, batch_id)
             return
         # Windows whose end the watermark passed during this batch are final.
         low = None if carried is None else carried - tolerance
@@ -84,6 +86,9 @@ def event_time_batches(out: str, delay_ms: int, lateness_ms: int, window_ms: int
             closing = closing.filter((end > low) & (F.col("window_day") >= utc_day_of_ms(F.lit(low - window_ms))))
         _write_batch(event_time_digests(closing.drop("batch_id", "window_start_ms", "window_day"), window_ms),
                      digests_path, batch_id)
+        # Progress last: a later batch trusts only maxima of committed batches.
+        _write_batch(spark.createDataFrame([(new_max,)], "max_date long"), progress_path, batch_id)
+        mark_batch_committed(spark, out, batch_id)
 
     return run
 
@@ -102,7 +107,7 @@ def flush_open_windows(spark: SparkSession, out: str, delay_ms: int, lateness_ms
     still_open = accepted.filter((F.col("window_start_ms") + window_ms > low)
                                  & (F.col("window_day") >= utc_day_of_ms(F.lit(low - window_ms))))
     (event_time_digests(still_open.drop("batch_id", "window_start_ms", "window_day"), window_ms)
-     .write.mode("overwrite").parquet(os.path.join(out, "open_windows")))
+     .write.mode("errorifexists").parquet(next_snapshot(spark, os.path.join(out, "open_windows"))))
 
 
 def event_time_digest_job(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None,
@@ -119,8 +124,9 @@ def event_time_digest_job(spark: SparkSession, folder: str, out: str, max_files_
     digests = spark.read.parquet(os.path.join(out, "digests")).select(*DIGEST_COLUMNS)
     if end_of_input:
         flush_open_windows(spark, out, delay_ms, lateness_ms, window_ms)
-        if exists(spark, os.path.join(out, "open_windows")):
-            digests = digests.unionByName(spark.read.parquet(os.path.join(out, "open_windows")))
+        if snapshots(spark, os.path.join(out, "open_windows")):
+            digests = digests.unionByName(
+                spark.read.parquet(latest_snapshot(spark, os.path.join(out, "open_windows"))))
     return digests
 
 

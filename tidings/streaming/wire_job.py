@@ -25,8 +25,9 @@ from tidings.operators import digest, ingest, model_calls
 from tidings.schemas import DIGEST_ROWS, WIRE_RECORDS
 from tidings.sources.files import exists
 from tidings.sources.queue import subscribe_files
-from tidings.streaming.common import (END_OF_INPUT, file_sink, mark_end_of_input, marker_stream,
-                                      run_all_available, run_available)
+from tidings.streaming.common import (END_OF_INPUT, batch_committed, file_sink, mark_batch_committed,
+                                      mark_end_of_input, marker_stream, run_all_available, run_available,
+                                      write_batch_partition)
 from tidings.streaming.digest_streams import WINDOW, streaming_digests
 
 # Disorder of record timestamps tolerated before a window closes; replays
@@ -136,17 +137,19 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
     Each micro-batch is stamped with the time it runs and digested on its
     own; with ``processing_time="120 seconds"`` every batch is one window of
     the clock. Without it, everything available is processed now and the
-    job stops. Output for a batch is written under its batch id, replacing
-    any earlier attempt of the same batch.
+    job stops. Output for a batch is written under its batch id and the
+    batch is marked committed; a replayed batch is skipped.
     """
     table = os.path.join(out, "digests")
 
     def digest_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_committed(spark, out, batch_id):
+            return
         accepted = ingest.decode_messages(batch.dropDuplicates(["topic", "partition", "offset"]))
         seen = accepted.withColumn("_seen_at", F.current_timestamp())
-        digests = digest.window_digests(seen, time_col="_seen_at", order=WIRE_ORDER)
-        (digests.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+        write_batch_partition(digest.window_digests(seen, time_col="_seen_at", order=WIRE_ORDER), table, batch_id)
+        mark_batch_committed(spark, out, batch_id)
 
     writer = (records.writeStream.foreachBatch(digest_batch)
               .option("checkpointLocation", os.path.join(out, "checkpoint")))
