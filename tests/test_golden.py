@@ -282,3 +282,55 @@ def test_encoded_records_follow_the_escaping_rules(spark):
     assert json.loads(values[0])["text"] == text
     assert values[1] == '{"text":"","date":0,"chat_id":0,"is_hebrew":false,"message_count":0}'
     assert values[2] == '{"text":null,"date":null,"chat_id":1,"is_hebrew":null,"message_count":null}'
+
+
+class CountingModel:
+    """A test model that answers with the number of its calls in flight at that moment."""
+
+    def __init__(self):
+        import threading
+
+        self.lock = threading.Lock()
+        self.active = 0
+
+    def complete(self, request):
+        import time
+
+        with self.lock:
+            self.active += 1
+            now = self.active
+        time.sleep(0.02)
+        with self.lock:
+            self.active -= 1
+        return [str(now)]
+
+
+@pytest.mark.parametrize("cap,partitions", [(4, 1), (6, 3)])
+def test_calls_in_flight_never_exceed_the_cap(spark, cap, partitions):
+    rows = [(i, 0, ts(0), 0, True, f"digest {i}", 1, 2, 3) for i in range(60)]
+    digests = spark.createDataFrame(rows, DIGESTS)
+    out = model_calls.summarize_with_model(digests, CountingModel, max_in_flight=cap, partitions=partitions)
+    seen = [int(r.summary) for r in out.select("summary").collect()]
+    assert len(seen) == 60
+    assert max(seen) <= cap // partitions
+    assert max(seen) > 1
+
+
+def test_refusal_then_tail_and_transient_retries_with_a_live_model():
+    class Scripted:
+        def __init__(self):
+            self.calls = []
+
+        def complete(self, request):
+            self.calls.append((request.kind, request.attempt))
+            if request.kind == "full":
+                raise model_calls.ModelRefusal("filtered by content policy")
+            if request.attempt == 1:
+                raise model_calls.TransientModelError("rate limited")
+            assert request.messages[0]["content"].startswith("P") and request.messages[0]["content"] == "PdefS"
+            return ["tail summary"]
+
+    model = Scripted()
+    result = model_calls.run_policy(model, "abcdef", {}, prefix="P", suffix="S", sleep=lambda s: None)
+    assert (result.status, result.attempts, result.summary) == ("truncated", 3, "tail summary")
+    assert model.calls == [("full", 1), ("tail", 1), ("tail", 2)]
