@@ -1,4 +1,4 @@
-"""Every batch query against its reference SQL, on regular and on odd tables."""
+"""Every batch query against the SQL of its expected result, on regular and on odd tables."""
 
 import pytest
 
@@ -68,7 +68,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,expected,approx", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, tables, name, query, expected, approx):
+def test_query_matches_expected_sql(spark, tables, name, query, expected, approx):
     where = folder(tables)
     con = duck(where)
     assert_same_rows(spark_rows(query(spark, where)), duck_rows(con, expected), approx_columns=approx)

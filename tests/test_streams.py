@@ -116,7 +116,7 @@ def test_wire_stream_job_equals_batch_job_and_restart_calls_nothing_again(spark)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_event_time_stream_equals_batch_and_reference_sql(spark, tables):
+def test_event_time_stream_equals_batch_and_expected_sql(spark, tables):
     from tests.compare import duck_rows
     from tests.conftest import duck
     from tidings.operators import watermark

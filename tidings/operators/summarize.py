@@ -119,7 +119,7 @@ def apply_policy(slots: DataFrame) -> DataFrame:
 
 
 def evaluate(digests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Latest digest versions joined with their reply slots and the policy's verdict.
+    """Latest digest versions joined with their reply slots and the policy's decision.
 
     Both sides are aggregated by digest_id first, so the join needs no
     further shuffle; digests never sent keep all slots null.

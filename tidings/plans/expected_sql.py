@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each batch query returns.
+"""Expected results as SQL, in DuckDB's dialect: what each batch query returns.
 
 Each constant is an independent, brute-force statement of one query over the
 tables registered as views under their own names. It is written for
@@ -301,7 +301,7 @@ ends AS (
 last_call AS (
   SELECT m.* FROM made m JOIN ends e ON e.digest_id = m.digest_id AND e.kind = m.kind AND e.calls = m.n
 ),
-verdict AS (
+decided AS (
   SELECT l.*, f.n AS full_calls, f.outcome AS full_outcome, f.success AS full_success, f.choices AS full_choices,
          f.outcome = 'refused' AS refused,
          CASE WHEN f.outcome = 'refused' THEN t.n ELSE 0 END AS tail_calls,
@@ -321,7 +321,7 @@ result AS (
     CASE WHEN full_success THEN array_to_string(list_transform(full_choices, lambda c: coalesce(c, 'null')), ', ')
          WHEN refused AND tail_success THEN array_to_string(list_transform(tail_choices, lambda c: coalesce(c, 'null')), ', ')
     END AS summary
-  FROM verdict
+  FROM decided
 )
 """
 

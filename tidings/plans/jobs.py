@@ -152,8 +152,8 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     ``on_error="drop"`` publishes no record for a failed digest (its result
     is still written, so it is not retried); the default publishes the
     digest text unsummarised. ``reset_count=True`` publishes a successful
-    summary with a count of 1, as the original job did; by default the true
-    count is kept. ``skip_empty=True`` sends no request for an empty digest.
+    summary with a count of 1, for consumers that count a summary as one
+    message; by default the true count is kept. ``skip_empty=True`` sends no request for an empty digest.
     """
     if on_error not in ("passthrough", "drop"):
         raise ValueError("on_error must be 'passthrough' or 'drop'")
