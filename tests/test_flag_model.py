@@ -22,6 +22,7 @@ def test_flag_model_reaches_ninety_percent_on_held_out_rows(spark, tables):
 def test_flag_model_predicts_blank_and_unflagged_rows(spark):
     messages = read_table(spark, folder("sf0.01"), "chat_messages")
     model = flag_model.fit_flag_model(messages)
+    # Short texts made up for the test: blank, Hebrew, Arabic and Latin only.
     odd = spark.createDataFrame(
         [(1, ""), (2, "   "), (3, "שלום עולם"),
          (4, "مرحبا بالعالم"), (5, "just latin")],
