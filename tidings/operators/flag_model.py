@@ -1,16 +1,15 @@
 """Learning the route flag from message text, to route messages that arrive without one.
 
-Features are script statistics computed by built-in string expressions on
-executors: how many letters of the text are Hebrew, Arabic or Latin, as
-counts and shares. A logistic regression from Spark ML is fitted on the
-labelled rows (distributed training over the whole training set) and then
-scores every row with text, flagged or not.
+Features are letter counts by script - Hebrew, Arabic and Latin - computed
+by built-in string expressions on executors. A multinomial naive Bayes model
+from Spark ML is fitted in one aggregation pass over every labelled,
+non-held-out row, and then scores every row with text, flagged or not.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,7 @@ LATIN_CLASS = "A-Za-z"
 # Rows whose seq is a multiple of this are held out of training, to measure accuracy.
 HOLDOUT_EVERY = 5
 
-FEATURES = ["hebrew_share", "arabic_share", "latin_share", "log_hebrew", "log_arabic", "log_letters",
-            "hebrew_first"]
+FEATURES = ["hebrew_letters", "arabic_letters", "latin_letters"]
 
 
 def letter_count(text: Column, letters: str) -> Column:
@@ -39,25 +37,13 @@ def letter_count(text: Column, letters: str) -> Column:
 
 
 def script_features(messages: DataFrame) -> DataFrame:
-    """Add the script features of ``text``."""
+    """Add the letter counts of ``text`` by script (0 for null text)."""
     text = F.col("text")
-    hebrew = letter_count(text, HEBREW_CLASS)
-    arabic = letter_count(text, ARABIC_CLASS)
-    latin = letter_count(text, LATIN_CLASS)
-    letters = hebrew + arabic + latin
-    first_hebrew = F.regexp_instr(text, F.lit(f"[{HEBREW_CLASS}]"))
-    first_arabic = F.regexp_instr(text, F.lit(f"[{ARABIC_CLASS}]"))
-    hebrew_first = (F.when((first_hebrew > 0) & ((first_arabic == 0) | (first_hebrew < first_arabic)), 1.0)
-                    .when(first_arabic > 0, -1.0).otherwise(0.0))
     return messages.select(
         "*",
-        (hebrew / (letters + 1)).alias("hebrew_share"),
-        (arabic / (letters + 1)).alias("arabic_share"),
-        (latin / (letters + 1)).alias("latin_share"),
-        F.log1p(hebrew).alias("log_hebrew"),
-        F.log1p(arabic).alias("log_arabic"),
-        F.log1p(letters).alias("log_letters"),
-        hebrew_first.alias("hebrew_first"),
+        letter_count(text, HEBREW_CLASS).alias("hebrew_letters"),
+        letter_count(text, ARABIC_CLASS).alias("arabic_letters"),
+        letter_count(text, LATIN_CLASS).alias("latin_letters"),
     )
 
 
@@ -71,7 +57,7 @@ def fit_flag_model(messages: DataFrame) -> PipelineModel:
              .select("text", F.col("is_hebrew").cast("double").alias("label")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(maxIter=10, regParam=0.0),
+        NaiveBayes(modelType="multinomial", smoothing=1.0),
     ])
     return pipeline.fit(script_features(train))
 

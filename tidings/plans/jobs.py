@@ -91,8 +91,10 @@ def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFra
     """
     messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
     fresh = dedup.distinct_records(records)
-    ranges = (fresh.groupBy("topic", "partition")
-              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    ranges = []
+    if exists(spark, messages_path) or exists(spark, quarantine_path):
+        ranges = (fresh.groupBy("topic", "partition")
+                  .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
     for existing, schema in ((messages_path, DECODED), (quarantine_path, QUARANTINE)):
         landed = _landed_keys(spark, existing, schema, ranges)
         if landed is not None:
