@@ -151,3 +151,30 @@ def test_wire_stream_job_publishes_each_record_once(spark):
     results = wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1,
                                          publish=lambda records: published.extend(r.value for r in records.collect()))
     assert len(published) == results.count()
+
+
+def test_long_running_digest_stream_matches_the_batch_job(spark):
+    from tidings.plans import jobs
+    from tidings.sources.queue import subscribe_files
+    from tidings.streaming import wire_job
+    from tidings.streaming.common import mark_end_of_input, marker_stream
+    from tidings.schemas import WIRE_RECORDS
+
+    src, out = _fresh(), _fresh()
+    split_table(folder("sf0.01"), "wire_records", src, 3, ["timestamp", "partition", "offset"])
+    markers = os.path.join(out, "end_of_input")
+    records = subscribe_files(spark, src).unionByName(marker_stream(spark, markers, WIRE_RECORDS))
+    queries = wire_job.start_digest_stream(spark, records, out, trigger="1 second")
+    try:
+        for query in queries[:2]:
+            query.processAllAvailable()
+        mark_end_of_input(spark, markers, wire_job.RECORD_MARKER, WIRE_RECORDS)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    streamed = spark.read.parquet(os.path.join(out, "summaries"))
+    batch_out = jobs.digest_job(spark, read_table(spark, folder("sf0.01"), "wire_records"), _fresh())
+    cols = ["window_start_ms", "is_hebrew", "digest", "date", "chat_id", "message_count"]
+    assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))

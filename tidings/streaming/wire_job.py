@@ -19,11 +19,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.wire import encode_record
 from tidings.operators import digest, ingest, model_calls
 from tidings.schemas import DIGEST_ROWS, WIRE_RECORDS
-from tidings.sources.files import exists
+from tidings.sources.files import exists, make_dirs
 from tidings.sources.queue import subscribe_files
 from tidings.streaming.common import (END_OF_INPUT, batch_committed, file_sink, mark_batch_committed,
                                       mark_end_of_input, marker_stream, run_all_available, run_available,
@@ -35,6 +37,11 @@ from tidings.streaming.digest_streams import WINDOW, streaming_digests
 RECORD_DELAY = "10 minutes"
 WIRE_ORDER = ("timestamp", "partition", "offset")
 RESULT_COLUMNS = ["window_start_ms", "is_hebrew", "digest", "text", "date", "chat_id", "message_count", "status"]
+RESULT_SCHEMA = T.StructType([
+    T.StructField("window_start_ms", T.LongType()), T.StructField("is_hebrew", T.BooleanType()),
+    T.StructField("digest", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("date", T.LongType()), T.StructField("chat_id", T.LongType()),
+    T.StructField("message_count", T.LongType()), T.StructField("status", T.StringType())])
 
 RECORD_MARKER = {"key": None, "value": b'{"text":"","is_hebrew":false}', "topic": "", "partition": -1,
                  "offset": -1, "timestamp": END_OF_INPUT, "timestampType": 1}
@@ -46,8 +53,8 @@ def distinct_record_stream(records: DataFrame, delay: str = RECORD_DELAY) -> Dat
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
 
-def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bool = True) -> None:
-    """Run the quarantine and digest queries side by side until the input is consumed."""
+def _stage_one_writers(records: DataFrame, out: str, quarantine: bool = True) -> list:
+    """Writers of the digest query and, optionally, the quarantine query."""
     distinct = distinct_record_stream(records)
     classified = ingest.classify_records(distinct)
     rejected = classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
@@ -57,7 +64,18 @@ def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bo
     if quarantine:
         writers.append(file_sink(rejected, os.path.join(out, "quarantine"),
                                  os.path.join(out, "checkpoints", "quarantine")))
-    run_all_available(writers)
+    return writers
+
+
+def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bool = True) -> None:
+    """Run the quarantine and digest queries side by side until the input is consumed."""
+    run_all_available(_stage_one_writers(records, out, quarantine))
+
+
+def _stage_two_writer(spark: SparkSession, out: str, model_factory, max_in_flight: int, publish):
+    digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
+    return (digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
+            .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
 
 
 def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatModel], max_in_flight: int,
@@ -112,22 +130,30 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
     if end_of_input:
         mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
         _stage_one(spark, source, out, quarantine=False)
-    digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
-    run_available(digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
-                  .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
+    run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish))
     table = os.path.join(out, "summaries")
     if not exists(spark, table):
-        return spark.createDataFrame([], schema=_result_schema(spark))
+        return spark.createDataFrame([], schema=RESULT_SCHEMA)
     return spark.read.parquet(table).select(*RESULT_COLUMNS)
 
 
-def _result_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("window_start_ms", T.LongType()), T.StructField("is_hebrew", T.BooleanType()),
-        T.StructField("digest", T.StringType()), T.StructField("text", T.StringType()),
-        T.StructField("date", T.LongType()), T.StructField("chat_id", T.LongType()),
-        T.StructField("message_count", T.LongType()), T.StructField("status", T.StringType())])
+def start_digest_stream(spark: SparkSession, records: DataFrame, out: str,
+                        model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
+                        max_in_flight: int = model_calls.MAX_IN_FLIGHT, trigger: str = "120 seconds",
+                        publish: Callable[[DataFrame], None] | None = None) -> list[StreamingQuery]:
+    """Start the whole job as long-running queries on a never-ending record stream.
+
+    Returns the quarantine, digest and summary queries, each firing every
+    ``trigger``. The summary query reads the digests the digest query
+    commits, so a slow model never holds up the windows. Stop them with
+    ``query.stop()``; a restart with the same ``out`` resumes from the
+    checkpoints.
+    """
+    make_dirs(spark, os.path.join(out, "digests"))
+    queries = [w.trigger(processingTime=trigger).start() for w in _stage_one_writers(records, out)]
+    stage_two = _stage_two_writer(spark, out, model_factory, max_in_flight, publish)
+    queries.append(stage_two.trigger(processingTime=trigger).start())
+    return queries
 
 
 def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: str,
