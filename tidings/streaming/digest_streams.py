@@ -71,8 +71,14 @@ def digest_stream_from_messages(spark: SparkSession, folder: str, out: str,
         marker_stream(spark, markers, MESSAGES))
     sink_path, checkpoint = os.path.join(out, "digests"), os.path.join(out, "checkpoint")
     writer = lambda: file_sink(streaming_digests(messages), sink_path, checkpoint)
-    run_available(writer())
-    if end_of_input:
+    if end_of_input and max_files_per_trigger is None:
+        # Unthrottled, everything available lands in the first micro-batch,
+        # so the marker can join it: one run reads, closes and flushes.
         mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
         run_available(writer())
+    else:
+        run_available(writer())
+        if end_of_input:
+            mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
+            run_available(writer())
     return spark.read.parquet(sink_path).select(*DIGEST_COLUMNS)

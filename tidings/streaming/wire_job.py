@@ -126,10 +126,15 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
     source = records if records is not None else subscribe_files(
         spark, folder, max_files_per_trigger=max_files_per_trigger)
     source = source.unionByName(marker_stream(spark, markers, WIRE_RECORDS))
-    _stage_one(spark, source, out)
-    if end_of_input:
+    if end_of_input and records is None and max_files_per_trigger is None:
+        # Unthrottled files land in the first micro-batch with the marker.
         mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
-        _stage_one(spark, source, out, quarantine=False)
+        _stage_one(spark, source, out)
+    else:
+        _stage_one(spark, source, out)
+        if end_of_input:
+            mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
+            _stage_one(spark, source, out, quarantine=False)
     run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish))
     table = os.path.join(out, "summaries")
     if not exists(spark, table):
