@@ -40,8 +40,8 @@ CASES = [
     ("dedup_wire_replays", batch.dedup_wire_replays, sql.DEDUP_WIRE_REPLAYS_SQL, None),
     ("ingest_quality_daily", batch.ingest_quality_daily, sql.INGEST_QUALITY_DAILY_SQL, None),
     ("resume_offsets", batch.resume_offsets, sql.RESUME_OFFSETS_SQL, None),
-    ("tail_half", batch.tail_half_query, sql.TAIL_HALF_SQL, None),
-    ("join_choices", batch.join_choices_query, sql.JOIN_CHOICES_SQL, None),
+    ("tail_half", batch.tail_half, sql.TAIL_HALF_SQL, None),
+    ("join_choices", batch.join_choices, sql.JOIN_CHOICES_SQL, None),
     ("digest_size_daily", batch.digest_size_daily, sql.DIGEST_SIZE_DAILY_SQL, None),
     ("model_latency_quantiles", batch.model_latency_quantiles, sql.MODEL_LATENCY_QUANTILES_SQL,
      QUANTILE_TOLERANCE),

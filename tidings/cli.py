@@ -28,7 +28,7 @@ def available() -> dict[str, object]:
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
                 if params[:2] == ["spark", "folder"]:
-                    found[name.removesuffix("_query")] = fn
+                    found[name] = fn
     return found
 
 

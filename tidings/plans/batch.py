@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import build_prompt, join_choices, tail_half, word_count as count_words
-from tidings.functions.text import in_word_band
+from tidings.functions import text as textfn
 from tidings.functions.time import event_time
 from tidings.functions.wire import encode_record
 from tidings.operators import alerts, dedup, digest, flag_model, ingest, reports, routing, summarize, watermark
@@ -56,13 +55,13 @@ def route_and_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Words per message, as the length band counts them."""
-    return _messages(spark, folder).select("seq", count_words(F.col("text")).alias("words"))
+    return _messages(spark, folder).select("seq", textfn.word_count(F.col("text")).alias("words"))
 
 
 def filter_word_band(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of useful length (5 to 219 words) with their word count."""
-    words = _messages(spark, folder).select("seq", count_words(F.col("text")).alias("words"))
-    return words.filter(in_word_band(F.col("words")))
+    words = _messages(spark, folder).select("seq", textfn.word_count(F.col("text")).alias("words"))
+    return words.filter(textfn.in_word_band(F.col("words")))
 
 
 def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +142,7 @@ def hot_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct senders per window and route."""
+    """Distinct senders per window and route, counted exactly."""
     return reports.approx_distinct_senders(_messages(spark, folder))
 
 
@@ -199,22 +198,22 @@ def encode_digests(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("digest_id", "batch_id", value.alias("value"))
 
 
-def build_prompt_query(spark: SparkSession, folder: str) -> DataFrame:
+def build_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """Each digest wrapped in the summary instruction as a chat request."""
     d = _digests(spark, folder)
-    return d.select("digest_id", "batch_id", build_prompt(F.col("text")).alias("messages"))
+    return d.select("digest_id", "batch_id", textfn.build_prompt(F.col("text")).alias("messages"))
 
 
-def tail_half_query(spark: SparkSession, folder: str) -> DataFrame:
+def tail_half(spark: SparkSession, folder: str) -> DataFrame:
     """Each digest cut to its second half."""
     d = _digests(spark, folder)
-    return d.select("digest_id", "batch_id", tail_half(F.col("text")).alias("tail"))
+    return d.select("digest_id", "batch_id", textfn.tail_half(F.col("text")).alias("tail"))
 
 
-def join_choices_query(spark: SparkSession, folder: str) -> DataFrame:
+def join_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Completions of each recorded call joined into one summary."""
     r = _replies(spark, folder).filter(F.col("choices").isNotNull())
-    return r.select("digest_id", "prompt_kind", "attempt", join_choices(F.col("choices")).alias("summary"))
+    return r.select("digest_id", "prompt_kind", "attempt", textfn.join_choices(F.col("choices")).alias("summary"))
 
 
 def digest_size_daily(spark: SparkSession, folder: str) -> DataFrame:
