@@ -63,6 +63,8 @@ CASES = [
     ("busiest_senders_daily", batch.busiest_senders_daily, sql.BUSIEST_SENDERS_DAILY_SQL, None),
     ("summary_cost_daily", batch.summary_cost_daily, sql.SUMMARY_COST_DAILY_SQL, None),
     ("digest_write_delay_daily", batch.digest_write_delay_daily, sql.DIGEST_WRITE_DELAY_DAILY_SQL, None),
+    ("encode_digests", batch.encode_digests, sql.ENCODE_DIGESTS_SQL, None),
+    ("build_prompt", batch.build_prompt, sql.BUILD_PROMPT_SQL, None),
 ]
 
 

@@ -6,6 +6,9 @@ clarity, not speed: whole-table windows and sorts that would not scale are
 fine here, because it only checks results on small tables.
 """
 
+from tidings.functions.text import PROMPT_PREFIX, PROMPT_SUFFIX
+
+
 # Words: strip U+0000..U+0020 at both ends, then count runs of characters
 # other than space, tab, LF, VT, FF and CR.
 _WORDS = (r"len(regexp_extract_all(regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), "
@@ -462,3 +465,50 @@ FROM (SELECT window_start_ms, is_hebrew,
       WHERE rn = 1)
 GROUP BY 1, 2
 """
+
+MESSAGE_INGEST_SQL = DECODE_MESSAGES_SQL.replace(
+    "FROM wire_records", 'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM wire_records)')
+
+
+def _json_string(column: str) -> str:
+    """SQL for a JSON string literal: escape the backslash and the double quote, the
+    five short-form controls, and every other character below U+0020 as \\u00XX."""
+    short = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
+    expr = f"replace(replace({column}, '\\', '\\\\'), '\"', '\\\"')"
+    for code in range(0x20):
+        escaped = short.get(code, f"\\u{code:04X}")
+        expr = f"replace({expr}, chr({code}), '{escaped}')"
+    return f"('\"' || {expr} || '\"')"
+
+
+def _json_or_null(expr: str) -> str:
+    return f"coalesce({expr}, 'null')"
+
+
+ENCODE_DIGESTS_SQL = f"""
+SELECT digest_id, batch_id,
+       '{{"text":' || {_json_or_null(_json_string("text"))} ||
+       ',"date":' || {_json_or_null("CAST(date AS VARCHAR)")} ||
+       ',"chat_id":' || {_json_or_null("CAST(chat_id AS VARCHAR)")} ||
+       ',"is_hebrew":' || {_json_or_null("CASE WHEN is_hebrew THEN 'true' WHEN NOT is_hebrew THEN 'false' END")} ||
+       ',"message_count":' || {_json_or_null("CAST(message_count AS VARCHAR)")} || '}}' AS value
+FROM digests
+"""
+
+SINK_DIGEST_STREAM_SQL = f"SELECT value FROM ({ENCODE_DIGESTS_SQL})"
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def build_prompt_sql(prefix: str, suffix: str) -> str:
+    """The chat request of each digest for a given instruction prefix and suffix."""
+    return f"""
+SELECT digest_id, batch_id,
+       [{{'role': 'user', 'content': {_sql_string(prefix)} || text || {_sql_string(suffix)}}}] AS messages
+FROM digests
+"""
+
+
+BUILD_PROMPT_SQL = build_prompt_sql(PROMPT_PREFIX, PROMPT_SUFFIX)
