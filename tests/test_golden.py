@@ -334,3 +334,11 @@ def test_refusal_then_tail_and_transient_retries_with_a_live_model():
     result = model_calls.run_policy(model, "abcdef", {}, prefix="P", suffix="S", sleep=lambda s: None)
     assert (result.status, result.attempts, result.summary) == ("truncated", 3, "tail summary")
     assert model.calls == [("full", 1), ("tail", 1), ("tail", 2)]
+
+
+def test_strict_decoding_fails_on_a_rejected_payload(spark):
+    good = (None, b'{"text":"a","is_hebrew":true}', "t", 0, 1, ts(0), 0)
+    bad = (None, b"{bad", "t", 0, 2, ts(0), 0)
+    assert ingest.decode_messages(spark.createDataFrame([good], WIRE_RECORDS), strict=True).count() == 1
+    with pytest.raises(Exception, match="malformed"):
+        ingest.decode_messages(spark.createDataFrame([good, bad], WIRE_RECORDS), strict=True).collect()

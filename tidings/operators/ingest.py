@@ -44,9 +44,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     return typed.select(*RECORD_META, "value", F.inline(F.array("_d")))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Accepted records as typed messages; every input row is kept or rejected once."""
-    return classify_records(records).filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+def decode_messages(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Accepted records as typed messages; every input row is kept or rejected once.
+
+    With ``strict`` a rejected record fails the job, naming its position and
+    reason, instead of being left to the quarantine.
+    """
+    classified = classify_records(records)
+    if strict:
+        failure = F.raise_error(F.concat(
+            F.lit("rejected queue record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
+            F.lit("@"), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))
+        classified = classified.filter(F.when(F.col("reason").isNotNull(), failure).isNull())
+    return classified.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def quarantine_messages(records: DataFrame) -> DataFrame:
