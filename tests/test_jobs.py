@@ -9,7 +9,6 @@ from tests.conftest import duck, folder
 from tidings.operators import model_calls
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
-from tidings.schemas import QUARANTINE
 from tidings.sources.tables import read_table
 
 
@@ -34,9 +33,11 @@ def test_message_ingest_lands_every_distinct_record_once(spark, scratch):
     first_count = messages.count()
     again = jobs.message_ingest(spark, records, scratch)
     assert again.count() == first_count
-    quarantine = spark.read.schema(QUARANTINE).parquet(os.path.join(scratch, "quarantine"))
+    quarantine = jobs.landed_quarantine(spark, scratch)
     distinct = records.dropDuplicates(["topic", "partition", "offset"]).count()
     assert messages.count() + quarantine.count() == distinct
+    assert_same_rows(spark_rows(quarantine), duck_rows(duck(where), sql.QUARANTINE_MESSAGES_SQL.replace(
+        "FROM wire_records", 'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM wire_records)')))
     keys = messages.select("topic", "partition", "offset").unionByName(
         quarantine.select("topic", "partition", "offset"))
     assert keys.distinct().count() == distinct
@@ -51,7 +52,7 @@ def test_message_ingest_resumes_after_partial_run(spark, scratch):
     part = records.filter(F.col("partition") < 6)
     jobs.message_ingest(spark, part, scratch)
     full = jobs.message_ingest(spark, records, scratch)
-    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantine = jobs.landed_quarantine(spark, scratch)
     distinct = records.dropDuplicates(["topic", "partition", "offset"]).count()
     assert full.count() + quarantine.count() == distinct
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.time import utc_day, utc_day_of_ms
-from tidings.functions.wire import NULL_FLAG, NULL_TEXT, encode_record
+from tidings.functions.wire import ACCEPTED, NULL_FLAG, NULL_TEXT, encode_record
 from tidings.operators import dedup, digest, ingest, model_calls
-from tidings.schemas import DECODED, QUARANTINE
+from tidings.schemas import LANDED_RECORDS
 from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
 
 DIGEST_ORDER_ON_WIRE = ("timestamp", "partition", "offset")
@@ -58,12 +58,15 @@ def backfill_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # --- queue records to typed messages ----------------------------------------------------
 
-def _landed_keys(spark: SparkSession, path: str, schema, ranges: list) -> DataFrame | None:
+LANDED = "landed"
+
+
+def _landed_keys(spark: SparkSession, path: str, ranges: list) -> DataFrame | None:
     """Keys already landed at ``path`` within the given per-partition offset ranges.
 
-    The tables are partitioned by topic and queue partition, so the filter
-    prunes whole folders, and offsets within a folder are pruned by Parquet
-    statistics: a rerun reads only the offsets it could collide with.
+    The landed table is partitioned by topic and queue partition, so the
+    filter prunes whole folders, and offsets within a folder are pruned by
+    Parquet statistics: a rerun reads only the offsets it could collide with.
     """
     if not exists(spark, path) or not ranges:
         return None
@@ -72,41 +75,52 @@ def _landed_keys(spark: SparkSession, path: str, schema, ranges: list) -> DataFr
         term = ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
                 & F.col("offset").between(r.lo, r.hi))
         cond = term if cond is None else cond | term
-    return spark.read.schema(schema).parquet(path).filter(cond).select(*RECORD_KEY)
-
-
-def _append_by_queue_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("topic", "partition").parquet(path)
+    return spark.read.schema(LANDED_RECORDS).parquet(path).filter(cond).select(*RECORD_KEY)
 
 
 def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Land each distinct record once: typed message, or quarantine with its reason.
 
-    Records already landed in either table are skipped, so a rerun or a
-    restart after a partial run adds nothing twice and loses nothing: a key
-    missing from both tables is simply processed again. Only landed keys in
-    the offset range of the input, per queue partition, are compared; the
-    ranges are one row per queue partition, so collecting them is bounded by
-    the queue's partition count.
+    Both outcomes are written by one job into one landed table partitioned by
+    outcome, topic and queue partition, so each payload is parsed once and
+    each record lands atomically in exactly one place. The message table and
+    the quarantine table (:func:`landed_messages`, :func:`landed_quarantine`)
+    are partition-pruned reads of it.
+
+    Records already landed are skipped, so a rerun or a restart after a
+    failed run adds nothing twice and loses nothing. Only landed keys in the
+    offset range of the input, per queue partition, are compared; the ranges
+    are one row per queue partition, so collecting them is bounded by the
+    queue's partition count.
     """
-    messages_path, quarantine_path = os.path.join(out, "messages"), os.path.join(out, "quarantine")
+    path = os.path.join(out, LANDED)
     fresh = dedup.distinct_records(records)
-    ranges = []
-    if exists(spark, messages_path) or exists(spark, quarantine_path):
+    if exists(spark, path):
         ranges = (fresh.groupBy("topic", "partition")
                   .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
-    for existing, schema in ((messages_path, DECODED), (quarantine_path, QUARANTINE)):
-        landed = _landed_keys(spark, existing, schema, ranges)
+        landed = _landed_keys(spark, path, ranges)
         if landed is not None:
             fresh = fresh.join(landed, RECORD_KEY, "left_anti")
     classified = ingest.classify_records(fresh)
-    # Accepted rows are written first; a crash before the quarantine write
-    # leaves those keys in neither table, and the next run picks them up.
-    _append_by_queue_partition(classified.filter(F.col("reason").isNull()).select(*ingest.DECODED_COLUMNS),
-                               messages_path)
-    _append_by_queue_partition(classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS),
-                               quarantine_path)
-    return spark.read.schema(DECODED).parquet(messages_path).select(*ingest.DECODED_COLUMNS)
+    rejected = F.col("reason").isNotNull()
+    (classified.select(*[c for c in ingest.DECODED_COLUMNS],
+                       F.when(rejected, F.col("value")).alias("value"),
+                       ingest.record_outcome(classified).alias("outcome"))
+     .write.mode("append").partitionBy("outcome", "topic", "partition").parquet(path))
+    return landed_messages(spark, out)
+
+
+def landed_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The typed message table of :func:`message_ingest`."""
+    landed = spark.read.schema(LANDED_RECORDS).parquet(os.path.join(out, LANDED))
+    return landed.filter(F.col("outcome") == ACCEPTED).select(*ingest.DECODED_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table of :func:`message_ingest`: rejected records and their reasons."""
+    landed = spark.read.schema(LANDED_RECORDS).parquet(os.path.join(out, LANDED))
+    return (landed.filter(F.col("outcome") != ACCEPTED)
+            .select("topic", "partition", "offset", "timestamp", "value", F.col("outcome").alias("reason")))
 
 
 # --- the digest log merged into a keyed table -------------------------------------------

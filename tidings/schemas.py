@@ -101,3 +101,18 @@ QUARANTINE = T.StructType([
     T.StructField("value", T.BinaryType()),
     T.StructField("reason", T.StringType()),
 ])
+
+# Landed queue records: typed fields when accepted, the payload when not.
+LANDED_RECORDS = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("date", T.LongType()),
+    T.StructField("chat_id", T.LongType()),
+    T.StructField("sender", T.LongType()),
+    T.StructField("is_hebrew", T.BooleanType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+])
