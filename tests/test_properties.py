@@ -144,3 +144,52 @@ def test_decoding_follows_the_rules(spark, values):
         assert row.reason == reason, value
         if decoded is not None:
             assert (row.text, row.date, row.chat_id, row.sender, row.is_hebrew) == decoded, value
+
+
+from pyspark.sql import functions as F
+
+from tidings.operators.ordered import previous_in_key, prior_max, running_count
+
+ordered_rows = st.lists(
+    st.tuples(st.integers(0, 3), st.integers(0, 40), st.one_of(st.none(), st.integers(-50, 50))),
+    min_size=0, max_size=40)
+
+
+def _ordered_df(spark, rows):
+    data = [(seq, key, dt.datetime.fromtimestamp(t, UTC), v) for seq, (key, t, v) in enumerate(rows)]
+    return spark.createDataFrame(data, "seq long, k long, ts timestamp, v long").repartition(3)
+
+
+@SETTINGS
+@given(ordered_rows, st.sampled_from([1_000_000, 3_000_000, 7_000_000]))
+def test_block_wise_running_count_and_prior_max(spark, rows, block_us):
+    df = _ordered_df(spark, rows)
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][1], i))
+    counts, seen = {}, {}
+    best, before = None, {}
+    for i in order:
+        key = rows[i][0]
+        seen[key] = seen.get(key, 0) + 1
+        counts[i] = seen[key]
+        before[i] = best
+        v = rows[i][2]
+        if v is not None:
+            best = v if best is None else max(best, v)
+    got = {r.seq: r.n for r in running_count(df, "k", "ts", "seq", "n", block_us).collect()}
+    assert got == counts
+    got = {r.seq: r.m for r in prior_max(df, "v", "ts", "seq", "m", block_us, super_block=2).collect()}
+    assert got == before
+
+
+@SETTINGS
+@given(ordered_rows, st.sampled_from([1_000_000, 5_000_000]))
+def test_block_wise_predecessor(spark, rows, block_us):
+    df = _ordered_df(spark, rows)
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][1], i))
+    last, expected = {}, {}
+    for i in order:
+        key = rows[i][0]
+        expected[i] = last.get(key)
+        last[key] = i
+    got = previous_in_key(df, "k", "ts", "seq", payload=F.struct("seq"), block_us=block_us).collect()
+    assert {r.row.seq: (r.prev.seq if r.prev is not None else None) for r in got} == expected
