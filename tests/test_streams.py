@@ -108,10 +108,10 @@ def test_wire_stream_job_equals_batch_job_and_restart_calls_nothing_again(spark)
                                        publish=lambda records: published.append(records.count()))
     assert again.count() == streamed.count()
     assert sum(published) == 0
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = wire_job.landed_quarantine(spark, out)
     distinct = read_table(spark, folder("odd"), "wire_records").dropDuplicates(["topic", "partition", "offset"])
     rejected = batch.ingest.quarantine_messages(distinct)
-    assert quarantine.count() == rejected.count()
+    assert_same_rows(spark_rows(quarantine), spark_rows(rejected))
     assert streamed.filter(F.col("status") != "ok").count() == 0
 
 
@@ -155,24 +155,23 @@ def test_wire_stream_job_publishes_each_record_once(spark):
 
 def test_long_running_digest_stream_matches_the_batch_job(spark):
     from tidings.plans import jobs
+    from tidings.schemas import DECODED
     from tidings.sources.queue import subscribe_files
     from tidings.streaming import wire_job
-    from tidings.streaming.common import mark_end_of_input, marker_stream
-    from tidings.schemas import WIRE_RECORDS
+    from tidings.streaming.common import mark_end_of_input
 
     src, out = _fresh(), _fresh()
     split_table(folder("sf0.01"), "wire_records", src, 3, ["timestamp", "partition", "offset"])
-    markers = os.path.join(out, "end_of_input")
-    records = subscribe_files(spark, src).unionByName(marker_stream(spark, markers, WIRE_RECORDS))
-    queries = wire_job.start_digest_stream(spark, records, out, trigger="1 second")
+    landing, digests, summaries = wire_job.start_digest_stream(spark, subscribe_files(spark, src), out,
+                                                               trigger="1 second")
     try:
-        for query in queries[:2]:
-            query.processAllAvailable()
-        mark_end_of_input(spark, markers, wire_job.RECORD_MARKER, WIRE_RECORDS)
-        for query in queries:
-            query.processAllAvailable()
+        landing.processAllAvailable()
+        digests.processAllAvailable()
+        mark_end_of_input(spark, os.path.join(out, "end_of_input"), wire_job.DIGEST_MARKER, DECODED)
+        digests.processAllAvailable()
+        summaries.processAllAvailable()
     finally:
-        for query in queries:
+        for query in (landing, digests, summaries):
             query.stop()
     streamed = spark.read.parquet(os.path.join(out, "summaries"))
     batch_out = jobs.digest_job(spark, read_table(spark, folder("sf0.01"), "wire_records"), _fresh())

@@ -34,18 +34,6 @@ def run_available(writer) -> StreamingQuery:
     return query
 
 
-def run_all_available(writers) -> list[StreamingQuery]:
-    """Start several queries on everything available now and wait for all of them."""
-    queries = [w.trigger(availableNow=True).start() for w in writers]
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        exc = query.exception()
-        if exc is not None:
-            raise exc
-    return queries
-
-
 def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", mode: str = "append"):
     """A checkpointed file sink: its metadata log makes the output exactly-once."""
     return (df.writeStream.format(fmt).outputMode(mode)

@@ -1,15 +1,18 @@
 """The whole job as streams: queue records to published summaries, under checkpoints.
 
-Stage one reads the queue and runs two checkpointed queries over it: one
-lands rejected records in the quarantine folder, the other decodes the rest
-and builds one digest per (record-time window, route), emitted once when the
-window closes. Replayed records (the same topic, partition and offset) are
-dropped across micro-batches by a watermarked deduplication.
-
-Stage two streams the committed digests through the model in
-``foreachBatch``. Digests whose result is already written are skipped before
-any call, so a restart never sends a published digest to the model again;
-a slow model cannot stretch the windows of stage one.
+Three checkpointed queries, each reading what the previous one committed:
+
+1. landing: replayed records (the same topic, partition and offset) are
+   dropped across micro-batches by a watermarked deduplication, each payload
+   is parsed once, and accepted and rejected records land in one sink
+   partitioned by outcome, topic and queue partition - the same layout as
+   the batch ingestion;
+2. digests: the landed accepted messages, one digest per (record-time window,
+   route), emitted once when the window closes;
+3. summaries: committed digests go through the model in ``foreachBatch``.
+   Digests whose result is already written are skipped before any call, so
+   a restart never sends a published digest to the model again, and a slow
+   model cannot stretch the windows of stage two.
 """
 
 from __future__ import annotations
@@ -24,12 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings.functions.wire import encode_record
 from tidings.operators import digest, ingest, model_calls
-from tidings.schemas import DIGEST_ROWS, WIRE_RECORDS
+from tidings.functions.wire import ACCEPTED
+from tidings.schemas import DECODED, DIGEST_ROWS, LANDED_RECORDS
 from tidings.sources.files import exists, make_dirs
 from tidings.sources.queue import subscribe_files
 from tidings.streaming.common import (END_OF_INPUT, batch_committed, file_sink, mark_batch_committed,
-                                      mark_end_of_input, marker_stream, run_all_available, run_available,
-                                      write_batch_partition)
+                                      mark_end_of_input, marker_stream, run_available, write_batch_partition)
 from tidings.streaming.digest_streams import WINDOW, streaming_digests
 
 # Disorder of record timestamps tolerated before a window closes; replays
@@ -43,8 +46,11 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("date", T.LongType()), T.StructField("chat_id", T.LongType()),
     T.StructField("message_count", T.LongType()), T.StructField("status", T.StringType())])
 
-RECORD_MARKER = {"key": None, "value": b'{"text":"","is_hebrew":false}', "topic": "", "partition": -1,
-                 "offset": -1, "timestamp": END_OF_INPUT, "timestampType": 1}
+LANDED = "landed"
+# The end-of-input marker as a decoded message: valid, far in the future,
+# alone in a window that never closes.
+DIGEST_MARKER = {"topic": "", "partition": -1, "offset": -1, "timestamp": END_OF_INPUT, "text": "",
+                 "date": 0, "chat_id": 0, "sender": 0, "is_hebrew": False}
 
 
 def distinct_record_stream(records: DataFrame, delay: str = RECORD_DELAY) -> DataFrame:
@@ -53,26 +59,28 @@ def distinct_record_stream(records: DataFrame, delay: str = RECORD_DELAY) -> Dat
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
 
-def _stage_one_writers(records: DataFrame, out: str, quarantine: bool = True) -> list:
-    """Writers of the digest query and, optionally, the quarantine query."""
-    distinct = distinct_record_stream(records)
-    classified = ingest.classify_records(distinct)
-    rejected = classified.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
-    accepted = classified.filter(F.col("reason").isNull()).select(*ingest.DECODED_COLUMNS)
-    digests = streaming_digests(accepted, WINDOW, delay=None, time_col="timestamp", order=WIRE_ORDER)
-    writers = [file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests"))]
-    if quarantine:
-        writers.append(file_sink(rejected, os.path.join(out, "quarantine"),
-                                 os.path.join(out, "checkpoints", "quarantine")))
-    return writers
+def _landing_writer(records: DataFrame, out: str):
+    """Writer of the landing query: distinct records, parsed once, both outcomes in one sink."""
+    classified = ingest.classify_records(distinct_record_stream(records))
+    rejected = F.col("reason").isNotNull()
+    landed = classified.select(*ingest.DECODED_COLUMNS, F.when(rejected, F.col("value")).alias("value"),
+                               ingest.record_outcome(classified).alias("outcome"))
+    return (file_sink(landed, os.path.join(out, LANDED), os.path.join(out, "checkpoints", "landed"))
+            .partitionBy("outcome", "topic", "partition"))
 
 
-def _stage_one(spark: SparkSession, records: DataFrame, out: str, quarantine: bool = True) -> None:
-    """Run the quarantine and digest queries side by side until the input is consumed."""
-    run_all_available(_stage_one_writers(records, out, quarantine))
+def _digest_writer(spark: SparkSession, out: str):
+    """Writer of the digest query over landed accepted messages and the end-of-input marker."""
+    make_dirs(spark, os.path.join(out, LANDED))
+    landed = spark.readStream.schema(LANDED_RECORDS).parquet(os.path.join(out, LANDED))
+    accepted = landed.filter(F.col("outcome") == ACCEPTED).select(*ingest.DECODED_COLUMNS)
+    accepted = accepted.unionByName(marker_stream(spark, os.path.join(out, "end_of_input"), DECODED))
+    digests = streaming_digests(accepted, WINDOW, delay=RECORD_DELAY, time_col="timestamp", order=WIRE_ORDER)
+    return file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests"))
 
 
 def _stage_two_writer(spark: SparkSession, out: str, model_factory, max_in_flight: int, publish):
+    make_dirs(spark, os.path.join(out, "digests"))
     digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
     return (digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
             .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
@@ -113,28 +121,22 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
                       max_files_per_trigger: int | None = None, end_of_input: bool = True,
                       records: DataFrame | None = None,
                       publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Run both stages and return the results written so far.
+    """Run the three queries on everything available and return the results written so far.
 
     The records come from the files in ``folder``, or from ``records``, any
     stream with the queue's columns (such as
-    :func:`tidings.sources.queue.subscribe` on a Kafka topic; pass
-    ``end_of_input=False`` for a source that never ends). ``publish`` sends
-    each batch's JSON records on, for instance with
+    :func:`tidings.sources.queue.subscribe` on a Kafka topic). With
+    ``end_of_input`` the input is treated as complete once landed: the
+    end-of-input marker closes the last windows. ``publish`` sends each
+    batch's JSON records on, for instance with
     :func:`tidings.sources.queue.publish_batch` to an output topic.
     """
-    markers = os.path.join(out, "end_of_input")
     source = records if records is not None else subscribe_files(
         spark, folder, max_files_per_trigger=max_files_per_trigger)
-    source = source.unionByName(marker_stream(spark, markers, WIRE_RECORDS))
-    if end_of_input and records is None and max_files_per_trigger is None:
-        # Unthrottled files land in the first micro-batch with the marker.
-        mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
-        _stage_one(spark, source, out)
-    else:
-        _stage_one(spark, source, out)
-        if end_of_input:
-            mark_end_of_input(spark, markers, RECORD_MARKER, WIRE_RECORDS)
-            _stage_one(spark, source, out, quarantine=False)
+    run_available(_landing_writer(source, out))
+    if end_of_input:
+        mark_end_of_input(spark, os.path.join(out, "end_of_input"), DIGEST_MARKER, DECODED)
+    run_available(_digest_writer(spark, out))
     run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish))
     table = os.path.join(out, "summaries")
     if not exists(spark, table):
@@ -142,23 +144,27 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
     return spark.read.parquet(table).select(*RESULT_COLUMNS)
 
 
+def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Records the streaming job rejected, with their reasons."""
+    from tidings.plans.jobs import landed_quarantine as read_quarantine
+
+    return read_quarantine(spark, out)
+
+
 def start_digest_stream(spark: SparkSession, records: DataFrame, out: str,
                         model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
                         max_in_flight: int = model_calls.MAX_IN_FLIGHT, trigger: str = "120 seconds",
                         publish: Callable[[DataFrame], None] | None = None) -> list[StreamingQuery]:
     """Start the whole job as long-running queries on a never-ending record stream.
 
-    Returns the quarantine, digest and summary queries, each firing every
-    ``trigger``. The summary query reads the digests the digest query
-    commits, so a slow model never holds up the windows. Stop them with
-    ``query.stop()``; a restart with the same ``out`` resumes from the
-    checkpoints.
+    Returns the landing, digest and summary queries, each firing every
+    ``trigger``; each reads what the one before committed, so a slow model
+    never holds up the windows. Stop them with ``query.stop()``; a restart
+    with the same ``out`` resumes from the checkpoints.
     """
-    make_dirs(spark, os.path.join(out, "digests"))
-    queries = [w.trigger(processingTime=trigger).start() for w in _stage_one_writers(records, out)]
-    stage_two = _stage_two_writer(spark, out, model_factory, max_in_flight, publish)
-    queries.append(stage_two.trigger(processingTime=trigger).start())
-    return queries
+    writers = [_landing_writer(records, out), _digest_writer(spark, out),
+               _stage_two_writer(spark, out, model_factory, max_in_flight, publish)]
+    return [w.trigger(processingTime=trigger).start() for w in writers]
 
 
 def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: str,
