@@ -47,6 +47,7 @@ def test_no_query_builds_a_cartesian_product(static_plans):
 def test_reports_aggregate_partially_before_the_shuffle(static_plans):
     plan = plan_text(batch.chat_activity_daily(static_plans, folder("sf0.01")))
     assert plan.count("HashAggregate") >= 4
+    assert "Expand" not in plan
     plan = plan_text(batch.top_chats_daily(static_plans, folder("sf0.01")))
     # The ranking window runs over per-(day, chat) counts, after the aggregation.
     assert plan.index("Window") < plan.index("HashAggregate")

@@ -1,10 +1,11 @@
 """Monitoring reports over messages, records, digests and model calls.
 
 All are hash aggregations with partial aggregation on the map side. Distinct
-counts go through Spark's expand-based plan, which pre-aggregates on
-(group, value) before the final count, so a hot group never reaches a
-single task unreduced. Percentiles use Spark's quantile sketch with enough
-accuracy to be exact for groups below a million rows.
+counts that sit beside other aggregates are written as two levels of
+aggregation - first per (group, value), then per group - so no row is
+duplicated before the shuffle and a hot group never reaches a single task
+unreduced. Percentiles use Spark's quantile sketch with enough
+accuracy to be exact for groups below 100,000 rows.
 """
 
 from __future__ import annotations
@@ -31,16 +32,29 @@ def _percentiles(col: str, qs: tuple[float, ...]) -> F.Column:
 
 
 def chat_activity_daily(messages: DataFrame) -> DataFrame:
-    """Per UTC day and chat: messages, kept messages, senders, routes, first and last arrival."""
+    """Per UTC day and chat: messages, kept messages, senders, routes, first and last arrival.
+
+    Two levels of aggregation instead of a distinct count: first per (day,
+    chat, sender) with partial counts - combined on the map side, so a relay
+    bot's flood shrinks before the shuffle - then per (day, chat), where the
+    distinct senders are simply the sender groups.
+    """
     kept = F.coalesce(in_word_band(word_count(F.col("text"))), F.lit(False))
-    return (messages.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "chat_id")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count_if(kept).alias("kept"),
-                 F.countDistinct("sender").alias("senders"),
-                 F.count_if(F.col("is_hebrew")).alias("hebrew"),
-                 F.count_if(~F.col("is_hebrew")).alias("arabic"),
-                 F.min("arrival_ts").alias("first_arrival"),
-                 F.max("arrival_ts").alias("last_arrival")))
+    per_sender = (messages.groupBy(utc_day(F.col("arrival_ts")).alias("day"), "chat_id", "sender")
+                  .agg(F.count(F.lit(1)).alias("messages"),
+                       F.count_if(kept).alias("kept"),
+                       F.count_if(F.col("is_hebrew")).alias("hebrew"),
+                       F.count_if(~F.col("is_hebrew")).alias("arabic"),
+                       F.min("arrival_ts").alias("first_arrival"),
+                       F.max("arrival_ts").alias("last_arrival")))
+    return (per_sender.groupBy("day", "chat_id")
+            .agg(F.sum("messages").alias("messages"),
+                 F.sum("kept").alias("kept"),
+                 F.count("sender").alias("senders"),
+                 F.sum("hebrew").alias("hebrew"),
+                 F.sum("arabic").alias("arabic"),
+                 F.min("first_arrival").alias("first_arrival"),
+                 F.max("last_arrival").alias("last_arrival")))
 
 
 def top_chats_daily(messages: DataFrame, top: int = TOP_CHATS) -> DataFrame:
@@ -149,11 +163,17 @@ def model_latency_quantiles(replies: DataFrame) -> DataFrame:
 
 
 def resume_offsets(records: DataFrame) -> DataFrame:
-    """Per topic and partition: where a restarted reader resumes, records, records read twice."""
-    return (records.groupBy("topic", "partition")
+    """Per topic and partition: where a restarted reader resumes, records, records read twice.
+
+    Copies of a record are first counted per offset (combined on the map
+    side), then the offsets of each queue partition are counted.
+    """
+    per_offset = (records.groupBy("topic", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("_copies")))
+    return (per_offset.groupBy("topic", "partition")
             .agg((F.max("offset") + 1).alias("next_offset"),
-                 F.countDistinct("offset").alias("records"),
-                 F.count(F.lit(1)).alias("_rows"))
+                 F.count("offset").alias("records"),
+                 F.sum("_copies").alias("_rows"))
             .select("topic", "partition", "next_offset", "records",
                     (F.col("_rows") - F.col("records")).alias("reread")))
 
