@@ -65,6 +65,7 @@ CASES = [
     ("digest_write_delay_daily", batch.digest_write_delay_daily, sql.DIGEST_WRITE_DELAY_DAILY_SQL, None),
     ("encode_digests", batch.encode_digests, sql.ENCODE_DIGESTS_SQL, None),
     ("build_prompt", batch.build_prompt, sql.BUILD_PROMPT_SQL, None),
+    ("window_digest_bounded", batch.window_digest_bounded, sql.WINDOW_DIGEST_BOUNDED_SQL, None),
 ]
 
 
@@ -74,3 +75,17 @@ def test_query_matches_expected_sql(spark, tables, name, query, expected, approx
     where = folder(tables)
     con = duck(where)
     assert_same_rows(spark_rows(query(spark, where)), duck_rows(con, expected), approx_columns=approx)
+
+
+@pytest.mark.parametrize("max_chars", [300, 2000])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_bounded_digests_pack_shards_in_arrival_order(spark, tables, max_chars):
+    from tidings.operators import digest
+    from tidings.sources.tables import read_table
+
+    where = folder(tables)
+    got = digest.window_digest_bounded(read_table(spark, where, "chat_messages"), max_chars=max_chars,
+                                       block_us=5_000_000)
+    rows = spark_rows(got)
+    assert_same_rows(rows, duck_rows(duck(where), sql.window_digest_bounded_sql(max_chars)))
+    assert any(r[2] > 0 for r in rows[1])

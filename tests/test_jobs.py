@@ -141,3 +141,18 @@ def test_live_processing_time_digest_keeps_every_accepted_message(spark, scratch
     counted = {r.is_hebrew: r.n for r in digests.groupBy("is_hebrew").agg(F.sum("message_count").alias("n")).collect()}
     assert counted == per_route
     assert digests.select("window_start_ms", "is_hebrew").distinct().count() == digests.count()
+
+
+def test_digest_job_with_bounded_digests(spark, scratch):
+    where = folder("sf0.01")
+    out = jobs.digest_job(spark, read_table(spark, where, "wire_records"), scratch,
+                          model_factory=model_calls.ExtractiveModel, max_digest_chars=400)
+    assert "shard" in out.columns
+    assert out.select("window_start_ms", "is_hebrew", "shard").distinct().count() == out.count()
+    assert out.filter(F.col("shard") > 0).count() > 0
+    whole = out.groupBy("window_start_ms", "is_hebrew").agg(F.sum("message_count").alias("n"))
+    expected = duck_rows(duck(where), "SELECT window_start_ms, is_hebrew, message_count AS n FROM ("
+                         + sql.WIRE_DIGESTS_SQL + ")")
+    assert_same_rows(spark_rows(whole), expected)
+    longest = out.agg(F.max(F.char_length("digest"))).first()[0]
+    assert longest <= 400 + 6000

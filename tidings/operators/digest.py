@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import DIGEST_SEPARATOR, MAX_WORDS, MIN_WORDS, in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window
+from tidings.operators.ordered import BLOCK_US, running_total
 from tidings.operators.routing import valid_messages
 
 ARRIVAL_ORDER = ("arrival_ts", "seq")
@@ -120,3 +121,41 @@ def window_assignment(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFr
     """Each message's arrival window: seq, window_start_ms, window_end_ms."""
     start = arrival_window(F.col("arrival_ts"), window_ms)
     return messages.select("seq", start.alias("window_start_ms"), (start + window_ms).alias("window_end_ms"))
+
+
+# Default size bound of a bounded digest, in characters: well inside the
+# context of common chat models.
+MAX_DIGEST_CHARS = 16_000
+
+
+def window_digest_bounded(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS,
+                          window_ms: int = WINDOW_MS, block_us: int = BLOCK_US) -> DataFrame:
+    """Bounded digests of the message log; see :func:`bounded_digests`."""
+    return bounded_digests(valid_messages(messages), max_chars, window_ms=window_ms, block_us=block_us)
+
+
+def bounded_digests(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, *, time_col: str = "arrival_ts",
+                    order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS,
+                    block_us: int = BLOCK_US) -> DataFrame:
+    """Digests cut into consecutive shards of at most ``max_chars`` characters of kept text.
+
+    Messages of a window and route are packed in arrival order: a message
+    goes to shard ``floor(start / max_chars)``, where ``start`` is the kept
+    text (each kept text plus its separator) of all earlier messages of the
+    window. A shard therefore holds a contiguous run of arrivals, and its text
+    exceeds ``max_chars`` by at most one message. Each shard is digested as
+    a whole window would be.
+
+    The offsets come from a block-wise running sum, so a hot window - at
+    scale, gigabytes of text in two minutes - is never held by one task, and
+    no digest outgrows a row or a model's context.
+    """
+    kept = in_word_band(word_count(F.col("text")))
+    size = F.when(kept, F.char_length("text") + len(DIGEST_SEPARATOR)).otherwise(0).cast("long")
+    rows = messages.select(
+        *dict.fromkeys([*order, time_col, "text", "date", "chat_id", "is_hebrew"]),
+        arrival_window(F.col(time_col), window_ms).alias("_window"), size.alias("_size"))
+    packed = running_total(rows, ["_window", "is_hebrew"], "_size", order[0], list(order[1:]), "_end", block_us)
+    shard = F.floor((F.col("_end") - F.col("_size")) / F.lit(max_chars)).cast("int").alias("shard")
+    out = window_digests(packed.drop("_window"), time_col=time_col, order=order, window_ms=window_ms, keys=[shard])
+    return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")

@@ -51,18 +51,26 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def running_total(df: DataFrame, keys: list[str], value: str, ts: str, tie: str | list[str], name: str,
+                  block_us: int = BLOCK_US) -> DataFrame:
+    """Add ``name``: the sum of ``value`` (never negative) over rows of the same ``keys``
+    up to and including this one in (ts, tie) order; ``tie`` may name several columns."""
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    in_block = Window.partitionBy(*keys, "_blk").orderBy(ts, *ties)
+    base = (df.withColumn("_blk", time_block(F.col(ts), block_us)).repartition(*keys, "_blk")
+            .withColumn("_cum", F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    per_block = base.groupBy(*keys, "_blk").agg(F.max("_cum").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = _null_safe_join(base, offsets, [*keys, "_blk"])
+    return joined.withColumn(name, F.col("_before") + F.col("_cum")).drop("_blk", "_before", "_cum")
+
+
 def running_count(df: DataFrame, key: str, ts: str, tie: str, name: str,
                   block_us: int = BLOCK_US) -> DataFrame:
     """Add ``name``: rows of the same ``key`` up to and including this one in (ts, tie) order."""
-    in_block = Window.partitionBy(key, "_blk").orderBy(ts, tie)
-    base = (df.withColumn("_blk", time_block(F.col(ts), block_us)).repartition(key, "_blk")
-            .withColumn("_rn", F.row_number().over(in_block)))
-    per_block = base.groupBy(key, "_blk").agg(F.max("_rn").alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(key, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    joined = _null_safe_join(base, offsets, [key, "_blk"])
-    return (joined.withColumn(name, (F.col("_before") + F.col("_rn")).cast("long"))
-            .drop("_blk", "_before", "_rn"))
+    counted = running_total(df.withColumn("_one", F.lit(1).cast("long")), [key], "_one", ts, tie, name, block_us)
+    return counted.withColumn(name, F.col(name).cast("long")).drop("_one")
 
 
 def prior_max(df: DataFrame, value: str, ts: str, tie: str, name: str,

@@ -84,6 +84,11 @@ def window_digest_split(spark: SparkSession, folder: str, shards: int = 4) -> Da
     return digest.window_digest_split(_messages(spark, folder), shards)
 
 
+def window_digest_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Window digests packed in arrival order into shards of bounded size."""
+    return digest.window_digest_bounded(_messages(spark, folder))
+
+
 def agg_ordered_concat(spark: SparkSession, folder: str) -> DataFrame:
     """Per window and route, the kept texts joined in arrival order."""
     return digest.ordered_concat(_messages(spark, folder))

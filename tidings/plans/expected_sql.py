@@ -512,3 +512,25 @@ FROM digests
 
 
 BUILD_PROMPT_SQL = build_prompt_sql(PROMPT_PREFIX, PROMPT_SUFFIX)
+
+
+def window_digest_bounded_sql(max_chars: int) -> str:
+    """Digests packed in arrival order into shards of ``max_chars`` characters of kept text."""
+    return _VALID_MESSAGES + f"""
+, sized AS (
+  SELECT *, CASE WHEN words BETWEEN 5 AND 219 THEN length(text) + 4 ELSE 0 END AS size FROM m
+), packed AS (
+  SELECT *, CAST(floor((sum(size) OVER (PARTITION BY window_start_ms, is_hebrew ORDER BY arrival_ts, seq
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - size)
+                       / {max_chars}) AS INTEGER) AS shard
+  FROM sized
+)
+SELECT window_start_ms, is_hebrew, shard,
+       coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text,
+       first(date ORDER BY arrival_ts, seq) AS date, first(chat_id ORDER BY arrival_ts, seq) AS chat_id,
+       count(*) AS message_count
+FROM packed GROUP BY window_start_ms, is_hebrew, shard
+"""
+
+
+WINDOW_DIGEST_BOUNDED_SQL = window_digest_bounded_sql(16_000)

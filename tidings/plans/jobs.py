@@ -201,52 +201,42 @@ DIGEST_JOB_COLUMNS = ["window_start_ms", "is_hebrew", "digest", "text", "date",
                       "message_count", "status"]
 
 
-def wire_digests(messages: DataFrame) -> DataFrame:
-    """Digests of decoded queue messages: windows of the record timestamp, record order."""
-    return digest.window_digests(messages, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
+def wire_digests(messages: DataFrame, max_digest_chars: int | None = None) -> DataFrame:
+    """Digests of decoded queue messages: windows of the record timestamp, record order.
+
+    With ``max_digest_chars`` each window and route is packed into shards of
+    bounded text (column ``shard``), see :func:`tidings.operators.digest.bounded_digests`.
+    """
+    if max_digest_chars is None:
+        return digest.window_digests(messages, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
+    return digest.bounded_digests(messages, max_digest_chars, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
 
 
 def digest_job(spark: SparkSession, records: DataFrame, out: str,
                model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
-               max_in_flight: int = model_calls.MAX_IN_FLIGHT) -> DataFrame:
+               max_in_flight: int = model_calls.MAX_IN_FLIGHT,
+               max_digest_chars: int | None = None) -> DataFrame:
     """The whole batch job: records to messages, digests, model summaries and JSON records.
 
     Ingestion lands typed messages and quarantined records first; digests are
-    built from the landed messages; each (window, route) digest not yet
-    summarised is sent to the model and written with its JSON record to an
-    output separate from the input.
+    built from the landed messages; each digest not yet summarised is sent to
+    the model and written with its JSON record to an output separate from
+    the input. By default a digest is a whole window and route. At scale, a
+    window can hold more text than a row or a model's context: set
+    ``max_digest_chars`` to digest and summarise each window in bounded,
+    consecutive shards (the result then has a ``shard`` column).
     """
     messages = message_ingest(spark, records, os.path.join(out, "ingest"))
-    digests = wire_digests(messages).withColumnRenamed("text", "digest")
+    digests = wire_digests(messages, max_digest_chars).withColumnRenamed("text", "digest")
     table = os.path.join(out, "summaries")
-    keys = ["window_start_ms", "is_hebrew"]
+    keys = ["window_start_ms", "is_hebrew"] + (["shard"] if max_digest_chars is not None else [])
     if exists(spark, table):
         digests = digests.join(spark.read.parquet(table).select(*keys), keys, "left_anti")
     done = model_calls.summarize_with_model(digests, model_factory, key="window_start_ms", text="digest",
                                             max_in_flight=max_in_flight)
     text = F.coalesce(F.col("summary"), F.col("digest"))
     record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
-    (done.select("window_start_ms", "is_hebrew", "digest", text.alias("text"), "date", "chat_id",
-                 "message_count", "status", record.alias("value"))
+    columns = DIGEST_JOB_COLUMNS[:2] + keys[2:] + DIGEST_JOB_COLUMNS[2:]
+    (done.select(*[c if c != "text" else text.alias("text") for c in columns], record.alias("value"))
      .write.mode("append").parquet(table))
-    return spark.read.parquet(table).select(*DIGEST_JOB_COLUMNS)
-
-
-# --- queue offsets ----------------------------------------------------------------------
-
-def store_resume_offsets(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
-    """Write, per topic and partition, the offset a restarted reader resumes from.
-
-    Two outputs: the offsets table, and per topic the ``startingOffsets``
-    JSON a Kafka reader takes. Each run writes new snapshots of both; the
-    last committed ones are current.
-    """
-    from tidings.operators.reports import resume_offsets, starting_offsets_json
-
-    offsets = resume_offsets(records)
-    path = next_snapshot(spark, os.path.join(out, "offsets"))
-    offsets.write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
-    starting = next_snapshot(spark, os.path.join(out, "starting_offsets"))
-    starting_offsets_json(stored).write.mode("errorifexists").json(starting)
-    return stored
+    return spark.read.parquet(table).select(*columns)
