@@ -30,7 +30,7 @@ def test_window_digest_shuffles_once_with_pruned_pushed_scan(static_plans):
 
 
 @pytest.mark.parametrize("name", ["agg_chat_count", "stream_watermark", "window_late_data",
-                                  "small_then_large_alerts", "chat_count_alert"])
+                                  "small_then_large_alerts", "chat_count_alert", "window_digest_bounded"])
 def test_block_wise_operators_scan_their_table_once(static_plans, name):
     plan = plan_text(getattr(batch, name)(static_plans, folder("sf0.01")))
     assert plan.count("FileScan parquet") == 1, plan
