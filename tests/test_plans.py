@@ -30,12 +30,18 @@ def test_window_digest_shuffles_once_with_pruned_pushed_scan(static_plans):
 
 
 @pytest.mark.parametrize("name", ["agg_chat_count", "stream_watermark", "window_late_data",
-                                  "small_then_large_alerts", "chat_count_alert", "window_digest_bounded"])
+                                  "small_then_large_alerts", "chat_count_alert"])
 def test_block_wise_operators_scan_their_table_once(static_plans, name):
     plan = plan_text(getattr(batch, name)(static_plans, folder("sf0.01")))
     assert plan.count("FileScan parquet") == 1, plan
 
 
+def test_bounded_digest_reads_sizes_and_rows_in_two_scans(static_plans):
+    # The block totals need only the text sizes; the rows carry date and chat as well.
+    plan = plan_text(batch.window_digest_bounded(static_plans, folder("sf0.01")))
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_no_query_builds_a_cartesian_product(static_plans):
     for name, fn in inspect.getmembers(batch, inspect.isfunction):
         if fn.__module__ != batch.__name__ or name.startswith("_"):
