@@ -177,3 +177,15 @@ def test_long_running_digest_stream_matches_the_batch_job(spark):
     batch_out = jobs.digest_job(spark, read_table(spark, folder("sf0.01"), "wire_records"), _fresh())
     cols = ["window_start_ms", "is_hebrew", "digest", "date", "chat_id", "message_count"]
     assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_bounded_digest_stream_equals_batch_packing(spark, tables):
+    from tidings.operators import digest
+    from tidings.streaming import bounded_stream
+
+    src, out = _fresh(), _fresh()
+    split_table(folder(tables), "chat_messages", src, 3, ["arrival_ts", "seq"])
+    streamed = bounded_stream.bounded_digest_job(spark, src, out, max_chars=400, max_files_per_trigger=1)
+    batch_form = digest.window_digest_bounded(read_table(spark, folder(tables), "chat_messages"), max_chars=400)
+    assert_same_rows(spark_rows(streamed), spark_rows(batch_form))

@@ -14,7 +14,7 @@ from tidings.plans import jobs
 from tidings.session import job_folder
 from tidings.sources.tables import read_table
 from tidings.sources.queue import subscribe_files
-from tidings.streaming import alert_streams, digest_streams, event_time, queue_streams, wire_job
+from tidings.streaming import alert_streams, bounded_stream, digest_streams, event_time, queue_streams, wire_job
 
 
 def digest_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,9 @@ def resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Store where a restarted reader resumes, per queue partition; return the stored offsets."""
     out = job_folder(spark, "resume_offsets", folder)
     return jobs.store_resume_offsets(spark, read_table(spark, folder, "wire_records"), out)
+
+
+def bounded_digest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message log into size-bounded digest shards; state per window stays one shard."""
+    out = job_folder(spark, "bounded_digest_stream_job", folder)
+    return bounded_stream.bounded_digest_job(spark, folder, out)
