@@ -62,8 +62,14 @@ def _packer(max_chars: int, window_ms: int):
                 texts = list(texts)
             else:
                 start, shard, texts, date, chat, count = 0, None, [], None, None, 0
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(["_arrival_us", "seq"], kind="stable")
-            for text, size, d, c in zip(rows["_kept"], rows["_size"], rows["date"], rows["chat_id"]):
+            chunks = list(batches)
+            rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+            arrival, seq = rows["_arrival_us"].to_numpy(), rows["seq"].to_numpy()
+            if len(rows) > 1 and not ((arrival[1:] > arrival[:-1])
+                                      | ((arrival[1:] == arrival[:-1]) & (seq[1:] > seq[:-1]))).all():
+                rows = rows.sort_values(["_arrival_us", "seq"], kind="stable")
+            for text, size, d, c in zip(rows["_kept"].tolist(), rows["_size"].tolist(),
+                                        rows["date"].tolist(), rows["chat_id"].tolist()):
                 target = start // max_chars
                 if shard is not None and target != shard:
                     emit(shard, texts, date, chat, count)
