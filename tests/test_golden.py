@@ -342,3 +342,12 @@ def test_strict_decoding_fails_on_a_rejected_payload(spark):
     assert ingest.decode_messages(spark.createDataFrame([good], WIRE_RECORDS), strict=True).count() == 1
     with pytest.raises(Exception, match="malformed"):
         ingest.decode_messages(spark.createDataFrame([good, bad], WIRE_RECORDS), strict=True).collect()
+
+
+def test_running_counts_keep_rows_with_a_null_key(spark):
+    from tidings.operators.ordered import running_count
+
+    rows = [(1, None, ts(0)), (2, None, ts(1000)), (3, 7, ts(500)), (4, None, ts(5000))]
+    df = spark.createDataFrame(rows, "seq long, k long, t timestamp")
+    got = {r.seq: r.n for r in running_count(df, "k", "t", "seq", "n", block_us=2_000_000).collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 4: 3}
