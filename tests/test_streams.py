@@ -189,3 +189,17 @@ def test_bounded_digest_stream_equals_batch_packing(spark, tables):
     streamed = bounded_stream.bounded_digest_job(spark, src, out, max_chars=400, max_files_per_trigger=1)
     batch_form = digest.window_digest_bounded(read_table(spark, folder(tables), "chat_messages"), max_chars=400)
     assert_same_rows(spark_rows(streamed), spark_rows(batch_form))
+
+
+def test_wire_stream_job_with_bounded_digests_equals_batch_packing(spark):
+    from tidings.plans import jobs
+    from tidings.streaming import wire_job
+
+    src, out = _fresh(), _fresh()
+    split_table(folder("odd"), "wire_records", src, 3, ["timestamp", "partition", "offset"])
+    streamed = wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1, max_digest_chars=400)
+    batch_out = jobs.digest_job(spark, read_table(spark, folder("odd"), "wire_records"), _fresh(),
+                                max_digest_chars=400)
+    cols = ["window_start_ms", "is_hebrew", "shard", "digest", "date", "chat_id", "message_count"]
+    assert streamed.filter("shard > 0").count() > 0
+    assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))

@@ -13,7 +13,6 @@ within one micro-batch they are put in that order.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 from collections.abc import Iterator
@@ -30,16 +29,14 @@ from tidings.operators.routing import valid_messages
 from tidings.schemas import MESSAGES
 from tidings.session import ship_with_tasks
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import MARKER_SEQ, file_sink, mark_end_of_input, marker_stream, run_available
+from tidings.streaming.common import (END_OF_INPUT, MARKER_SEQ, file_sink, mark_end_of_input, marker_stream,
+                                      run_available)
 
 ARRIVAL_DELAY = "2 minutes"
 SHARD_SCHEMA = ("window_start_ms long, is_hebrew boolean, shard int, text string, date long, "
                 "chat_id long, message_count long")
 STATE_SCHEMA = ("start long, shard int, texts array<string>, date long, chat_id long, messages long")
-# The watermarked column reaches pandas, whose timestamps end in 2262, so
-# this stream's end-of-input marker sits in 2200 - still beyond any data.
-END_OF_INPUT_HERE = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-MESSAGE_MARKER = {"seq": MARKER_SEQ, "arrival_ts": END_OF_INPUT_HERE, "text": "", "date": 0, "chat_id": 0,
+MESSAGE_MARKER = {"seq": MARKER_SEQ, "arrival_ts": END_OF_INPUT, "text": "", "date": 0, "chat_id": 0,
                   "sender": 0, "is_hebrew": False}
 
 
@@ -64,10 +61,8 @@ def _packer(max_chars: int, window_ms: int):
                 start, shard, texts, date, chat, count = 0, None, [], None, None, 0
             chunks = list(batches)
             rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-            arrival, seq = rows["_arrival_us"].to_numpy(), rows["seq"].to_numpy()
-            if len(rows) > 1 and not ((arrival[1:] > arrival[:-1])
-                                      | ((arrival[1:] == arrival[:-1]) & (seq[1:] > seq[:-1]))).all():
-                rows = rows.sort_values(["_arrival_us", "seq"], kind="stable")
+            if len(rows) > 1:
+                rows = rows.sort_values(["_arrival_us", "_tie1", "_tie2"], kind="stable")
             for text, size, d, c in zip(rows["_kept"].tolist(), rows["_size"].tolist(),
                                         rows["date"].tolist(), rows["chat_id"].tolist()):
                 target = start // max_chars
@@ -90,14 +85,24 @@ def _packer(max_chars: int, window_ms: int):
     return pack
 
 
-def bounded_digest_stream(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, delay: str = ARRIVAL_DELAY,
-                          window_ms: int = WINDOW_MS) -> DataFrame:
-    """Bounded digests of a message stream, each shard emitted once and final."""
+def bounded_digest_stream(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, delay: str | None = ARRIVAL_DELAY,
+                          window_ms: int = WINDOW_MS, time_col: str = "arrival_ts",
+                          ties: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Bounded digests of a message stream, each shard emitted once and final.
+
+    Arrival order is ``time_col`` then up to two ``ties`` columns; ``delay``
+    sets the watermark on ``time_col`` (None when the stream carries one).
+    """
     ship_with_tasks(sys.modules[__name__])
     kept = in_word_band(word_count(F.col("text")))
-    rows = (valid_messages(messages).withWatermark("arrival_ts", delay)
-            .select(arrival_window(F.col("arrival_ts"), window_ms).alias("window_start_ms"), "is_hebrew",
-                    "arrival_ts", F.unix_micros("arrival_ts").alias("_arrival_us"), "seq", "date", "chat_id",
+    valid = valid_messages(messages)
+    if delay is not None:
+        valid = valid.withWatermark(time_col, delay)
+    tie_cols = [F.col(t).cast("long") for t in ties] + [F.lit(0).cast("long")] * (2 - len(ties))
+    rows = (valid
+            .select(arrival_window(F.col(time_col), window_ms).alias("window_start_ms"), "is_hebrew",
+                    time_col, F.unix_micros(time_col).alias("_arrival_us"),
+                    tie_cols[0].alias("_tie1"), tie_cols[1].alias("_tie2"), "date", "chat_id",
                     F.when(kept, F.col("text")).alias("_kept"),
                     F.when(kept, F.char_length("text") + len(DIGEST_SEPARATOR)).otherwise(0)
                     .cast("long").alias("_size")))
@@ -118,4 +123,4 @@ def bounded_digest_job(spark: SparkSession, folder: str, out: str, max_chars: in
         mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
         run_available(writer())
     return (spark.read.parquet(sink_path)
-            .filter(F.col("window_start_ms") < F.unix_millis(F.lit(END_OF_INPUT_HERE))))
+            .filter(F.col("window_start_ms") < F.unix_millis(F.lit(END_OF_INPUT))))

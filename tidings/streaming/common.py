@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from tidings.sources.files import exists, make_dirs, write_text
 
-# Arrival time of the end-of-input marker: far beyond any real data.
-END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# Arrival time of the end-of-input marker: far beyond any real data, yet
+# inside the range of pandas timestamps (which end in 2262), because some
+# streams hand their event-time column to pandas.
+END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 MARKER_SEQ = -(2 ** 63)
 
 

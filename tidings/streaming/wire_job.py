@@ -33,6 +33,7 @@ from tidings.sources.files import exists, make_dirs
 from tidings.sources.queue import subscribe_files
 from tidings.streaming.common import (END_OF_INPUT, batch_committed, file_sink, mark_batch_committed,
                                       mark_end_of_input, marker_stream, run_available, write_batch_partition)
+from tidings.streaming.bounded_stream import bounded_digest_stream
 from tidings.streaming.digest_streams import WINDOW, streaming_digests
 
 # Disorder of record timestamps tolerated before a window closes; replays
@@ -69,19 +70,32 @@ def _landing_writer(records: DataFrame, out: str):
             .partitionBy("outcome", "topic", "partition"))
 
 
-def _digest_writer(spark: SparkSession, out: str):
-    """Writer of the digest query over landed accepted messages and the end-of-input marker."""
+def _digest_writer(spark: SparkSession, out: str, max_digest_chars: int | None = None):
+    """Writer of the digest query over landed accepted messages and the end-of-input marker.
+
+    With ``max_digest_chars`` each window is packed into bounded shards
+    (a ``shard`` column), keeping at most one open shard per window in state.
+    """
     make_dirs(spark, os.path.join(out, LANDED))
     landed = spark.readStream.schema(LANDED_RECORDS).parquet(os.path.join(out, LANDED))
     accepted = landed.filter(F.col("outcome") == ACCEPTED).select(*ingest.DECODED_COLUMNS)
     accepted = accepted.unionByName(marker_stream(spark, os.path.join(out, "end_of_input"), DECODED))
-    digests = streaming_digests(accepted, WINDOW, delay=RECORD_DELAY, time_col="timestamp", order=WIRE_ORDER)
+    if max_digest_chars is None:
+        digests = streaming_digests(accepted, WINDOW, delay=RECORD_DELAY, time_col="timestamp", order=WIRE_ORDER)
+    else:
+        digests = bounded_digest_stream(accepted, max_digest_chars, delay=RECORD_DELAY, time_col="timestamp",
+                                        ties=("partition", "offset"))
     return file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests"))
 
 
-def _stage_two_writer(spark: SparkSession, out: str, model_factory, max_in_flight: int, publish):
+def _stage_two_writer(spark: SparkSession, out: str, model_factory, max_in_flight: int, publish,
+                      sharded: bool = False):
     make_dirs(spark, os.path.join(out, "digests"))
-    digests = spark.readStream.schema(DIGEST_ROWS).parquet(os.path.join(out, "digests"))
+    schema = DIGEST_ROWS
+    if sharded:
+        schema = T.StructType(DIGEST_ROWS.fields[:2] + [T.StructField("shard", T.IntegerType())]
+                              + DIGEST_ROWS.fields[2:])
+    digests = spark.readStream.schema(schema).parquet(os.path.join(out, "digests"))
     return (digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
             .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
 
@@ -100,13 +114,14 @@ def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatMode
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         todo = batch.withColumnRenamed("text", "digest")
+        batch_keys = keys + (["shard"] if "shard" in batch.columns else [])
         if exists(spark, table):
-            todo = todo.join(spark.read.parquet(table).select(*keys), keys, "left_anti")
+            todo = todo.join(spark.read.parquet(table).select(*batch_keys), batch_keys, "left_anti")
         done = model_calls.summarize_with_model(todo, model_factory, key="window_start_ms", text="digest",
                                                 max_in_flight=max_in_flight)
         text = F.coalesce(F.col("summary"), F.col("digest"))
         record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
-        (done.select("window_start_ms", "is_hebrew", "digest", text.alias("text"), "date", "chat_id",
+        (done.select(*batch_keys, "digest", text.alias("text"), "date", "chat_id",
                      "message_count", "status", record.alias("value"), F.lit(batch_id).alias("batch_id"))
          .write.mode("append").parquet(table))
         if publish is not None:
@@ -120,7 +135,8 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
                       max_in_flight: int = model_calls.MAX_IN_FLIGHT,
                       max_files_per_trigger: int | None = None, end_of_input: bool = True,
                       records: DataFrame | None = None,
-                      publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                      publish: Callable[[DataFrame], None] | None = None,
+                      max_digest_chars: int | None = None) -> DataFrame:
     """Run the three queries on everything available and return the results written so far.
 
     The records come from the files in ``folder``, or from ``records``, any
@@ -129,19 +145,23 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
     ``end_of_input`` the input is treated as complete once landed: the
     end-of-input marker closes the last windows. ``publish`` sends each
     batch's JSON records on, for instance with
-    :func:`tidings.sources.queue.publish_batch` to an output topic.
+    :func:`tidings.sources.queue.publish_batch` to an output topic. With
+    ``max_digest_chars`` windows are digested and summarised in bounded
+    shards (a ``shard`` column in the results).
     """
     source = records if records is not None else subscribe_files(
         spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(_landing_writer(source, out))
     if end_of_input:
         mark_end_of_input(spark, os.path.join(out, "end_of_input"), DIGEST_MARKER, DECODED)
-    run_available(_digest_writer(spark, out))
-    run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish))
+    sharded = max_digest_chars is not None
+    run_available(_digest_writer(spark, out, max_digest_chars))
+    run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish, sharded))
     table = os.path.join(out, "summaries")
     if not exists(spark, table):
         return spark.createDataFrame([], schema=RESULT_SCHEMA)
-    return spark.read.parquet(table).select(*RESULT_COLUMNS)
+    columns = RESULT_COLUMNS[:2] + (["shard"] if sharded else []) + RESULT_COLUMNS[2:]
+    return spark.read.parquet(table).select(*columns)
 
 
 def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
