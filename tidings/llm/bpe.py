@@ -38,7 +38,7 @@ FIELDS = StructType([
 
 #: Control characters that Python takes for white space but tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
-_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+_SPACES = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 #: Characters whose composed and lower-case forms are the same in every Unicode version are those before this range.
 _BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
