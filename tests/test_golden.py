@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.functions.wire import payload_map
 from tidings.functions.text import build_prompt, join_choices, tail_half, word_count
 from tidings.operators import alerts, digest, ingest, summarize, watermark
 from tidings.operators import model_calls
@@ -351,3 +352,12 @@ def test_running_counts_keep_rows_with_a_null_key(spark):
     df = spark.createDataFrame(rows, "seq long, k long, t timestamp")
     got = {r.seq: r.n for r in running_count(df, "k", "t", "seq", "n", block_us=2_000_000).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 4: 3}
+
+
+def test_only_white_space_may_follow_a_payload(spark):
+    good = '{"text":"a b","date":1,"chat_id":2,"sender":3,"is_hebrew":true}'
+    endings = {"": True, "\n": True, " \t\r\n": True, '{"x":1}': False, " }": False, ",": False, "," + good: False,
+               "],[1": False, "], {}": False, " x": False, "]": False}
+    rows = spark.createDataFrame([(i, (good + end).encode()) for i, end in enumerate(endings)], "i int, value binary")
+    accepted = {r["i"]: r["ok"] for r in rows.select("i", payload_map(rows["value"]).isNotNull().alias("ok")).collect()}
+    assert list(endings.values()) == [accepted[i] for i in range(len(endings))]

@@ -10,7 +10,7 @@ from tests.conftest import folder
 from tests.streams import split_table
 from tidings.plans import batch
 from tidings.sources.tables import read_table
-from tidings.streaming import alert_streams, digest_streams, queue_streams
+from tidings.streaming import alert_streams, bounded_stream, digest_streams, queue_streams
 
 
 def _fresh() -> str:
@@ -55,8 +55,7 @@ def test_streaming_digests_equal_backfill(spark, tables):
 def test_streaming_digests_restart_emits_each_window_once(spark):
     src, out = _fresh(), _fresh()
     split_table(folder("sf0.01"), "chat_messages", src, 6, ["arrival_ts", "seq"], stop=2)
-    first = digest_streams.digest_stream_from_messages(spark, src, out, max_files_per_trigger=1,
-                                                       end_of_input=False)
+    first = digest_streams.digest_stream_from_messages(spark, src, out, max_files_per_trigger=1)
     emitted_early = first.count()
     split_table(folder("sf0.01"), "chat_messages", src, 6, ["arrival_ts", "seq"], start=2)
     streamed = digest_streams.digest_stream_from_messages(spark, src, out, max_files_per_trigger=1)
@@ -203,3 +202,39 @@ def test_wire_stream_job_with_bounded_digests_equals_batch_packing(spark):
     cols = ["window_start_ms", "is_hebrew", "shard", "digest", "date", "chat_id", "message_count"]
     assert streamed.filter("shard > 0").count() > 0
     assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))
+
+
+MESSAGE_JOBS = {
+    "digests": (digest_streams.digest_stream_from_messages, batch.window_digest),
+    "bounded": (bounded_stream.bounded_digest_job, batch.window_digest_bounded),
+    "chats": (alert_streams.chat_count_alert_job, batch.chat_count_alert),
+}
+
+
+@pytest.mark.parametrize("job", sorted(MESSAGE_JOBS))
+def test_message_streams_equal_batch_for_files_in_reverse_and_added_later(spark, job):
+    stream, expected = MESSAGE_JOBS[job]
+    src, out = _fresh(), _fresh()
+    split_table(folder("odd"), "chat_messages", src, 4, ["arrival_ts", "seq"], start=2, reverse=True)
+    stream(spark, src, out, max_files_per_trigger=1)
+    split_table(folder("odd"), "chat_messages", src, 4, ["arrival_ts", "seq"], stop=2, reverse=True)
+    assert_same_rows(spark_rows(stream(spark, src, out, max_files_per_trigger=1)), spark_rows(expected(spark, folder("odd"))))
+
+
+def test_fraud_alerts_equal_batch_for_files_in_reverse_order_of_time(spark):
+    src, out = _fresh(), _fresh()
+    split_table(folder("odd"), "transactions", src, 5, ["ts", "seq"], reverse=True)
+    alerts = alert_streams.fraud_alert_job(spark, src, out, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(alerts), spark_rows(batch.small_then_large_alerts(spark, folder("odd"))))
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark):
+    src = _fresh()
+    for name, order in (("chat_messages", ["seq"]), ("wire_records", ["offset"])):
+        parts = os.path.join(src, f"{name}.parquet")
+        os.mkdir(parts)
+        split_table(folder("odd"), name, parts, 3, order)
+    digests = digest_streams.digest_stream_from_messages(spark, src, _fresh())
+    assert_same_rows(spark_rows(digests), spark_rows(batch.window_digest(spark, folder("odd"))))
+    landed = queue_streams.read_wire_stream(spark, src, _fresh())
+    assert landed.count() == read_table(spark, folder("odd"), "wire_records").count()

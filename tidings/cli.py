@@ -39,11 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
-    parser.add_argument("--master", default=None, help="Spark master; omit to use the submitting cluster's")
+    parser.add_argument("--master", default=None, help="Spark master; omit to use the submitting cluster's, or this machine")
+    parser.add_argument("--shuffle-partitions", type=int, default=8, help="initial shuffle partitions; raise with the data")
     parser.add_argument("--checkpoint-root", default=None, help="job state folder when none is configured")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     if args.checkpoint_root:
         use_checkpoint_root_if_unset(spark, args.checkpoint_root)
     result = jobs[args.query](spark, args.tables)

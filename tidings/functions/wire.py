@@ -40,12 +40,17 @@ def payload_map(value: Column) -> Column:
     duplicate keys and JSON values other than an object all give null.
     """
     text = value.cast("string")
-    # The parser stops after the first value; an object must also end the text.
-    ends_object = F.rtrim(text).endswith("}")
+    # The parser ignores what follows the first value. Inside an array, text after
+    # the object is a syntax error or a second element, unless it closes the array
+    # itself; only then is the payload parsed once more, as a member of an object.
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(only, "$[1]", "variant")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    complete = second.isNull() & (~text.rlike(r"\}[ \t\r\n]*\]") | member.isNotNull())
     # Only an object converts to a map, so the conversion also rejects
     # arrays, strings, numbers and the JSON null.
-    as_map = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    return F.when(F.is_valid_utf8(text) & ends_object, as_map)
+    as_map = F.try_variant_get(only, "$[0]", "map<string,variant>")
+    return F.when(F.is_valid_utf8(text) & complete, as_map)
 
 
 def _kind(field: Column) -> Column:

@@ -8,13 +8,12 @@ invents a machine-local location.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 
 from pyspark.sql import SparkSession
 
-import tidings
+STATE_VERSION = 2
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tidings",
@@ -65,29 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.cache
-def code_fingerprint() -> str:
-    """A digest of this package's source: it changes whenever the code does."""
-    root = os.path.dirname(os.path.abspath(tidings.__file__))
-    sha = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    sha.update(name.encode("utf-8"))
-                    sha.update(handle.read())
-    return sha.hexdigest()[:12]
-
-
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the checkpoint root.
 
     The same job over the same inputs maps to the same folder, so a rerun or a
     restarted driver resumes from its checkpoint instead of starting over.
-    The package version and a fingerprint of its code are part of the key,
-    so state written by another build is never resumed.
+    ``STATE_VERSION`` is part of the key: raise it when a change makes state
+    written earlier unreadable or wrong; any other edit keeps the state.
     """
-    key = "|".join([tidings.__version__, code_fingerprint(), *inputs])
+    key = "|".join([str(STATE_VERSION), *inputs])
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "tidings", job, digest)
 
@@ -99,10 +84,12 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
 def use_checkpoint_root_if_unset(spark: SparkSession, folder: str) -> str:
     """Point job state at ``folder`` only when the session names no checkpoint root.
 
-    For tests and single-machine runs; on a cluster the configured shared
-    folder always wins.
+    For tests and single-machine runs. A configured folder always wins, and a
+    cluster without one is left as it is, so that jobs with state say so.
     """
     if not has_checkpoint_root(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            return ""
         spark.sparkContext.setCheckpointDir(folder)
     return checkpoint_root(spark)
 

@@ -2,8 +2,8 @@
 
 A table named ``name`` in a folder is ``<folder>/<name>.parquet``, a file or a
 directory of Parquet files. Batch reads prune columns and push filters into
-the Parquet scan; stream reads watch the folder and pick only that table's
-files, because a file stream cannot point at a single file.
+the Parquet scan. Stream reads watch the table's own directory, or else the
+folder's files of that name, because a file stream cannot point at a single file.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.schemas import TABLES
+from tidings.sources.files import is_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,15 +27,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """Streaming read of one table's Parquet files in ``folder``.
+    """Streaming read of one table in ``folder``, a single file or a folder of part files.
 
     Files already present are read first (the stream starts from the earliest
     record); files added later are picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = table_path(folder, name)
+    parts = is_folder(spark, path)
+    reader = spark.readStream.schema(TABLES[name])
+    if not parts:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(folder)
+    return reader.parquet(path if parts else folder)

@@ -1,181 +1,43 @@
-"""Stateful alert streams: per-chat counters and card-testing pairs.
+"""Alert streams: every fifth message of a chat, and card-testing pairs of an account.
 
-Both keep per-key state in Spark's checkpointed state store through
-``applyInPandasWithState``, so counts and histories continue across
-micro-batches and restarts. Within one key and micro-batch the rows are
-ordered in pandas; the state holds only what later rows need.
+Both depend on the order in which things happened, not on the order in which
+they arrive: a late message shifts its chat's later counts, a late transaction
+may break a pair or make one. So each micro-batch refreshes the chats or
+accounts it touches from landed storage, with the operators that the batch
+queries use; those work in time blocks and never hold a hot chat in one task.
 """
 
 from __future__ import annotations
 
-import os
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidings.session import ship_with_tasks
+from tidings.operators.alerts import chat_count_alerts, small_then_large_alerts
+from tidings.schemas import MESSAGES, TRANSACTIONS
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import (batch_committed, file_sink, mark_batch_committed, run_available,
-                                      write_batch_partition)
-
-CHAT_ALERT_EVERY = 5
-
-CHAT_ALERT_SCHEMA = "chat_id long, seq long, chat_count long"
-CHAT_STATE_SCHEMA = "count long"
-
-
-def _count_chat(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "seq"], kind="stable")
-    numbers = seen + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(seen + len(rows)),))
-    hit = numbers % CHAT_ALERT_EVERY == 0
-    yield pd.DataFrame({"chat_id": np.full(int(hit.sum()), key[0], dtype="int64"),
-                        "seq": rows["seq"].to_numpy()[hit].astype("int64"),
-                        "chat_count": numbers[hit]})
-
-
-def chat_count_alert_stream(messages: DataFrame) -> DataFrame:
-    """Alerts on every fifth message of each chat, counting on from the stored count."""
-    ship_with_tasks(sys.modules[__name__])
-    return (messages.select("chat_id", "seq", "arrival_ts").groupBy("chat_id")
-            .applyInPandasWithState(_count_chat, CHAT_ALERT_SCHEMA, CHAT_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+from tidings.streaming.refresh import key_partition, refresh_groups
 
 
 def chat_count_alert_job(spark: SparkSession, folder: str, out: str,
                          max_files_per_trigger: int | None = None, console: bool = False) -> DataFrame:
-    """Stream the message log through the chat counter into an alert folder.
+    """Stream the message log through the chat counter; return the alerts that hold now.
 
-    With ``console`` the alerts are also printed as each micro-batch
-    completes, as an operator watching the job would see them.
+    With ``console`` the refreshed chats' alerts are also printed as each
+    micro-batch completes, as an operator watching the job would see them.
     """
     messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger)
-    alerts = chat_count_alert_stream(messages)
-    sink_path, checkpoint = os.path.join(out, "alerts"), os.path.join(out, "checkpoint")
-    if console:
-        def write_and_print(batch: DataFrame, batch_id: int) -> None:
-            if batch_committed(spark, out, batch_id):
-                return
-            batch.persist()
-            write_batch_partition(batch, sink_path, batch_id)
-            mark_batch_committed(spark, out, batch_id)
-            batch.show(truncate=False)
-            batch.unpersist()
-        run_available(alerts.writeStream.foreachBatch(write_and_print).option("checkpointLocation", checkpoint))
-        return spark.read.parquet(sink_path).select("chat_id", "seq", "chat_count")
-    run_available(file_sink(alerts, sink_path, checkpoint))
-    return spark.read.parquet(sink_path)
-
-
-# --- card-testing pairs -----------------------------------------------------------------
-
-SMALL_AMOUNT = 1.00
-LARGE_AMOUNT = 500.00
-PAIR_GAP_US = 60 * 1_000_000
-# How far behind the newest transaction of an account a late row may land
-# and still be placed exactly: history older than this is dropped from state.
-HISTORY_US = 2 * 86_400 * 1_000_000
-
-PAIR_CHANGES_SCHEMA = ("account_id long, seq long, ts timestamp, amount double, small_seq long, "
-                       "change int")
-PAIR_STATE_SCHEMA = ("ts array<long>, seq array<long>, amount array<double>, "
-                     "alert_seq array<long>, alert_small array<long>, frozen long")
-
-
-def _pair_alerts(ts: np.ndarray, seq: np.ndarray, amount: np.ndarray) -> dict[int, int]:
-    """Alerting seq -> predecessor seq over one account's history sorted by (ts, seq)."""
-    if len(ts) < 2:
-        return {}
-    prev_small = amount[:-1] < SMALL_AMOUNT
-    now_large = amount[1:] > LARGE_AMOUNT
-    close = (ts[1:] - ts[:-1]) < PAIR_GAP_US
-    hit = np.flatnonzero(prev_small & now_large & close)
-    return {int(seq[i + 1]): int(seq[i]) for i in hit}
-
-
-def _track_pairs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new transactions into an account's recent history and emit alert changes.
-
-    State: the history within ``HISTORY_US`` of the newest transaction (plus
-    the row just before, as a predecessor), the alerts standing among those
-    rows, and ``frozen``, the first kept row once older rows were dropped:
-    its predecessor is gone, so its alert is no longer re-evaluated.
-    """
-    if state.exists:
-        ts_s, seq_s, amt_s, a_seq, a_small, frozen = state.get
-        history = pd.DataFrame({"ts": np.asarray(ts_s, dtype="int64"), "seq": np.asarray(seq_s, dtype="int64"),
-                                "amount": np.asarray(amt_s, dtype="float64")})
-        emitted = {int(a): int(b) for a, b in zip(a_seq, a_small)}
-    else:
-        history = pd.DataFrame({"ts": np.array([], "int64"), "seq": np.array([], "int64"),
-                                "amount": np.array([], "float64")})
-        emitted, frozen = {}, None
-    new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"ts": new["ts_us"].astype("int64"), "seq": new["seq"].astype("int64"),
-                        "amount": new["amount"].astype("float64")})
-    rows = (pd.concat([history, new], ignore_index=True).drop_duplicates("seq")
-            .sort_values(["ts", "seq"], kind="stable").reset_index(drop=True))
-    ts, seq, amount = rows["ts"].to_numpy(), rows["seq"].to_numpy(), rows["amount"].to_numpy()
-
-    current = _pair_alerts(ts, seq, amount)
-    if frozen is not None:
-        current.pop(int(frozen), None)
-        if int(frozen) in emitted:
-            current[int(frozen)] = emitted[int(frozen)]
-    changes = [(s, p, -1) for s, p in emitted.items() if current.get(s) != p]
-    changes += [(s, p, 1) for s, p in current.items() if emitted.get(s) != p]
-
-    keep_from = max(0, int(np.searchsorted(ts, ts[-1] - HISTORY_US, side="left")) - 1)
-    if keep_from > 0:
-        frozen = int(seq[keep_from])
-    kept = set(seq[keep_from:].tolist())
-    standing = {s: p for s, p in current.items() if s in kept}
-    state.update((ts[keep_from:].tolist(), seq[keep_from:].tolist(), amount[keep_from:].tolist(),
-                  list(standing.keys()), list(standing.values()), frozen))
-
-    if changes:
-        position = {int(s): i for i, s in enumerate(seq)}
-        idx = [position[s] for s, _, _ in changes]
-        yield pd.DataFrame({
-            "account_id": np.full(len(changes), key[0], dtype="int64"),
-            "seq": np.array([s for s, _, _ in changes], dtype="int64"),
-            "ts": pd.to_datetime(ts[idx], unit="us", utc=True),
-            "amount": amount[idx],
-            "small_seq": np.array([q for _, q, _ in changes], dtype="int64"),
-            "change": np.array([c for _, _, c in changes], dtype="int32"),
-        })
-
-
-def pair_alert_changes(transactions: DataFrame) -> DataFrame:
-    """A change log of card-testing alerts: +1 when an alert appears, -1 when a late row breaks it.
-
-    A late transaction may land between two earlier ones and break their
-    pair, or create a new one; the change log records both, so the alerts
-    standing at any moment are those whose changes sum to one.
-    """
-    ship_with_tasks(sys.modules[__name__])
-    priced = (transactions.filter(F.col("amount").isNotNull())
-              .select("account_id", "seq", F.unix_micros("ts").alias("ts_us"), "amount"))
-    return priced.groupBy("account_id").applyInPandasWithState(
-        _track_pairs, PAIR_CHANGES_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def standing_alerts(changes: DataFrame) -> DataFrame:
-    """The alerts standing after a change log: net change of one."""
-    return (changes.groupBy("account_id", "seq", "ts", "amount", "small_seq")
-            .agg(F.sum("change").alias("_net")).filter(F.col("_net") > 0).drop("_net"))
+    alerts = refresh_groups(spark, messages, out, "chat_id", F.col("chat_id"), key_partition, chat_count_alerts,
+                            watch=(lambda refreshed: refreshed.show(truncate=False)) if console else None)
+    if alerts is None:
+        alerts = chat_count_alerts(spark.createDataFrame([], MESSAGES))
+    return alerts.select("chat_id", "seq", "chat_count")
 
 
 def fraud_alert_job(spark: SparkSession, folder: str, out: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream transactions through the pair tracker; return the standing alerts."""
+    """Stream transactions through the card-testing rule; return the alerts that hold now."""
     transactions = stream_table(spark, folder, "transactions", max_files_per_trigger)
-    sink_path, checkpoint = os.path.join(out, "alert_changes"), os.path.join(out, "checkpoint")
-    run_available(file_sink(pair_alert_changes(transactions), sink_path, checkpoint))
-    return standing_alerts(spark.read.parquet(sink_path))
+    alerts = refresh_groups(spark, transactions, out, "account_id", F.col("account_id"), key_partition, small_then_large_alerts)
+    if alerts is None:
+        alerts = small_then_large_alerts(spark.createDataFrame([], TRANSACTIONS))
+    return alerts.select("account_id", "seq", "ts", "amount", "small_seq")

@@ -1,4 +1,7 @@
-"""Bounded digests as a stream: state per window never exceeds one shard of text.
+"""Bounded digests as a stream.
+
+The message log's shards are refreshed from landed messages. For a
+never-ending stream that must emit a shard once: state per window never exceeds one shard of text.
 
 A whole-window digest keeps every kept text of an open window in state; at
 scale a hot two-minute window holds gigabytes. Here each (window, route)
@@ -13,9 +16,9 @@ within one micro-batch they are put in that order.
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +27,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidings.functions.text import DIGEST_SEPARATOR, in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window
-from tidings.operators.digest import MAX_DIGEST_CHARS
+from tidings.operators.digest import MAX_DIGEST_CHARS, window_digest_bounded
 from tidings.operators.routing import valid_messages
 from tidings.schemas import MESSAGES
 from tidings.session import ship_with_tasks
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import (END_OF_INPUT, MARKER_SEQ, file_sink, mark_end_of_input, marker_stream,
-                                      run_available)
+from tidings.streaming.refresh import day_partition, refresh_groups
 
 ARRIVAL_DELAY = "2 minutes"
 SHARD_SCHEMA = ("window_start_ms long, is_hebrew boolean, shard int, text string, date long, "
                 "chat_id long, message_count long")
 STATE_SCHEMA = ("start long, shard int, texts array<string>, date long, chat_id long, messages long")
-MESSAGE_MARKER = {"seq": MARKER_SEQ, "arrival_ts": END_OF_INPUT, "text": "", "date": 0, "chat_id": 0,
-                  "sender": 0, "is_hebrew": False}
 
 
 def _packer(max_chars: int, window_ms: int):
@@ -111,16 +111,14 @@ def bounded_digest_stream(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS
 
 
 def bounded_digest_job(spark: SparkSession, folder: str, out: str, max_chars: int = MAX_DIGEST_CHARS,
-                       max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Stream the message log into bounded digests; return the shards written so far."""
-    markers = os.path.join(out, "end_of_input")
-    messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger).unionByName(
-        marker_stream(spark, markers, MESSAGES))
-    sink_path, checkpoint = os.path.join(out, "digests"), os.path.join(out, "checkpoint")
-    writer = lambda: file_sink(bounded_digest_stream(messages, max_chars), sink_path, checkpoint)
-    run_available(writer())
-    if end_of_input:
-        mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
-        run_available(writer())
-    return (spark.read.parquet(sink_path)
-            .filter(F.col("window_start_ms") < F.unix_millis(F.lit(END_OF_INPUT))))
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the message log into bounded digests; return the shards of all messages so far.
+
+    Windows that a micro-batch touches are packed anew from the landed
+    messages by the batch operator, which never holds a hot window in one task.
+    """
+    messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger)
+    pack = partial(window_digest_bounded, max_chars=max_chars)
+    shards = refresh_groups(spark, messages, out, "window_start_ms", arrival_window(F.col("arrival_ts"), WINDOW_MS),
+                            day_partition, pack)
+    return shards if shards is not None else pack(spark.createDataFrame([], MESSAGES))

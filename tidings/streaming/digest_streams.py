@@ -1,26 +1,25 @@
-"""Streaming window digests over the message log, emitted once per closed window.
+"""Streaming window digests.
 
-The aggregation is Spark's own streaming aggregation on an event-time window
+The message log's digests are refreshed from landed messages, so they equal
+the backfill in any order of arrival. For a never-ending stream that must emit
+a window once, the aggregation is Spark's own streaming aggregation on an event-time window
 of the arrival clock, in append mode: state lives in the checkpointed state
 store, a window is emitted once when the watermark passes its end, and the
-file sink's log makes the output exactly-once across restarts. When the
-input is bounded, an end-of-input marker flushes the last windows.
+file sink's log makes the output exactly-once across restarts.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import in_word_band, word_count
-from tidings.operators.digest import DIGEST_COLUMNS, collect_kept, ordered_join
+from tidings.functions.time import WINDOW_MS, arrival_window
+from tidings.operators.digest import DIGEST_COLUMNS, collect_kept, ordered_join, window_digest
 from tidings.operators.routing import valid_messages
 from tidings.schemas import MESSAGES
 from tidings.sources.tables import stream_table
-from tidings.streaming.common import (END_OF_INPUT, MARKER_SEQ, file_sink, mark_end_of_input,
-                                      marker_stream, run_available)
+from tidings.streaming.refresh import day_partition, refresh_groups
 
 WINDOW = "120 seconds"
 # Arrival disorder tolerated before a window closes.
@@ -53,32 +52,17 @@ def streaming_digests(messages: DataFrame, window: str = WINDOW, delay: str | No
         F.col("_first.date").alias("date"), F.col("_first.chat_id").alias("chat_id"), "message_count")
 
 
-MESSAGE_MARKER = {"seq": MARKER_SEQ, "arrival_ts": END_OF_INPUT, "text": "", "date": 0, "chat_id": 0,
-                  "sender": 0, "is_hebrew": False}
-
-
 def digest_stream_from_messages(spark: SparkSession, folder: str, out: str,
-                                max_files_per_trigger: int | None = None,
-                                end_of_input: bool = True) -> DataFrame:
-    """Stream the message log into a digest folder; flush the last windows at the end.
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the message log into window digests; return the digests of all messages so far.
 
-    With ``end_of_input`` the stream is read to its end, the end-of-input
-    marker is dropped, and the stream runs once more to emit the windows
-    still open. Returns the digests written so far, read back.
+    Equal to the backfill for any order of the files, and after files added
+    since the last run: every window that a micro-batch touches is digested
+    anew from the landed messages.
     """
-    markers = os.path.join(out, "end_of_input")
-    messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger).unionByName(
-        marker_stream(spark, markers, MESSAGES))
-    sink_path, checkpoint = os.path.join(out, "digests"), os.path.join(out, "checkpoint")
-    writer = lambda: file_sink(streaming_digests(messages), sink_path, checkpoint)
-    if end_of_input and max_files_per_trigger is None:
-        # Unthrottled, everything available lands in the first micro-batch,
-        # so the marker can join it: one run reads, closes and flushes.
-        mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
-        run_available(writer())
-    else:
-        run_available(writer())
-        if end_of_input:
-            mark_end_of_input(spark, markers, MESSAGE_MARKER, MESSAGES)
-            run_available(writer())
-    return spark.read.parquet(sink_path).select(*DIGEST_COLUMNS)
+    messages = stream_table(spark, folder, "chat_messages", max_files_per_trigger)
+    digests = refresh_groups(spark, messages, out, "window_start_ms", arrival_window(F.col("arrival_ts"), WINDOW_MS),
+                             day_partition, window_digest)
+    if digests is None:
+        digests = window_digest(spark.createDataFrame([], MESSAGES))
+    return digests.select(*DIGEST_COLUMNS)
