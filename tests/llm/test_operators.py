@@ -3,6 +3,7 @@
 All texts, credentials and labels here are made up for the tests.
 """
 
+import collections
 import hashlib
 import math
 import os
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tidings.llm import (bpe, components, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash, toxicity)
+from tidings.llm import (bpe, components, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash,
+                         suffix_dedup, toxicity)
 
 DOCUMENTS = "doc_id long, text string, score string, spans string"
 SYLLABLES = {"en": ["the", "ing", "wh", "er"], "fr": ["eau", "oi", "é", "que"]}
@@ -49,6 +51,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark):
         assert secrets.find_secrets(docs).filter("size(spans) = 0").count() == n
         assert simhash.keep_first_of_groups(docs, 4, 4).columns == docs.columns
         assert bpe.encode_texts(docs, bpe.read_definition()).count() == n
+        assert suffix_dedup.remove_repeated_strings(docs).count() == n
 
 
 def test_contamination_marks_every_word_of_occurring_windows(spark):
@@ -107,6 +110,37 @@ def test_sliding_entropy_equals_its_definition(spark):
     assert [r[0] for r in rows] == pytest.approx(expected)
 
 
+def test_repeated_strings_equal_brute_force(spark):
+    rng = random.Random(7)
+    noise = lambda n: "".join(rng.choices("abcdefé ", k=n))
+    passages = [noise(k) for k in (150, 199, 200, 201, 230, 300, 450, 900)]
+    texts = [noise(rng.randrange(300)) + rng.choice(passages) + noise(rng.randrange(200)) + rng.choice(passages)[rng.randrange(50):]
+             for _ in range(40)] + [None, "", "a" * 1000, "ab" * 300, passages[5], passages[5], passages[7][10:400]]
+    texts += ["".join(c if rng.random() > 0.004 else "Z" for c in text) for text in texts[:20]]
+    data = [(t or "").encode() for t in texts]
+    starts = collections.Counter(t[i:i + 200] for t in data for i in range(len(t) - 199))
+    for row in suffix_dedup.remove_repeated_strings(documents(spark, texts)).collect():
+        own = data[row["doc_id"]]
+        gone = bytearray(len(own))
+        for i in range(len(own) - 199):
+            if starts[own[i:i + 200]] > 1:
+                gone[i:i + 200] = b"\1" * 200
+        kept = bytes(b for b, g in zip(own, gone) if not g)
+        assert (row["n_bytes"], row["n_removed"], bytes(row["kept"])) == (len(own), sum(gone), kept)
+        assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+        assert row["n_spans"] == len(bytes(gone).replace(b"\0", b" ").split())
+
+
+def test_merged_runs_are_in_order_with_their_common_prefixes():
+    rng = random.Random(8)
+    runs = [sorted("".join(rng.choices("ab", k=rng.randrange(1, 9))).encode() for _ in range(rng.randrange(1, 30))) for _ in range(5)]
+    before, merged = b"", []
+    for run, place, shared in suffix_dedup.merge_runs([suffix_dedup.front_code(r) for r in runs]):
+        assert shared == suffix_dedup.common_prefix(before, before := runs[run][place], 0)
+        merged.append(before)
+    assert merged == sorted(s for r in runs for s in r)
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark):
     rng = random.Random(3)
     base = sentence(rng, "en", 120).split()

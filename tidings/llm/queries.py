@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import bpe, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash, toxicity
+from tidings.llm import bpe, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash, suffix_dedup, toxicity
 from tidings.llm.samples import fold
 
 ACCEPTED = 0.3
@@ -88,3 +88,8 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     grouped = simhash.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"),
                                             SHINGLE_WORDS, DIFFERING_BITS)
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    return suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
