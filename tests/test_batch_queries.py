@@ -19,6 +19,7 @@ CASES = [
     ("window_processing_time", batch.window_processing_time, sql.WINDOW_PROCESSING_TIME_SQL, None),
     ("window_digest", batch.window_digest, sql.WINDOW_DIGEST_SQL, None),
     ("window_digest_split", batch.window_digest_split, sql.WINDOW_DIGEST_SPLIT_SQL, None),
+    ("chat_window_digest", batch.chat_window_digest, sql.CHAT_WINDOW_DIGEST_SQL, None),
     ("agg_ordered_concat", batch.agg_ordered_concat, sql.AGG_ORDERED_CONCAT_SQL, None),
     ("agg_message_count", batch.agg_message_count, sql.AGG_MESSAGE_COUNT_SQL, None),
     ("agg_first_message", batch.agg_first_message, sql.AGG_FIRST_MESSAGE_SQL, None),

@@ -156,3 +156,15 @@ def test_digest_job_with_bounded_digests(spark, scratch):
     assert_same_rows(spark_rows(whole), expected)
     longest = out.agg(F.max(F.char_length("digest"))).first()[0]
     assert longest <= 400 + 6000
+
+
+def test_jobs_take_up_new_records_and_newer_digest_versions(spark, scratch):
+    where = folder("odd")
+    records, digests, replies = (read_table(spark, where, name) for name in ("wire_records", "digests", "model_replies"))
+    jobs.digest_job(spark, records.where("offset % 2 = 0"), scratch)
+    again = jobs.digest_job(spark, records, scratch)
+    assert_same_rows(spark_rows(again), spark_rows(jobs.digest_job(spark, records, scratch + "-fresh")))
+    middle = digests.approxQuantile("batch_id", [0.5], 0)[0]
+    jobs.summarize_digests_job(spark, digests.where(digests["batch_id"] <= middle), replies, scratch + "-2")
+    again = jobs.summarize_digests_job(spark, digests, replies, scratch + "-2")
+    assert_same_rows(spark_rows(again), spark_rows(jobs.summarize_digests_job(spark, digests, replies, scratch + "-3")))

@@ -93,6 +93,12 @@ def window_digest_split(messages: DataFrame, shards: int = 4, window_ms: int = W
     return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")
 
 
+def chat_window_digest(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Digests of each chat on its own, so that every chat can get its own summary."""
+    out = window_digests(valid_messages(messages), window_ms=window_ms, keys=[F.col("chat_id").alias("_chat")])
+    return out.select("window_start_ms", "is_hebrew", F.col("_chat").alias("chat_id"), "text", "date", "message_count")
+
+
 def ordered_concat(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window and route, only the kept texts joined in arrival order."""
     rows = _prepare(valid_messages(messages), "arrival_ts", ARRIVAL_ORDER, window_ms,

@@ -84,6 +84,11 @@ def window_digest_split(spark: SparkSession, folder: str, shards: int = 4) -> Da
     return digest.window_digest_split(_messages(spark, folder), shards)
 
 
+def chat_window_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One digest per 120-second arrival window, route and chat."""
+    return digest.chat_window_digest(_messages(spark, folder))
+
+
 def window_digest_bounded(spark: SparkSession, folder: str) -> DataFrame:
     """Window digests packed in arrival order into shards of bounded size."""
     return digest.window_digest_bounded(_messages(spark, folder))

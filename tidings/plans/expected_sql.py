@@ -66,6 +66,14 @@ SELECT window_start_ms, is_hebrew, CAST(((seq % 4) + 4) % 4 AS INTEGER) AS shard
 FROM m GROUP BY window_start_ms, is_hebrew, shard
 """
 
+CHAT_WINDOW_DIGEST_SQL = _VALID_MESSAGES + f"""
+SELECT window_start_ms, is_hebrew, chat_id,
+       coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text,
+       first(date ORDER BY arrival_ts, seq) AS date,
+       count(*) AS message_count
+FROM m GROUP BY window_start_ms, is_hebrew, chat_id
+"""
+
 AGG_ORDERED_CONCAT_SQL = _VALID_MESSAGES + f"""
 SELECT window_start_ms, is_hebrew,
        coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text

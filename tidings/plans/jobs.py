@@ -152,6 +152,11 @@ SUMMARY_TABLE_COLUMNS = ["digest_id", "window_start_ms", "is_hebrew", "text", "d
                          "message_count", "status", "attempts"]
 
 
+def _latest(table: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """The rows of ``table`` that hold the highest ``version`` of their keys."""
+    return table.join(table.groupBy(*keys).agg(F.max(version).alias(version)), [*keys, version], "left_semi")
+
+
 def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: DataFrame, out: str,
                           model_factory: Callable[[], model_calls.ChatModel] = model_calls.RecordedModel,
                           max_in_flight: int = model_calls.MAX_IN_FLIGHT, on_error: str = "passthrough",
@@ -159,9 +164,10 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     """Summarise the latest version of every digest not yet summarised, and publish it.
 
     The summary table is keyed by digest_id and holds the published JSON
-    record of each digest next to its result. Digests already in the table
-    are skipped before any call is made, so a rerun or a restart never calls
-    the model again for a finished digest. By default the recorded replies
+    record of each digest version next to its result. Versions already in the
+    table are skipped before any call is made, so a rerun or a restart never
+    calls the model again for a finished one, while a digest that a later batch
+    has rewritten is summarised anew and replaces its result. By default the recorded replies
     answer as the model; any :class:`~tidings.operators.model_calls.ChatModel`
     factory can take their place.
 
@@ -176,7 +182,7 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     table = os.path.join(out, "summaries")
     todo = dedup.latest_digests(digests).join(model_calls.recorded_replies(replies), "digest_id", "left")
     if exists(spark, table):
-        todo = todo.join(spark.read.parquet(table).select("digest_id"), "digest_id", "left_anti")
+        todo = todo.join(spark.read.parquet(table).select("digest_id", "batch_id"), ["digest_id", "batch_id"], "left_anti")
     done = model_calls.summarize_with_model(todo, model_factory, context_cols=("replies",),
                                             max_in_flight=max_in_flight, skip_empty=skip_empty)
     text = F.coalesce(F.col("summary"), F.col("text"))
@@ -186,10 +192,10 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), count)
     if on_error == "drop":
         record = F.when(F.col("status") != "failed", record)
-    (done.select("digest_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
+    (done.select("digest_id", "batch_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
                  "message_count", "status", "attempts", record.alias("value"))
      .write.mode("append").parquet(table))
-    return spark.read.parquet(table).select(*SUMMARY_TABLE_COLUMNS)
+    return _latest(spark.read.parquet(table), ["digest_id"], "batch_id").select(*SUMMARY_TABLE_COLUMNS)
 
 
 def published_records(spark: SparkSession, out: str) -> DataFrame:
@@ -219,9 +225,9 @@ def digest_job(spark: SparkSession, records: DataFrame, out: str,
     """The whole batch job: records to messages, digests, model summaries and JSON records.
 
     Ingestion lands typed messages and quarantined records first; digests are
-    built from the landed messages; each digest not yet summarised is sent to
-    the model and written with its JSON record to an output separate from
-    the input. By default a digest is a whole window and route. At scale, a
+    built from the landed messages; each digest that is new, or has changed since
+    it was summarised, is sent to the model and written with its JSON record to
+    an output separate from the input. By default a digest is a whole window and route. At scale, a
     window can hold more text than a row or a model's context: set
     ``max_digest_chars`` to digest and summarise each window in bounded,
     consecutive shards (the result then has a ``shard`` column).
@@ -231,15 +237,18 @@ def digest_job(spark: SparkSession, records: DataFrame, out: str,
     table = os.path.join(out, "summaries")
     keys = ["window_start_ms", "is_hebrew"] + (["shard"] if max_digest_chars is not None else [])
     if exists(spark, table):
-        digests = digests.join(spark.read.parquet(table).select(*keys), keys, "left_anti")
+        content = F.xxhash64("digest", "date", "chat_id", "message_count").alias("_content")
+        known = _latest(spark.read.parquet(table), keys, "summarized_at").select(*keys, content)
+        digests = digests.select("*", content).join(known, [*keys, "_content"], "left_anti").drop("_content")
     done = model_calls.summarize_with_model(digests, model_factory, key="window_start_ms", text="digest",
                                             max_in_flight=max_in_flight)
     text = F.coalesce(F.col("summary"), F.col("digest"))
     record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
     columns = DIGEST_JOB_COLUMNS[:2] + keys[2:] + DIGEST_JOB_COLUMNS[2:]
-    (done.select(*[c if c != "text" else text.alias("text") for c in columns], record.alias("value"))
+    (done.select(*[c if c != "text" else text.alias("text") for c in columns], record.alias("value"),
+                 F.current_timestamp().alias("summarized_at"))
      .write.mode("append").parquet(table))
-    return spark.read.parquet(table).select(*columns)
+    return _latest(spark.read.parquet(table), keys, "summarized_at").select(*columns)
 
 
 # --- queue offsets ----------------------------------------------------------------------
