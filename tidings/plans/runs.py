@@ -97,6 +97,6 @@ def resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounded_digest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the message log into size-bounded digest shards; state per window stays one shard."""
+    """Stream the message log into size-bounded digest shards."""
     out = job_folder(spark, "bounded_digest_stream_job", folder)
     return bounded_stream.bounded_digest_job(spark, folder, out)
