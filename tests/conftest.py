@@ -6,7 +6,7 @@ import pytest
 
 from tidings.session import build_session, use_checkpoint_root_if_unset
 
-PROJECT_TABLES = ["chat_messages", "wire_records", "digests", "model_replies", "transactions"]
+PROJECT_TABLES = ["chat_messages", "wire_records", "digests", "model_replies", "transactions", "publish_receipts"]
 
 
 def data_dir() -> str:

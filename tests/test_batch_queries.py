@@ -55,6 +55,7 @@ CASES = [
      sql.SUMMARIZE_WINDOW_DROP_ERRORS_SQL, None),
     ("summarize_skip_empty", batch.summarize_skip_empty, sql.SUMMARIZE_SKIP_EMPTY_SQL, None),
     ("project_summary", batch.project_summary, sql.PROJECT_SUMMARY_SQL, None),
+    ("summary_records_replay", batch.summary_records_replay, sql.SUMMARY_RECORDS_REPLAY_SQL, None),
     ("summary_audit", batch.summary_audit, sql.SUMMARY_AUDIT_SQL, None),
     ("keyed_alerts", batch.keyed_alerts, sql.KEYED_ALERTS_SQL, None),
     ("small_then_large_alerts", batch.small_then_large_alerts, sql.SMALL_THEN_LARGE_ALERTS_SQL, None),

@@ -2,14 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck, folder
-from tidings.operators import model_calls
+from tidings.operators import digest, model_calls
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
+from tidings.sources.files import latest_snapshot
+from tidings.sources.queue import subscribe_files
 from tidings.sources.tables import read_table
+from tidings.streaming import wire_job
 
 
 def test_digest_backfill_writes_digests_and_quarantine_and_rerun_is_stable(spark, scratch):
@@ -168,3 +172,66 @@ def test_jobs_take_up_new_records_and_newer_digest_versions(spark, scratch):
     jobs.summarize_digests_job(spark, digests.where(digests["batch_id"] <= middle), replies, scratch + "-2")
     again = jobs.summarize_digests_job(spark, digests, replies, scratch + "-2")
     assert_same_rows(spark_rows(again), spark_rows(jobs.summarize_digests_job(spark, digests, replies, scratch + "-3")))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_republishing_appends_each_due_record_once(spark, scratch, tables):
+    inputs = [read_table(spark, folder(tables), name) for name in ("digests", "model_replies", "publish_receipts")]
+    expected = duck_rows(duck(folder(tables)), sql.REPUBLISH_SUMMARIES_SQL)
+    for _ in range(2):
+        assert_same_rows(spark_rows(jobs.republish_summaries(spark, *inputs, scratch)), expected)
+        records = sorted(r.value for r in jobs.published_records(spark, scratch).collect())
+        assert records == sorted(row[3] for row in expected[1])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_hourly_briefs_join_the_summaries_and_call_no_model_twice(spark, scratch, tables):
+    class Refuse:
+        def complete(self, request):
+            raise AssertionError("an unchanged source was sent again")
+
+    inputs = [read_table(spark, folder(tables), name) for name in ("digests", "model_replies")]
+    briefs = jobs.hourly_briefs(spark, *inputs, scratch)
+    assert_same_rows(spark_rows(briefs.drop("brief")), duck_rows(duck(folder(tables)), sql.HOURLY_SOURCES_SQL))
+    again = jobs.hourly_briefs(spark, *inputs, scratch, model_factory=Refuse)
+    assert_same_rows(spark_rows(again), spark_rows(briefs))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_late_corrections_replace_only_the_windows_that_lost_messages(spark, scratch, tables):
+    messages = read_table(spark, folder(tables), "chat_messages")
+    expected = duck_rows(duck(folder(tables)), sql.LATE_CORRECTION_SQL)
+    for _ in range(2):
+        corrected = jobs.correct_late_digests(spark, messages, scratch)
+        assert_same_rows(spark_rows(corrected), expected)
+    stored = spark.read.parquet(latest_snapshot(spark, scratch + "/digests"))
+    keys = ["window_start_ms", "is_hebrew"]
+    before = batch.event_time_digest(spark, folder(tables))
+    unchanged = before.join(corrected, keys, "left_anti")
+    assert_same_rows(spark_rows(stored), spark_rows(unchanged.unionByName(corrected.drop("late_count"))))
+
+
+def test_packed_digests_fill_shards_in_order(spark):
+    texts = ["a b c d e", "f g h i j", "short", "k l m n o", "p q r s t " + "u" * 50, "v w x y z"]
+    rows = [(i, 0, t, 1, i, False) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "n int, s int, text string, date long, chat_id long, is_hebrew boolean")
+    messages = messages.withColumn("arrival_ts", F.timestamp_seconds("n")).withColumn("seq", F.col("n"))
+    packed = digest.packed_digests(messages, 22).orderBy("shard").collect()
+    assert [r.text for r in packed] == [texts[0] + ". \n " + texts[1], texts[3], texts[4], texts[5]]
+    assert [(r.chat_id, r.message_count) for r in packed] == [(0, 3), (3, 1), (4, 1), (5, 1)]
+
+
+def test_live_summaries_are_published_once(spark, scratch):
+    records = subscribe_files(spark, folder("odd"))
+    results = wire_job.live_summary_job(spark, records, scratch)
+    again = wire_job.live_summary_job(spark, records, scratch)
+    assert again.count() == results.count() == jobs.published_records(spark, scratch).count() > 0
+
+
+def test_ingestion_writes_few_files(spark, scratch):
+    records = read_table(spark, folder("sf0.01"), "wire_records").repartition(50)
+    jobs.message_ingest(spark, records, scratch)
+    queue_partitions = records.select("topic", "partition").distinct().count()
+    outcomes = len(os.listdir(os.path.join(scratch, "landed")))
+    files = sum(f.endswith(".parquet") for _, _, names in os.walk(scratch) for f in names)
+    assert files <= outcomes * (queue_partitions + 8)

@@ -152,30 +152,46 @@ def test_wire_stream_job_publishes_each_record_once(spark):
     assert len(published) == results.count()
 
 
+def _wire_digests(results):
+    keys = [c for c in ("window_start_ms", "is_hebrew", "shard") if c in results.columns]
+    return spark_rows(results.select(*keys, "digest", "date", "chat_id", "message_count"))
+
+
 def test_long_running_digest_stream_matches_the_batch_job(spark):
     from tidings.plans import jobs
-    from tidings.schemas import DECODED
     from tidings.sources.queue import subscribe_files
     from tidings.streaming import wire_job
-    from tidings.streaming.common import mark_end_of_input
 
     src, out = _fresh(), _fresh()
     split_table(folder("sf0.01"), "wire_records", src, 3, ["timestamp", "partition", "offset"])
-    landing, digests, summaries = wire_job.start_digest_stream(spark, subscribe_files(spark, src), out,
-                                                               trigger="1 second")
+    source = subscribe_files(spark, src, max_files_per_trigger=1)
+    queries = wire_job.start_digest_stream(spark, source, out, trigger="1 second", delay_ms=0)
     try:
-        landing.processAllAvailable()
-        digests.processAllAvailable()
-        mark_end_of_input(spark, os.path.join(out, "end_of_input"), wire_job.DIGEST_MARKER, DECODED)
-        digests.processAllAvailable()
-        summaries.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        for query in (landing, digests, summaries):
+        for query in queries:
             query.stop()
-    streamed = spark.read.parquet(os.path.join(out, "summaries"))
+    live = jobs.window_summaries(spark, out, jobs.window_keys())
     batch_out = jobs.digest_job(spark, read_table(spark, folder("sf0.01"), "wire_records"), _fresh())
-    cols = ["window_start_ms", "is_hebrew", "digest", "date", "chat_id", "message_count"]
-    assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch_out.select(*cols)))
+    assert 0 < live.count() < batch_out.count()
+    wire_job.close_open_windows(spark, out)
+    live = jobs.window_summaries(spark, out, jobs.window_keys())
+    assert_same_rows(_wire_digests(live), _wire_digests(batch_out))
+
+
+@pytest.mark.parametrize("order", [["timestamp"], ["partition", "offset"]])
+def test_wire_stream_job_equals_batch_for_any_order_and_for_input_added_later(spark, order):
+    from tidings.plans import jobs
+    from tidings.streaming import wire_job
+
+    src, out = _fresh(), _fresh()
+    split_table(folder("odd"), "wire_records", src, 4, order, start=2, reverse=True)
+    wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1)
+    split_table(folder("odd"), "wire_records", src, 4, order, stop=2, reverse=True)
+    streamed = wire_job.digest_stream_job(spark, src, out, max_files_per_trigger=1)
+    batch_out = jobs.digest_job(spark, read_table(spark, folder("odd"), "wire_records"), _fresh())
+    assert_same_rows(_wire_digests(streamed), _wire_digests(batch_out))
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -12,8 +12,10 @@ count and the first message aggregate partially on the map side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tidings.functions.text import DIGEST_SEPARATOR, MAX_WORDS, MIN_WORDS, in_wo
 from tidings.functions.time import WINDOW_MS, arrival_window
 from tidings.operators.ordered import BLOCK_US, running_total
 from tidings.operators.routing import valid_messages
+from tidings.session import ship_with_tasks
 
 ARRIVAL_ORDER = ("arrival_ts", "seq")
 DIGEST_COLUMNS = ["window_start_ms", "is_hebrew", "text", "date", "chat_id", "message_count"]
@@ -165,3 +168,41 @@ def bounded_digests(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, *, t
     shard = F.floor((F.col("_end") - F.col("_size")) / F.lit(max_chars)).cast("int").alias("shard")
     out = window_digests(packed.drop("_window"), time_col=time_col, order=order, window_ms=window_ms, keys=[shard])
     return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")
+
+
+def _place_in_shards(max_chars: int):
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, shard, filled = None, 0, 0
+        for rows in batches:
+            shards = []
+            for key, size in zip(zip(rows["_window"], rows["is_hebrew"]), rows["_size"]):
+                if key != group:
+                    group, shard, filled = key, 0, 0
+                if size >= 0:
+                    joined = filled + size if not filled else filled + len(DIGEST_SEPARATOR) + size
+                    if filled and joined > max_chars:
+                        shard, joined = shard + 1, size
+                    filled = joined
+                shards.append(shard)
+            yield rows.drop(columns=["_window", "_size"]).assign(shard=pd.array(shards, "int32"))
+
+    return place
+
+
+def packed_digests(messages: DataFrame, max_chars: int, *, time_col: str = "arrival_ts",
+                   order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Digests cut into consecutive shards, each filled up to ``max_chars`` characters.
+
+    A kept text that no longer fits opens the next shard; only a text that is
+    longer by itself exceeds the bound. Where a shard ends depends on all
+    before it, so each group's messages pass one task in order; it holds one
+    Arrow batch of them at a time. Shards are then digested in parallel.
+    """
+    size = F.when(in_word_band(word_count(F.col("text"))), F.char_length("text")).otherwise(-1)
+    rows = messages.select(*dict.fromkeys([*order, time_col, "text", "date", "chat_id", "is_hebrew"]),
+                           arrival_window(F.col(time_col), window_ms).alias("_window"), size.alias("_size"))
+    ship_with_tasks(sys.modules[__name__])
+    placed = (rows.repartition("_window", "is_hebrew").sortWithinPartitions("_window", "is_hebrew", *order)
+              .mapInPandas(_place_in_shards(max_chars), rows.drop("_window", "_size").withColumn("shard", F.lit(0)).schema))
+    out = window_digests(placed, time_col=time_col, order=order, window_ms=window_ms, keys=[F.col("shard")])
+    return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window, epoch_ms, utc_day, utc_day_of_ms
+from tidings.functions.wire import encode_record
 from tidings.operators.dedup import latest_digests
+from tidings.operators.digest import collect_kept, ordered_join
 from tidings.operators.routing import valid_messages
+from tidings.operators.summarize import OK, TRUNCATED, evaluate
 
 # Sketch accuracy for percentiles: rank error below one in 100,000, exact for
 # groups up to that many rows. Each map task's sketch is bounded by its own
@@ -246,3 +249,37 @@ def digest_write_delay_daily(digests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("digests"),
                  F.avg(delay).alias("avg_delay_ms"),
                  F.max(delay).alias("max_delay_ms")))
+
+
+def hourly_sources(summaries: DataFrame) -> DataFrame:
+    """Each hour's window summaries per route, joined in time order, with their counts.
+
+    Failed digests are counted only; an hour with no other gives no row.
+    """
+    succeeded = F.col("status").isin(OK, TRUNCATED)
+    hour = F.col("window_start_ms") - F.pmod(F.col("window_start_ms"), F.lit(3_600_000))
+    rows = summaries.select(hour.alias("hour_start_ms"), "is_hebrew", "message_count", succeeded.alias("_good"),
+                            F.struct("window_start_ms", "digest_id").alias("_order"), F.when(succeeded, F.col("text")).alias("_kept"))
+    hours = rows.groupBy("hour_start_ms", "is_hebrew").agg(
+        ordered_join(collect_kept()).alias("source"), F.count_if("_good").alias("digests"),
+        F.sum(F.when(F.col("_good"), F.col("message_count"))).alias("messages"), F.count_if(~F.col("_good")).alias("failed"))
+    return hours.filter(F.col("digests") > 0)
+
+
+def published_record_history(digests: DataFrame, replies: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per digest, the records that reached the output topic, by offset, and whether its newest version did.
+
+    Digests without a receipt and receipts without a digest have a row too.
+    """
+    newest = evaluate(digests, replies).select("digest_id", "status", "summary", F.col("batch_id").alias("_newest"))
+    versions = digests.dropDuplicates(["digest_id", "batch_id"]).withColumn("_known", F.lit(True))
+    sent = (receipts.dropDuplicates(["offset"]).select("digest_id", "batch_id", "offset")
+            .join(versions, ["digest_id", "batch_id"], "left").join(newest, "digest_id", "left"))
+    record = encode_record(F.coalesce("summary", "text"), F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
+    records = (sent.select("digest_id", F.struct("offset", "batch_id", F.when(F.col("_known"), record).alias("value")).alias("_record"))
+               .groupBy("digest_id").agg(F.sort_array(F.collect_list("_record")).alias("records")))
+    both = newest.drop("summary").join(records, "digest_id", "full")
+    none = F.array().cast(records.schema["records"].dataType)
+    both = both.withColumn("records", F.coalesce("records", none))
+    current = F.when(F.col("_newest").isNotNull(), F.exists("records", lambda r: r["batch_id"] == F.col("_newest")))
+    return both.select("digest_id", "status", "records", current.alias("current"))

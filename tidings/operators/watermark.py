@@ -83,3 +83,16 @@ def event_time_digest(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
     """Batch form of the event-time digest job: late messages left out, every window emitted."""
     marked = mark_late(messages, delay_ms, lateness_ms, block_us=block_us)
     return event_time_digests(marked.filter(~F.col("dropped")))
+
+
+def late_corrections(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+                     block_us: int = BLOCK_US) -> DataFrame:
+    """Complete digests of the event-time windows that dropped late messages, with ``late_count``.
+
+    Messages without an event time (date 0) belong to no window.
+    """
+    dated = F.col("date") != 0
+    slim = messages.select("seq", "arrival_ts", "date", "is_hebrew", F.when(F.col("text").isNotNull(), F.lit("")).alias("text"))
+    late = (mark_late(slim, delay_ms, lateness_ms, block_us=block_us).filter(F.col("dropped") & dated)
+            .groupBy("window_start_ms", "is_hebrew").agg(F.count(F.lit(1)).alias("late_count")))
+    return event_time_digests(valid_messages(messages).filter(dated)).join(late, ["window_start_ms", "is_hebrew"])

@@ -323,6 +323,12 @@ def summary_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summary_cost_daily(_replies(spark, folder))
 
 
+def summary_records_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The records published for each digest, and whether its newest version is among them."""
+    return reports.published_record_history(_digests(spark, folder), _replies(spark, folder),
+                                            read_table(spark, folder, "publish_receipts"))
+
+
 def digest_write_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Delay between a window's end and its digest's first write, per day and route."""
     return reports.digest_write_delay_daily(_digests(spark, folder))

@@ -542,3 +542,53 @@ FROM packed GROUP BY window_start_ms, is_hebrew, shard
 
 
 WINDOW_DIGEST_BOUNDED_SQL = window_digest_bounded_sql(16_000)
+
+
+_RECORD = ENCODE_DIGESTS_SQL.split("batch_id,", 1)[1].rsplit(" AS value", 1)[0]
+
+SUMMARY_RECORDS_REPLAY_SQL = _POLICY + f""",
+newest AS (SELECT digest_id, max(batch_id) AS batch_id FROM digests GROUP BY digest_id),
+sent AS (SELECT DISTINCT "offset", digest_id, batch_id FROM publish_receipts),
+versions AS (
+  SELECT DISTINCT d.digest_id, d.batch_id, coalesce(r.summary, d.text) AS text, d.date, d.chat_id, d.is_hebrew, d.message_count
+  FROM digests d JOIN result r USING (digest_id)),
+encoded AS (SELECT digest_id, batch_id, {_RECORD} AS value FROM versions),
+records AS (
+  SELECT s.digest_id, list({{'offset': s."offset", 'batch_id': s.batch_id, 'value': e.value}} ORDER BY s."offset") AS records,
+         list(s.batch_id) AS batches
+  FROM sent s LEFT JOIN encoded e ON e.digest_id = s.digest_id AND e.batch_id = s.batch_id GROUP BY s.digest_id)
+SELECT digest_id, r.status, coalesce(c.records, []) AS records,
+       CASE WHEN n.batch_id IS NOT NULL THEN coalesce(list_contains(c.batches, n.batch_id), false) END AS current
+FROM newest n LEFT JOIN result r USING (digest_id) FULL JOIN records c USING (digest_id)
+"""
+
+REPUBLISH_SUMMARIES_SQL = _POLICY + f""",
+newest AS (SELECT digest_id, max(batch_id) AS batch_id FROM digests GROUP BY digest_id),
+due AS (
+  SELECT digest_id, n.batch_id, r.status, coalesce(r.summary, r.text) AS text, r.date, r.chat_id, r.is_hebrew, r.message_count
+  FROM newest n JOIN result r USING (digest_id)
+  WHERE NOT EXISTS (SELECT 1 FROM publish_receipts p WHERE p.digest_id = n.digest_id AND p.batch_id = n.batch_id))
+SELECT digest_id, batch_id, status, {_RECORD} AS value FROM due
+"""
+
+#: The hourly briefs without the model's wording.
+HOURLY_SOURCES_SQL = f"""
+WITH s AS (SELECT *, status <> 'failed' AS good FROM ({SUMMARIZE_ROWS_SQL}))
+SELECT window_start_ms - ((window_start_ms % 3600000) + 3600000) % 3600000 AS hour_start_ms, is_hebrew,
+       string_agg(text, {_SEP} ORDER BY window_start_ms, digest_id) FILTER (WHERE good) AS source,
+       count(*) FILTER (WHERE good) AS digests, CAST(sum(message_count) FILTER (WHERE good) AS BIGINT) AS messages,
+       count(*) FILTER (WHERE NOT good) AS failed
+FROM s GROUP BY ALL HAVING count(*) FILTER (WHERE good) > 0
+"""
+
+LATE_CORRECTION_SQL = f"""
+WITH m AS (
+  SELECT *, {_WORDS} AS words, date - ((date % 120000) + 120000) % 120000 AS window_start_ms,
+         max(date) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 52000 AS wm
+  FROM chat_messages WHERE text IS NOT NULL AND is_hebrew IS NOT NULL)
+SELECT window_start_ms, is_hebrew,
+       coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text,
+       first(date ORDER BY arrival_ts, seq) AS date, first(chat_id ORDER BY arrival_ts, seq) AS chat_id,
+       count(*) AS message_count, count(*) FILTER (WHERE window_start_ms + 120000 <= wm) AS late_count
+FROM m WHERE date <> 0 GROUP BY window_start_ms, is_hebrew HAVING late_count > 0
+"""

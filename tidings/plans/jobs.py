@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tidings.functions.time import utc_day, utc_day_of_ms
 from tidings.functions.wire import ACCEPTED, NULL_FLAG, NULL_TEXT, encode_record
-from tidings.operators import dedup, digest, ingest, model_calls
+from tidings.operators import dedup, digest, ingest, model_calls, reports, summarize, watermark
 from tidings.schemas import LANDED_RECORDS
 from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
+from tidings.streaming.common import run_available
+from tidings.streaming.queue_streams import record_writer
 
 DIGEST_ORDER_ON_WIRE = ("timestamp", "partition", "offset")
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -56,6 +58,23 @@ def backfill_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(latest_snapshot(spark, os.path.join(out, "quarantine")))
 
 
+def correct_late_digests(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
+    """Replace the event-time digests that lost late messages by complete ones; return those.
+
+    The digest table under ``out`` gets a new snapshot in which only the
+    affected windows differ. A first run starts from the digests that the
+    event-time job makes of the same messages.
+    """
+    table, corrections = os.path.join(out, "digests"), next_snapshot(spark, os.path.join(out, "corrections"))
+    watermark.late_corrections(messages).write.mode("errorifexists").parquet(corrections)
+    corrected = spark.read.parquet(corrections)
+    stored = (spark.read.parquet(latest_snapshot(spark, table)) if snapshots(spark, table)
+              else watermark.event_time_digest(messages))
+    (stored.join(corrected, ["window_start_ms", "is_hebrew"], "left_anti").unionByName(corrected.drop("late_count"))
+     .write.mode("errorifexists").parquet(next_snapshot(spark, table)))
+    return corrected
+
+
 # --- queue records to typed messages ----------------------------------------------------
 
 LANDED = "landed"
@@ -94,14 +113,15 @@ def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFra
     queue's partition count.
     """
     path = os.path.join(out, LANDED)
-    fresh = dedup.distinct_records(records)
+    fresh = records
     if exists(spark, path):
         ranges = (fresh.groupBy("topic", "partition")
                   .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
         landed = _landed_keys(spark, path, ranges)
         if landed is not None:
             fresh = fresh.join(landed, RECORD_KEY, "left_anti")
-    classified = ingest.classify_records(fresh)
+    # Ranges of the key hold few queue partitions each, so a task writes few files.
+    classified = ingest.classify_records(dedup.distinct_records(fresh.repartitionByRange(*RECORD_KEY)))
     rejected = F.col("reason").isNotNull()
     (classified.select(*[c for c in ingest.DECODED_COLUMNS],
                        F.when(rejected, F.col("value")).alias("value"),
@@ -160,11 +180,12 @@ def _latest(table: DataFrame, keys: list[str], version: str) -> DataFrame:
 def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: DataFrame, out: str,
                           model_factory: Callable[[], model_calls.ChatModel] = model_calls.RecordedModel,
                           max_in_flight: int = model_calls.MAX_IN_FLIGHT, on_error: str = "passthrough",
-                          reset_count: bool = False, skip_empty: bool = False) -> DataFrame:
+                          reset_count: bool = False, skip_empty: bool = False,
+                          publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Summarise the latest version of every digest not yet summarised, and publish it.
 
-    The summary table is keyed by digest_id and holds the published JSON
-    record of each digest version next to its result. Versions already in the
+    The summary table is keyed by digest_id. The JSON record of each result is
+    appended to ``out/records``, or handed to ``publish``. Versions already in the
     table are skipped before any call is made, so a rerun or a restart never
     calls the model again for a finished one, while a digest that a later batch
     has rewritten is summarised anew and replaces its result. By default the recorded replies
@@ -181,7 +202,7 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
         raise ValueError("on_error must be 'passthrough' or 'drop'")
     table = os.path.join(out, "summaries")
     todo = dedup.latest_digests(digests).join(model_calls.recorded_replies(replies), "digest_id", "left")
-    if exists(spark, table):
+    if exists(spark, os.path.join(table, "_SUCCESS")):
         todo = todo.join(spark.read.parquet(table).select("digest_id", "batch_id"), ["digest_id", "batch_id"], "left_anti")
     done = model_calls.summarize_with_model(todo, model_factory, context_cols=("replies",),
                                             max_in_flight=max_in_flight, skip_empty=skip_empty)
@@ -195,12 +216,54 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     (done.select("digest_id", "batch_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
                  "message_count", "status", "attempts", record.alias("value"))
      .write.mode("append").parquet(table))
+    run_available(record_writer(spark, table, out, publish))
     return _latest(spark.read.parquet(table), ["digest_id"], "batch_id").select(*SUMMARY_TABLE_COLUMNS)
 
 
 def published_records(spark: SparkSession, out: str) -> DataFrame:
-    """The JSON records a summary job published, as a ``value`` column."""
-    return spark.read.parquet(os.path.join(out, "summaries")).filter(F.col("value").isNotNull()).select("value")
+    """The JSON records that a summary job appended to its output folder, as a ``value`` column."""
+    return spark.read.text(os.path.join(out, "records"))
+
+
+def republish_summaries(spark: SparkSession, digests: DataFrame, replies: DataFrame, receipts: DataFrame, out: str,
+                        model_factory: Callable[[], model_calls.ChatModel] = model_calls.RecordedModel,
+                        publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Publish the record of every digest whose newest version has no receipt.
+
+    Only those digests go to the model, and a rerun sends and publishes
+    nothing again. Records go to ``out/records`` or to ``publish``.
+    """
+    version = ["digest_id", "batch_id"]
+    due = dedup.latest_digests(digests).join(receipts.select(*version), version, "left_anti")
+    summarize_digests_job(spark, due, replies, out, model_factory, publish=publish)
+    written = spark.read.parquet(os.path.join(out, SUMMARIES))
+    return written.join(due.select(*version), version, "left_semi").select(*version, "status", "value")
+
+
+BRIEF_KEYS = ["hour_start_ms", "is_hebrew"]
+
+
+def hourly_briefs(spark: SparkSession, digests: DataFrame, replies: DataFrame, out: str,
+                  model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
+                  max_in_flight: int = model_calls.MAX_IN_FLIGHT) -> DataFrame:
+    """Summarise each hour's window summaries once more into one brief per route.
+
+    The model's answers are kept with a hash of the text they were made from,
+    so a rerun calls it only for hours whose summaries have changed. The brief
+    table is written as a new snapshot. A source that the model fails on is its own brief.
+    """
+    sources = reports.hourly_sources(summarize.summarize_rows(digests, replies))
+    sources = sources.withColumn("source_hash", F.sha2("source", 256))
+    answers, keys = os.path.join(out, "answers"), [*BRIEF_KEYS, "source_hash"]
+    todo = sources.select(*keys, "source")
+    if exists(spark, os.path.join(answers, "_SUCCESS")):
+        todo = todo.join(spark.read.parquet(answers), keys, "left_anti")
+    done = model_calls.summarize_with_model(todo, model_factory, key="hour_start_ms", text="source", max_in_flight=max_in_flight)
+    done.select(*keys, F.coalesce("summary", "source").alias("brief")).write.mode("append").parquet(answers)
+    path = next_snapshot(spark, os.path.join(out, "briefs"))
+    briefs = spark.read.parquet(answers).dropDuplicates(keys)
+    sources.join(briefs, keys).drop("source_hash").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 DIGEST_JOB_COLUMNS = ["window_start_ms", "is_hebrew", "digest", "text", "date", "chat_id",
@@ -211,44 +274,76 @@ def wire_digests(messages: DataFrame, max_digest_chars: int | None = None) -> Da
     """Digests of decoded queue messages: windows of the record timestamp, record order.
 
     With ``max_digest_chars`` each window and route is packed into shards of
-    bounded text (column ``shard``), see :func:`tidings.operators.digest.bounded_digests`.
+    bounded text (column ``shard``), see :func:`tidings.operators.digest.packed_digests`.
     """
     if max_digest_chars is None:
         return digest.window_digests(messages, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
-    return digest.bounded_digests(messages, max_digest_chars, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
+    return digest.packed_digests(messages, max_digest_chars, time_col="timestamp", order=DIGEST_ORDER_ON_WIRE)
+
+
+SUMMARIES = "summaries"
+WINDOW_SUMMARY_TYPES = {"is_hebrew": "boolean", "shard": "int", "batch_id": "int", "digest": "string", "text": "string",
+                        "status": "string"}
+
+
+def window_keys(max_digest_chars: int | None = None) -> list[str]:
+    """Key columns of window digests, whole or in bounded shards."""
+    return ["window_start_ms", "is_hebrew"] + (["shard"] if max_digest_chars is not None else [])
+
+
+def summarize_windows(spark: SparkSession, digests: DataFrame, out: str, keys: list[str],
+                      model_factory: Callable[[], model_calls.ChatModel], max_in_flight: int, since: int | None = None) -> None:
+    """Summarise the digests that are new, or have changed since they were summarised.
+
+    Results and their JSON records are appended to the summary table of
+    ``out``; the newest result of a key is current. No window of ``digests``
+    may start before ``since``, so only later ones are compared.
+    """
+    table = os.path.join(out, SUMMARIES)
+    digests = digests.withColumnRenamed("text", "digest")
+    if exists(spark, os.path.join(table, "_SUCCESS")):
+        content = F.xxhash64("digest", "date", "chat_id", "message_count").alias("_content")
+        written = spark.read.parquet(table)
+        if since is not None:
+            written = written.filter(F.col("window_start_ms") >= since)
+        known = _latest(written, keys, "summarized_at").select(*keys, content)
+        digests = digests.select("*", content).join(known, [*keys, "_content"], "left_anti").drop("_content")
+    done = model_calls.summarize_with_model(digests, model_factory, key="window_start_ms", text="digest",
+                                            max_in_flight=max_in_flight)
+    text = F.coalesce(F.col("summary"), F.col("digest"))
+    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
+    (done.select(*keys, "digest", text.alias("text"), *DIGEST_JOB_COLUMNS[4:], record.alias("value"),
+                 F.current_timestamp().alias("summarized_at"))
+     .write.mode("append").parquet(table))
+
+
+def window_summaries(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current result of every window that :func:`summarize_windows` has summarised."""
+    columns, table = keys + DIGEST_JOB_COLUMNS[2:], os.path.join(out, SUMMARIES)
+    if not exists(spark, os.path.join(table, "_SUCCESS")):
+        return spark.createDataFrame([], ", ".join(f"{c} {WINDOW_SUMMARY_TYPES.get(c, 'long')}" for c in columns))
+    return _latest(spark.read.parquet(table), keys, "summarized_at").select(*columns)
 
 
 def digest_job(spark: SparkSession, records: DataFrame, out: str,
                model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
                max_in_flight: int = model_calls.MAX_IN_FLIGHT,
-               max_digest_chars: int | None = None) -> DataFrame:
+               max_digest_chars: int | None = None, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The whole batch job: records to messages, digests, model summaries and JSON records.
 
     Ingestion lands typed messages and quarantined records first; digests are
     built from the landed messages; each digest that is new, or has changed since
-    it was summarised, is sent to the model and written with its JSON record to
-    an output separate from the input. By default a digest is a whole window and route. At scale, a
+    it was summarised, is sent to the model. Its JSON record is appended to
+    ``out/records``, or handed to ``publish``. By default a digest is a whole window and route. At scale, a
     window can hold more text than a row or a model's context: set
     ``max_digest_chars`` to digest and summarise each window in bounded,
     consecutive shards (the result then has a ``shard`` column).
     """
     messages = message_ingest(spark, records, os.path.join(out, "ingest"))
-    digests = wire_digests(messages, max_digest_chars).withColumnRenamed("text", "digest")
-    table = os.path.join(out, "summaries")
-    keys = ["window_start_ms", "is_hebrew"] + (["shard"] if max_digest_chars is not None else [])
-    if exists(spark, table):
-        content = F.xxhash64("digest", "date", "chat_id", "message_count").alias("_content")
-        known = _latest(spark.read.parquet(table), keys, "summarized_at").select(*keys, content)
-        digests = digests.select("*", content).join(known, [*keys, "_content"], "left_anti").drop("_content")
-    done = model_calls.summarize_with_model(digests, model_factory, key="window_start_ms", text="digest",
-                                            max_in_flight=max_in_flight)
-    text = F.coalesce(F.col("summary"), F.col("digest"))
-    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
-    columns = DIGEST_JOB_COLUMNS[:2] + keys[2:] + DIGEST_JOB_COLUMNS[2:]
-    (done.select(*[c if c != "text" else text.alias("text") for c in columns], record.alias("value"),
-                 F.current_timestamp().alias("summarized_at"))
-     .write.mode("append").parquet(table))
-    return _latest(spark.read.parquet(table), keys, "summarized_at").select(*columns)
+    keys = window_keys(max_digest_chars)
+    summarize_windows(spark, wire_digests(messages, max_digest_chars), out, keys, model_factory, max_in_flight)
+    run_available(record_writer(spark, os.path.join(out, SUMMARIES), out, publish))
+    return window_summaries(spark, out, keys)
 
 
 # --- queue offsets ----------------------------------------------------------------------
@@ -260,12 +355,10 @@ def store_resume_offsets(spark: SparkSession, records: DataFrame, out: str) -> D
     JSON a Kafka reader takes. Each run writes new snapshots of both; the
     last committed ones are current.
     """
-    from tidings.operators.reports import resume_offsets, starting_offsets_json
-
-    offsets = resume_offsets(records)
+    offsets = reports.resume_offsets(records)
     path = next_snapshot(spark, os.path.join(out, "offsets"))
     offsets.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     starting = next_snapshot(spark, os.path.join(out, "starting_offsets"))
-    starting_offsets_json(stored).write.mode("errorifexists").json(starting)
+    reports.starting_offsets_json(stored).write.mode("errorifexists").json(starting)
     return stored

@@ -100,3 +100,31 @@ def bounded_digest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the message log into size-bounded digest shards."""
     out = job_folder(spark, "bounded_digest_stream_job", folder)
     return bounded_stream.bounded_digest_job(spark, folder, out)
+
+
+def bounded_summary_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job as streams, with digests of at most 4,000 characters."""
+    out = job_folder(spark, "bounded_summary_stream_job", folder)
+    return wire_job.digest_stream_job(spark, folder, out, max_digest_chars=4000)
+
+
+def live_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summaries per wall-clock window of processing, published as JSON records."""
+    return wire_job.live_summary_job(spark, subscribe_files(spark, folder), job_folder(spark, "live_summary_job", folder))
+
+
+def republish_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the record of every digest whose newest version never reached the output topic."""
+    tables = [read_table(spark, folder, name) for name in ("digests", "model_replies", "publish_receipts")]
+    return jobs.republish_summaries(spark, *tables, job_folder(spark, "republish_summaries_job", folder))
+
+
+def hourly_brief_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One brief per hour and route, made from the hour's window summaries."""
+    tables = [read_table(spark, folder, name) for name in ("digests", "model_replies")]
+    return jobs.hourly_briefs(spark, *tables, job_folder(spark, "hourly_brief_job", folder))
+
+
+def late_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the event-time digests that lost late messages by complete ones; return those."""
+    return jobs.correct_late_digests(spark, read_table(spark, folder, "chat_messages"), job_folder(spark, "late_correction_job", folder))

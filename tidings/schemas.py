@@ -41,6 +41,14 @@ DIGESTS = T.StructType([
     T.StructField("message_count", T.LongType()),
 ])
 
+# Which digest version each offset of the output topic carries.
+PUBLISH_RECEIPTS = T.StructType([
+    T.StructField("offset", T.LongType()),
+    T.StructField("digest_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 # Recorded answers of the summarising model, one row per call.
 MODEL_REPLIES = T.StructType([
     T.StructField("digest_id", T.LongType()),
@@ -90,6 +98,7 @@ TABLES = {
     "digests": DIGESTS,
     "model_replies": MODEL_REPLIES,
     "transactions": TRANSACTIONS,
+    "publish_receipts": PUBLISH_RECEIPTS,
 }
 
 # Queue records set aside by the decoder, with the reason.

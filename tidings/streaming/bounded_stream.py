@@ -1,114 +1,18 @@
-"""Bounded digests as a stream.
-
-The message log's shards are refreshed from landed messages. For a
-never-ending stream that must emit a shard once: state per window never exceeds one shard of text.
-
-A whole-window digest keeps every kept text of an open window in state; at
-scale a hot two-minute window holds gigabytes. Here each (window, route)
-keeps only its open shard: arrivals are packed in arrival order exactly as
-:func:`tidings.operators.digest.bounded_digests` packs them (a message goes
-to shard ``floor(start / max_chars)`` of the kept text before it), a shard
-is emitted as soon as a later message starts the next one, and the last
-shard is emitted when the watermark passes the window's end. The result
-equals the batch form when messages arrive in (arrival_ts, seq) order;
-within one micro-batch they are put in that order.
-"""
+"""Bounded digests of the message log as a stream, refreshed from landed messages."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidings.functions.text import DIGEST_SEPARATOR, in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window
 from tidings.operators.digest import MAX_DIGEST_CHARS, window_digest_bounded
-from tidings.operators.routing import valid_messages
 from tidings.schemas import MESSAGES
-from tidings.session import ship_with_tasks
 from tidings.sources.tables import stream_table
 from tidings.streaming.refresh import day_partition, refresh_groups
 
-ARRIVAL_DELAY = "2 minutes"
-SHARD_SCHEMA = ("window_start_ms long, is_hebrew boolean, shard int, text string, date long, "
-                "chat_id long, message_count long")
-STATE_SCHEMA = ("start long, shard int, texts array<string>, date long, chat_id long, messages long")
-
-
-def _packer(max_chars: int, window_ms: int):
-    def pack(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_start, route = int(key[0]), bool(key[1])
-        out = []
-
-        def emit(shard, texts, date, chat, count):
-            out.append((window_start, route, int(shard), DIGEST_SEPARATOR.join(texts), int(date), int(chat),
-                        int(count)))
-
-        if state.hasTimedOut:
-            start, shard, texts, date, chat, count = state.get
-            emit(shard, list(texts), date, chat, count)
-            state.remove()
-        else:
-            if state.exists:
-                start, shard, texts, date, chat, count = state.get
-                texts = list(texts)
-            else:
-                start, shard, texts, date, chat, count = 0, None, [], None, None, 0
-            chunks = list(batches)
-            rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-            if len(rows) > 1:
-                rows = rows.sort_values(["_arrival_us", "_tie1", "_tie2"], kind="stable")
-            for text, size, d, c in zip(rows["_kept"].tolist(), rows["_size"].tolist(),
-                                        rows["date"].tolist(), rows["chat_id"].tolist()):
-                target = start // max_chars
-                if shard is not None and target != shard:
-                    emit(shard, texts, date, chat, count)
-                    texts, count = [], 0
-                if shard is None or target != shard:
-                    shard, date, chat = target, d, c
-                if text is not None:
-                    texts.append(text)
-                count += 1
-                start += int(size)
-            state.update((int(start), int(shard), texts, int(date), int(chat), int(count)))
-            state.setTimeoutTimestamp(window_start + window_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["window_start_ms", "is_hebrew", "shard", "text", "date",
-                                             "chat_id", "message_count"]).astype(
-                {"shard": "int32", "message_count": "int64"})
-
-    return pack
-
-
-def bounded_digest_stream(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, delay: str | None = ARRIVAL_DELAY,
-                          window_ms: int = WINDOW_MS, time_col: str = "arrival_ts",
-                          ties: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Bounded digests of a message stream, each shard emitted once and final.
-
-    Arrival order is ``time_col`` then up to two ``ties`` columns; ``delay``
-    sets the watermark on ``time_col`` (None when the stream carries one).
-    """
-    ship_with_tasks(sys.modules[__name__])
-    kept = in_word_band(word_count(F.col("text")))
-    valid = valid_messages(messages)
-    if delay is not None:
-        valid = valid.withWatermark(time_col, delay)
-    tie_cols = [F.col(t).cast("long") for t in ties] + [F.lit(0).cast("long")] * (2 - len(ties))
-    rows = (valid
-            .select(arrival_window(F.col(time_col), window_ms).alias("window_start_ms"), "is_hebrew",
-                    time_col, F.unix_micros(time_col).alias("_arrival_us"),
-                    tie_cols[0].alias("_tie1"), tie_cols[1].alias("_tie2"), "date", "chat_id",
-                    F.when(kept, F.col("text")).alias("_kept"),
-                    F.when(kept, F.char_length("text") + len(DIGEST_SEPARATOR)).otherwise(0)
-                    .cast("long").alias("_size")))
-    return rows.groupBy("window_start_ms", "is_hebrew").applyInPandasWithState(
-        _packer(max_chars, window_ms), SHARD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
 
 def bounded_digest_job(spark: SparkSession, folder: str, out: str, max_chars: int = MAX_DIGEST_CHARS,
                        max_files_per_trigger: int | None = None) -> DataFrame:

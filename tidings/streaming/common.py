@@ -1,29 +1,14 @@
-"""Shared pieces of the streaming jobs: triggers, sinks and the end-of-input marker.
-
-Event-time windows close when the watermark passes them, and the watermark
-only moves when newer rows arrive. When a bounded input has been read to its
-end, :func:`mark_end_of_input` drops one marker row into a side folder the
-stream also reads. The marker is a valid row far in the future, in a window
-of its own that never closes; it advances the watermark past every real
-window, so the last windows are emitted once and the marker itself never is.
-"""
+"""Shared pieces of the streaming jobs: triggers, sinks and commit marks."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql import types as T
-
-from tidings.sources.files import exists, make_dirs, write_text
 
-# Arrival time of the end-of-input marker: far beyond any real data, yet
-# inside the range of pandas timestamps (which end in 2262), because some
-# streams hand their event-time column to pandas.
-END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-MARKER_SEQ = -(2 ** 63)
+from tidings.sources.files import exists, write_text
 
 
 def run_available(writer) -> StreamingQuery:
@@ -42,21 +27,6 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", m
             .option("checkpointLocation", checkpoint).option("path", path))
 
 
-def marker_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Stream of end-of-input markers dropped into ``folder``."""
-    make_dirs(spark, folder)
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def mark_end_of_input(spark: SparkSession, folder: str, row: dict, schema: T.StructType) -> None:
-    """Drop one marker row into the marker folder of a stream.
-
-    Dropping it again is harmless: every marker sits at the same instant.
-    """
-    marker = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
-    marker.coalesce(1).write.mode("append").parquet(folder)
-
-
 def batch_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
     """Whether every output of micro-batch ``batch_id`` was written and marked."""
     return exists(spark, os.path.join(out, "commits", f"batch_id={batch_id}"))
@@ -73,7 +43,5 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, *more_partiti
     again after a failure, this replaces what its own failed attempt left in
     that partition and touches no other batch.
     """
-    from pyspark.sql import functions as F
-
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*more_partitions, "batch_id").parquet(path))

@@ -1,11 +1,7 @@
-"""Streaming window digests.
+"""Streaming window digests of the message log.
 
-The message log's digests are refreshed from landed messages, so they equal
-the backfill in any order of arrival. For a never-ending stream that must emit
-a window once, the aggregation is Spark's own streaming aggregation on an event-time window
-of the arrival clock, in append mode: state lives in the checkpointed state
-store, a window is emitted once when the watermark passes its end, and the
-file sink's log makes the output exactly-once across restarts.
+They are refreshed from landed messages, so they equal the backfill in any
+order of arrival.
 """
 
 from __future__ import annotations
@@ -13,44 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window
-from tidings.operators.digest import DIGEST_COLUMNS, collect_kept, ordered_join, window_digest
-from tidings.operators.routing import valid_messages
+from tidings.operators.digest import DIGEST_COLUMNS, window_digest
 from tidings.schemas import MESSAGES
 from tidings.sources.tables import stream_table
 from tidings.streaming.refresh import day_partition, refresh_groups
 
-WINDOW = "120 seconds"
-# Arrival disorder tolerated before a window closes.
-ARRIVAL_DELAY = "2 minutes"
-
-
-def streaming_digests(messages: DataFrame, window: str = WINDOW, delay: str | None = ARRIVAL_DELAY,
-                      time_col: str = "arrival_ts", order: tuple[str, ...] = ("arrival_ts", "seq")) -> DataFrame:
-    """Digests of a message stream per arrival window and route, final once the window closes.
-
-    ``delay`` sets the watermark on ``time_col``; pass None when the stream
-    already carries one.
-    """
-    kept = in_word_band(word_count(F.col("text")))
-    valid = valid_messages(messages)
-    if delay is not None:
-        valid = valid.withWatermark(time_col, delay)
-    rows = (valid
-            .select(F.window(time_col, window).alias("_w"), "is_hebrew",
-                    F.struct(*order).alias("_order"),
-                    F.when(kept, F.col("text")).alias("_kept"),
-                    F.struct("date", "chat_id").alias("_meta")))
-    grouped = rows.groupBy("_w", "is_hebrew").agg(
-        collect_kept().alias("_texts"),
-        F.min_by("_meta", "_order").alias("_first"),
-        F.count(F.lit(1)).alias("message_count"))
-    return grouped.select(
-        F.unix_millis(F.col("_w.start")).alias("window_start_ms"), "is_hebrew",
-        ordered_join(F.col("_texts")).alias("text"),
-        F.col("_first.date").alias("date"), F.col("_first.chat_id").alias("chat_id"), "message_count")
-
 
 def digest_stream_from_messages(spark: SparkSession, folder: str, out: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:

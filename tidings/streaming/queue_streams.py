@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.wire import encode_record
+from tidings.sources.files import make_dirs
 from tidings.sources.queue import subscribe_files
 from tidings.sources.tables import stream_table
 from tidings.streaming.common import file_sink, run_available
@@ -50,3 +52,18 @@ def sink_digest_stream(spark: SparkSession, folder: str, out: str,
     sink_path, checkpoint = os.path.join(out, "records"), os.path.join(out, "checkpoint")
     run_available(file_sink(encoded_digests(digests), sink_path, checkpoint, fmt="text"))
     return spark.read.text(sink_path)
+
+
+def record_writer(spark: SparkSession, table: str, out: str, publish: Callable[[DataFrame], None] | None = None):
+    """Writer that sends every JSON record added to ``table`` on, once, under a checkpoint.
+
+    The records are the table's ``value`` column, nulls left out. They are
+    appended to the text folder ``out/records``, which holds nothing else, or
+    handed to ``publish``, which a batch that failed part-way calls again.
+    """
+    make_dirs(spark, table)
+    records = spark.readStream.schema("value string").parquet(table).filter(F.col("value").isNotNull())
+    checkpoint = os.path.join(out, "checkpoints", "records")
+    if publish is None:
+        return file_sink(records, os.path.join(out, "records"), checkpoint, fmt="text")
+    return records.writeStream.foreachBatch(lambda batch, _: publish(batch)).option("checkpointLocation", checkpoint)

@@ -2,17 +2,15 @@
 
 Three checkpointed queries, each reading what the previous one committed:
 
-1. landing: replayed records (the same topic, partition and offset) are
-   dropped across micro-batches by a watermarked deduplication, each payload
-   is parsed once, and accepted and rejected records land in one sink
-   partitioned by outcome, topic and queue partition - the same layout as
-   the batch ingestion;
-2. digests: the landed accepted messages, one digest per (record-time window,
-   route), emitted once when the window closes;
-3. summaries: committed digests go through the model in ``foreachBatch``.
-   Digests whose result is already written are skipped before any call, so
-   a restart never sends a published digest to the model again, and a slow
-   model cannot stretch the windows of stage two.
+1. landing: every distinct record is parsed once and lands in the table that
+   batch ingestion writes, whatever its order of arrival;
+2. summaries: windows that have closed are digested from the landed messages
+   and go through the model. A digest that is already summarised is never sent
+   again; a message that arrives after its window closed has that window
+   digested anew, and the new result replaces the old one;
+3. records: the JSON record of every result is appended to an output of its own.
+
+A slow model therefore neither holds up the landing nor stretches a window.
 """
 
 from __future__ import annotations
@@ -20,114 +18,100 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.functions.wire import encode_record
-from tidings.operators import digest, ingest, model_calls
+from tidings.functions.time import WINDOW_MS, arrival_window
 from tidings.functions.wire import ACCEPTED
-from tidings.schemas import DECODED, DIGEST_ROWS, LANDED_RECORDS
+from tidings.operators import digest, ingest, model_calls
+from tidings.plans import jobs
+from tidings.schemas import LANDED_RECORDS
 from tidings.sources.files import exists, make_dirs
 from tidings.sources.queue import subscribe_files
-from tidings.streaming.common import (END_OF_INPUT, batch_committed, file_sink, mark_batch_committed,
-                                      mark_end_of_input, marker_stream, run_available, write_batch_partition)
-from tidings.streaming.bounded_stream import bounded_digest_stream
-from tidings.streaming.digest_streams import WINDOW, streaming_digests
-
-# Disorder of record timestamps tolerated before a window closes; replays
-# older than this are recognised by the watermark and dropped as well.
-RECORD_DELAY = "10 minutes"
-WIRE_ORDER = ("timestamp", "partition", "offset")
-RESULT_COLUMNS = ["window_start_ms", "is_hebrew", "digest", "text", "date", "chat_id", "message_count", "status"]
-RESULT_SCHEMA = T.StructType([
-    T.StructField("window_start_ms", T.LongType()), T.StructField("is_hebrew", T.BooleanType()),
-    T.StructField("digest", T.StringType()), T.StructField("text", T.StringType()),
-    T.StructField("date", T.LongType()), T.StructField("chat_id", T.LongType()),
-    T.StructField("message_count", T.LongType()), T.StructField("status", T.StringType())])
-
-LANDED = "landed"
-# The end-of-input marker as a decoded message: valid, far in the future,
-# alone in a window that never closes.
-DIGEST_MARKER = {"topic": "", "partition": -1, "offset": -1, "timestamp": END_OF_INPUT, "text": "",
-                 "date": 0, "chat_id": 0, "sender": 0, "is_hebrew": False}
-
-
-def distinct_record_stream(records: DataFrame, delay: str = RECORD_DELAY) -> DataFrame:
-    """Queue records with replays removed across micro-batches, state bounded by the watermark."""
-    return (records.withWatermark("timestamp", delay)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+from tidings.streaming.common import batch_committed, mark_batch_committed, run_available, write_batch_partition
+from tidings.streaming.queue_streams import record_writer
+
+# How far record timestamps may lag behind the newest one before a live
+# stream takes their window for complete.
+RECORD_DELAY_MS = 600_000
+WIRE_ORDER = jobs.DIGEST_ORDER_ON_WIRE
+
+
+def _ingest_folder(out: str) -> str:
+    return os.path.join(out, "ingest")
 
 
 def _landing_writer(records: DataFrame, out: str):
-    """Writer of the landing query: distinct records, parsed once, both outcomes in one sink."""
-    classified = ingest.classify_records(distinct_record_stream(records))
-    rejected = F.col("reason").isNotNull()
-    landed = classified.select(*ingest.DECODED_COLUMNS, F.when(rejected, F.col("value")).alias("value"),
-                               ingest.record_outcome(classified).alias("outcome"))
-    return (file_sink(landed, os.path.join(out, LANDED), os.path.join(out, "checkpoints", "landed"))
-            .partitionBy("outcome", "topic", "partition"))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        jobs.message_ingest(batch.sparkSession, batch, _ingest_folder(out))
 
+    return records.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(out, "checkpoints", "landed"))
 
-def _digest_writer(spark: SparkSession, out: str, max_digest_chars: int | None = None):
-    """Writer of the digest query over landed accepted messages and the end-of-input marker.
 
-    With ``max_digest_chars`` each window is packed into bounded shards
-    (a ``shard`` column), keeping at most one open shard per window in state.
-    """
-    make_dirs(spark, os.path.join(out, LANDED))
-    landed = spark.readStream.schema(LANDED_RECORDS).parquet(os.path.join(out, LANDED))
-    accepted = landed.filter(F.col("outcome") == ACCEPTED).select(*ingest.DECODED_COLUMNS)
-    accepted = accepted.unionByName(marker_stream(spark, os.path.join(out, "end_of_input"), DECODED))
-    if max_digest_chars is None:
-        digests = streaming_digests(accepted, WINDOW, delay=RECORD_DELAY, time_col="timestamp", order=WIRE_ORDER)
-    else:
-        digests = bounded_digest_stream(accepted, max_digest_chars, delay=RECORD_DELAY, time_col="timestamp",
-                                        ties=("partition", "offset"))
-    return file_sink(digests, os.path.join(out, "digests"), os.path.join(out, "checkpoints", "digests"))
-
-
-def _stage_two_writer(spark: SparkSession, out: str, model_factory, max_in_flight: int, publish,
-                      sharded: bool = False):
-    make_dirs(spark, os.path.join(out, "digests"))
-    schema = DIGEST_ROWS
-    if sharded:
-        schema = T.StructType(DIGEST_ROWS.fields[:2] + [T.StructField("shard", T.IntegerType())]
-                              + DIGEST_ROWS.fields[2:])
-    digests = spark.readStream.schema(schema).parquet(os.path.join(out, "digests"))
-    return (digests.writeStream.foreachBatch(summarize_batches(out, model_factory, max_in_flight, publish))
-            .option("checkpointLocation", os.path.join(out, "checkpoints", "summaries")))
-
-
-def summarize_batches(out: str, model_factory: Callable[[], model_calls.ChatModel], max_in_flight: int,
-                      publish: Callable[[DataFrame], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: summarise the digests of a batch not summarised yet.
-
-    Results are written with the batch id. ``publish``, when given, receives
-    the ``value`` records this batch wrote, read back from the table, so
-    publishing never calls the model again.
-    """
-    table = os.path.join(out, "summaries")
-    keys = ["window_start_ms", "is_hebrew"]
+def _closed_until(spark: SparkSession, out: str, before: int | None = None) -> int | None:
+    """The instant up to which windows have closed, from the progress of the batches before ``before``."""
+    path = os.path.join(out, "progress")
+    if not exists(spark, path):
+        return None
+    progress = spark.read.parquet(path)
+    return (progress if before is None else progress.filter(F.col("batch_id") < before)).agg(F.max("closed_ms")).first()[0]
+
+
+def _from(instant_ms: int) -> Column:
+    """Records stamped at or after an instant, in a form that the scan can skip files by."""
+    return F.col("timestamp") >= F.timestamp_millis(F.lit(instant_ms))
+
+
+def _summary_writer(spark: SparkSession, out: str, delay_ms: int, summarize: Callable[[DataFrame, int], None]):
+    """Writer that summarises the windows which close, or change after they closed, with each batch landed."""
+    landed = os.path.join(_ingest_folder(out), jobs.LANDED)
+    make_dirs(spark, landed)
+    arrivals = spark.readStream.schema(LANDED_RECORDS).parquet(landed).filter(F.col("outcome") == ACCEPTED)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        todo = batch.withColumnRenamed("text", "digest")
-        batch_keys = keys + (["shard"] if "shard" in batch.columns else [])
-        if exists(spark, table):
-            todo = todo.join(spark.read.parquet(table).select(*batch_keys), batch_keys, "left_anti")
-        done = model_calls.summarize_with_model(todo, model_factory, key="window_start_ms", text="digest",
-                                                max_in_flight=max_in_flight)
-        text = F.coalesce(F.col("summary"), F.col("digest"))
-        record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
-        (done.select(*batch_keys, "digest", text.alias("text"), "date", "chat_id",
-                     "message_count", "status", record.alias("value"), F.lit(batch_id).alias("batch_id"))
-         .write.mode("append").parquet(table))
-        if publish is not None:
-            publish(spark.read.parquet(table).filter(F.col("batch_id") == batch_id).select("value"))
-
-    return run
+        session = batch.sparkSession
+        first, newest = batch.agg(F.min(F.unix_millis("timestamp")), F.max(F.unix_millis("timestamp"))).first()
+        if newest is None or batch_committed(session, out, batch_id):
+            return
+        before = _closed_until(session, out, batch_id)
+        closed = newest - delay_ms if before is None else max(before, newest - delay_ms)
+        messages = jobs.landed_messages(session, _ingest_folder(out))
+        window = arrival_window(F.col("timestamp"), WINDOW_MS)
+        due, since = messages.filter(window + WINDOW_MS <= closed), None
+        if before is not None:
+            since = min(first, before) - WINDOW_MS
+            changed = batch.select(window.alias("_window"), F.col("is_hebrew").alias("_route")).distinct()
+            late = due.filter(_from(since) & (window + WINDOW_MS <= before)).join(
+                changed, (window == F.col("_window")) & (F.col("is_hebrew") == F.col("_route")), "left_semi")
+            due = due.filter(_from(before - WINDOW_MS) & (window + WINDOW_MS > before)).unionByName(late)
+        summarize(due, since)
+        write_batch_partition(session.createDataFrame([(closed,)], "closed_ms long"), os.path.join(out, "progress"), batch_id)
+        mark_batch_committed(session, out, batch_id)
+
+    return arrivals.writeStream.foreachBatch(run).option("checkpointLocation", os.path.join(out, "checkpoints", "summaries"))
+
+
+def _summarizer(spark: SparkSession, out: str, model_factory, max_in_flight: int, max_digest_chars: int | None):
+    """Digest and summarise all messages of some windows, none of which starts before ``since``."""
+    def summarize(messages: DataFrame, since: int | None) -> None:
+        jobs.summarize_windows(spark, jobs.wire_digests(messages, max_digest_chars), out, jobs.window_keys(max_digest_chars),
+                               model_factory, max_in_flight, since)
+
+    return summarize
+
+
+def close_open_windows(spark: SparkSession, out: str, model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
+                       max_in_flight: int = model_calls.MAX_IN_FLIGHT, max_digest_chars: int | None = None) -> None:
+    """At the end of input, digest and summarise the windows that no later record has closed."""
+    if not exists(spark, os.path.join(_ingest_folder(out), jobs.LANDED, "_SUCCESS")):
+        return
+    messages, closed = jobs.landed_messages(spark, _ingest_folder(out)), _closed_until(spark, out)
+    if closed is not None:
+        messages = messages.filter(_from(closed - WINDOW_MS)
+                                   & (arrival_window(F.col("timestamp"), WINDOW_MS) + WINDOW_MS > closed))
+    _summarizer(spark, out, model_factory, max_in_flight, max_digest_chars)(
+        messages, None if closed is None else closed - WINDOW_MS)
 
 
 def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
@@ -137,53 +121,48 @@ def digest_stream_job(spark: SparkSession, folder: str | None, out: str,
                       records: DataFrame | None = None,
                       publish: Callable[[DataFrame], None] | None = None,
                       max_digest_chars: int | None = None) -> DataFrame:
-    """Run the three queries on everything available and return the results written so far.
+    """Run the three queries on everything available and return the current results.
 
     The records come from the files in ``folder``, or from ``records``, any
     stream with the queue's columns (such as
     :func:`tidings.sources.queue.subscribe` on a Kafka topic). With
-    ``end_of_input`` the input is treated as complete once landed: the
-    end-of-input marker closes the last windows. ``publish`` sends each
-    batch's JSON records on, for instance with
-    :func:`tidings.sources.queue.publish_batch` to an output topic. With
-    ``max_digest_chars`` windows are digested and summarised in bounded
-    shards (a ``shard`` column in the results).
+    ``end_of_input`` the last windows are closed too; input added later is
+    still taken up. JSON records are appended to ``out/records``, or handed to
+    ``publish``, for instance :func:`tidings.sources.queue.publish_batch` on an
+    output topic. With ``max_digest_chars`` windows are digested and summarised
+    in bounded shards (a ``shard`` column in the results).
     """
     source = records if records is not None else subscribe_files(
         spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(_landing_writer(source, out))
+    run_available(_summary_writer(spark, out, RECORD_DELAY_MS,
+                                  _summarizer(spark, out, model_factory, max_in_flight, max_digest_chars)))
     if end_of_input:
-        mark_end_of_input(spark, os.path.join(out, "end_of_input"), DIGEST_MARKER, DECODED)
-    sharded = max_digest_chars is not None
-    run_available(_digest_writer(spark, out, max_digest_chars))
-    run_available(_stage_two_writer(spark, out, model_factory, max_in_flight, publish, sharded))
-    table = os.path.join(out, "summaries")
-    if not exists(spark, table):
-        return spark.createDataFrame([], schema=RESULT_SCHEMA)
-    columns = RESULT_COLUMNS[:2] + (["shard"] if sharded else []) + RESULT_COLUMNS[2:]
-    return spark.read.parquet(table).select(*columns)
+        close_open_windows(spark, out, model_factory, max_in_flight, max_digest_chars)
+    run_available(record_writer(spark, os.path.join(out, jobs.SUMMARIES), out, publish))
+    return jobs.window_summaries(spark, out, jobs.window_keys(max_digest_chars))
 
 
 def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Records the streaming job rejected, with their reasons."""
-    from tidings.plans.jobs import landed_quarantine as read_quarantine
-
-    return read_quarantine(spark, out)
+    return jobs.landed_quarantine(spark, _ingest_folder(out))
 
 
 def start_digest_stream(spark: SparkSession, records: DataFrame, out: str,
                         model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
                         max_in_flight: int = model_calls.MAX_IN_FLIGHT, trigger: str = "120 seconds",
-                        publish: Callable[[DataFrame], None] | None = None) -> list[StreamingQuery]:
+                        publish: Callable[[DataFrame], None] | None = None, max_digest_chars: int | None = None,
+                        delay_ms: int = RECORD_DELAY_MS) -> list[StreamingQuery]:
     """Start the whole job as long-running queries on a never-ending record stream.
 
-    Returns the landing, digest and summary queries, each firing every
-    ``trigger``; each reads what the one before committed, so a slow model
-    never holds up the windows. Stop them with ``query.stop()``; a restart
-    with the same ``out`` resumes from the checkpoints.
+    Returns the landing, summary and record queries, each firing every
+    ``trigger``. A window is summarised once record timestamps have passed its
+    end by ``delay_ms``. Stop them with ``query.stop()``; a restart with the
+    same ``out`` resumes from the checkpoints.
     """
-    writers = [_landing_writer(records, out), _digest_writer(spark, out),
-               _stage_two_writer(spark, out, model_factory, max_in_flight, publish)]
+    writers = [_landing_writer(records, out),
+               _summary_writer(spark, out, delay_ms, _summarizer(spark, out, model_factory, max_in_flight, max_digest_chars)),
+               record_writer(spark, os.path.join(out, jobs.SUMMARIES), out, publish)]
     return [w.trigger(processingTime=trigger).start() for w in writers]
 
 
@@ -214,3 +193,18 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
         return writer.trigger(processingTime=processing_time).start()
     run_available(writer)
     return spark.read.parquet(table).select(*digest.DIGEST_COLUMNS)
+
+
+def live_summary_job(spark: SparkSession, records: DataFrame, out: str,
+                     model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
+                     max_in_flight: int = model_calls.MAX_IN_FLIGHT, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Wall-clock digests of everything available, each summarised and published as a JSON record.
+
+    A window of the clock that several micro-batches fall into has a result
+    for each. Results already written are neither summarised nor published again.
+    """
+    live_processing_time_digest(spark, records, out)
+    keys = ["window_start_ms", "is_hebrew", "batch_id"]
+    jobs.summarize_windows(spark, spark.read.parquet(os.path.join(out, "digests")), out, keys, model_factory, max_in_flight)
+    run_available(record_writer(spark, os.path.join(out, jobs.SUMMARIES), out, publish))
+    return jobs.window_summaries(spark, out, keys)
