@@ -4,8 +4,7 @@ All are hash aggregations with partial aggregation on the map side. Distinct
 counts that sit beside other aggregates are written as two levels of
 aggregation - first per (group, value), then per group - so no row is
 duplicated before the shuffle and a hot group never reaches a single task
-unreduced. Percentiles use Spark's quantile sketch with enough
-accuracy to be exact for groups below 100,000 rows.
+unreduced. Percentiles are read from counts per narrow bucket of values.
 """
 
 from __future__ import annotations
@@ -21,17 +20,28 @@ from tidings.operators.digest import collect_kept, ordered_join
 from tidings.operators.routing import valid_messages
 from tidings.operators.summarize import OK, TRUNCATED, evaluate
 
-# Sketch accuracy for percentiles: rank error below one in 100,000, exact for
-# groups up to that many rows. Each map task's sketch is bounded by its own
-# rows, and a merged sketch stays within tens of megabytes per group.
-PERCENTILE_ACCURACY = 100_000
+# Relative width of the buckets that percentiles are read from.
+BUCKET_WIDTH = 0.01
 # Chats holding at least this share of all messages count as hot.
 HOT_SHARE = 0.01
 TOP_CHATS = 10
 
 
-def _percentiles(col: str, qs: tuple[float, ...]) -> F.Column:
-    return F.percentile_approx(F.col(col), list(qs), PERCENTILE_ACCURACY)
+def _quantiles(rows: DataFrame, keys: list[str], value: str, count: str, levels: dict[str, float]) -> DataFrame:
+    """Per group, its row count and percentiles of ``value``, exact below 100 and at most 1% high beyond.
+
+    Rows are counted per bucket on the map side; the running sums go over the
+    few thousand buckets that a group can have.
+    """
+    size = F.floor(F.log1p(F.abs(value)) / BUCKET_WIDTH)
+    buckets = rows.groupBy(*keys, (F.signum(value) * size).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_n"), F.max(value).alias("_value"))
+    group = Window.partitionBy(*keys)
+    ranked = buckets.select(*keys, "_rows", "_value", F.sum("_n").over(group.orderBy("_bucket")).alias("_upto"),
+                            F.sum("_n").over(group).alias("_all"))
+    return ranked.groupBy(*keys).agg(
+        F.sum("_rows").alias(count),
+        *[F.min(F.when(F.col("_upto") >= F.col("_all") * q, F.col("_value"))).cast("double").alias(n) for n, q in levels.items()])
 
 
 def chat_activity_daily(messages: DataFrame) -> DataFrame:
@@ -107,10 +117,7 @@ def word_count_quantiles(messages: DataFrame) -> DataFrame:
     """Per UTC day and route: messages and the 50th, 90th and 99th word-count percentiles."""
     rows = valid_messages(messages).select(utc_day(F.col("arrival_ts")).alias("day"), "is_hebrew",
                                            word_count(F.col("text")).alias("words"))
-    q = _percentiles("words", (0.5, 0.9, 0.99))
-    return (rows.groupBy("day", "is_hebrew").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
-            .select("day", "is_hebrew", "messages",
-                    *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]))
+    return _quantiles(rows, ["day", "is_hebrew"], "words", "messages", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def arrival_lag_ms(messages: DataFrame) -> F.Column:
@@ -122,10 +129,7 @@ def event_lag_quantiles(messages: DataFrame) -> DataFrame:
     """Per route: messages and the 50th, 95th and 99th percentiles of arrival lag."""
     valid = valid_messages(messages)
     rows = valid.select("is_hebrew", arrival_lag_ms(valid).alias("lag_ms"))
-    q = _percentiles("lag_ms", (0.5, 0.95, 0.99))
-    return (rows.groupBy("is_hebrew").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
-            .select("is_hebrew", "messages",
-                    *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p95", "p99"))]))
+    return _quantiles(rows, ["is_hebrew"], "lag_ms", "messages", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
 def lateness_report(messages: DataFrame) -> DataFrame:
@@ -159,10 +163,7 @@ def model_latency_quantiles(replies: DataFrame) -> DataFrame:
     Exact repeats of a call row count once.
     """
     calls = replies.dropDuplicates(["digest_id", "prompt_kind", "attempt"])
-    q = _percentiles("latency_ms", (0.5, 0.95, 0.99))
-    return (calls.groupBy("outcome").agg(F.count(F.lit(1)).alias("calls"), q.alias("_q"))
-            .select("outcome", "calls",
-                    *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p95", "p99"))]))
+    return _quantiles(calls, ["outcome"], "latency_ms", "calls", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
 def resume_offsets(records: DataFrame) -> DataFrame:
