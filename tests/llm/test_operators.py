@@ -90,6 +90,23 @@ def test_repeated_passages_are_removed_but_for_the_first(spark):
     assert [rows[d]["text"] for d in (4, 5, 6)] == ["alone", "a\n\n\nb", None]
 
 
+def test_most_repeated_lines_go_and_one_copy_of_each_stays(spark):
+    rng = random.Random(9)
+    passages = [[f"passage {p} line {i}" for i in range(rng.randrange(3, 9))] for p in range(12)]
+    texts = []
+    for d in range(80):
+        own = [f"own {d} {i}" for i in range(6)]
+        at = rng.randrange(7)
+        texts.append([*own[:at], *rng.choice(passages), *own[at:]])
+    rows = {r["doc_id"]: r for r in line_dedup.remove_repeated_passages(documents(spark, map("\n".join, texts))).collect()}
+    left = {d: row["text"].split("\n") for d, row in rows.items()}
+    assert {line for text in texts for line in text} == {line for text in left.values() for line in text}
+    assert all([t for t in texts[d] if t.startswith("own")] == [t for t in left[d] if t.startswith("own")] for d in left)
+    assert all(len(texts[d]) - len(left[d]) == rows[d]["removed_lines"] for d in left)
+    repeated = sum(t.startswith("passage") for text in texts for t in text) - sum(map(len, passages))
+    assert sum(row["removed_lines"] for row in rows.values()) >= 0.8 * repeated
+
+
 def test_secret_spans_count_code_points_and_skip_words(spark):
     text = "é token: 'abcdefghijkl' password=short 😀 AKIA" + "Z" * 14 + " " + "0af" * 8 + " thequickbrownfoxjumpsoverthelazydog q8Zr2LmX0vTn5KsY7bWd"
     row = secrets.find_secrets(documents(spark, [text])).first()

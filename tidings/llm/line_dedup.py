@@ -1,10 +1,13 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
 Texts are cut into chunks of lines at places that the lines themselves choose:
-a chunk starts where the rolling hash of a line's hash and the next one's
-falls into one of ``CHUNK_LINES`` residues. An insertion elsewhere therefore
-does not shift the cuts of a passage. Chunks whose hashes repeat are compared
-byte by byte, and all but the first occurrence are removed.
+a chunk starts where the rolling hash of a line's hash and the next one's is
+less than its neighbours. An insertion elsewhere therefore does not shift the
+cuts of a passage, and no two cuts follow each other at once. A passage loses
+only the lines before its first and after its last cut to its surroundings;
+``CHUNKINGS`` independent hashes cut every text differently, so that what one
+misses another finds. Chunks whose hashes repeat are compared byte by byte,
+and all but the first occurrence are removed.
 """
 
 from __future__ import annotations
@@ -14,57 +17,70 @@ from pyspark.sql import functions as F
 
 from tidings.llm.columns import bind
 
-CHUNK_LINES = 2
+CHUNKINGS = 4
 LEAST_LINES = 2
 
 
+def split_lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def _cut(hashes: Column, chunking: int) -> Column:
+    """One chunking's chunks in order: (first, lines), the first line counted from 0."""
+    rolling = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b, F.lit(chunking))))
+    starts = bind(rolling, lambda r: F.array_compact(F.transform(r, lambda h, i: F.when(
+        (i == 0) | (h < F.get(r, i - 1)) & F.coalesce(h <= F.get(r, i + 1), F.lit(True)), i))))
+    return bind(starts, lambda s: F.zip_with(s, F.concat(F.slice(s, 2, F.size(s)), F.array(F.size(hashes))), lambda a, b: F.struct(
+        a.alias("first"), (b - a).alias("lines"))))
+
+
 def line_chunks(text: Column) -> Column:
-    """The text's chunks in order: (lines, text). Joined by newlines they give the text again."""
-    return bind(F.split(F.coalesce(text, F.lit("")), "\n", -1), _chunks_of_lines)
+    """All chunks of ``LEAST_LINES`` or more lines, of every chunking: (first, lines, code), the code being a hash of the lines."""
+    def describe(hashes: Column) -> Column:
+        spans = F.array_distinct(F.flatten(F.array(*[_cut(hashes, n) for n in range(CHUNKINGS)])))
+        return F.transform(F.filter(spans, lambda s: s["lines"] >= LEAST_LINES), lambda s: F.struct(
+            s["first"].alias("first"), s["lines"].alias("lines"), F.xxhash64(F.slice(hashes, s["first"] + 1, s["lines"])).alias("code")))
 
+    return bind(F.transform(split_lines(text), lambda line: F.xxhash64(line)), describe)
 
-def _chunks_of_lines(lines: Column) -> Column:
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = bind(hashes, lambda h: F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)))
-    flagged = F.transform(rolling, lambda h, i: F.when((i == 0) | (F.pmod(h, F.lit(CHUNK_LINES)) == 0), i + 1))
-    starts = F.concat(F.array_compact(flagged), F.array(F.size(lines) + 1))
-    spans = bind(starts, lambda s: F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)),
-                                              lambda a, b: F.struct(a.alias("from"), (b - a).alias("lines"))))
-    return F.transform(spans, lambda s: F.struct(
-        s["lines"].alias("lines"), F.array_join(F.slice(lines, s["from"], s["lines"]), "\n", "").alias("text")))
 
+def _with_text(lines: Column, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["first"].alias("first"), s["lines"].alias("lines"), F.array_join(
+        F.slice(lines, s["first"] + 1, s["lines"]), "\n", "").alias("chunk")))
 
-def _without(chunks: Column, places: Column) -> Column:
-    """The text of all chunks but those at ``places``."""
-    left = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), places)
-    return F.array_join(F.transform(left, lambda i: F.get(chunks, i)["text"]), "\n", "")
+
+def _lines_left(lines: Column, spans: Column) -> Column:
+    """The lines outside all ``spans``."""
+    gone = F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["first"] + s["lines"] - 1)))
+    return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every chunk of ``LEAST_LINES`` or more lines that occurs earlier in the corpus.
 
-    The first occurrence, by ``key`` and then by place in the text, stays.
-    Returns all rows and columns with ``text`` shortened and the number of
-    ``removed_lines`` added (an existing column of that name is replaced). A
-    null text stays null. Repeated rows with the same key and text are one
-    document: they keep and lose the same chunks.
+    The first occurrence, by ``key`` and then by place in the text, stays, and
+    so does one copy of every line. Returns all rows and columns with ``text``
+    shortened and the number of ``removed_lines`` added (an existing column of
+    that name is replaced). A null text stays null. Repeated rows with the
+    same key and text are one document: they keep and lose the same chunks.
     """
+    document = ["__key__", "__hash__"]
+    place = [*document, "first", "lines"]
     marked = documents.drop("removed_lines").withColumns({"__key__": F.xxhash64(key), "__hash__": F.xxhash64(text)})
-    chunks = (marked.where(F.contains(F.col(text), F.lit("\n")))
-              .select("__key__", "__hash__", F.col(key).alias("key"), F.posexplode(line_chunks(F.col(text))).alias("place", "chunk"))
-              .where(F.col("chunk.lines") >= LEAST_LINES)
-              .select("__key__", "__hash__", "key", "place", F.col("chunk.lines").alias("lines"), F.col("chunk.text").alias("chunk")))
-    where = F.struct("key", "__hash__", "place")
-    repeated = (chunks.select(F.xxhash64("chunk").alias("code"), where.alias("where"))
-                .groupBy("code").agg(F.min("where").alias("first"), F.max("where").alias("last"))
-                .where("first != last").select("code"))
-    suspects = chunks.withColumn("code", F.xxhash64("chunk")).join(repeated, "code").checkpoint()
-    first = suspects.groupBy("code", "chunk").agg(F.min(where).alias("first"))
-    surplus = (suspects.join(first, ["code", "chunk"]).where(where != F.col("first"))
-               .groupBy("__key__", "__hash__").agg(F.collect_set("place").alias("__places__"), F.sum("lines").alias("__lines__"),
-                                                   F.count("*").alias("__times__")))
-    shortened = bind(line_chunks(F.col(text)), lambda chunks: _without(chunks, F.col("__places__")))
-    removed = F.coalesce(F.col("__lines__") * F.size("__places__") / F.col("__times__"), F.lit(0)).cast("long")
-    return (marked.join(surplus, ["__key__", "__hash__"], "left")
-            .withColumns({text: F.when(F.col("__places__").isNull(), F.col(text)).otherwise(shortened), "removed_lines": removed})
+    chunks = marked.where(F.contains(F.col(text), F.lit("\n"))).select(*document, F.inline(line_chunks(F.col(text))))
+    spot = F.xxhash64(*place)
+    repeated = chunks.groupBy("code").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("code")
+    suspects = chunks.join(repeated, "code").select(place).checkpoint()
+
+    spans = F.collect_set(F.struct("first", "lines")).alias("__spans__")
+    compared = marked.select(*document, F.col(key).alias("key"), F.col(text).alias("text")).join(suspects.groupBy(document).agg(spans), document)
+    compared = compared.select(*document, "key", F.inline(bind(split_lines(F.col("text")), lambda lines: _with_text(lines, F.col("__spans__")))))
+    first = compared.groupBy("chunk").agg(F.min(F.struct("key", "__hash__", "first", "lines", "__key__")).alias("at")).select("at.*")
+    surplus = suspects.join(first, place, "left_anti").groupBy(document).agg(spans)
+
+    left = F.when(F.col("__spans__").isNotNull(), bind(split_lines(F.col(text)), lambda lines: F.struct(
+        F.size(lines).alias("before"), _lines_left(lines, F.col("__spans__")).alias("lines"))))
+    return (marked.join(surplus, document, "left").withColumn("__left__", left)
+            .withColumns({text: F.when(F.col("__left__").isNull(), F.col(text)).otherwise(F.array_join("__left__.lines", "\n", "")),
+                          "removed_lines": F.coalesce(F.col("__left__.before") - F.size("__left__.lines"), F.lit(0)).cast("long")})
             .select(*[c for c in documents.columns if c != "removed_lines"], "removed_lines"))
