@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tidings.llm import (bpe, components, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash,
-                         suffix_dedup, toxicity)
+from tidings.llm import (bpe, components, decontamination, language_id, line_dedup, neighbours, quality, samples, secrets,
+                         simhash, suffix_dedup, toxicity)
 
 DOCUMENTS = "doc_id long, text string, score string, spans string"
 SYLLABLES = {"en": ["the", "ing", "wh", "er"], "fr": ["eau", "oi", "é", "que"]}
@@ -233,6 +233,14 @@ def labelled(rng, mark):
     return texts, [(i, i % 2) for i in range(240)]
 
 
+def test_samples_stay_bounded_when_keys_repeat(spark):
+    docs = documents(spark, ["a", "b", None, "d", "e"]).union(documents(spark, ["z"] * 2)).union(documents(spark, ["a"]))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5)] * 3 + [(None, 1), (3, None)], "doc_id long, label int")
+    found = samples.labelled_sample(docs, labels, "label", 2).collect()
+    assert collections.Counter(r["label"] for r in found) == {0: 2, 1: 2}
+    assert len({r["key"] for r in found}) == 4 and all(r["label"] == r["key"] % 2 for r in found)
+
+
 @pytest.mark.parametrize("operator", [(quality.fit_quality, quality.score_quality), (toxicity.fit_toxicity, toxicity.score_toxicity)])
 def test_classifiers_predict_held_out_labels(spark, operator):
     fit, score = operator

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,16 +12,15 @@ def fold(key: str, folds: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id") -> DataFrame:
-    """Texts of at most ``rows`` labelled documents for each value of ``label``.
+    """Texts of at most ``rows`` documents labelled 0 and as many labelled 1: (key, label, text).
 
     ``labels`` holds ``key`` and ``label``; rows with a null in either are
-    left out, and of repeated keys one label counts. Documents are chosen by
-    a hash of their key, so every run picks the same ones. The chosen keys
-    number at most ``rows`` for each label value and are broadcast.
+    left out, and of repeated keys one label and one text count. Documents are
+    chosen by a hash of their key, so every run picks the same ones. Every task
+    passes on ``rows`` keys at most, and the chosen ones are broadcast.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = (labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
-              .groupBy("key").agg(F.max("label").alias("label"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows))
+    labelled = (labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
+                .groupBy("key").agg(F.max("label").alias("label")))
+    zeros, ones = [labelled.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(rows) for value in (0, 1)]
     texts = documents.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen.select("key", "label")), "key")
+    return texts.join(F.broadcast(zeros.unionByName(ones)), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
