@@ -5,6 +5,7 @@ All texts, credentials and labels here are made up for the tests.
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -107,6 +108,29 @@ def test_most_repeated_lines_go_and_one_copy_of_each_stays(spark):
     assert sum(row["removed_lines"] for row in rows.values()) >= 0.8 * repeated
 
 
+@pytest.mark.parametrize("lines", [2, 3, 4])
+def test_short_passages_in_two_texts_go_whole(spark, lines):
+    passages = [[f"passage {p} line {i}" for i in range(lines)] for p in range(30)]
+    texts = [[f"before {d} {p}", *passage, f"after {d} {p}"] for d in range(2) for p, passage in enumerate(passages)]
+    rows = {r["doc_id"]: r["text"].split("\n") for r in line_dedup.remove_repeated_passages(documents(spark, map("\n".join, texts))).collect()}
+    assert [rows[d] for d in range(30)] == texts[:30]
+    assert [rows[30 + p] for p in range(30)] == [[f"before 1 {p}", f"after 1 {p}"] for p in range(30)]
+
+
+def test_lines_left_equal_brute_force(spark):
+    rng = random.Random(4)
+    texts = [[rng.choice(["", "a", "b", "ä", "c d", *"efghijklmnop"]) for _ in range(rng.randrange(1, 12))] for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for i, pair in enumerate(itertools.pairwise(text)):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        expected.append(("\n".join(line for i, line in enumerate(text) if i not in gone), len(gone)))
+    rows = line_dedup.remove_repeated_passages(documents(spark, map("\n".join, texts))).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in rows] == expected
+
+
 def test_secret_spans_count_code_points_and_skip_words(spark):
     text = "é token: 'abcdefghijkl' password=short 😀 AKIA" + "Z" * 14 + " " + "0af" * 8 + " thequickbrownfoxjumpsoverthelazydog q8Zr2LmX0vTn5KsY7bWd"
     row = secrets.find_secrets(documents(spark, [text])).first()

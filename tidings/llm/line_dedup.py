@@ -1,13 +1,9 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines at places that the lines themselves choose:
-a chunk starts where the rolling hash of a line's hash and the next one's is
-less than its neighbours. An insertion elsewhere therefore does not shift the
-cuts of a passage, and no two cuts follow each other at once. A passage loses
-only the lines before its first and after its last cut to its surroundings;
-``CHUNKINGS`` independent hashes cut every text differently, so that what one
-misses another finds. Chunks whose hashes repeat are compared byte by byte,
-and all but the first occurrence are removed.
+A passage repeats exactly where all pairs of successive lines in it repeat.
+So every pair is looked up on its own: a repeated passage is found whole,
+whatever its length and the lines around it. Pairs whose hashes repeat are
+compared byte by byte, and the lines of all but the first occurrence are removed.
 """
 
 from __future__ import annotations
@@ -17,69 +13,54 @@ from pyspark.sql import functions as F
 
 from tidings.llm.columns import bind
 
-CHUNKINGS = 4
-LEAST_LINES = 2
-
 
 def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _cut(hashes: Column, chunking: int) -> Column:
-    """One chunking's chunks in order: (first, lines), the first line counted from 0."""
-    rolling = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b, F.lit(chunking))))
-    starts = bind(rolling, lambda r: F.array_compact(F.transform(r, lambda h, i: F.when(
-        (i == 0) | (h < F.get(r, i - 1)) & F.coalesce(h <= F.get(r, i + 1), F.lit(True)), i))))
-    return bind(starts, lambda s: F.zip_with(s, F.concat(F.slice(s, 2, F.size(s)), F.array(F.size(hashes))), lambda a, b: F.struct(
-        a.alias("first"), (b - a).alias("lines"))))
-
-
-def line_chunks(text: Column) -> Column:
-    """All chunks of ``LEAST_LINES`` or more lines, of every chunking: (first, lines, code), the code being a hash of the lines."""
-    def describe(hashes: Column) -> Column:
-        spans = F.array_distinct(F.flatten(F.array(*[_cut(hashes, n) for n in range(CHUNKINGS)])))
-        return F.transform(F.filter(spans, lambda s: s["lines"] >= LEAST_LINES), lambda s: F.struct(
-            s["first"].alias("first"), s["lines"].alias("lines"), F.xxhash64(F.slice(hashes, s["first"] + 1, s["lines"])).alias("code")))
+def line_pairs(text: Column) -> Column:
+    """All pairs of successive lines: (first, code), the first line counted from 0, the code being a hash of both."""
+    return bind(F.transform(split_lines(text), lambda line: F.xxhash64(line)), lambda hashes: F.transform(
+        F.slice(hashes, 2, F.size(hashes)), lambda after, i: F.struct(i.alias("first"), F.xxhash64(F.get(hashes, i), after).alias("code"))))
 
-    return bind(F.transform(split_lines(text), lambda line: F.xxhash64(line)), describe)
 
+def _with_text(lines: Column, firsts: Column) -> Column:
+    return F.transform(firsts, lambda i: F.struct(i.alias("first"), F.concat_ws("\n", F.get(lines, i), F.get(lines, i + 1)).alias("pair")))
 
-def _with_text(lines: Column, spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["first"].alias("first"), s["lines"].alias("lines"), F.array_join(
-        F.slice(lines, s["first"] + 1, s["lines"]), "\n", "").alias("chunk")))
 
-
-def _lines_left(lines: Column, spans: Column) -> Column:
-    """The lines outside all ``spans``."""
-    gone = F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["first"] + s["lines"] - 1)))
+def _lines_left(lines: Column, firsts: Column) -> Column:
+    """The lines outside all pairs that start at ``firsts``."""
+    gone = F.concat(firsts, F.transform(firsts, lambda i: i + 1))
     return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove every chunk of ``LEAST_LINES`` or more lines that occurs earlier in the corpus.
-
-    The first occurrence, by ``key`` and then by place in the text, stays, and
-    so does one copy of every line. Returns all rows and columns with ``text``
-    shortened and the number of ``removed_lines`` added (an existing column of
-    that name is replaced). A null text stays null. Repeated rows with the
-    same key and text are one document: they keep and lose the same chunks.
+    """Remove every passage of two or more lines that occurs earlier in the corpus.
+
+    A line goes if it and a line next to it occur earlier, by ``key`` and then
+    by place in the text, as such a pair. One copy of every line stays: where a
+    line occurs first, no pair with it can have occurred. Returns all rows and
+    columns with ``text`` shortened and the number of ``removed_lines`` added
+    (an existing column of that name is replaced). A null text stays null.
+    Repeated rows with the same key and text are one document: they keep and
+    lose the same lines.
     """
     document = ["__key__", "__hash__"]
-    place = [*document, "first", "lines"]
+    place = [*document, "first"]
     marked = documents.drop("removed_lines").withColumns({"__key__": F.xxhash64(key), "__hash__": F.xxhash64(text)})
-    chunks = marked.where(F.contains(F.col(text), F.lit("\n"))).select(*document, F.inline(line_chunks(F.col(text))))
+    pairs = marked.where(F.contains(F.col(text), F.lit("\n"))).select(*document, F.inline(line_pairs(F.col(text))))
     spot = F.xxhash64(*place)
-    repeated = chunks.groupBy("code").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("code")
-    suspects = chunks.join(repeated, "code").select(place).checkpoint()
+    repeated = pairs.groupBy("code").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("code")
+    suspects = pairs.join(repeated, "code").select(place).checkpoint()
 
-    spans = F.collect_set(F.struct("first", "lines")).alias("__spans__")
-    compared = marked.select(*document, F.col(key).alias("key"), F.col(text).alias("text")).join(suspects.groupBy(document).agg(spans), document)
-    compared = compared.select(*document, "key", F.inline(bind(split_lines(F.col("text")), lambda lines: _with_text(lines, F.col("__spans__")))))
-    first = compared.groupBy("chunk").agg(F.min(F.struct("key", "__hash__", "first", "lines", "__key__")).alias("at")).select("at.*")
-    surplus = suspects.join(first, place, "left_anti").groupBy(document).agg(spans)
+    firsts = F.collect_set("first").alias("__firsts__")
+    compared = marked.select(*document, F.col(key).alias("key"), F.col(text).alias("text")).join(suspects.groupBy(document).agg(firsts), document)
+    compared = compared.select(*document, "key", F.inline(bind(split_lines(F.col("text")), lambda lines: _with_text(lines, F.col("__firsts__")))))
+    first = compared.groupBy("pair").agg(F.min(F.struct("key", "__hash__", "first", "__key__")).alias("at")).select("at.*")
+    surplus = suspects.join(first, place, "left_anti").groupBy(document).agg(firsts)
 
-    left = F.when(F.col("__spans__").isNotNull(), bind(split_lines(F.col(text)), lambda lines: F.struct(
-        F.size(lines).alias("before"), _lines_left(lines, F.col("__spans__")).alias("lines"))))
+    left = F.when(F.col("__firsts__").isNotNull(), bind(split_lines(F.col(text)), lambda lines: F.struct(
+        F.size(lines).alias("before"), _lines_left(lines, F.col("__firsts__")).alias("lines"))))
     return (marked.join(surplus, document, "left").withColumn("__left__", left)
             .withColumns({text: F.when(F.col("__left__").isNull(), F.col(text)).otherwise(F.array_join("__left__.lines", "\n", "")),
                           "removed_lines": F.coalesce(F.col("__left__.before") - F.size("__left__.lines"), F.lit(0)).cast("long")})
