@@ -139,6 +139,19 @@ def test_secret_spans_count_code_points_and_skip_words(spark):
                      ("entropy", "q8Zr2LmX0vTn5KsY7bWd")}
 
 
+def test_random_keys_are_found_without_digits_and_beside_labels(spark):
+    # All keys here are made up for the test.
+    key = "q8Zr2LmX0vTn5KsY7bWd"
+    secret = ["qGZrKLmXJvTnPKsYHbWd", f"example_key={key}", f"2024-05-01_{key}", f"docs/example/{key}", f"12345678_{key}"]
+    plain = ["getElementsByClassNameFromDocument", "thequickbrownfoxjumpsoverthelazydog", "MAXIMUM_NUMBER_OF_CONNECTIONS", "-" * 40,
+             "2024-05-01T12-34-56-789012345Z", "2024-05-01-notes-about-the-garden", "k7RqLmX0vTn5/KsY7bWdEXAMPLEKEY",
+             "123e4567-e89b-12d3-a456-426614174000", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]
+    rows = secrets.find_secrets(documents(spark, secret + plain)).orderBy("doc_id").collect()
+    entropy = secrets.KINDS.index("entropy")
+    found = [[(s["start"], s["end"]) for s in r["spans"] if s["kind"] == entropy] for r in rows]
+    assert found == [[(0, len(t))] for t in secret] + [[] for _ in plain]
+
+
 def test_sliding_entropy_equals_its_definition(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcdef0123", k=k)) for k in (5, 20, 21, 60)]

@@ -1,11 +1,13 @@
 """Secrets in documents: known shapes, and strings too random to be words.
 
 Known shapes are password-like assignments, access keys and long hexadecimal
-strings. On top of those, every long run of key characters that holds a digit
-is a candidate: a window slides over it, and the window's Shannon entropy is
-kept up to date from the counts of the entering and the leaving character
-alone. A candidate counts when some window exceeds the limit of its character
-class and no allow-list pattern explains it.
+strings. On top of those, every long run of key characters is a candidate: a
+window slides over it, and the window's Shannon entropy is kept up to date from
+the counts of the entering and the leaving character alone. A candidate counts
+when some window exceeds the limit of its character class and no allow-list
+pattern explains it. Where a pattern explains only a label or a date beside a
+key, the key is judged on its own. Runs without digits count only if they mix
+capitals and small letters more evenly than names do.
 """
 
 from __future__ import annotations
@@ -23,13 +25,16 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "entropy": r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}",
+    "entropy": r"[A-Za-z0-9+/_=-]{20,}",
 }
 MIN_ASSIGNED = 12
 
 WINDOW = 20
 #: Least entropy of a window, in bits for each character, by the characters that the candidate consists of.
-CLASS_LIMITS = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.4), (r"", 3.7))
+CLASS_LIMITS = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.4),
+                (r"^[^0-9]+$", 3.4), (r"", 3.7))
+#: Share of capitals among the letters of a random run without digits; names and words have fewer, or hardly any small letters.
+MIXED_CAPITALS = (1 / 3, 4 / 5)
 
 #: Candidates that are not secrets: UUIDs, time stamps, documentation examples, alphabets and counting.
 ALLOWED = (
@@ -37,6 +42,9 @@ ALLOWED = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
     r"(?i)example|abcdefgh|01234567|12345678|xxxx",
 )
+#: What separates a key from its surroundings in a run: a name's equals sign, a date or time stamp, a label with an allowed word.
+BESIDE_KEYS = (r"=+(?=[^=])|^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[0-9TZ+_-]*$)?"
+               r"|(?<![A-Za-z0-9])(?:[A-Za-z]*(?i:example|abcdefgh|xxxx)[A-Za-z]*|[0-9]*(?:01234567|12345678)[0-9]*)(?=[/_=-])")
 
 
 def _weight(count: Column) -> Column:
@@ -64,12 +72,25 @@ def _highest_entropy(characters: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, slide, lambda state: state["best"])
 
 
+def _allowed(candidate: Column) -> Column:
+    return reduce(lambda a, b: a | b, [candidate.rlike(p) for p in ALLOWED])
+
+
+def _worded(candidate: Column) -> Column:
+    """Whether a candidate has no digits and the capitals of names or words."""
+    capitals, letters = (F.char_length(F.regexp_replace(candidate, other, "")) for other in ("[^A-Z]", "[^A-Za-z]"))
+    least, most = MIXED_CAPITALS
+    return ~candidate.rlike("[0-9]") & ((capitals <= letters * least) | (capitals >= letters * most))
+
+
 def _random(candidate: Column) -> Column:
-    """Whether a candidate is too random for its character class and not on the allow-list."""
-    limit = reduce(lambda rest, rule: F.when(candidate.rlike(rule[0]), rule[1]).otherwise(rest),
-                   reversed(CLASS_LIMITS[:-1]), F.lit(CLASS_LIMITS[-1][1]))
-    allowed = reduce(lambda a, b: a | b, [candidate.rlike(p) for p in ALLOWED])
-    return F.when(allowed, False).otherwise(highest_entropy(candidate) >= limit)
+    """Whether a candidate, or a part of it beside what the allow-list explains, is too random for its character class."""
+    def exceeds(part: Column) -> Column:
+        limit = reduce(lambda rest, rule: F.when(part.rlike(rule[0]), rule[1]).otherwise(rest),
+                       reversed(CLASS_LIMITS[:-1]), F.lit(CLASS_LIMITS[-1][1]))
+        return F.when((F.char_length(part) < WINDOW) | _allowed(part) | _worded(part), False).otherwise(highest_entropy(part) >= limit)
+
+    return F.exists(F.when(_allowed(candidate), F.split(candidate, BESIDE_KEYS)).otherwise(F.array(candidate)), exceeds)
 
 
 def _pieces(text: Column, kind: str) -> Column:
