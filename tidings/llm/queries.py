@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import bpe, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash, suffix_dedup, toxicity
+from tidings.llm import bpe, decontamination, language_id, line_dedup, neighbours, quality, secrets, simhash, suffix_dedup, toxicity, whitening
 from tidings.llm.samples import fold
 
 ACCEPTED = 0.3
@@ -93,3 +93,15 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur more than once."""
     return suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened components, one in a row, with the share of variance that they explain."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained] if model else [F.lit(0.0)])
+    found = whitening.whiten(vectors, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                                                    F.posexplode("whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+                        "whitened", F.get(explained, "place").alias("explained"),
+                        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
