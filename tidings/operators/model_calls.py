@@ -9,7 +9,8 @@ any other exception is a permanent error.
 ``summarize_with_model`` runs the same policy as
 :mod:`tidings.operators.summarize` (three attempts 100 ms apart on empty or
 transient answers, the second half of the text after a refusal, passthrough
-on failure) inside ``mapInPandas``. Each task owns a bounded thread pool, and
+on failure) inside ``mapInPandas``. A digest has one time limit over all its
+calls, and it holds for calls that never return too: a watchdog gives them up. Each task owns a bounded thread pool, and
 the input is repartitioned so that tasks times pool size never exceeds the
 number of calls allowed in flight. Results are side effects: callers write
 them to a table before reading them more than once.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import concurrent.futures
 import dataclasses
 import sys
+import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -61,9 +63,44 @@ class ModelRequest:
 
 
 class ChatModel(Protocol):
+    """Answers requests, several at once. A model may also define ``abandon(request)``.
+
+    It is told there that nobody waits for a request any more, and can close the connection.
+    """
+
     def complete(self, request: ModelRequest) -> list[str | None]: ...
 
 
+GAVE_UP = "gave_up"
+
+
+class _GivenUp(Exception):
+    """The call was still open when the digest's time was over."""
+
+
+def complete_in_time(model: ChatModel, request: ModelRequest) -> list[str | None]:
+    """The model's answer, waited for no longer than the request's ``timeout_s``.
+
+    The call runs in a thread of its own. One that does not end in time is left
+    behind and its late answer ignored, so the caller goes on either way.
+    """
+    answer: concurrent.futures.Future = concurrent.futures.Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(model.complete(request))
+        except BaseException as failure:
+            answer.set_exception(failure)
+
+    threading.Thread(target=call, daemon=True).start()
+    if concurrent.futures.wait([answer], request.timeout_s).not_done:
+        abandon = getattr(model, "abandon", None)
+        if abandon is not None:
+            threading.Thread(target=abandon, args=(request,), daemon=True).start()
+        raise _GivenUp
+    return answer.result()
+
+
 @dataclasses.dataclass
 class PolicyResult:
     status: str
@@ -101,7 +138,9 @@ def run_policy(model: ChatModel, text: str, context: dict[str, Any], prefix: str
             request = ModelRequest([{"role": "user", "content": prefix + body + suffix}],
                                    remaining, kind, attempt, context)
             try:
-                choices = model.complete(request)
+                choices = complete_in_time(model, request)
+            except _GivenUp:
+                return GAVE_UP, None
             except ModelRefusal:
                 return "refused", None
             except TransientModelError:
@@ -188,11 +227,15 @@ def summarize_with_model(digests: DataFrame, model_factory: Callable[[], ChatMod
 class RecordedModel:
     """Answers from replies recorded for each digest, one per (kind, attempt).
 
-    The digest's replies travel with it in a ``replies`` column (joined on
+    With ``timeouts_hang`` a call recorded as timed out never returns, to
+    rehearse a provider that stops answering. The digest's replies travel with it in a ``replies`` column (joined on
     its id), so no table is broadcast to the tasks. A call with no recorded
     reply is an error, as an unanswered request would be.
     """
 
+    def __init__(self, timeouts_hang: bool = False):
+        self.timeouts_hang = timeouts_hang
+
     def complete(self, request: ModelRequest) -> list[str | None]:
         reply = None
         recorded = request.context.get("replies")
@@ -211,6 +254,8 @@ class RecordedModel:
             raise TransientModelError(reply["error"] or "transient")
         if outcome == "refused":
             raise ModelRefusal(reply["error"] or "refused")
+        if outcome == "timeout" and self.timeouts_hang:
+            threading.Event().wait()
         if outcome == "timeout":
             raise ModelTimeout(reply["error"] or "timeout")
         raise RuntimeError(reply["error"] or outcome)

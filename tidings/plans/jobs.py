@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tidings.functions.time import utc_day, utc_day_of_ms
 from tidings.functions.wire import ACCEPTED, NULL_FLAG, NULL_TEXT, encode_record
 from tidings.operators import dedup, digest, ingest, model_calls, reports, summarize, watermark
+from tidings.plans.slices import SLICE_ROWS, save_in_slices
 from tidings.schemas import LANDED_RECORDS
 from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
 from tidings.streaming.common import run_available
@@ -181,7 +183,8 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
                           model_factory: Callable[[], model_calls.ChatModel] = model_calls.RecordedModel,
                           max_in_flight: int = model_calls.MAX_IN_FLIGHT, on_error: str = "passthrough",
                           reset_count: bool = False, skip_empty: bool = False,
-                          publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                          publish: Callable[[DataFrame], None] | None = None, deadline_s: float = model_calls.DEADLINE_SECONDS,
+                          slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Summarise the latest version of every digest not yet summarised, and publish it.
 
     The summary table is keyed by digest_id. The JSON record of each result is
@@ -197,6 +200,7 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     digest text unsummarised. ``reset_count=True`` publishes a successful
     summary with a count of 1, for consumers that count a summary as one
     message; by default the true count is kept. ``skip_empty=True`` sends no request for an empty digest.
+    Results are saved every ``slice_rows`` digests, and a digest fails once its calls have taken ``deadline_s``.
     """
     if on_error not in ("passthrough", "drop"):
         raise ValueError("on_error must be 'passthrough' or 'drop'")
@@ -204,22 +208,37 @@ def summarize_digests_job(spark: SparkSession, digests: DataFrame, replies: Data
     todo = dedup.latest_digests(digests).join(model_calls.recorded_replies(replies), "digest_id", "left")
     if exists(spark, os.path.join(table, "_SUCCESS")):
         todo = todo.join(spark.read.parquet(table).select("digest_id", "batch_id"), ["digest_id", "batch_id"], "left_anti")
-    done = model_calls.summarize_with_model(todo, model_factory, context_cols=("replies",),
-                                            max_in_flight=max_in_flight, skip_empty=skip_empty)
-    text = F.coalesce(F.col("summary"), F.col("text"))
-    succeeded = F.col("status").isin("ok", "truncated")
-    count = F.when(succeeded, F.lit(1).cast("long")).otherwise(F.col("message_count")) if reset_count \
-        else F.col("message_count")
-    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), count)
-    if on_error == "drop":
-        record = F.when(F.col("status") != "failed", record)
-    (done.select("digest_id", "batch_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
-                 "message_count", "status", "attempts", record.alias("value"))
-     .write.mode("append").parquet(table))
+
+    def answer(part: DataFrame) -> DataFrame:
+        done = model_calls.summarize_with_model(part, model_factory, context_cols=("replies",), max_in_flight=max_in_flight,
+                                                skip_empty=skip_empty, deadline_s=deadline_s)
+        text = F.coalesce(F.col("summary"), F.col("text"))
+        succeeded = F.col("status").isin("ok", "truncated")
+        count = F.when(succeeded & F.lit(reset_count), F.lit(1).cast("long")).otherwise(F.col("message_count"))
+        record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), count)
+        if on_error == "drop":
+            record = F.when(F.col("status") != "failed", record)
+        return done.select("digest_id", "batch_id", "window_start_ms", "is_hebrew", text.alias("text"), "date", "chat_id",
+                           "message_count", "status", "attempts", record.alias("value"), "last_outcome")
+
+    save_in_slices(spark, todo, table, answer, slice_rows)
     run_available(record_writer(spark, table, out, publish))
     return _latest(spark.read.parquet(table), ["digest_id"], "batch_id").select(*SUMMARY_TABLE_COLUMNS)
 
 
+def given_up_summaries(spark: SparkSession, digests: DataFrame, replies: DataFrame, out: str,
+                       deadline_s: float = model_calls.DEADLINE_SECONDS, slice_rows: int = SLICE_ROWS,
+                       model_factory: Callable[[], model_calls.ChatModel] = partial(model_calls.RecordedModel, timeouts_hang=True)) -> DataFrame:
+    """Summarise digests with a model that may never answer, and tell whose last call was given up.
+
+    By default the recorded timeouts are calls that hang. The digest's time
+    limit ends them, it fails, and the job goes on with the others.
+    """
+    summarize_digests_job(spark, digests, replies, out, model_factory, deadline_s=deadline_s, slice_rows=slice_rows)
+    written = _latest(spark.read.parquet(os.path.join(out, SUMMARIES)), ["digest_id"], "batch_id")
+    return written.select("digest_id", "status", "attempts", "text", (F.col("last_outcome") == model_calls.GAVE_UP).alias("gave_up"))
+
+
 def published_records(spark: SparkSession, out: str) -> DataFrame:
     """The JSON records that a summary job appended to its output folder, as a ``value`` column."""
     return spark.read.text(os.path.join(out, "records"))
@@ -258,8 +277,9 @@ def hourly_briefs(spark: SparkSession, digests: DataFrame, replies: DataFrame, o
     todo = sources.select(*keys, "source")
     if exists(spark, os.path.join(answers, "_SUCCESS")):
         todo = todo.join(spark.read.parquet(answers), keys, "left_anti")
-    done = model_calls.summarize_with_model(todo, model_factory, key="hour_start_ms", text="source", max_in_flight=max_in_flight)
-    done.select(*keys, F.coalesce("summary", "source").alias("brief")).write.mode("append").parquet(answers)
+    save_in_slices(spark, todo, answers, lambda part: model_calls.summarize_with_model(
+        part, model_factory, key="hour_start_ms", text="source", max_in_flight=max_in_flight).select(
+            *keys, F.coalesce("summary", "source").alias("brief")))
     path = next_snapshot(spark, os.path.join(out, "briefs"))
     briefs = spark.read.parquet(answers).dropDuplicates(keys)
     sources.join(briefs, keys).drop("source_hash").write.mode("errorifexists").parquet(path)
@@ -308,13 +328,15 @@ def summarize_windows(spark: SparkSession, digests: DataFrame, out: str, keys: l
             written = written.filter(F.col("window_start_ms") >= since)
         known = _latest(written, keys, "summarized_at").select(*keys, content)
         digests = digests.select("*", content).join(known, [*keys, "_content"], "left_anti").drop("_content")
-    done = model_calls.summarize_with_model(digests, model_factory, key="window_start_ms", text="digest",
-                                            max_in_flight=max_in_flight)
-    text = F.coalesce(F.col("summary"), F.col("digest"))
-    record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
-    (done.select(*keys, "digest", text.alias("text"), *DIGEST_JOB_COLUMNS[4:], record.alias("value"),
-                 F.current_timestamp().alias("summarized_at"))
-     .write.mode("append").parquet(table))
+
+    def answer(part: DataFrame) -> DataFrame:
+        done = model_calls.summarize_with_model(part, model_factory, key="window_start_ms", text="digest", max_in_flight=max_in_flight)
+        text = F.coalesce(F.col("summary"), F.col("digest"))
+        record = encode_record(text, F.col("date"), F.col("chat_id"), F.col("is_hebrew"), F.col("message_count"))
+        return done.select(*keys, "digest", text.alias("text"), *DIGEST_JOB_COLUMNS[4:], record.alias("value"),
+                           F.current_timestamp().alias("summarized_at"))
+
+    save_in_slices(spark, digests, table, answer)
 
 
 def window_summaries(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:

@@ -42,6 +42,12 @@ def summarize_digests_job(spark: SparkSession, folder: str) -> DataFrame:
                                       read_table(spark, folder, "model_replies"), out)
 
 
+def hanging_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise stored digests although some model calls never return; each digest has two seconds."""
+    tables = [read_table(spark, folder, name) for name in ("digests", "model_replies")]
+    return jobs.given_up_summaries(spark, *tables, job_folder(spark, "hanging_model_job", folder), deadline_s=2.0)
+
+
 def digest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch job over queue records with the local extractive model."""
     out = job_folder(spark, "digest_job", folder)

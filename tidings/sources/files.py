@@ -72,3 +72,9 @@ def latest_snapshot(spark: SparkSession, target: str) -> str:
     if not versions:
         raise FileNotFoundError(f"no committed snapshot under {target}")
     return os.path.join(target, f"v={versions[-1]}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of working data that the caller has written in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
