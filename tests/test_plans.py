@@ -21,10 +21,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_window_digest_shuffles_once_with_pruned_pushed_scan(static_plans):
-    plan = plan_text(batch.window_digest(static_plans, folder("sf0.01")))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "ObjectHashAggregate" in plan
+@pytest.mark.parametrize("name", ["window_digest", "agg_ordered_concat"])
+def test_texts_are_joined_by_second_and_then_by_window(static_plans, name):
+    plan = plan_text(getattr(batch, name)(static_plans, folder("sf0.01")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2
+    assert "_block" in shuffles[1] and "_block" not in shuffles[0].split("]")[0]
     assert "sender" not in plan.split("FileScan")[1].split("]")[0]
     assert "isnotnull(text" in plan and "isnotnull(is_hebrew" in plan
 

@@ -5,9 +5,11 @@ and chat of the window's first message (kept or not) and the count of all
 its messages. Windows are epoch-aligned and half-open on the arrival clock.
 
 Plan: one narrow projection computes the window, the word band and the order
-key; one hash aggregation on (window, route) does the rest. Word counting and
-the band test run before the shuffle, so dropped texts never cross it; the
-count and the first message aggregate partially on the map side.
+key. Texts are then joined on two levels: those of each second first, by as
+many tasks as there are seconds, then the seconds of a window. So no task sorts
+a busy window's messages. Word counting and the band test run before the first
+shuffle, and dropped texts never cross it. What the first level leaves, a window's parts, can
+be stored and joined later (:func:`window_parts`, :func:`join_parts`).
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import DIGEST_SEPARATOR, MAX_WORDS, MIN_WORDS, in_word_band, word_count
-from tidings.functions.time import WINDOW_MS, arrival_window
+from tidings.functions.time import WINDOW_MS, arrival_window, time_block
 from tidings.operators.ordered import BLOCK_US, running_total
 from tidings.operators.routing import valid_messages
 from tidings.session import ship_with_tasks
@@ -35,6 +37,7 @@ def _prepare(messages: DataFrame, time_col: str, order: Sequence[str], window_ms
     return messages.select(
         arrival_window(F.col(time_col), window_ms).alias("window_start_ms"),
         *keys,
+        time_block(F.col(order[0]), BLOCK_US).alias("_block"),
         F.struct(*order).alias("_order"),
         F.when(kept, F.col("text")).alias("_kept"),
         F.struct("date", "chat_id").alias("_meta"),
@@ -52,33 +55,52 @@ def collect_kept(kept: str = "_kept", order: str = "_order") -> Column:
                                  F.struct(F.col(order).alias("_order"), F.col(kept).alias("_kept"))))
 
 
-def window_digests(messages: DataFrame, *, time_col: str = "arrival_ts",
-                   order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS,
-                   keys: Sequence[Column] = (), low: int = MIN_WORDS, high: int = MAX_WORDS,
-                   separator: str = DIGEST_SEPARATOR) -> DataFrame:
-    """One digest per non-empty (window, route, extra keys) group.
+def window_parts(messages: DataFrame, *, time_col: str = "arrival_ts",
+                 order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS,
+                 keys: Sequence[Column] = (), low: int = MIN_WORDS, high: int = MAX_WORDS) -> DataFrame:
+    """The first level of a digest: one row for each window, route, extra key and second.
 
-    ``messages`` must already be valid messages (text and flag present).
-    ``order`` names the columns that fix arrival order; it must be unique.
-    ``keys`` are extra grouping columns, such as a shard for hot windows.
+    It holds the kept texts with their order, the first message and the number of messages.
     """
-    group_keys = [F.col("is_hebrew"), *keys]
-    rows = _prepare(messages, time_col, order, window_ms, group_keys, low, high)
-    key_names = rows.columns[:1 + len(group_keys)]
-    digests = rows.groupBy(*key_names).agg(
-        collect_kept().alias("_texts"),
-        F.min_by("_meta", "_order").alias("_first"),
-        F.count(F.lit(1)).alias("message_count"),
-    )
+    rows = _prepare(messages, time_col, order, window_ms, [F.col("is_hebrew"), *keys], low, high)
+    return rows.groupBy(*rows.columns[:rows.columns.index("_block") + 1]).agg(
+        F.sort_array(collect_kept()).alias("_texts"), F.min(F.struct("_order", "_meta")).alias("_first"),
+        F.count(F.lit(1)).alias("message_count"))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Parts of the same second, from messages that came at different times, as one."""
+    return parts.groupBy(*parts.columns[:parts.columns.index("_block") + 1]).agg(
+        F.sort_array(F.flatten(F.collect_list("_texts"))).alias("_texts"), F.min("_first").alias("_first"),
+        F.sum("message_count").alias("message_count"))
+
+
+def join_parts(parts: DataFrame, separator: str = DIGEST_SEPARATOR) -> DataFrame:
+    """The second level of a digest: the parts of each window in the order of their seconds, each second once."""
+    keys = parts.columns[:parts.columns.index("_block")]
+    second = F.struct("_block", F.array_join(F.transform("_texts", lambda t: t["_kept"]), separator).alias("_text"))
+    digests = parts.groupBy(*keys).agg(
+        F.collect_list(F.when(F.size("_texts") > 0, second)).alias("_seconds"), F.min("_first").alias("_first"),
+        F.sum("message_count").alias("message_count"))
     return digests.select(
-        *key_names,
-        ordered_join(F.col("_texts"), separator).alias("text"),
-        F.col("_first.date").alias("date"),
-        F.col("_first.chat_id").alias("chat_id"),
+        *keys,
+        F.array_join(F.transform(F.sort_array("_seconds"), lambda s: s["_text"]), separator).alias("text"),
+        F.col("_first._meta.date").alias("date"),
+        F.col("_first._meta.chat_id").alias("chat_id"),
         "message_count",
     )
 
 
+def window_digests(messages: DataFrame, *, separator: str = DIGEST_SEPARATOR, **options) -> DataFrame:
+    """One digest per non-empty (window, route, extra keys) group; ``options`` as in :func:`window_parts`.
+
+    ``messages`` must already be valid messages (text and flag present).
+    ``order`` names the columns that fix arrival order, a timestamp first; it must be unique.
+    ``keys`` are extra grouping columns, such as a shard for hot windows.
+    """
+    return join_parts(window_parts(messages, **options), separator)
+
+
 def window_digest(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Digests of the message log: invalid rows left out, redeliveries counted."""
     return window_digests(valid_messages(messages), window_ms=window_ms)
@@ -104,10 +126,7 @@ def chat_window_digest(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataF
 
 def ordered_concat(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per window and route, only the kept texts joined in arrival order."""
-    rows = _prepare(valid_messages(messages), "arrival_ts", ARRIVAL_ORDER, window_ms,
-                    [F.col("is_hebrew")], MIN_WORDS, MAX_WORDS)
-    return (rows.groupBy("window_start_ms", "is_hebrew")
-            .agg(ordered_join(collect_kept()).alias("text")))
+    return window_digest(messages, window_ms).select("window_start_ms", "is_hebrew", "text")
 
 
 def message_count(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
