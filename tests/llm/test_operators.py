@@ -253,13 +253,24 @@ def test_token_ids_and_decoded_text_equal_the_library(spark):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_random_unicode_gets_the_ids_of_the_library(spark):
+    rng = random.Random(10)
+    texts = [f"ab{chr(c)}cd {chr(c)}" for c in range(1, 0x250)]
+    pick = lambda: chr(rng.choice([rng.randrange(1, 0x250), rng.randrange(0x250, 0x3000), rng.randrange(0xE000, 0x11000), rng.randrange(32, 127)]))
+    texts += ["".join(pick() for _ in range(rng.randrange(30))) for _ in range(1500)]
+    library = Tokenizer.from_str(bpe.read_definition())
+    for row in bpe.encode_texts(documents(spark, texts), bpe.read_definition()).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(texts[row["doc_id"]], add_special_tokens=False).ids, ascii(texts[row["doc_id"]])
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, lang, 15), lang) for i, lang in enumerate(["en", "fr"] * 60)] + [(900, "123 !", None), (901, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     trees = language_id.fit_languages(docs.where("doc_id % 3 != 0"))
-    lengths = np.exp2(-trees.bits.reshape(-1, language_id.SYMBOLS, 2)).sum(axis=1)
-    assert np.allclose(lengths, 1, atol=1e-3)
+    for context in (b"the", b"wha", b"q\xc3\xa9", b"\xff\0 ", b"  t"):
+        runs = (int.from_bytes(context) << 8) + np.arange(256)
+        assert np.allclose(trees.shares(runs).sum(axis=0), 1) and (trees.shares(runs) > 0).all()
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs, trees).collect()}
     assert all(found[i] == lang for i, _, lang in rows[:120]) and found[900] == found[901] == "und"
 

@@ -133,9 +133,11 @@ class FragmentEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         separators = any(c in text for c in _SEPARATORS)
-        if (self.pieces and not separators and (text.isascii() or not _BEYOND_LATIN.search(text))
+        lowered = text.lower()
+        # Some Latin capitals have small forms beyond the range.
+        if (self.pieces and not separators and (text.isascii() or not _BEYOND_LATIN.search(text + lowered))
                 and not any(s in text for s in self.special)):
-            return b"".join(map(self.__getitem__, self.pieces.findall(text.lower())))
+            return b"".join(map(self.__getitem__, self.pieces.findall(lowered)))
         out = []
         for run in _SPACES.split(text) if separators else text.split():
             if run not in self.runs:

@@ -4,14 +4,13 @@ For every language, a tree of byte contexts (the up to three preceding bytes)
 holds how often each byte followed. A byte's code length comes from the
 longest known context; bytes never seen there escape to the next shorter
 context, where those already ruled out are excluded. After training the
-statistics are frozen, so the code length of every byte in every context is
-laid out in one table, and a text's language is the one that encodes the whole
-text in the fewest bits.
+statistics are frozen. A text's language is the one that encodes the whole text
+in the fewest bits. All bytes and contexts of the training texts are kept; each
+distinct run of four bytes in a block of texts is looked up once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +22,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tidings.llm.text_blocks import _LOWER, TextBlock, map_texts
 
 TRAINING_ROWS = 400  # for each language
-SYMBOLS = 128  # the most frequent bytes; rarer ones share symbol 0
-CONTEXTS = 4096  # the most frequent contexts of the trees
+LONGEST = 3  # bytes of context
 SPACE = 32
 UNKNOWN = "und"
 
@@ -39,25 +37,59 @@ def _before(values: np.ndarray, starts: np.ndarray, filler: int) -> np.ndarray:
     return out
 
 
+@dataclass
+class Counts:
+    """Contexts of one length: what followed them, for each language."""
+
+    runs: np.ndarray  # context and next byte as one number, ascending
+    seen: np.ndarray  # run, language -> occurrences
+    contexts: np.ndarray  # ascending
+    total: np.ndarray  # context, language -> occurrences
+    kinds: np.ndarray  # context, language -> different bytes that followed
+    left: np.ndarray  # context, language -> what the shorter context gives to all other bytes
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Rows of ``values`` that belong to the ``wanted`` keys; zeros for unknown ones."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return values[place] * (keys[place] == wanted)[:, None]
+
+
+def _last(runs: np.ndarray, size: int) -> np.ndarray:
+    return runs & (1 << 8 * size) - 1
+
+
 @dataclass
 class ContextTrees:
-    """Frozen statistics of all languages."""
+    """Frozen statistics of all languages, shortest contexts first."""
 
     languages: list[str]
-    symbol: np.ndarray  # byte -> symbol
-    longest: np.ndarray  # three symbols -> number of the longest known context
-    bits: np.ndarray  # context number, symbol -> code length for each language
+    levels: list[Counts]
+
+    def shares(self, runs: np.ndarray) -> np.ndarray:
+        """Probability of the last byte of each run of four after the others, in each language."""
+        share = np.full((len(runs), len(self.languages)), 1 / 256)
+        for size, level in enumerate(self.levels):
+            context = _last(runs >> 8, size)
+            seen, total, kinds, left = (_find(keys, wanted, values) for keys, wanted, values in (
+                (level.runs, _last(runs, size + 1), level.seen), (level.contexts, context, level.total),
+                (level.contexts, context, level.kinds), (level.contexts, context, level.left)))
+            # Where nothing is left for other bytes, none can follow, and seen ones need no room for an escape.
+            escape = np.where(left > 0, kinds, 0)
+            whole = np.maximum(total + escape, 1)
+            share = np.where(total == 0, share, np.where(seen > 0, seen, escape * share / np.where(left > 0, left, 1)) / whole)
+        return share
 
     def lengths(self, block: TextBlock) -> np.ndarray:
         """Bits that each language needs for each text."""
-        symbols = self.symbol[block.data].astype(np.int32)
-        starts = block.bounds[:-1][block.bounds[:-1] < len(symbols)]
-        filler = int(self.symbol[SPACE])
-        one = _before(symbols, starts, filler)
-        two = _before(one, starts, filler)
-        three = _before(two, starts, filler)
-        context = self.longest[(three * SYMBOLS + two) * SYMBOLS + one].astype(np.int32)
-        return block.sums(self.bits[context * SYMBOLS + symbols], block.bounds)
+        data = _LOWER[block.data].astype(np.int64)
+        starts = block.bounds[:-1][block.bounds[:-1] < len(data)]
+        runs, before = data, data
+        for place in range(1, LONGEST + 1):
+            before = _before(before, starts, SPACE)
+            runs = runs | before << 8 * place
+        known, place = np.unique(runs, return_inverse=True)
+        return block.sums(-np.log2(np.maximum(self.shares(known), 1e-30))[place], block.bounds)
 
 
 def count_bytes(sample: DataFrame) -> DataFrame:
@@ -75,47 +107,22 @@ def count_bytes(sample: DataFrame) -> DataFrame:
 
 
 def build_trees(rows: list[tuple[str, int, int]]) -> ContextTrees:
-    """Lay out the code lengths that counts of (language, four bytes) imply."""
-    languages = sorted({lang for lang, _, _ in rows})
-    frequency = np.zeros(256)
-    for _, gram, n in rows:
-        frequency[gram & 255] += n
-    symbol = np.zeros(256, np.uint8)
-    known = [b for b in np.argsort(-frequency, kind="stable")[:SYMBOLS - 1] if frequency[b] or b == SPACE]
-    symbol[known] = np.arange(1, len(known) + 1)
-    symbol[65:91] = symbol[97:123]
-
-    counts: list[dict] = [defaultdict(lambda: np.zeros(SYMBOLS)) for _ in languages]
-    weight: dict[tuple, int] = defaultdict(int)
-    for lang, gram, n in rows:
-        *context, last = [int(symbol[gram >> shift & 255]) for shift in (24, 16, 8, 0)]
-        for k in range(4):
-            counts[languages.index(lang)][tuple(context[k:])][last] += n
-            weight[tuple(context[k:])] += n
-    kept = sorted(sorted(weight, key=lambda c: (-weight[c], c))[:CONTEXTS], key=lambda c: (len(c), c))
-    if () not in kept:
-        kept = [(), *kept]
-
-    number = {context: i for i, context in enumerate(kept)}
-    longest = np.zeros((SYMBOLS,) * 3, np.int16)
-    shares = np.zeros((len(kept), SYMBOLS, len(languages)))
-    for context, i in number.items():
-        if context:
-            longest[(..., *context)] = i
-        parent = next((number[context[k:]] for k in range(1, len(context) + 1) if context[k:] in number), None)
-        for j, tree in enumerate(counts):
-            shorter = np.full(SYMBOLS, 1 / SYMBOLS) if parent is None else shares[parent, :, j]
-            seen = tree[context] if context in tree else np.zeros(SYMBOLS)
-            kinds, total = np.count_nonzero(seen), seen.sum()
-            rest = np.where(seen > 0, 0, shorter)
-            if not kinds:
-                shares[i, :, j] = shorter
-            elif rest.sum() <= 0:
-                shares[i, :, j] = seen / total
-            else:
-                shares[i, :, j] = seen / (total + kinds) + kinds / (total + kinds) * rest / rest.sum()
-    bits = -np.log2(shares).reshape(-1, len(languages)).astype(np.float32)
-    return ContextTrees(languages, symbol, longest.ravel(), bits)
+    """Trees from counts of (language, four bytes)."""
+    trees = ContextTrees(sorted({lang for lang, _, _ in rows}), [])
+    number = {lang: i for i, lang in enumerate(trees.languages)}
+    langs, grams, n = (np.array(column, np.int64) for column in zip(*[(number[lang], gram, n) for lang, gram, n in rows]))
+    for size in range(LONGEST + 1):
+        runs, place = np.unique(_last(grams, size + 1), return_inverse=True)
+        seen = np.zeros((len(runs), len(number)))
+        np.add.at(seen, (place, langs), n)
+        contexts, owner = np.unique(runs >> 8, return_inverse=True)
+        total, kinds, taken = (np.zeros((len(contexts), len(number))) for _ in range(3))
+        np.add.at(total, owner, seen)
+        np.add.at(kinds, owner, seen > 0)
+        # So far the trees know shorter contexts only.
+        np.add.at(taken, owner, np.where(seen > 0, trees.shares(runs), 0))
+        trees.levels.append(Counts(runs, seen, contexts, total, kinds, np.where(1 - taken > 1e-9, 1 - taken, 0)))
+    return trees
 
 
 def fit_languages(documents: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id") -> ContextTrees | None:

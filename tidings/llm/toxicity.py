@@ -25,7 +25,6 @@ from tidings.llm.samples import labelled_sample
 from tidings.llm.text_blocks import TextBlock, Tokens, map_texts
 
 TRAINING_ROWS = 3000  # for each label
-LEXICON_WORDS = 2000
 MIN_EVIDENCE = 3.3  # standard errors by which a lexicon word's log-odds exceed zero
 MIN_ODDS = 2.0  # log-odds of a lexicon word at least
 BEGINNINGS = (4, 6)  # letters of the word beginnings that the lexicon may hold
@@ -86,7 +85,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     odds = F.log((F.col("a") + 0.5) / (toxic - F.col("a") + 0.5)) - F.log((F.col("b") + 0.5) / (clean - F.col("b") + 0.5))
     error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
     found = (counts.select("word", odds.alias("odds"), (odds / error).alias("evidence"))
-             .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("odds") >= MIN_ODDS)).orderBy(F.desc("evidence"), "word").limit(LEXICON_WORDS).collect())
+             .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("odds") >= MIN_ODDS)).collect())
     weights = {word_hash(r["word"].rstrip("*")) ^ r["word"].endswith("*"): r["odds"] for r in found}
     words = np.array(sorted(weights), np.uint64)
     return words, np.array([weights[int(w)] for w in words])
