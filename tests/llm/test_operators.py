@@ -117,18 +117,31 @@ def test_short_passages_in_two_texts_go_whole(spark, lines):
     assert [rows[30 + p] for p in range(30)] == [[f"before 1 {p}", f"after 1 {p}"] for p in range(30)]
 
 
-def test_lines_left_equal_brute_force(spark):
+def test_only_whole_chunks_that_occur_elsewhere_are_removed(spark):
     rng = random.Random(4)
-    texts = [[rng.choice(["", "a", "b", "ä", "c d", *"efghijklmnop"]) for _ in range(rng.randrange(1, 12))] for _ in range(60)]
-    seen, expected = set(), []
-    for text in texts:
-        gone = set()
-        for i, pair in enumerate(itertools.pairwise(text)):
-            gone |= {i, i + 1} if pair in seen else set()
-            seen.add(pair)
-        expected.append(("\n".join(line for i, line in enumerate(text) if i not in gone), len(gone)))
+    lines = ["", "first words of it", "second words of it", "third words of it", "ä bc de fg", *[f"some line of text {i}" for i in range(12)]]
+    texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 12))] for _ in range(80)]
     rows = line_dedup.remove_repeated_passages(documents(spark, map("\n".join, texts))).orderBy("doc_id").collect()
-    assert [(r["text"], r["removed_lines"]) for r in rows] == expected
+    left = [r["text"].split("\n") if r["removed_lines"] < len(t) else [] for r, t in zip(rows, texts)]
+    assert sum(r["removed_lines"] for r in rows) > 10
+    pairs = lambda texts: {pair for text in texts for pair in itertools.pairwise(text)}
+    assert {line for text in texts for line in text} == {line for text in left for line in text}
+    for row, text, rest in zip(rows, texts, left):
+        assert len(text) - len(rest) == row["removed_lines"]
+        others = collections.Counter(pair for other in texts for pair in itertools.pairwise(other))
+        # A line can only go if a pair with it occurs more than once.
+        gone = collections.Counter(text) - collections.Counter(rest)
+        assert all(any(others[p] > 1 for p in pairs([text]) if line in p) for line in gone)
+
+
+def test_code_overlaps_and_blank_lines_stay(spark):
+    code = ["int a() {\n  if (x) {\n    y();\n  }\n}", "int b() {\n  for (;;) {\n    z();\n  }\n}\n", "int c() {\n  while (q) {\n    w();\n  }\n}"]
+    one, two, three = ("one line with words", "two lines with words", "three lines with words")
+    overlaps = [f"{one}\n{two}", f"{two}\n{three}", f"{one}\n{two}\n{three}"]
+    gaps = ["a first paragraph\n\n\na second one\n\n\na third one\n\n\nand a last one"]
+    texts = code + overlaps + gaps
+    rows = line_dedup.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
 
 
 def test_secret_spans_count_code_points_and_skip_words(spark):
@@ -239,6 +252,14 @@ def test_neighbours_have_exact_scores_and_high_recall(spark):
     assert [r["vec_id"] for r in sorted(found) if r["query_id"] == 0][:2] == [5, 6]
 
 
+def test_buckets_scored_in_blocks_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "vec_id long, embedding array<double>")
+    whole = neighbours.nearest_neighbours(table, table, 3).collect()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    assert sorted(neighbours.nearest_neighbours(table, table, 3).collect()) == sorted(whole)
+
+
 def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(i, [float(i == j) for j in range(8)]) for i in range(4)], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(table, table, 5).count() == 12

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 TABLES = 8
 PROBES = 16
-BLOCK_ROWS = 50_000  # rows of a bucket that one task scores at a time
+BLOCK_ROWS = 50_000  # rows or queries of a bucket that one task scores at a time
 SEED = 11
 
 
@@ -95,19 +95,26 @@ def best_matches(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids
 
 
 def _score_buckets(rows: DataFrame, probes: DataFrame, count: int) -> DataFrame:
-    """Best matches in every bucket that a query looks into; large buckets are scored in blocks."""
-    blocks = rows.groupBy("size", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rows = rows.join(blocks, ["size", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    probes = (probes.join(blocks, ["size", "bucket"])
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    """Best matches in every bucket that a query looks into; large buckets are scored in blocks of rows and of queries."""
+    bucket = ["size", "bucket"]
+    sizes = [df.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+             for df, name in ((rows, "row_blocks"), (probes, "query_blocks"))]
+    both = sizes[0].join(sizes[1], bucket)
+
+    def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        placed = df.join(both, bucket).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("row_blocks", "query_blocks")
+
+    rows, probes = in_blocks(rows, "row_block", "query_block"), in_blocks(probes, "query_block", "row_block")
 
     def score(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_matches(_unpack(queries["vector"]), queries["id"].to_numpy(), _unpack(rows["vector"]), rows["id"].to_numpy(), count)
 
-    keys = ["size", "bucket", "block"]
-    matches = (rows.drop("blocks").groupBy(*keys).cogroup(probes.drop("blocks").groupBy(*keys))
+    keys = [*bucket, "row_block", "query_block"]
+    matches = (rows.groupBy(*keys).cogroup(probes.groupBy(*keys))
                .applyInPandas(score, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
