@@ -18,16 +18,21 @@ from tidings.session import checkpoint_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; it learns from the folder's labelled documents."""
+    """Drop documents that the quality classifier rejects; it learns from the folder's labelled documents.
+
+    A column named ``score`` that the documents already have keeps its values.
+    """
     weights = quality.fit_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score_quality(docs.drop("score"), weights)
-    return scored.where(F.col("score") >= queries.ACCEPTED).select(docs.columns)
+    scored = quality.score_quality(docs.withColumnRenamed("score", "__score__"), weights)
+    return scored.where(F.col("score") >= queries.ACCEPTED).drop("score").withColumnRenamed("__score__", "score").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shorten documents by the passages of several lines that occur earlier in the corpus."""
-    shortened = line_dedup.remove_repeated_passages(docs)
-    return shortened.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Shorten documents by the passages of several lines that occur earlier in the corpus; ``n_chars``, if there, follows."""
+    shortened = line_dedup.remove_repeated_passages(docs.withColumnRenamed("removed_lines", "__removed_lines__"))
+    if "n_chars" in docs.columns:
+        shortened = shortened.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return shortened.drop("removed_lines").withColumnRenamed("__removed_lines__", "removed_lines").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
