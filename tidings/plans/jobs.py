@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.time import utc_day, utc_day_of_ms
@@ -82,21 +83,15 @@ def correct_late_digests(spark: SparkSession, messages: DataFrame, out: str) ->
 LANDED = "landed"
 
 
-def _landed_keys(spark: SparkSession, path: str, ranges: list) -> DataFrame | None:
-    """Keys already landed at ``path`` within the given per-partition offset ranges.
+def offset_ranges(records: DataFrame) -> list:
+    """Smallest and largest offset of each queue partition in ``records``: one row for each partition."""
+    return records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
 
-    The landed table is partitioned by topic and queue partition, so the
-    filter prunes whole folders, and offsets within a folder are pruned by
-    Parquet statistics: a rerun reads only the offsets it could collide with.
-    """
-    if not exists(spark, path) or not ranges:
-        return None
-    cond = None
-    for r in ranges:
-        term = ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
-                & F.col("offset").between(r.lo, r.hi))
-        cond = term if cond is None else cond | term
-    return spark.read.schema(LANDED_RECORDS).parquet(path).filter(cond).select(*RECORD_KEY)
+
+def in_ranges(ranges: list) -> Column:
+    """Whether a record lies in one of the :func:`offset_ranges`, in a form that scans can skip files by."""
+    within = [(F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi) for r in ranges]
+    return reduce(or_, within, F.lit(False))
 
 
 def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
@@ -117,11 +112,9 @@ def message_ingest(spark: SparkSession, records: DataFrame, out: str) -> DataFra
     path = os.path.join(out, LANDED)
     fresh = records
     if exists(spark, path):
-        ranges = (fresh.groupBy("topic", "partition")
-                  .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
-        landed = _landed_keys(spark, path, ranges)
-        if landed is not None:
-            fresh = fresh.join(landed, RECORD_KEY, "left_anti")
+        # The table is partitioned by topic and queue partition, so only offsets that could collide are read.
+        landed = spark.read.schema(LANDED_RECORDS).parquet(path).filter(in_ranges(offset_ranges(fresh)))
+        fresh = fresh.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
     # Ranges of the key hold few queue partitions each, so a task writes few files.
     classified = ingest.classify_records(dedup.distinct_records(fresh.repartitionByRange(*RECORD_KEY)))
     rejected = F.col("reason").isNotNull()

@@ -53,10 +53,18 @@ def publish_stream(records: DataFrame, bootstrap_servers: str, topic: str,
 
 
 def publish_batch(records: DataFrame, bootstrap_servers: str, topic: str, **kafka_options: str) -> None:
-    """Write a batch of ``value`` records to a Kafka topic."""
-    writer = (records.select("value").write.format("kafka")
+    """Write a batch of ``value`` records, with their ``key`` if they have one, to a Kafka topic."""
+    writer = (records.select(*[c for c in ("key", "value") if c in records.columns]).write.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("topic", topic))
     for key, value in kafka_options.items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def published_batch(spark: SparkSession, bootstrap_servers: str, topic: str, **kafka_options: str) -> DataFrame:
+    """What a Kafka topic holds now, as ``key`` and ``value``: the receipts of :func:`publish_batch`."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    for key, value in kafka_options.items():
+        reader = reader.option(key, value)
+    return reader.load().select("key", "value")

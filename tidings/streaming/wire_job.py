@@ -174,15 +174,22 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
     own; with ``processing_time="120 seconds"`` every batch is one window of
     the clock. Without it, everything available is processed now and the
     job stops. Output for a batch is written under its batch id and the
-    batch is marked committed; a replayed batch is skipped.
+    batch is marked committed; a replayed batch is skipped. Records that the queue
+    delivers again, in the same or a later batch, are not digested twice: the
+    keys of all records seen are kept.
     """
-    table = os.path.join(out, "digests")
+    table, seen_keys = os.path.join(out, "digests"), os.path.join(out, "seen")
 
     def digest_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_committed(spark, out, batch_id):
             return
-        accepted = ingest.decode_messages(batch.dropDuplicates(["topic", "partition", "offset"]))
+        fresh = batch.dropDuplicates(jobs.RECORD_KEY)
+        if exists(spark, seen_keys):
+            before = spark.read.parquet(seen_keys).filter((F.col("batch_id") < batch_id) & jobs.in_ranges(jobs.offset_ranges(fresh)))
+            fresh = fresh.join(before.select(*jobs.RECORD_KEY), jobs.RECORD_KEY, "left_anti")
+        write_batch_partition(fresh.select(*jobs.RECORD_KEY), seen_keys, batch_id)
+        accepted = ingest.decode_messages(fresh)
         seen = accepted.withColumn("_seen_at", F.current_timestamp())
         write_batch_partition(digest.window_digests(seen, time_col="_seen_at", order=WIRE_ORDER), table, batch_id)
         mark_batch_committed(spark, out, batch_id)
