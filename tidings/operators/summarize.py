@@ -118,6 +118,19 @@ def apply_policy(slots: DataFrame) -> DataFrame:
     )
 
 
+FAILED_CALLS = ("refused", "transient", "error", "timeout")
+
+
+def failed_calls() -> Column:
+    """Calls of an evaluated digest that brought neither an answer nor an empty one; an unrecorded call is an error."""
+    total = F.lit(0)
+    for kind in KINDS:
+        for n in range(1, MAX_ATTEMPTS + 1):
+            made = F.col(f"{kind}_calls") >= n
+            total = total + F.when(made & _outcome(F.col(_slot(kind, n))).isin(*FAILED_CALLS), 1).otherwise(0)
+    return total
+
+
 def evaluate(digests: DataFrame, replies: DataFrame) -> DataFrame:
     """Latest digest versions joined with their reply slots and the policy's decision.
 

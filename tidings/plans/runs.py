@@ -14,7 +14,7 @@ from tidings.plans import jobs
 from tidings.session import job_folder
 from tidings.sources.tables import read_table
 from tidings.sources.queue import subscribe_files
-from tidings.streaming import alert_streams, bounded_stream, digest_streams, event_time, queue_streams, wire_job
+from tidings.streaming import alert_streams, bounded_stream, digest_streams, event_time, queue_streams, summary_metrics, wire_job
 
 
 def digest_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +134,9 @@ def hourly_brief_job(spark: SparkSession, folder: str) -> DataFrame:
 def late_correction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the event-time digests that lost late messages by complete ones; return those."""
     return jobs.correct_late_digests(spark, read_table(spark, folder, "chat_messages"), job_folder(spark, "late_correction_job", folder))
+
+
+def summary_metrics_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, errors and results of the streaming summary step per hour and route."""
+    return summary_metrics.summary_metrics_job(spark, folder, read_table(spark, folder, "model_replies"),
+                                               job_folder(spark, "summary_metrics_stream_job", folder))
