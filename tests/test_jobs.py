@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck, folder
+from tidings.functions.text import DIGEST_SEPARATOR
 from tidings.operators import digest, model_calls
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
@@ -159,7 +160,8 @@ def test_digest_job_with_bounded_digests(spark, scratch):
                          + sql.WIRE_DIGESTS_SQL + ")")
     assert_same_rows(spark_rows(whole), expected)
     longest = out.agg(F.max(F.char_length("digest"))).first()[0]
-    assert longest <= 400 + 6000
+    alone = out.filter(F.char_length("digest") > 400).filter(F.col("digest").contains(DIGEST_SEPARATOR))
+    assert longest <= 6000 and alone.count() == 0
 
 
 def test_jobs_take_up_new_records_and_newer_digest_versions(spark, scratch):

@@ -14,18 +14,16 @@ be stored and joined later (:func:`window_parts`, :func:`join_parts`).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import DIGEST_SEPARATOR, MAX_WORDS, MIN_WORDS, in_word_band, word_count
 from tidings.functions.time import WINDOW_MS, arrival_window, time_block
-from tidings.operators.ordered import BLOCK_US, running_total
+from tidings.operators.ordered import BLOCK_US
+from tidings.operators.packing import number_shards
 from tidings.operators.routing import valid_messages
-from tidings.session import ship_with_tasks
 
 ARRIVAL_ORDER = ("arrival_ts", "seq")
 DIGEST_COLUMNS = ["window_start_ms", "is_hebrew", "text", "date", "chat_id", "message_count"]
@@ -158,70 +156,24 @@ MAX_DIGEST_CHARS = 16_000
 
 def window_digest_bounded(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS,
                           window_ms: int = WINDOW_MS, block_us: int = BLOCK_US) -> DataFrame:
-    """Bounded digests of the message log; see :func:`bounded_digests`."""
-    return bounded_digests(valid_messages(messages), max_chars, window_ms=window_ms, block_us=block_us)
+    """Bounded digests of the message log; see :func:`packed_digests`."""
+    return packed_digests(valid_messages(messages), max_chars, window_ms=window_ms, block_us=block_us)
 
 
-def bounded_digests(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, *, time_col: str = "arrival_ts",
-                    order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS,
-                    block_us: int = BLOCK_US) -> DataFrame:
-    """Digests cut into consecutive shards of at most ``max_chars`` characters of kept text.
-
-    Messages of a window and route are packed in arrival order: a message
-    goes to shard ``floor(start / max_chars)``, where ``start`` is the kept
-    text (each kept text plus its separator) of all earlier messages of the
-    window. A shard therefore holds a contiguous run of arrivals, and its text
-    exceeds ``max_chars`` by at most one message. Each shard is digested as
-    a whole window would be.
-
-    The offsets come from a block-wise running sum, so a hot window - at
-    scale, gigabytes of text in two minutes - is never held by one task, and
-    no digest outgrows a row or a model's context.
-    """
-    kept = in_word_band(word_count(F.col("text")))
-    size = F.when(kept, F.char_length("text") + len(DIGEST_SEPARATOR)).otherwise(0).cast("long")
-    rows = messages.select(
-        *dict.fromkeys([*order, time_col, "text", "date", "chat_id", "is_hebrew"]),
-        arrival_window(F.col(time_col), window_ms).alias("_window"), size.alias("_size"))
-    packed = running_total(rows, ["_window", "is_hebrew"], "_size", order[0], list(order[1:]), "_end", block_us)
-    shard = F.floor((F.col("_end") - F.col("_size")) / F.lit(max_chars)).cast("int").alias("shard")
-    out = window_digests(packed.drop("_window"), time_col=time_col, order=order, window_ms=window_ms, keys=[shard])
-    return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")
-
-
-def _place_in_shards(max_chars: int):
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, shard, filled = None, 0, 0
-        for rows in batches:
-            shards = []
-            for key, size in zip(zip(rows["_window"], rows["is_hebrew"]), rows["_size"]):
-                if key != group:
-                    group, shard, filled = key, 0, 0
-                if size >= 0:
-                    joined = filled + size if not filled else filled + len(DIGEST_SEPARATOR) + size
-                    if filled and joined > max_chars:
-                        shard, joined = shard + 1, size
-                    filled = joined
-                shards.append(shard)
-            yield rows.drop(columns=["_window", "_size"]).assign(shard=pd.array(shards, "int32"))
-
-    return place
-
-
-def packed_digests(messages: DataFrame, max_chars: int, *, time_col: str = "arrival_ts",
-                   order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS) -> DataFrame:
+def packed_digests(messages: DataFrame, max_chars: int = MAX_DIGEST_CHARS, *, time_col: str = "arrival_ts",
+                   order: Sequence[str] = ARRIVAL_ORDER, window_ms: int = WINDOW_MS,
+                   block_us: int = BLOCK_US) -> DataFrame:
     """Digests cut into consecutive shards, each filled up to ``max_chars`` characters.
 
     A kept text that no longer fits opens the next shard; only a text that is
-    longer by itself exceeds the bound. Where a shard ends depends on all
-    before it, so each group's messages pass one task in order; it holds one
-    Arrow batch of them at a time. Shards are then digested in parallel.
+    longer by itself exceeds the bound. Each shard is digested as a whole window
+    would be. A hot window - at scale, gigabytes of text in two minutes - is
+    packed by many tasks, see :mod:`tidings.operators.packing`.
     """
-    size = F.when(in_word_band(word_count(F.col("text"))), F.char_length("text")).otherwise(-1)
+    size = F.when(in_word_band(word_count(F.col("text"))), F.char_length("text"))
     rows = messages.select(*dict.fromkeys([*order, time_col, "text", "date", "chat_id", "is_hebrew"]),
                            arrival_window(F.col(time_col), window_ms).alias("_window"), size.alias("_size"))
-    ship_with_tasks(sys.modules[__name__])
-    placed = (rows.repartition("_window", "is_hebrew").sortWithinPartitions("_window", "is_hebrew", *order)
-              .mapInPandas(_place_in_shards(max_chars), rows.drop("_window", "_size").withColumn("shard", F.lit(0)).schema))
+    placed = number_shards(rows, ["_window", "is_hebrew"], "_size", order[0], list(order[1:]), max_chars,
+                           len(DIGEST_SEPARATOR), block_us)
     out = window_digests(placed, time_col=time_col, order=order, window_ms=window_ms, keys=[F.col("shard")])
     return out.select("window_start_ms", "is_hebrew", "shard", "text", "date", "chat_id", "message_count")

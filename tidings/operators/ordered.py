@@ -39,7 +39,7 @@ GLOBAL_BLOCK_US = 100_000
 SUPER_BLOCK = 4096
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left key columns."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -62,7 +62,7 @@ def running_total(df: DataFrame, keys: list[str], value: str, ts: str, tie: str
     per_block = base.groupBy(*keys, "_blk").agg(F.max("_cum").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(*keys, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    joined = _null_safe_join(base, offsets, [*keys, "_blk"])
+    joined = null_safe_join(base, offsets, [*keys, "_blk"])
     return joined.withColumn(name, F.col("_before") + F.col("_cum")).drop("_blk", "_before", "_cum")
 
 
@@ -122,5 +122,5 @@ def previous_in_key(df: DataFrame, key: str, ts: str, tie: str, payload: Column,
     prev_block = last.select(key, "_blk", F.lag("_last").over(Window.partitionBy(key).orderBy("_blk"))
                              .alias("_prev_block"))
     within = base if candidates is None else base.filter(candidates(F.col("_pay")))
-    joined = _null_safe_join(within, prev_block, [key, "_blk"], "left")
+    joined = null_safe_join(within, prev_block, [key, "_blk"], "left")
     return joined.select(key, F.col("_pay").alias("row"), F.coalesce("_prev", "_prev_block").alias("prev"))

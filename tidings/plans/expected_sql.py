@@ -523,15 +523,26 @@ BUILD_PROMPT_SQL = build_prompt_sql(PROMPT_PREFIX, PROMPT_SUFFIX)
 
 
 def window_digest_bounded_sql(max_chars: int) -> str:
-    """Digests packed in arrival order into shards of ``max_chars`` characters of kept text."""
-    return _VALID_MESSAGES + f"""
+    """Digests packed in arrival order into shards of at most ``max_chars`` characters of kept text."""
+    return _VALID_MESSAGES.replace("WITH", "WITH RECURSIVE", 1) + f"""
 , sized AS (
-  SELECT *, CASE WHEN words BETWEEN 5 AND 219 THEN length(text) + 4 ELSE 0 END AS size FROM m
+  SELECT *, CASE WHEN words BETWEEN 5 AND 219 THEN length(text) + 4 ELSE 0 END AS size,
+         sum(size) OVER (PARTITION BY window_start_ms, is_hebrew ORDER BY arrival_ts, seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS past
+  FROM m
+), jumps AS (
+  SELECT a.window_start_ms, a.is_hebrew, a.past - a.size AS begins, min(b.past - b.size) AS next_begins
+  FROM sized a JOIN sized b ON a.window_start_ms = b.window_start_ms AND a.is_hebrew = b.is_hebrew
+   AND a.size > 0 AND b.size > 0 AND b.past > a.past AND b.past > a.past - a.size + {max_chars} + 4
+  GROUP BY ALL
+), shards AS (
+  SELECT DISTINCT window_start_ms, is_hebrew, 0 AS shard, CAST(0 AS HUGEINT) AS begins FROM m
+  UNION ALL
+  SELECT window_start_ms, is_hebrew, shard + 1, next_begins FROM shards JOIN jumps USING (window_start_ms, is_hebrew, begins)
 ), packed AS (
-  SELECT *, CAST(floor((sum(size) OVER (PARTITION BY window_start_ms, is_hebrew ORDER BY arrival_ts, seq
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - size)
-                       / {max_chars}) AS INTEGER) AS shard
-  FROM sized
+  SELECT s.*, (SELECT max(shard) FROM shards h WHERE h.window_start_ms = s.window_start_ms AND h.is_hebrew = s.is_hebrew
+               AND h.begins <= greatest(s.past - greatest(s.size, 1), 0)) AS shard
+  FROM sized s
 )
 SELECT window_start_ms, is_hebrew, shard,
        coalesce(string_agg(text, {_SEP} ORDER BY arrival_ts, seq) FILTER (WHERE words BETWEEN 5 AND 219), '') AS text,

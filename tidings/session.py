@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tidings",
