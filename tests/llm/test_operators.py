@@ -55,7 +55,9 @@ def test_every_operator_takes_odd_and_empty_tables(spark):
         assert suffix_dedup.remove_repeated_strings(docs).count() == n
 
 
-def test_contamination_marks_every_word_of_occurring_windows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
+def test_contamination_marks_every_word_of_occurring_windows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     vocabulary = ["a", "b", "c", "É", "D"]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(0, 40))) for _ in range(60)] + [None, "a-b,C d"]

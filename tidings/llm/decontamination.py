@@ -29,10 +29,14 @@ def split_words(text: Column) -> Column:
     return F.slice(parts, 1, F.size(parts) - 1)
 
 
+def _is_small(df: DataFrame, size: Column) -> bool:
+    """Whether the measured size of ``df`` is within the bound for broadcasts."""
+    return (df.agg(F.sum(size + 64)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _bounded_broadcast(df: DataFrame, size: Column) -> DataFrame:
     """Mark ``df`` for broadcast if its measured size is within the bound; otherwise leave the join to Spark."""
-    total = df.agg(F.sum(size + 64)).first()[0] or 0
-    return F.broadcast(df) if total <= BROADCAST_BYTES else df
+    return F.broadcast(df) if _is_small(df, size) else df
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str, words: int) -> DataFrame:
@@ -54,6 +58,35 @@ def window_prefixes(documents: DataFrame, windows: DataFrame, text: str) -> Data
     return windows.join(prefixes, "window").select("item", "window", "rarest.word", "rarest.place")
 
 
+def _match_in_place(split: DataFrame, prefixes: DataFrame, key: str, words: int) -> DataFrame:
+    """Occurrences of windows that are few enough to be sent to every task, and a row without a span for each document."""
+    # Every document starts with the empty word: its entry keeps documents without a match.
+    entry = split.sparkSession.range(1).select(
+        F.lit(None).cast(prefixes.schema["item"].dataType).alias("item"), F.array(F.lit("")).alias("window"),
+        F.lit("").alias("word"), F.lit(0).alias("place"))
+    exploded = split.select(key, "text_hash", "words", F.posexplode("words").alias("at", "word"))
+    start = F.col("at") - F.col("place")
+    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
+    same = F.when(fits, F.slice("words", start + 1, F.size("window")) == F.col("window")).otherwise(False)
+    return exploded.join(F.broadcast(prefixes.unionByName(entry)), "word").where(same).select(
+        key, "text_hash", (F.size("words") - 1).alias("n_words"), F.when(start > 0, F.struct(start.alias("start"), (
+            start + F.size("window")).alias("end"))).alias("span"), "item")
+
+
+def _match_shuffled(split: DataFrame, prefixes: DataFrame, key: str, words: int) -> DataFrame:
+    """The same rows for any number of windows: each word is shuffled with its neighbours only, as no window reaches further."""
+    n_words = (F.size("words") - 1).alias("n_words")
+    first = F.greatest(F.col("at") - (words - 1), F.lit(0))
+    near = (split.select(key, "text_hash", "words", F.posexplode("words").alias("at", "word")).where("at > 0")
+            .select(key, "text_hash", n_words, "at", "word", first.alias("first"),
+                    F.slice("words", first + 1, F.col("at") - first + words).alias("near")))
+    start = F.col("at") - F.col("place")
+    same = F.when(start > 0, F.slice("near", start - F.col("first") + 1, F.size("window")) == F.col("window")).otherwise(False)
+    found = near.join(prefixes, "word").where(same).select(
+        key, "text_hash", "n_words", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "item")
+    return found.unionByName(split.select(key, "text_hash", n_words), allowMissingColumns=True)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                        item: str = "item_id", item_text: str = "text", words: int = WINDOW_WORDS) -> DataFrame:
     """How much of each document lies in passages of the benchmark.
@@ -66,20 +99,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "d
     """
     windows = benchmark_windows(benchmark, item, item_text, words)
     prefixes = window_prefixes(documents, windows, text).checkpoint()
-    # Every document starts with the empty word: its entry keeps documents without a match.
-    entry = documents.sparkSession.range(1).select(
-        F.lit(None).cast(prefixes.schema["item"].dataType).alias("item"), F.array(F.lit("")).alias("window"),
-        F.lit("").alias("word"), F.lit(0).alias("place"))
-    wanted = _bounded_broadcast(prefixes.unionByName(entry), F.octet_length(F.concat_ws(" ", "window")) + 8 * F.size("window"))
-
     split = documents.select(F.col(key), F.xxhash64(text).alias("text_hash"), split_words(F.col(text)).alias("words"))
-    exploded = split.select(key, "text_hash", "words", F.posexplode("words").alias("at", "word"))
-    start = F.col("at") - F.col("place")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    same = F.when(fits, F.slice("words", start + 1, F.size("window")) == F.col("window")).otherwise(False)
-    matches = exploded.join(wanted, "word").where(same).select(
-        key, "text_hash", (F.size("words") - 1).alias("n_words"), F.when(start > 0, F.struct(start.alias("start"), (
-            start + F.size("window")).alias("end"))).alias("span"), "item")
+    small = _is_small(prefixes, F.octet_length(F.concat_ws(" ", "window")) + 8 * F.size("window"))
+    matches = (_match_in_place if small else _match_shuffled)(split, prefixes, key, words)
 
     found = matches.groupBy(key, "text_hash").agg(
         F.max("n_words").cast("long").alias("n_words"), F.sum(F.when(F.col("span").isNull(), 1).otherwise(0)).alias("copies"),
