@@ -228,6 +228,24 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert [(r["fingerprint"] % 2**64, r["component_id"]) for r in rows] == list(zip(prints, group))
 
 
+@pytest.mark.parametrize("agreeing", [2, 3, 5])
+def test_every_grid_finds_the_same_near_pairs(spark, monkeypatch, agreeing):
+    monkeypatch.setattr(simhash, "agreeing_blocks", lambda fingerprints, distance: agreeing)
+    rng = random.Random(5)
+    prints = {rng.getrandbits(64) for _ in range(30)} | {0, 2**64 - 1}
+    for base in sorted(prints):
+        prints |= {base ^ sum(1 << b for b in rng.sample(range(64), flips)) for flips in range(1, 7)}
+    signed = sorted(p - 2**64 if p >> 63 else p for p in prints)
+    expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
+    found = simhash.near_pairs(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), 4)
+    assert {(r["u"], r["v"]) for r in found.collect()} == expected
+
+
+def test_grid_gets_finer_as_fingerprints_grow():
+    cells = [simhash.agreeing_blocks(10**n, 4) for n in range(12)]
+    assert cells == sorted(cells) and cells[0] == 2 and cells[-1] > 4
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()

@@ -7,6 +7,8 @@ in a grid over the embedding: split into more blocks of segments than bits may
 differ, they agree in some of the blocks. Each fingerprint enters one grid cell
 for every choice of blocks that must agree; a join within cells keeps pairs
 within the Manhattan distance and then compares the fingerprints themselves.
+The more fingerprints there are, the more segments must agree: the pairs found
+are the same on every grid, but cells don't fill up as the table grows.
 """
 
 from __future__ import annotations
@@ -25,6 +27,11 @@ from tidings.llm.text_blocks import TextBlock, map_texts
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
 LOW_BITS = 0x5555555555555555
+SEGMENTS = 32
+# Chance that two random segments hold equally many set bits.
+SEGMENTS_AGREE = 3 / 8
+# A finer grid is taken once a cell would hold more random fingerprints than this.
+CELL_FINGERPRINTS = 1_000
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -69,19 +76,29 @@ def manhattan(a: Column, b: Column) -> Column:
     return F.bit_count(apart.bitwiseAND(F.lit(LOW_BITS))) + 2 * F.bit_count(by_two)
 
 
-def _cell_masks(distance: int) -> list[int]:
+def agreeing_blocks(fingerprints: int, distance: int) -> int:
+    """How many blocks must agree for cells of so many random fingerprints to stay small; 2 at least."""
+    blocks = 2
+    while (blocks + distance < SEGMENTS
+           and fingerprints * SEGMENTS_AGREE ** (SEGMENTS * blocks // (blocks + distance)) > CELL_FINGERPRINTS):
+        blocks += 1
+    return blocks
+
+
+def _cell_masks(distance: int, agreeing: int) -> list[int]:
     """Masks of the segments that must agree, for every choice of all but ``distance`` blocks."""
-    blocks = distance + 2
-    edges = [32 * i // blocks * 2 for i in range(blocks + 1)]
+    blocks = distance + agreeing
+    edges = [SEGMENTS * i // blocks * 2 for i in range(blocks + 1)]
     parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, 2)]
+    masks = [sum(chosen) for chosen in combinations(parts, agreeing)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def near_pairs(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Pairs (u, v) of distinct fingerprints that differ in at most ``distance`` bits."""
+    masks = _cell_masks(distance, agreeing_blocks(fingerprints.count(), distance))
     cells = fingerprints.withColumn("counts", segment_counts(F.col("fingerprint"))).select(
-        "fingerprint", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in _cell_masks(distance)]))
+        "fingerprint", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in masks]))
         .alias("choice", "cell"))
     a, b = cells.alias("a"), cells.alias("b")
     close = ((F.col("a.fingerprint") < F.col("b.fingerprint")) & (manhattan(F.col("a.counts"), F.col("b.counts")) <= distance)
