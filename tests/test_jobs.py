@@ -11,7 +11,7 @@ from tidings.functions.text import DIGEST_SEPARATOR
 from tidings.operators import digest, model_calls
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
-from tidings.sources.files import latest_snapshot
+from tidings.sources.files import child_dirs, latest_snapshot, next_snapshot
 from tidings.sources.queue import subscribe_files
 from tidings.sources.tables import read_table
 from tidings.streaming import wire_job
@@ -74,6 +74,28 @@ def test_digest_upsert_keeps_latest_version_and_replay_changes_nothing(spark, sc
     assert merged.select("digest_id").distinct().count() == merged.count()
 
 
+def test_digest_upsert_rewrites_only_touched_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "DIGESTS_PER_BUCKET", 10)
+    digests = read_table(spark, folder("sf0.01"), "digests")
+    low, high = digests.agg(F.min("digest_id"), F.max("digest_id")).first()
+    jobs.digest_upsert(spark, digests, scratch)
+    newer = digests.filter(F.col("digest_id").isin(low, high)).withColumn("batch_id", F.lit(10**6)).withColumn("text", F.lit("new"))
+    merged = jobs.digest_upsert(spark, newer, scratch)
+    expected = batch.dedup.latest_digests(digests.unionByName(newer))
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+    assert set(child_dirs(spark, latest_snapshot(spark, scratch))) == {f"bucket={low // 10}", f"bucket={high // 10}"}
+
+
+def test_digest_upsert_ignores_an_unfinished_merge_and_takes_empty_updates(spark, scratch):
+    digests = read_table(spark, folder("odd"), "digests")
+    assert jobs.digest_upsert(spark, digests.limit(0), scratch).count() == 0
+    count = jobs.digest_upsert(spark, digests, scratch).count()
+    assert jobs.digest_upsert(spark, digests.limit(0), scratch).count() == count
+    # Made up for the test: a merge that stopped before it was committed.
+    digests.limit(1).write.parquet(next_snapshot(spark, scratch) + "/bucket=0")
+    assert jobs.current_digests(spark, scratch).count() == count
+
+
 def test_live_policy_engine_equals_column_policy(spark, scratch):
     where = folder("odd")
     live = jobs.summarize_digests_job(spark, read_table(spark, where, "digests"),
@@ -206,7 +228,7 @@ def test_late_corrections_replace_only_the_windows_that_lost_messages(spark, scr
     for _ in range(2):
         corrected = jobs.correct_late_digests(spark, messages, scratch)
         assert_same_rows(spark_rows(corrected), expected)
-    stored = spark.read.parquet(latest_snapshot(spark, scratch + "/digests"))
+    stored = jobs.corrected_digests(spark, scratch)
     keys = ["window_start_ms", "is_hebrew"]
     before = batch.event_time_digest(spark, folder(tables))
     unchanged = before.join(corrected, keys, "left_anti")

@@ -21,13 +21,17 @@ from tidings.functions.time import utc_day, utc_day_of_ms
 from tidings.functions.wire import ACCEPTED, NULL_FLAG, NULL_TEXT, encode_record
 from tidings.operators import dedup, digest, ingest, model_calls, reports, summarize, watermark
 from tidings.plans.slices import SLICE_ROWS, save_in_slices
-from tidings.schemas import LANDED_RECORDS
+from tidings.schemas import DIGESTS, LANDED_RECORDS
+from tidings.sources.buckets import merge_buckets, read_buckets, write_buckets
 from tidings.sources.files import exists, latest_snapshot, next_snapshot, snapshots
 from tidings.streaming.common import run_available
 from tidings.streaming.queue_streams import record_writer
 
 DIGEST_ORDER_ON_WIRE = ("timestamp", "partition", "offset")
 RECORD_KEY = ["topic", "partition", "offset"]
+DAY_MS = 86_400_000
+# Ids count up, so new digests and corrections of recent ones touch few buckets.
+DIGESTS_PER_BUCKET = 1_000_000
 
 
 # --- digests from the message log -------------------------------------------------------
@@ -64,20 +68,27 @@ def backfill_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def correct_late_digests(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
     """Replace the event-time digests that lost late messages by complete ones; return those.
 
-    The digest table under ``out`` gets a new snapshot in which only the
-    affected windows differ. A first run starts from the digests that the
-    event-time job makes of the same messages.
+    In the digest table under ``out`` (:func:`corrected_digests`) only the days of
+    affected windows are written again. A first run starts from the digests
+    that the event-time job makes of the same messages.
     """
     table, corrections = os.path.join(out, "digests"), next_snapshot(spark, os.path.join(out, "corrections"))
     watermark.late_corrections(messages).write.mode("errorifexists").parquet(corrections)
     corrected = spark.read.parquet(corrections)
-    stored = (spark.read.parquet(latest_snapshot(spark, table)) if snapshots(spark, table)
-              else watermark.event_time_digest(messages))
-    (stored.join(corrected, ["window_start_ms", "is_hebrew"], "left_anti").unionByName(corrected.drop("late_count"))
-     .write.mode("errorifexists").parquet(next_snapshot(spark, table)))
+    complete = corrected.drop("late_count")
+    if not snapshots(spark, table):
+        write_buckets(spark, watermark.event_time_digest(messages), table, "window_start_ms", DAY_MS)
+    merge_buckets(spark, complete, table, complete.schema, "window_start_ms", DAY_MS, lambda stored: stored.join(
+        complete, ["window_start_ms", "is_hebrew"], "left_anti").unionByName(complete))
     return corrected
 
 
+def corrected_digests(spark: SparkSession, out: str) -> DataFrame:
+    """The digest table that :func:`correct_late_digests` keeps."""
+    schema = spark.read.parquet(latest_snapshot(spark, os.path.join(out, "corrections"))).drop("late_count").schema
+    return read_buckets(spark, os.path.join(out, "digests"), schema)
+
+
 # --- queue records to typed messages ----------------------------------------------------
 
 LANDED = "landed"
@@ -143,22 +154,18 @@ def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def digest_upsert(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Merge digest versions into a table keyed by digest_id; the highest batch_id wins.
 
-    Each merge writes a new complete snapshot ``v=N`` next to the previous
-    one, so the table being read is never the table being written, and a
-    failed merge leaves the last committed snapshot in place. Applying the
-    same batches again produces an identical snapshot.
+    Only buckets of neighbouring ids that ``updates`` touch are written again,
+    next to the copies being read. A failed merge leaves the table as it was,
+    and applying the same batches again leaves its rows unchanged.
     """
-    merged = updates
-    if snapshots(spark, target):
-        merged = spark.read.parquet(latest_snapshot(spark, target)).unionByName(updates)
-    path = next_snapshot(spark, target)
-    dedup.latest_digests(merged).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    merge_buckets(spark, updates, target, DIGESTS, "digest_id", DIGESTS_PER_BUCKET,
+                  lambda stored: dedup.latest_digests(stored.unionByName(updates)))
+    return current_digests(spark, target)
 
 
 def current_digests(spark: SparkSession, target: str) -> DataFrame:
-    """The last committed snapshot of a merged digest table."""
-    return spark.read.parquet(latest_snapshot(spark, target))
+    """The merged digest table as the last committed merge left it."""
+    return read_buckets(spark, target, DIGESTS)
 
 
 # --- summaries --------------------------------------------------------------------------
