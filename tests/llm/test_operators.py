@@ -252,6 +252,23 @@ def test_components_of_paths_and_stars(spark):
     assert {r["node"]: r["root"] for r in found} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
 
 
+@pytest.mark.parametrize("pairs", [1, 5000, 4_000_000])
+def test_matches_of_many_queries_at_a_time_equal_brute_force(monkeypatch, pairs):
+    monkeypatch.setattr(neighbours, "BLOCK_PAIRS", pairs)
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(1500, 12))
+    rows[200:600] = rows[0]
+    ids = random.permutation(5000)[:1500]
+    found = neighbours.best_matches(rows[:300], ids[:300], rows, ids, 4)
+    unit = rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
+    cosines = np.round(unit[:300] @ unit.T, 12)
+    expected = []
+    for query in range(300):
+        order = [row for row in np.lexsort((ids, -cosines[query])) if row != query][:4]
+        expected += [(ids[query], ids[row]) for row in order]
+    assert list(zip(found["query_id"], found["vec_id"])) == expected
+
+
 def test_neighbours_have_exact_scores_and_high_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 24)).round(3)

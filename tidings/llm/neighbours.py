@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 TABLES = 8
 PROBES = 16
 BLOCK_ROWS = 50_000  # rows or queries of a bucket that one task scores at a time
+BLOCK_PAIRS = 4_000_000  # pairs of a query and a row that are compared at a time
 SEED = 11
 
 
@@ -41,7 +42,10 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
 def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     """Numbers of the ``count`` signed axes nearest to each rotated vector, nearest first."""
     rotated = rotate(vectors, table)
-    return np.argsort(-np.hstack([rotated, -rotated]), axis=1, kind="stable")[:, :count]
+    axes = np.hstack([rotated, -rotated])
+    if count == 1:
+        return axes.argmax(axis=1)[:, None]
+    return np.argsort(-axes, axis=1, kind="stable")[:, :count]
 
 
 def _unpack(packed: pd.Series) -> np.ndarray:
@@ -77,20 +81,45 @@ def add_buckets(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     return vectors.mapInPandas(run, "id long, size int, vector binary, bucket int")
 
 
+def _reached(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row of ``scores`` a value that at least ``count`` of its entries reach, seldom many more."""
+    lanes = max(256, 4 * count)
+    deep = scores.shape[1] // lanes
+    if deep > 1:
+        scores = scores[:, :deep * lanes].reshape(len(scores), deep, lanes).max(axis=1)
+    if count > scores.shape[1]:
+        return np.full(len(scores), -np.inf, scores.dtype)
+    return np.partition(scores, -count, axis=1)[:, -count]
+
+
 def best_matches(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, count: int) -> pd.DataFrame:
-    """The ``count`` rows of largest cosine for each query, ties to smaller ids; a query's own id is left out."""
-    lengths = np.sqrt((rows * rows).sum(axis=1))
+    """The ``count`` rows of largest cosine for each query, ties to smaller ids; a query's own id is left out.
+
+    Products in single precision rule out most rows, many queries at a time.
+    What may still be among the best is scored in double precision.
+    """
+    lengths, query_lengths = (np.sqrt((v * v).sum(axis=1)) for v in (rows, queries))
+    rough_rows, rough_queries = ((v / n[:, None]).astype("f4") for v, n in ((rows, lengths), (queries, query_lengths)))
+    slack = np.float32((rows.shape[1] + 8) * 2.0 ** -22)  # more than single precision can be off
+    by_id = np.argsort(row_ids, kind="stable")
+    own = [np.searchsorted(row_ids, ids, side, sorter=by_id) for side in ("left", "right")]
+    step = max(1, BLOCK_PAIRS // len(rows))
     found = []
-    for number, query in zip(ids, queries):
-        length = np.sqrt((query * query).sum())
-        rough = rows @ query / (lengths * length)
-        rough[row_ids == number] = -np.inf
-        least = np.partition(rough, -count)[-count] if count < len(rough) else -2.0
-        close = np.flatnonzero(rough >= max(least, -2.0) - 1e-9)
+    for start in range(0, len(queries), step):
+        rough = rough_queries[start:start + step] @ rough_rows.T
+        first, last = (side[start:start + step] for side in own)
+        for query in np.flatnonzero(last > first):
+            rough[query, by_id[first[query]:last[query]]] = -np.inf
+        least = np.maximum(_reached(rough, count) - slack, np.float32(-2.0))
+        query, row = np.divmod(np.flatnonzero(rough >= least[:, None]), len(rows))
+        query += start
         # Summed in one order for every pair, so that equal vectors score alike wherever they stand.
-        score = (rows[close] * query).sum(axis=1) / (lengths[close] * length)
-        order = np.lexsort((row_ids[close], -score))[:count]
-        found.append(pd.DataFrame({"query_id": number, "vec_id": row_ids[close][order], "score": score[order]}))
+        score = np.concatenate([(rows[r] * queries[q]).sum(axis=1) / (lengths[r] * query_lengths[q]) for q, r in (
+            (query[at:at + BLOCK_ROWS], row[at:at + BLOCK_ROWS]) for at in range(0, max(1, len(row)), BLOCK_ROWS))])
+        order = np.lexsort((row_ids[row], -score, query))
+        place = np.arange(len(order)) - np.searchsorted(query, query)
+        best = order[place < count]
+        found.append(pd.DataFrame({"query_id": ids[query[best]], "vec_id": row_ids[row[best]], "score": score[best]}))
     return pd.concat(found)
 
 
@@ -99,7 +128,7 @@ def _score_buckets(rows: DataFrame, probes: DataFrame, count: int) -> DataFrame:
     bucket = ["size", "bucket"]
     sizes = [df.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
              for df, name in ((rows, "row_blocks"), (probes, "query_blocks"))]
-    both = sizes[0].join(sizes[1], bucket)
+    both = F.broadcast(sizes[0].join(sizes[1], bucket))  # a few rows for each axis
 
     def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
