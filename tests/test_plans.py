@@ -44,6 +44,12 @@ def test_bounded_digest_reads_sizes_and_rows_in_two_scans(static_plans):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_bounded_digest_shuffles_its_rows_once_for_each_step(static_plans):
+    # Cut into blocks, matched with their cells, gathered by shard; the other shuffles carry numbers only.
+    plan = plan_text(batch.window_digest_bounded(static_plans, folder("sf0.01")))
+    assert plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_no_query_builds_a_cartesian_product(static_plans):
     for name, fn in inspect.getmembers(batch, inspect.isfunction):
         if fn.__module__ != batch.__name__ or name.startswith("_"):

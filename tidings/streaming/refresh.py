@@ -55,7 +55,12 @@ def refresh_groups(spark: SparkSession, source: DataFrame, out: str, group: str,
         known = spark.read.parquet(landed).filter(F.col("batch_id") <= batch_id)
         changed = known.filter(F.col("batch_id") == batch_id).select("_part", "_group").distinct()
         write_batch_partition(changed.select("_group"), touched, batch_id)
-        affected = known.join(changed, ["_part", "_group"], "left_semi").select(*batch.columns)
+        # The micro-batch's own rows are all affected; only earlier ones have to be looked up.
+        own = known.filter((F.col("batch_id") == batch_id) & F.col("_part").isNotNull() & F.col("_group").isNotNull())
+        affected = own.select(*batch.columns)
+        if exists(spark, os.path.join(out, "commits")):
+            earlier = known.filter(F.col("batch_id") < batch_id).join(changed, ["_part", "_group"], "left_semi")
+            affected = affected.unionByName(earlier.select(*batch.columns))
         write_batch_partition(compute(affected), results, batch_id)
         mark_batch_committed(spark, out, batch_id)
         if watch is not None:
