@@ -9,7 +9,7 @@ any other exception is a permanent error.
 ``summarize_with_model`` runs the same policy as
 :mod:`tidings.operators.summarize` (three attempts 100 ms apart on empty or
 transient answers, the second half of the text after a refusal, passthrough
-on failure) inside ``mapInPandas``. A digest has one time limit over all its
+on failure) inside ``mapInArrow``. A digest has one time limit over all its
 calls, and it holds for calls that never return too: a watchdog gives them up. Each task owns a bounded thread pool, and
 the input is repartitioned so that tasks times pool size never exceeds the
 number of calls allowed in flight. Results are side effects: callers write
@@ -27,7 +27,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +39,9 @@ MAX_IN_FLIGHT = 100
 DEADLINE_SECONDS = 1000.0
 MAX_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 0.1
+# A task hands its results on in batches of about this size.
+OUTPUT_BYTES = 4_000_000
+OUTPUT_ROWS = 1000
 
 
 class ModelRefusal(Exception):
@@ -190,38 +193,57 @@ def summarize_with_model(digests: DataFrame, model_factory: Callable[[], ChatMod
     At most ``max_in_flight`` calls run at once across the whole job: the
     digests are spread over ``partitions`` tasks (no more than
     ``max_in_flight``) and each task runs a pool of
-    ``max_in_flight // partitions`` threads.
+    ``max_in_flight // partitions`` threads. A task takes up digests as calls end and
+    hands results on in small batches, so it never holds the texts of a whole partition.
     """
     partitions = max(1, min(partitions or digests.sparkSession.sparkContext.defaultParallelism,
                             max_in_flight))
     pool_size = max(1, max_in_flight // partitions)
     schema = T.StructType(list(digests.schema.fields) + RESULT_FIELDS)
-    columns = digests.columns
 
-    def summarize_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_factory()
+
+        def one(row: pa.RecordBatch) -> PolicyResult:
+            body = row.column(text)[0].as_py() or ""
+            if skip_empty and body == "":
+                return PolicyResult("skipped", 0, None, "skipped", 0)
+            context = {c: row.column(c)[0].as_py() for c in context_cols}
+            return run_policy(model, body, context, prefix, suffix, max_attempts, retry_delay_s, deadline_s)
+
+        # Each row is copied out of its batch, so that a slow call doesn't hold on to the whole batch.
+        rows = (batch.take(pa.array([i])) for batch in batches for i in range(batch.num_rows))
         with concurrent.futures.ThreadPoolExecutor(max_workers=pool_size) as pool:
-            for batch in batches:
-                def one(row: dict[str, Any]) -> PolicyResult:
-                    body = row[text] or ""
-                    if skip_empty and body == "":
-                        return PolicyResult("skipped", 0, None, "skipped", 0)
-                    context = {c: row[c] for c in context_cols}
-                    return run_policy(model, body, context, prefix, suffix, max_attempts,
-                                      retry_delay_s, deadline_s)
-                rows = batch[columns].to_dict("records")
-                results = list(pool.map(one, rows))
-                out = batch[columns].copy()
-                out["status"] = [r.status for r in results]
-                out["attempts"] = pd.array([r.attempts for r in results], dtype="int32")
-                out["summary"] = [r.summary for r in results]
-                out["last_outcome"] = [r.last_outcome for r in results]
-                out["elapsed_ms"] = pd.array([r.elapsed_ms for r in results], dtype="int64")
-                yield out
+            waiting: dict[concurrent.futures.Future, pa.RecordBatch] = {}
+            answered: list[tuple[pa.RecordBatch, PolicyResult]] = []
+            held = 0
+            for row in rows:
+                waiting[pool.submit(one, row)] = row
+                if len(waiting) < 2 * pool_size:
+                    continue
+                for call in concurrent.futures.wait(waiting, return_when=concurrent.futures.FIRST_COMPLETED).done:
+                    answered.append((waiting.pop(call), call.result()))
+                    held += answered[-1][0].nbytes
+                if held > OUTPUT_BYTES or len(answered) >= OUTPUT_ROWS:
+                    yield _with_results(answered)
+                    answered, held = [], 0
+            answered += [(row, call.result()) for call, row in waiting.items()]
+            if answered:
+                yield _with_results(answered)
 
     ship_with_tasks(sys.modules[__name__])
     spread = digests.repartition(partitions, key)
-    return spread.mapInPandas(summarize_partition, schema)
+    return spread.mapInArrow(summarize_partition, schema)
+
+
+def _with_results(answered: list[tuple[pa.RecordBatch, PolicyResult]]) -> pa.RecordBatch:
+    """The rows with the results of their calls as further columns."""
+    rows = pa.Table.from_batches([row for row, _ in answered]).combine_chunks()
+    types = {"attempts": pa.int32(), "elapsed_ms": pa.int64()}
+    for field in RESULT_FIELDS:
+        values = [getattr(result, field.name) for _, result in answered]
+        rows = rows.append_column(field.name, pa.array(values, types.get(field.name, pa.string())))
+    return rows.to_batches()[0]
 
 
 class RecordedModel:
