@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import folder
 from tidings.operators import model_calls
-from tidings.plans import batch, jobs
+from tidings.plans import batch, jobs, slices
 from tidings.schemas import MODEL_REPLIES
 from tidings.sources.tables import read_table
 
@@ -78,3 +78,23 @@ def test_a_stopped_job_repeats_one_slice_at_most(spark, scratch, tmp_path):
     assert 100 <= saved < 300
     assert run(10**6).where("status = 'ok'").count() == 300
     assert 300 <= len(os.listdir(notes)) <= 300 + 50
+
+
+def test_slices_grow_while_calls_are_fast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 10)
+    sizes = []
+
+    def answer(part):
+        sizes.append(part.count())
+        return part
+
+    slices.save_in_slices(spark, spark.range(0, 300, 1, 1), os.path.join(scratch, "done"), answer)
+    assert sum(sizes) == spark.read.parquet(os.path.join(scratch, "done")).distinct().count() == 300
+    assert sizes == [10, 20, 40, 80, 150]
+
+
+def test_results_leave_a_task_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(model_calls, "OUTPUT_ROWS", 5)
+    digests = spark.range(0, 100, 1, 1).selectExpr("id AS digest_id", "CAST(id AS string) AS text")
+    answers = model_calls.summarize_with_model(digests, lambda: Sleeper(0), partitions=1, max_in_flight=4)
+    assert answers.where("status = 'ok' AND text = CAST(digest_id AS string)").count() == 100

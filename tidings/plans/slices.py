@@ -9,7 +9,10 @@ next run finds all others in the result table and leaves them out.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import time
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +21,32 @@ from tidings.sources.files import next_snapshot, remove_own_folder
 
 # A hundred calls in flight work off so many ten-second calls in about four minutes.
 SLICE_ROWS = 2500
-
-
-def slices(spark: SparkSession, stored: str, rows: int = SLICE_ROWS) -> Iterator[DataFrame]:
-    """The table at ``stored`` in groups of files with about ``rows`` rows each; one empty slice if it has none."""
-    table = spark.read.parquet(stored)
-    files = table.groupBy(F.col("_metadata.file_path").alias("file")).count().orderBy("file").collect()
-    group: list[str] = []
-    held = 0
-    for file in files:
-        if group and held + file["count"] > rows:
-            yield spark.read.schema(table.schema).parquet(*group)
-            group, held = [], 0
-        group.append(file["file"])
-        held += file["count"]
-    yield spark.read.schema(table.schema).parquet(*group) if group else table
+# Slices that take less than this are followed by larger ones.
+SLICE_SECONDS = 120
 
 
 def save_in_slices(spark: SparkSession, todo: DataFrame, table: str, answer: Callable[[DataFrame], DataFrame],
-                   rows: int = SLICE_ROWS) -> None:
-    """Append ``answer(slice)`` to ``table`` for every slice of ``todo``, one after the other."""
+                   rows: int | None = None) -> None:
+    """Append ``answer(slice)`` to ``table`` for every slice of ``todo``, one after the other.
+
+    Slices have about ``rows`` rows. If none are given, the first has ``SLICE_ROWS``, and the size doubles while
+    slices take less than ``SLICE_SECONDS``: a stopped job loses some minutes of calls, and a fast model
+    does not wait at the end of thousands of slices.
+    """
+    size = rows or SLICE_ROWS
     stored = next_snapshot(spark, os.path.join(os.path.dirname(table), "pending"))
-    todo.write.option("maxRecordsPerFile", rows).mode("errorifexists").parquet(stored)
-    for part in slices(spark, stored, rows):
+    todo.write.option("maxRecordsPerFile", size).mode("errorifexists").parquet(stored)
+    pending = spark.read.parquet(stored)
+    files = pending.groupBy(F.col("_metadata.file_path").alias("file")).count().orderBy("file").collect()
+    if not files:
+        answer(pending).write.mode("append").parquet(table)
+    while files:
+        held = list(accumulate(file["count"] for file in files))
+        taken = max(1, bisect_right(held, size))
+        part = spark.read.schema(pending.schema).parquet(*[file["file"] for file in files[:taken]])
+        start = time.monotonic()
         answer(part).write.mode("append").parquet(table)
+        files = files[taken:]
+        if rows is None and time.monotonic() - start < SLICE_SECONDS:
+            size *= 2
     remove_own_folder(spark, stored)
