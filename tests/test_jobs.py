@@ -252,6 +252,15 @@ def test_live_summaries_are_published_once(spark, scratch):
     assert again.count() == results.count() == jobs.published_records(spark, scratch).count() > 0
 
 
+def test_live_digests_are_bounded(spark, scratch):
+    records = subscribe_files(spark, folder("odd"))
+    results = wire_job.live_summary_job(spark, records, scratch, max_digest_chars=400).collect()
+    longest = batch.decode_messages(spark, folder("odd")).agg(F.max(F.length("text"))).first()[0]
+    assert len(results) > 2 and max(len(r.digest) for r in results) <= max(400, longest)
+    accepted = batch.decode_messages(spark, folder("odd")).select(*jobs.RECORD_KEY).distinct().count()
+    assert sum(r.message_count for r in results) == accepted
+
+
 def test_ingestion_writes_few_files(spark, scratch):
     records = read_table(spark, folder("sf0.01"), "wire_records").repartition(50)
     jobs.message_ingest(spark, records, scratch)

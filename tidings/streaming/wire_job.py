@@ -167,7 +167,7 @@ def start_digest_stream(spark: SparkSession, records: DataFrame, out: str,
 
 
 def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: str,
-                                processing_time: str | None = None) -> DataFrame:
+                                processing_time: str | None = None, max_digest_chars: int | None = None) -> DataFrame:
     """Digests per route over windows of the wall clock at which the job sees each record.
 
     Each micro-batch is stamped with the time it runs and digested on its
@@ -177,6 +177,10 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
     batch is marked committed; a replayed batch is skipped. Records that the queue
     delivers again, in the same or a later batch, are not digested twice: the
     keys of all records seen are kept.
+
+    After a long pause one window takes in everything that has waited. With
+    ``max_digest_chars`` it is cut into bounded shards (column ``shard``), so
+    that its text needs no row or task of its own size.
     """
     table, seen_keys = os.path.join(out, "digests"), os.path.join(out, "seen")
 
@@ -191,7 +195,16 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
         write_batch_partition(fresh.select(*jobs.RECORD_KEY), seen_keys, batch_id)
         accepted = ingest.decode_messages(fresh)
         seen = accepted.withColumn("_seen_at", F.current_timestamp())
-        write_batch_partition(digest.window_digests(seen, time_col="_seen_at", order=WIRE_ORDER), table, batch_id)
+        if max_digest_chars is None:
+            digests = digest.window_digests(seen, time_col="_seen_at", order=WIRE_ORDER)
+        else:
+            # Packing reads its rows several times, so payloads are decoded only once.
+            decoded = os.path.join(out, "decoded")
+            write_batch_partition(accepted, decoded, batch_id)
+            seen = (spark.read.parquet(decoded).filter(F.col("batch_id") == batch_id).drop("batch_id")
+                    .withColumn("_seen_at", F.current_timestamp()))
+            digests = digest.packed_digests(seen, max_digest_chars, time_col="_seen_at", order=WIRE_ORDER)
+        write_batch_partition(digests, table, batch_id)
         mark_batch_committed(spark, out, batch_id)
 
     writer = (records.writeStream.foreachBatch(digest_batch)
@@ -199,19 +212,20 @@ def live_processing_time_digest(spark: SparkSession, records: DataFrame, out: st
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     run_available(writer)
-    return spark.read.parquet(table).select(*digest.DIGEST_COLUMNS)
+    return spark.read.parquet(table).select(*jobs.window_keys(max_digest_chars), *digest.DIGEST_COLUMNS[2:])
 
 
 def live_summary_job(spark: SparkSession, records: DataFrame, out: str,
                      model_factory: Callable[[], model_calls.ChatModel] = model_calls.ExtractiveModel,
-                     max_in_flight: int = model_calls.MAX_IN_FLIGHT, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                     max_in_flight: int = model_calls.MAX_IN_FLIGHT, publish: Callable[[DataFrame], None] | None = None,
+                     max_digest_chars: int = digest.MAX_DIGEST_CHARS) -> DataFrame:
     """Wall-clock digests of everything available, each summarised and published as a JSON record.
 
-    A window of the clock that several micro-batches fall into has a result
-    for each. Results already written are neither summarised nor published again.
+    Digests are cut into shards of at most ``max_digest_chars`` characters. A
+    window of the clock that several micro-batches fall into has results for each. Results already written are neither summarised nor published again.
     """
-    live_processing_time_digest(spark, records, out)
-    keys = ["window_start_ms", "is_hebrew", "batch_id"]
+    live_processing_time_digest(spark, records, out, max_digest_chars=max_digest_chars)
+    keys = [*jobs.window_keys(max_digest_chars), "batch_id"]
     jobs.summarize_windows(spark, spark.read.parquet(os.path.join(out, "digests")), out, keys, model_factory, max_in_flight)
     run_available(record_writer(spark, os.path.join(out, jobs.SUMMARIES), out, publish))
     return jobs.window_summaries(spark, out, keys)
