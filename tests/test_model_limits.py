@@ -4,6 +4,7 @@ The digests and answers are made up for the tests.
 """
 
 import os
+import threading
 import time
 import uuid
 
@@ -98,3 +99,38 @@ def test_results_leave_a_task_in_small_batches(spark, monkeypatch):
     digests = spark.range(0, 100, 1, 1).selectExpr("id AS digest_id", "CAST(id AS string) AS text")
     answers = model_calls.summarize_with_model(digests, lambda: Sleeper(0), partitions=1, max_in_flight=4)
     assert answers.where("status = 'ok' AND text = CAST(digest_id AS string)").count() == 100
+
+
+class Threads:
+    """Answers with the name of the thread that makes the call; a text of ``hang`` takes a second."""
+
+    def complete(self, request):
+        if "hang" in request.messages[0]["content"]:
+            time.sleep(1)
+        return [threading.current_thread().name]
+
+
+def test_calls_share_threads(spark):
+    digests = spark.range(0, 100, 1, 1).selectExpr("id AS digest_id", "CAST(id AS string) AS text")
+    answers = model_calls.summarize_with_model(digests, Threads, partitions=1, max_in_flight=4)
+    assert len({row.summary for row in answers.collect()}) <= 4
+
+
+def test_a_late_answer_reaches_no_other_digest():
+    with model_calls.CallThreads() as threads:
+        ask = lambda text: model_calls.run_policy(Threads(), text, {}, deadline_s=0.3, threads=threads)
+        first, hung, second, third = [ask(text) for text in ("a", "hang", "b", "c")]
+        time.sleep(1)
+        fourth = ask("d")
+    assert (hung.status, hung.attempts, hung.last_outcome, hung.summary) == ("failed", 1, "gave_up", None)
+    assert first.summary != second.summary
+    assert second.summary == third.summary == fourth.summary
+
+
+def test_rows_keep_their_columns_beside_the_results(spark):
+    digests = spark.sql("""SELECT * FROM VALUES (1L, 'a', array(named_struct('n', 1, 's', array('x', NULL)))), (NULL, NULL, NULL),
+        (2L, '', array()), (2L, '', array()), (3L, 'b', array(NULL)) AS t(digest_id, text, more)""")
+    answers = model_calls.summarize_with_model(digests, lambda: Sleeper(0), context_cols=("more",), partitions=2)
+    assert_same_rows(spark_rows(answers.select(digests.columns)), spark_rows(digests))
+    assert answers.where("status = 'ok' AND attempts = 1 AND summary = 'late'").count() == 5
+    assert model_calls.summarize_with_model(digests.limit(0), lambda: Sleeper(0)).count() == 0

Model calls share threads, and rows are copied cheaply

Symptom: hanging_model_job spends most of its CPU in Python, though its calls return at once or only sleep.
Evidence: a profile of 2,500 digests shows about 1 ms of CPU for each: a new thread for every call, a slow copy of each row, and a wait that looks at all open calls whenever one ends.
Fix: a task's calls now share threads (only a call that hangs keeps its thread), rows are copied by joining slices, and ended calls arrive in a queue.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 268 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1037 -> 747 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 198 -> 197 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 314 -> 369 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import concurrent.futures
 import dataclasses
+import queue
 import sys
 import threading
 import time
@@ -81,27 +82,59 @@ class _GivenUp(Exception):
     """The call was still open when the digest's time was over."""
 
 
-def complete_in_time(model: ChatModel, request: ModelRequest) -> list[str | None]:
-    """The model's answer, waited for no longer than the request's ``timeout_s``.
+class CallThreads:
+    """Makes model calls and waits for none longer than its request's ``timeout_s``.
 
-    The call runs in a thread of its own. One that does not end in time is left
-    behind and its late answer ignored, so the caller goes on either way.
+    Calls run in threads that each take one call after another. One that does not end
+    in time is left behind with its thread and its late answer ignored, so the caller
+    goes on either way. Leaving the ``with`` block ends the idle threads.
     """
-    answer: concurrent.futures.Future = concurrent.futures.Future()
 
-    def call() -> None:
+    def __init__(self) -> None:
+        self.idle: list[queue.SimpleQueue] = []
+
+    def __enter__(self) -> CallThreads:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for calls in self.idle:
+            calls.put(None)
+
+    def complete(self, model: ChatModel, request: ModelRequest) -> list[str | None]:
+        """The model's answer, or what it raised; :class:`_GivenUp` if there is none in time."""
         try:
-            answer.set_result(model.complete(request))
-        except BaseException as failure:
-            answer.set_exception(failure)
+            calls = self.idle.pop()
+        except IndexError:
+            calls = queue.SimpleQueue()
+            threading.Thread(target=_make_calls, args=(calls,), daemon=True).start()
+        answer: queue.SimpleQueue = queue.SimpleQueue()
+        calls.put((model, request, answer))
+        try:
+            choices, failure = answer.get(timeout=request.timeout_s)
+        except queue.Empty:
+            calls.put(None)
+            abandon = getattr(model, "abandon", None)
+            if abandon is not None:
+                threading.Thread(target=abandon, args=(request,), daemon=True).start()
+            raise _GivenUp from None
+        self.idle.append(calls)
+        if failure is not None:
+            try:
+                raise failure
+            finally:
+                del failure  # else it and this frame keep each other, and the text, in memory
+        return choices
 
-    threading.Thread(target=call, daemon=True).start()
-    if concurrent.futures.wait([answer], request.timeout_s).not_done:
-        abandon = getattr(model, "abandon", None)
-        if abandon is not None:
-            threading.Thread(target=abandon, args=(request,), daemon=True).start()
-        raise _GivenUp
-    return answer.result()
+
+def _make_calls(calls: queue.SimpleQueue) -> None:
+    """Answer the calls of one thread until there is a None among them."""
+    while (call := calls.get()) is not None:
+        model, request, answer = call
+        try:
+            answer.put((model.complete(request), None))
+        except BaseException as failure:
+            answer.put((None, failure))
+        del call, model, request, answer
 
 
 @dataclasses.dataclass
@@ -125,8 +158,11 @@ def join_completions(choices: list[str | None]) -> str:
 def run_policy(model: ChatModel, text: str, context: dict[str, Any], prefix: str = PROMPT_PREFIX,
                suffix: str = PROMPT_SUFFIX, max_attempts: int = MAX_ATTEMPTS,
                retry_delay_s: float = RETRY_DELAY_SECONDS, deadline_s: float = DEADLINE_SECONDS,
-               sleep: Callable[[float], None] = time.sleep) -> PolicyResult:
-    """Summarise one digest under the retry, fallback and deadline policy."""
+               sleep: Callable[[float], None] = time.sleep, threads: CallThreads | None = None) -> PolicyResult:
+    """Summarise one digest under the retry, fallback and deadline policy; ``threads`` can serve many digests."""
+    if threads is None:
+        with CallThreads() as threads:
+            return run_policy(model, text, context, prefix, suffix, max_attempts, retry_delay_s, deadline_s, sleep, threads)
     start = time.monotonic()
     calls = 0
 
@@ -141,7 +177,7 @@ def run_policy(model: ChatModel, text: str, context: dict[str, Any], prefix: str
             request = ModelRequest([{"role": "user", "content": prefix + body + suffix}],
                                    remaining, kind, attempt, context)
             try:
-                choices = complete_in_time(model, request)
+                choices = threads.complete(model, request)
             except _GivenUp:
                 return GAVE_UP, None
             except ModelRefusal:
@@ -204,26 +240,28 @@ def summarize_with_model(digests: DataFrame, model_factory: Callable[[], ChatMod
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_factory()
 
-        def one(row: pa.RecordBatch) -> PolicyResult:
-            body = row.column(text)[0].as_py() or ""
+        def one(row: pa.StructArray) -> PolicyResult:
+            body = row.field(text)[0].as_py() or ""
             if skip_empty and body == "":
                 return PolicyResult("skipped", 0, None, "skipped", 0)
-            context = {c: row.column(c)[0].as_py() for c in context_cols}
-            return run_policy(model, body, context, prefix, suffix, max_attempts, retry_delay_s, deadline_s)
-
-        # Each row is copied out of its batch, so that a slow call doesn't hold on to the whole batch.
-        rows = (batch.take(pa.array([i])) for batch in batches for i in range(batch.num_rows))
-        with concurrent.futures.ThreadPoolExecutor(max_workers=pool_size) as pool:
-            waiting: dict[concurrent.futures.Future, pa.RecordBatch] = {}
-            answered: list[tuple[pa.RecordBatch, PolicyResult]] = []
+            context = {c: row.field(c)[0].as_py() for c in context_cols}
+            return run_policy(model, body, context, prefix, suffix, max_attempts, retry_delay_s, deadline_s, threads=threads)
+
+        rows = (row for batch in batches for row in _copied_rows(batch))
+        with CallThreads() as threads, concurrent.futures.ThreadPoolExecutor(max_workers=pool_size) as pool:
+            waiting: dict[concurrent.futures.Future, pa.StructArray] = {}
+            ended: queue.SimpleQueue = queue.SimpleQueue()
+            answered: list[tuple[pa.StructArray, PolicyResult]] = []
             held = 0
             for row in rows:
-                waiting[pool.submit(one, row)] = row
+                call = pool.submit(one, row)
+                waiting[call] = row
+                call.add_done_callback(ended.put)
                 if len(waiting) < 2 * pool_size:
                     continue
-                for call in concurrent.futures.wait(waiting, return_when=concurrent.futures.FIRST_COMPLETED).done:
-                    answered.append((waiting.pop(call), call.result()))
-                    held += answered[-1][0].nbytes
+                call = ended.get()
+                answered.append((waiting.pop(call), call.result()))
+                held += answered[-1][0].nbytes
                 if held > OUTPUT_BYTES or len(answered) >= OUTPUT_ROWS:
                     yield _with_results(answered)
                     answered, held = [], 0
@@ -236,14 +274,22 @@ def summarize_with_model(digests: DataFrame, model_factory: Callable[[], ChatMod
     return spread.mapInArrow(summarize_partition, schema)
 
 
-def _with_results(answered: list[tuple[pa.RecordBatch, PolicyResult]]) -> pa.RecordBatch:
+def _copied_rows(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
+    """Each row in memory of its own, so that a slow call doesn't hold on to the whole batch."""
+    rows = batch.to_struct_array()
+    for i in range(len(rows)):
+        # A slice alone shares the batch's memory; joining it to an empty one copies it.
+        yield pa.concat_arrays([rows.slice(i, 1), rows.slice(0, 0)])
+
+
+def _with_results(answered: list[tuple[pa.StructArray, PolicyResult]]) -> pa.RecordBatch:
     """The rows with the results of their calls as further columns."""
-    rows = pa.Table.from_batches([row for row, _ in answered]).combine_chunks()
+    rows = pa.RecordBatch.from_struct_array(pa.concat_arrays([row for row, _ in answered]))
     types = {"attempts": pa.int32(), "elapsed_ms": pa.int64()}
     for field in RESULT_FIELDS:
         values = [getattr(result, field.name) for _, result in answered]
         rows = rows.append_column(field.name, pa.array(values, types.get(field.name, pa.string())))
-    return rows.to_batches()[0]
+    return rows
 
 
 class RecordedModel:
