@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck, folder
 from tidings.functions.text import DIGEST_SEPARATOR
-from tidings.operators import digest, model_calls
+from tidings.operators import digest, model_calls, watermark
 from tidings.plans import batch, jobs
 from tidings.plans import expected_sql as sql
 from tidings.sources.files import child_dirs, latest_snapshot, next_snapshot
@@ -235,6 +235,27 @@ def test_late_corrections_replace_only_the_windows_that_lost_messages(spark, scr
     assert_same_rows(spark_rows(stored), spark_rows(unchanged.unionByName(corrected.drop("late_count"))))
 
 
+def test_known_late_windows_spare_the_watermark(spark, scratch):
+    """Rows made up for the test: repeated ones, null values, no event time, and a clock that is ahead."""
+    minute, words = 60_000, "a b c d e"
+    rows = [(1, 0, words, 5, True), (2, 1, words, 0, True), (3, 2, words, 4 * minute, True), (4, 3, "late " + words, 6, True),
+            (4, 3, "late " + words, 6, True), (5, 3, words, 7, False), (6, 4, None, 8, True), (7, None, words, 9, True),
+            (8, 5, words, None, True), (9, 6, words, 0, False), (10, 7, words, 4 * minute + 1, None), (11, 8, words, 90 * minute, False),
+            (12, 8, words, 4 * minute + 2, True), (13, 9, words, 90 * minute + 1, False)]
+    messages = spark.createDataFrame(rows, "seq long, second long, text string, date long, is_hebrew boolean").select(
+        "*", F.timestamp_seconds("second").alias("arrival_ts"), F.col("seq").alias("chat_id"))
+    watermark.late_windows(messages).write.parquet(f"{scratch}/late")
+    late = spark.read.parquet(f"{scratch}/late")
+    counts = {(r.window_start_ms, r.is_hebrew): r.late_count for r in late.collect()}
+    assert counts == {(0, True): 2, (0, False): 1, (4 * minute, True): 1}
+    digests = watermark.event_time_digest(messages, late=late)
+    assert_same_rows(spark_rows(digests), spark_rows(watermark.event_time_digest(messages)))
+    assert "Window" not in digests._jdf.queryExecution().optimizedPlan().toString()
+    corrected = {(r.window_start_ms, r.is_hebrew): r.message_count for r in watermark.late_corrections(messages, late).collect()}
+    assert corrected == {(0, True): 4, (0, False): 1, (4 * minute, True): 2}
+    assert watermark.late_corrections(messages.limit(0), late.limit(0)).count() == 0
+
+
 def test_packed_digests_fill_shards_in_order(spark):
     texts = ["a b c d e", "f g h i j", "short", "k l m n o", "p q r s t " + "u" * 50, "v w x y z"]
     rows = [(i, 0, t, 1, i, False) for i, t in enumerate(texts)]

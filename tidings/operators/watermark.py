@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.time import WINDOW_MS, event_time, window_start
-from tidings.operators.digest import window_digests
+from tidings.operators.digest import ARRIVAL_ORDER, window_digests
 from tidings.operators.ordered import GLOBAL_BLOCK_US as BLOCK_US, prior_max
 from tidings.operators.routing import valid_messages
 
@@ -20,6 +20,7 @@ from tidings.operators.routing import valid_messages
 WATERMARK_DELAY_MS = 50_000
 # Extra lateness a window still accepts after the watermark passes it.
 ALLOWED_LATENESS_MS = 2_000
+WINDOW_KEYS = ["window_start_ms", "is_hebrew"]
 
 
 def with_watermark(messages: DataFrame, delay_ms: int, block_us: int = BLOCK_US,
@@ -78,21 +79,38 @@ def event_time_digests(accepted: DataFrame, window_ms: int = WINDOW_MS) -> DataF
     return window_digests(stamped, time_col="_event_ts", window_ms=window_ms)
 
 
+def late_windows(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
+                 block_us: int = BLOCK_US) -> DataFrame:
+    """One small row for each event-time window and route that dropped messages: how many, and the first to arrive.
+
+    The watermark only rises, so a window drops every message from the first late one on.
+    ``late_count`` leaves out messages without an event time (date 0), which belong to no window.
+    """
+    slim = messages.select("seq", "arrival_ts", "date", "is_hebrew", F.when(F.col("text").isNotNull(), F.lit("")).alias("text"))
+    return (mark_late(slim, delay_ms, lateness_ms, block_us=block_us).filter("dropped").groupBy(*WINDOW_KEYS)
+            .agg(F.count(F.when(F.col("date") != 0, True)).alias("late_count"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first_late")))
+
+
 def event_time_digest(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                      lateness_ms: int = ALLOWED_LATENESS_MS, block_us: int = BLOCK_US) -> DataFrame:
-    """Batch form of the event-time digest job: late messages left out, every window emitted."""
-    marked = mark_late(messages, delay_ms, lateness_ms, block_us=block_us)
-    return event_time_digests(marked.filter(~F.col("dropped")))
+                      lateness_ms: int = ALLOWED_LATENESS_MS, block_us: int = BLOCK_US, late: DataFrame | None = None) -> DataFrame:
+    """Batch form of the event-time digest job: late messages left out, every window emitted.
 
+    If their :func:`late_windows` are known already, ``late``, the watermark is not computed again.
+    """
+    if late is None:
+        marked = mark_late(messages, delay_ms, lateness_ms, block_us=block_us)
+        return event_time_digests(marked.filter(~F.col("dropped")))
+    placed = valid_messages(messages).withColumn("window_start_ms", window_start(F.col("date")))
+    in_time = F.col("first_late").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("first_late"))
+    return event_time_digests(placed.join(late.select(*WINDOW_KEYS, "first_late"), WINDOW_KEYS, "left").filter(in_time))
 
-def late_corrections(messages: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, lateness_ms: int = ALLOWED_LATENESS_MS,
-                     block_us: int = BLOCK_US) -> DataFrame:
+
+def late_corrections(messages: DataFrame, late: DataFrame) -> DataFrame:
     """Complete digests of the event-time windows that dropped late messages, with ``late_count``.
 
+    ``late`` are the :func:`late_windows` of the messages; only messages of these windows are digested.
     Messages without an event time (date 0) belong to no window.
     """
-    dated = F.col("date") != 0
-    slim = messages.select("seq", "arrival_ts", "date", "is_hebrew", F.when(F.col("text").isNotNull(), F.lit("")).alias("text"))
-    late = (mark_late(slim, delay_ms, lateness_ms, block_us=block_us).filter(F.col("dropped") & dated)
-            .groupBy("window_start_ms", "is_hebrew").agg(F.count(F.lit(1)).alias("late_count")))
-    return event_time_digests(valid_messages(messages).filter(dated)).join(late, ["window_start_ms", "is_hebrew"])
+    counts = late.filter("late_count > 0").select(*WINDOW_KEYS, "late_count")
+    placed = valid_messages(messages).filter(F.col("date") != 0).withColumn("window_start_ms", window_start(F.col("date")))
+    return event_time_digests(placed.join(counts, WINDOW_KEYS, "left_semi")).join(counts, WINDOW_KEYS)
