@@ -10,8 +10,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tokenizers import Tokenizer
 
 from tidings.llm import (bpe, components, decontamination, language_id, line_dedup, neighbours, quality, samples, secrets,
                          simhash, suffix_dedup, toxicity)
+from tidings.llm.text_blocks import TextBlock
 
 DOCUMENTS = "doc_id long, text string, score string, spans string"
 SYLLABLES = {"en": ["the", "ing", "wh", "er"], "fr": ["eau", "oi", "é", "que"]}
@@ -333,6 +336,31 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert all(found[i] == lang for i, _, lang in rows[:120]) and found[900] == found[901] == "und"
 
 
+def byte_counts(lang, text):
+    data = b"   " + text.encode()
+    return [(lang, int.from_bytes(data[i:i + 4]), 1) for i in range(len(data) - 3)]
+
+
+def test_code_lengths_are_those_of_single_bytes():
+    trees = language_id.build_trees(byte_counts("en", "the cat sat on the mat") + byte_counts("fr", "le chat est l\u00e0"))
+    texts = ["The cat", None, "", "x", "The cat", "ch\u00e2t " * 50, "\0\uffff", "the"]
+    lengths = trees.lengths(TextBlock(pa.array(texts)))
+    for text, found in zip(texts, lengths):
+        runs = np.array([run for _, run, _ in byte_counts("", (text or "").lower())], np.int64)
+        assert np.allclose(found, -np.log2(trees.shares(runs)).sum(axis=0))
+    assert trees.lengths(TextBlock(pa.array([None, ""], pa.string()))).tolist() == [[0, 0], [0, 0]]
+
+
+def test_distinct_runs_are_found_without_sorting_copies_of_the_text():
+    trees = language_id.build_trees(byte_counts("en", "the cat sat on the mat"))
+    block = TextBlock(pa.array(["The cat sat on the mat, 12 times or more. "] * 5000))
+    tracemalloc.start()
+    trees.lengths(block)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 45 * len(block.data)
+
+
 def labelled(rng, mark):
     """Every other text has the mark after every fifth word, and label 1."""
     texts = [(f" {mark} " if i % 2 else " ").join(sentence(rng, "en", 5) for _ in range(8)) for i in range(240)]

Find the distinct byte runs of texts by hashing instead of sorting

Symptom: op5_language_id (predict_languages) spends nine tenths of its CPU in Python, guessing the language of every text.
Evidence: a profile of 40 MB of text shows half of that time in sorting every four-byte run of a block just to find the distinct ones; each context was also searched three times.
Fix: Arrow's dictionary encoding finds the distinct runs in one pass, runs are kept as 32-bit numbers, and a context is searched once for all its tables. Code lengths are the same to the last bit.
Effect: at 0.6 GB of input CPU 444 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3540 -> 1441 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 79 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 270 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -49,10 +49,11 @@ class Counts:
     left: np.ndarray  # context, language -> what the shorter context gives to all other bytes
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Rows of ``values`` that belong to the ``wanted`` keys; zeros for unknown ones."""
+def _find(keys: np.ndarray, wanted: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
+    """Rows of each table that belong to the ``wanted`` keys; zeros for unknown ones."""
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return values[place] * (keys[place] == wanted)[:, None]
+    known = (keys[place] == wanted)[:, None]
+    return [values.take(place, axis=0) * known for values in tables]
 
 
 def _last(runs: np.ndarray, size: int) -> np.ndarray:
@@ -70,10 +71,8 @@ class ContextTrees:
         """Probability of the last byte of each run of four after the others, in each language."""
         share = np.full((len(runs), len(self.languages)), 1 / 256)
         for size, level in enumerate(self.levels):
-            context = _last(runs >> 8, size)
-            seen, total, kinds, left = (_find(keys, wanted, values) for keys, wanted, values in (
-                (level.runs, _last(runs, size + 1), level.seen), (level.contexts, context, level.total),
-                (level.contexts, context, level.kinds), (level.contexts, context, level.left)))
+            seen, = _find(level.runs, _last(runs, size + 1), level.seen)
+            total, kinds, left = _find(level.contexts, _last(runs >> 8, size), level.total, level.kinds, level.left)
             # Where nothing is left for other bytes, none can follow, and seen ones need no room for an escape.
             escape = np.where(left > 0, kinds, 0)
             whole = np.maximum(total + escape, 1)
@@ -82,14 +81,16 @@ class ContextTrees:
 
     def lengths(self, block: TextBlock) -> np.ndarray:
         """Bits that each language needs for each text."""
-        data = _LOWER[block.data].astype(np.int64)
+        data = _LOWER[block.data].astype(np.uint32)  # as wide as four bytes
         starts = block.bounds[:-1][block.bounds[:-1] < len(data)]
         runs, before = data, data
         for place in range(1, LONGEST + 1):
             before = _before(before, starts, SPACE)
             runs = runs | before << 8 * place
-        known, place = np.unique(runs, return_inverse=True)
-        return block.sums(-np.log2(np.maximum(self.shares(known), 1e-30))[place], block.bounds)
+        # Hashing finds the distinct runs in one pass, without sorting all of them.
+        found = pa.array(runs).dictionary_encode()
+        bits = -np.log2(np.maximum(self.shares(found.dictionary.to_numpy().astype(np.int64)), 1e-30))
+        return block.sums(bits.take(found.indices.to_numpy(), axis=0), block.bounds)
 
 
 def count_bytes(sample: DataFrame) -> DataFrame:
